@@ -1,0 +1,135 @@
+"""Parquet tables that readers see either before a write or after it, never in between.
+
+Overwriting a Parquet folder in place destroys the table when the job stops halfway, or when the
+new content is computed from the old. Here every write goes to a numbered folder of its own::
+
+    geo_cache/00000001-full/    the whole table
+    geo_cache/00000002-more/    rows added to it
+    geo_cache/00000003-full/    a replacement; it counts once Spark has written its _SUCCESS file
+
+Nothing is renamed or deleted, so this also works on object stores. A table has one writer at a time.
+"""
+
+import re
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kerbpin import files
+from kerbpin.lineage import shared_folder
+from kerbpin.settings import setting
+
+_PART_NAME = re.compile(r"(?P<number>\d{8,})-(?P<kind>full|more)(?:-(?P<label>[\w.-]+))?")
+
+
+class _Part(NamedTuple):
+    number: int
+    kind: str
+    label: str | None
+    path: str
+
+
+class StoredTable:
+    """A table in one folder: its latest finished full write, and the rows added since."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def folders(self) -> list[str]:
+        """The plain Parquet folders that make up the table now; older ones can be expired."""
+        return [part.path for part in self._live_parts()]
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._live_parts())
+
+    def last_label(self) -> str | None:
+        """The label of the last finished write, by which a restarted job knows what is done."""
+        parts = self._live_parts()
+        return parts[-1].label if parts else None
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The table as it is now; later writes do not change the returned frame.
+
+        With a ``schema``, a missing table reads as empty.
+        """
+        folders = self.folders()
+        if folders:
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            return reader.parquet(*folders)
+        if schema is None:
+            raise FileNotFoundError(f"No finished table at {self.path}.")
+        return empty_frame(self.spark, schema)
+
+    def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Replace the table by ``rows``, which may be computed from it. Returns them as stored."""
+        return self._write(rows, "full", label)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add all of ``rows`` or, if the job stops, none. Returns them as stored."""
+        return self._write(rows, "more", label)
+
+    def start_from(self, first_rows: Callable[[], DataFrame]) -> "StoredTable":
+        """Fill the table with ``first_rows()`` unless it exists."""
+        if not self.exists():
+            self.overwrite(first_rows())
+        return self
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the table as ``merge`` of itself once it has more than ``table.maxParts``."""
+        parts = self._live_parts()
+        if len(parts) > int(setting(self.spark, "table.maxParts")):
+            self.overwrite(merge(self.read()), parts[-1].label)
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+        number = 1 + max((part.number for part in self._parts()), default=0)
+        name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
+        if not _PART_NAME.fullmatch(name):
+            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        path = files.child(self.path, name)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _parts(self) -> list[_Part]:
+        matches = map(_PART_NAME.fullmatch, files.names_in(self.spark, self.path))
+        return [
+            _Part(int(name["number"]), name["kind"], name["label"], files.child(self.path, name[0]))
+            for name in matches
+            if name
+        ]
+
+    def _live_parts(self) -> list[_Part]:
+        live = []
+        for part in sorted(self._parts(), key=lambda part: part.number, reverse=True):
+            if files.exists(self.spark, files.child(part.path, "_SUCCESS")):
+                live.insert(0, part)
+                if part.kind == "full":
+                    break
+        return live
+
+
+class Lake:
+    """The folder that receives a job's tables: ``root``, or a new one in the shared folder."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = root or files.child(shared_folder(spark), f"output-{uuid.uuid4().hex}")
+
+    def path(self, name: str) -> str:
+        """The location of ``name`` in the lake."""
+        return files.child(self.root, name)
+
+    def table(self, name: str) -> StoredTable:
+        """The stored table called ``name``, whether or not it exists yet."""
+        return StoredTable(self.spark, self.path(name))
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame with ``schema`` and no rows."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls)
