@@ -1,5 +1,7 @@
 """Read-only questions about paths, answered by the file system that Spark itself would use."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -22,9 +24,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    file_system, location = _open(spark, path)
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of the file at a percent-encoded URI."""
+    file_system, location = _open(spark, unquote(uri))
     return file_system.getFileStatus(location).getLen()
 
 

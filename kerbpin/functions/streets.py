@@ -5,7 +5,8 @@ on the exact keys, so a published rule set never changes; an improvement gets a
 """
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,8 +50,9 @@ def replace_last_word(spellings: Spellings) -> Rule:
     return _standardise(lambda words: rf"(?<= ){_any_of(words)}\z", spellings)
 
 
-def _any_of(texts: Iterable[str]) -> str:
-    return "(?:" + "|".join(map(re.escape, texts)) + ")"
+def _any_of(texts: Sequence[str]) -> str:
+    shared = commonprefix(texts)
+    return re.escape(shared) + "(?:" + "|".join(re.escape(text[len(shared) :]) for text in texts) + ")"
 
 
 def _whole_words(words: Sequence[str]) -> str:
@@ -119,6 +121,7 @@ _KEEP_PLAIN = (substitute("[^A-Z0-9 ]"), F.trim)
 RULE_SETS: dict[str, Sequence[Rule]] = {
     "basic": (*_FOLD_CASE, substitute("[^A-Z0-9 -]")),
     "compact": (substitute("[^A-Z0-9]"),),
+    "compact_folded": (F.upper, substitute("[^A-Z0-9]")),
     "bare": (F.upper, drop_words(*_GENERIC_WORDS), *_KEEP_PLAIN),
     "suffix_strip": (F.upper, drop_words(*_GENERIC_WORDS, "AV", "PKY"), *_KEEP_PLAIN),
     "v5": (

@@ -16,6 +16,8 @@ from kerbpin.functions.streets import street_key
 from kerbpin.lineage import measured
 from kerbpin.operators.joins import Lookup
 
+FEATURES = ["street_name", "violation_precinct"]
+
 # Counts and probabilities are arrays in this order, so ties go to the first name alphabetically.
 _LABELS = sorted(BOROUGHS)
 # How many rows' worth of weight the broader estimate has against the counts of the narrower one.
@@ -33,7 +35,7 @@ def predict_boroughs(tickets: DataFrame, held_out: Column) -> DataFrame:
     prior = F.lit([(count + 1) / (trained_rows + len(_LABELS)) for count in city["counts"]])
 
     asked = pairs.where(F.col("ticket_rows") > 0)
-    for feature in ("street_key", "street_name", "violation_precinct"):
+    for feature in ("street_key", *FEATURES):
         counts = pairs.groupBy(feature).agg(_summed("trained").alias(f"by_{feature}"))
         asked = Lookup(counts, [feature], match_nulls=True).inner(asked)
 
@@ -46,8 +48,7 @@ def predict_boroughs(tickets: DataFrame, held_out: Column) -> DataFrame:
     best = F.array_position("belief", F.array_max("belief")).cast("int")
     best = F.when(F.lit(trained_rows > 0), best)
     return scored.select(
-        "street_name",
-        "violation_precinct",
+        *FEATURES,
         "ticket_rows",
         F.element_at(F.lit(_LABELS), best).alias("predicted_borough"),
         _array_sum("held_out").cast("bigint").alias("held_out_rows"),
@@ -68,12 +69,11 @@ def _label_counts(tickets: DataFrame, held_out: Column) -> DataFrame:
     """Per spelling and precinct: its training and held-out rows by label, and its rows to predict."""
     label, is_held_out = F.col("label"), F.col("is_held_out")
     rows = tickets.select(
-        "street_name",
-        "violation_precinct",
+        *FEATURES,
         borough_key("violation_county").alias("label"),
         F.coalesce(held_out, F.lit(False)).alias("is_held_out"),
     )
-    pairs = rows.groupBy("street_name", "violation_precinct").agg(
+    pairs = rows.groupBy(*FEATURES).agg(
         _per_label(lambda index: F.count_if((label == _LABELS[index]) & ~is_held_out)).alias("trained"),
         _per_label(lambda index: F.count_if((label == _LABELS[index]) & is_held_out)).alias("held_out"),
         F.count_if((label == UNKNOWN) | is_held_out).alias("ticket_rows"),

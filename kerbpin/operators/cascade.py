@@ -15,7 +15,7 @@ from kerbpin.functions.tickets import by_officer
 from kerbpin.lineage import checkpointed
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.selection import first_per_group
-from kerbpin.operators.silver import TICKET_KEYS
+from kerbpin.operators.silver import TICKET_KEYS, under_ticket_keys
 
 EXACT = "EXACT"
 FUZZY = "FUZZY"
@@ -28,6 +28,12 @@ NEAR_HOUSE_REACH = 4
 MATCH_COLUMNS = ["h_num_addr", "house_dist", "longitude", "latitude"]
 
 
+def exact_pairs(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each silver row with every address of its keys; EXACT if that gives a longitude, else NONE."""
+    paired = Lookup(under_ticket_keys(addresses), TICKET_KEYS, has_hot_keys=True).left(tickets)
+    return paired.withColumn("match_type", F.when(F.col("longitude").isNull(), NONE).otherwise(EXACT))
+
+
 def house_candidates(addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> DataFrame:
     """Each silver address under every ticket key that it answers, with ``MATCH_COLUMNS``.
 

@@ -1,7 +1,5 @@
--- The gold rows, with the raw street beside the keys.
-WITH silver AS MATERIALIZED (
-    SELECT street_name, summons_number, st_name_norm, h_num_norm, boro_norm, issuer_type FROM {{keyed_tickets}}
-),
+-- The gold rows, with the raw address beside the keys.
+WITH silver AS MATERIALIZED {{silver_tickets}},
 addresses AS MATERIALIZED {{silver_addresses}},
 paired AS MATERIALIZED (
     SELECT silver.*, h_num_addr, 0 AS house_dist, longitude, latitude

@@ -5,24 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbpin.functions.boroughs import UNKNOWN, borough_key
-from kerbpin.functions.common import has_text, once, percent, total
-from kerbpin.functions.geometry import is_located
+from kerbpin.functions.boroughs import UNKNOWN, borough_key, borough_of_code
+from kerbpin.functions.common import has_text, percent
+from kerbpin.functions.geometry import is_located, point_coordinates
 from kerbpin.functions.houses import house_digits
 from kerbpin.functions.streets import street_key
 from kerbpin.functions.tickets import by_officer
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import cascade
 from kerbpin.operators.cascade import NONE, AddressMatcher
-from kerbpin.operators.joins import Lookup
+from kerbpin.operators.joins import Lookup, memoized
 from kerbpin.operators.selection import most_frequent
-from kerbpin.operators.silver import (
-    ADDRESS_KEYS,
-    TICKET_KEYS,
-    count_rows,
-    key_addresses,
-    under_ticket_keys,
-)
+from kerbpin.operators.silver import ADDRESS_KEYS, TICKET_KEYS, count_rows
 
 
 def totals_by_match_type(gold: DataFrame) -> DataFrame:
@@ -98,29 +92,39 @@ def failure_reasons(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def compare_rule_sets(tickets: DataFrame, points: DataFrame, rule_sets: Sequence[str]) -> DataFrame:
     """Per street rule set: the bronze rows with a house that it matches, and that only it matches."""
+    street_keys = {f"{name}_key": street_key("street_name", name) for name in rule_sets}
+    doors = points.select(
+        F.col("full_street_name").alias("street_name"),
+        house_digits("house_number").alias("h_num_norm"),
+        borough_of_code("boroughcode").alias("boro_norm"),
+        *point_coordinates("the_geom", strict=True),
+    )
+    keyed_doors = memoized(doors, "street_name", **street_keys).dropna(subset="longitude")
+    per_rule_set = keyed_doors.unpivot(["h_num_norm", "boro_norm"], list(street_keys), "key_name", "st_name_norm")
+    located = Lookup.of_keys(per_rule_set, ["key_name", *TICKET_KEYS])
+
     rows = tickets.select(
         "street_name",
         house_digits("house_number").alias("h_num_norm"),
         borough_key("violation_county").alias("boro_norm"),
     )
-    tried = count_rows(rows.where(has_text("h_num_norm")), rows.columns)
-    for rule_set in rule_sets:
-        located = key_addresses(points, rule_set).dropna(subset="longitude")
-        keyed = tried.withColumn("st_name_norm", once(street_key("street_name", rule_set)))
-        tried = Lookup.of_keys(under_ticket_keys(located), TICKET_KEYS).flag(keyed, rule_set)
+    tried = memoized(rows, "street_name", **street_keys).where(has_text("h_num_norm"))
+    for rule_set, key_name in zip(rule_sets, street_keys, strict=True):
+        asked = tried.withColumns({"key_name": F.lit(key_name), "st_name_norm": F.col(key_name)})
+        tried = located.flag(asked, rule_set)
 
     alone = sum(F.col(rule_set).cast("int") for rule_set in rule_sets) == 1
     scores = [
         F.struct(
             F.lit(rule_set).alias("rule_set"),
-            total("ticket_rows").alias("ticket_rows"),
-            total("ticket_rows", where=F.col(rule_set)).alias("matched_rows"),
-            total("ticket_rows", where=F.col(rule_set) & alone).alias("only_rows"),
+            F.count("*").alias("ticket_rows"),
+            F.count_if(rule_set).alias("matched_rows"),
+            F.count_if(F.col(rule_set) & alone).alias("only_rows"),
         )
         for rule_set in rule_sets
     ]
-    per_rule_set = tried.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
-    return per_rule_set.withColumn("match_percent", percent("matched_rows", "ticket_rows"))
+    compared = tried.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+    return compared.withColumn("match_percent", percent("matched_rows", "ticket_rows"))
 
 
 def location_changes(tickets: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:

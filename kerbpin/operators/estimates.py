@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbpin.functions.boroughs import borough_key
 from kerbpin.functions.common import has_text, percent
 from kerbpin.functions.tickets import OFFICER, issuer_type, minutes_since_issue
+from kerbpin.lineage import checkpointed
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.silver import TICKET_KEYS, count_rows, under_ticket_keys, with_match_keys
 
@@ -69,10 +70,10 @@ def sampled_match_rate(
         (F.pmod(F.xxhash64(row_id), F.lit(2**53)) / 2**53).alias("draw"),
     )
     sized = Lookup(count_rows(rows, ["borough"]), ["borough"]).inner(rows)
-    sample = with_match_keys(sized.where(F.col("draw") * F.col("ticket_rows") < sample_rows))
+    sample = checkpointed(sized.where(F.col("draw") * F.col("ticket_rows") < sample_rows))
     located = Lookup.of_keys(under_ticket_keys(addresses.dropna(subset="longitude")), TICKET_KEYS)
     return (
-        located.flag(sample, "matched")
+        located.flag(with_match_keys(sample), "matched")
         .groupBy("boro_norm", "ticket_rows")
         .agg(
             F.count("*").alias("sample_rows"),

@@ -130,7 +130,8 @@ def repair_cache(cache: DataFrame, addresses: DataFrame) -> DataFrame:
     ``origin`` tells where ``coords`` came from, and ``entries`` how many rows the address had.
     """
     hit = F.when(is_located("coords.lat", "coords.lon"), F.col("coords"))
-    merged = cache.groupBy(*RAW_ADDRESS).agg(F.min(hit).alias("hit"), F.count("*").alias("entries"))
+    by_address = with_match_keys(cache).groupBy(*RAW_ADDRESS, *TICKET_KEYS)
+    merged = by_address.agg(F.min(hit).alias("hit"), F.count("*").alias("entries"))
     place = F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
     doors = _doors(addresses).where(is_located()).groupBy(*TICKET_KEYS).agg(F.min(place).alias("door"))
     origin = (
@@ -138,7 +139,7 @@ def repair_cache(cache: DataFrame, addresses: DataFrame) -> DataFrame:
         .when(F.col("door").isNotNull(), "address_points")
         .otherwise("miss")
     )
-    filled = Lookup(doors, TICKET_KEYS).left(with_match_keys(merged))
+    filled = Lookup(doors, TICKET_KEYS).left(merged)
     return filled.select(
         *RAW_ADDRESS, F.coalesce("hit", "door").alias("coords"), origin.alias("origin"), "entries"
     )
@@ -146,9 +147,9 @@ def repair_cache(cache: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def cross_check(cache: DataFrame, addresses: DataFrame, suspect_metres: float = 250) -> DataFrame:
     """The distance from each distinct cached hit to the nearest official point of its address."""
-    hits = flatten_coords(cache).where(is_on_earth("lat", "lon")).distinct()
+    hits = flatten_coords(cache).where(is_on_earth("lat", "lon"))
     doors = _doors(addresses).where(is_on_earth())
-    nearest = nearest_points(with_match_keys(hits), doors, same=TICKET_KEYS)
+    nearest = nearest_points(with_match_keys(hits).distinct(), doors, same=TICKET_KEYS)
     suspect = F.col("distance_m") > suspect_metres
     return nearest.select(*hits.columns, "distance_m", suspect.alias("suspect"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from kerbpin.functions.common import once, total
 from kerbpin.lineage import checkpointed, measured
 from kerbpin.settings import setting
 
@@ -88,6 +89,29 @@ class Lookup:
         return joined.where(genuine).drop(*salts, "_found")
 
 
+def memoized(rows: DataFrame, text: str, **derived: Column) -> DataFrame:
+    """Add costly functions of the column ``text``, computing them once per value and not per row.
+
+    The results are broadcast, so ``rows`` is read twice but never shuffled. If not all values fit,
+    a value is remembered when its share of the rows is at least its share of the space. That bounds
+    the total, and the rarer values are computed row by row. So are all values of a stream.
+    """
+    space = _broadcast_limit(rows.sparkSession)
+    if rows.isStreaming or space <= 0:
+        return rows.withColumns({name: once(value) for name, value in derived.items()})
+
+    values = rows.groupBy(text).count().withColumns(derived)
+    size = _row_bytes(values.schema)
+    values, found = measured(values, rows=total("count"), bytes=total(size))
+    all_fit = found["bytes"] <= space
+    if not all_fit:
+        values = values.where(F.col("count") / found["rows"] >= size / space)
+    known = _join_on(rows, F.broadcast(values.drop("count")), [text], "left")
+    if all_fit:
+        return known
+    return known.withColumns({name: once(F.coalesce(name, value)) for name, value in derived.items()})
+
+
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null; the keys appear once in the result."""
     aliases = {key: f"_other_{key}" for key in keys}

@@ -1,6 +1,6 @@
 """Finding places by geometry where matching on keys cannot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbpin.functions.common import has_text, once
@@ -26,15 +26,22 @@ def nearest_addresses(locations: DataFrame, points: DataFrame, max_metres: float
     return probes.join(nearest, ["lat", "lon"], "left").select("lat", "lon", *identity, "distance_m")
 
 
+def cross_street_key() -> Column:
+    """The key of the second street, on a ticket that was written for a crossing."""
+    return street_key(cross_street("street_name"))
+
+
 def locate_crossings(tickets: DataFrame, addresses: DataFrame, max_metres: float = 200) -> DataFrame:
     """Place each crossing named on silver tickets midway between its streets' closest points."""
-    named = tickets.where(cross_street("street_name").isNotNull()).select(
+    at_crossings = tickets.where(cross_street("street_name").isNotNull())
+    named = count_rows(at_crossings, [*STREET_KEYS, "street_name"]).select(
         "boro_norm",
         F.col("st_name_norm").alias("street_a"),
-        once(street_key(cross_street("street_name"))).alias("street_b"),
+        once(cross_street_key()).alias("street_b"),
+        "ticket_rows",
     )
     proper = has_text("street_a") & has_text("street_b") & (F.col("street_a") != F.col("street_b"))
-    crossings = count_rows(named.where(proper), _CROSSING)
+    crossings = named.where(proper).groupBy(*_CROSSING).agg(F.sum("ticket_rows").alias("ticket_rows"))
 
     usable = under_ticket_keys(addresses).where(is_on_earth() & (F.col("longitude") != 0))
     points = checkpointed(usable.select(*STREET_KEYS, "latitude", "longitude").distinct())

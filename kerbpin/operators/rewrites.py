@@ -20,7 +20,7 @@ from kerbpin.functions.common import total
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import cascade
 from kerbpin.operators.joins import Lookup
-from kerbpin.operators.selection import first_per_group
+from kerbpin.operators.selection import first_per_group, ranked_by_count
 from kerbpin.operators.silver import STREET_KEYS
 
 RULE = ["kind", "old_text", "new_text"]
@@ -29,7 +29,8 @@ _SPOT = ["kind", "old_text"]
 _CONTEXT = ["boro_norm", "template"]
 # Marks the rewritten spot in a template. Street keys are upper-case, so they never hold it.
 _GAP = "x"
-# What a stray character may stand for.
+# A character that official names do not use, and what it may stand for.
+_STRAY_CHARACTER = "[^A-Z0-9 ]"
 _PLAIN_CHARACTERS = ("", " ", *string.ascii_uppercase)
 
 
@@ -41,7 +42,7 @@ def learn_repairs(unknown: DataFrame, official: DataFrame, min_streets: int = 2)
     one-off typo.
     """
     unknown = unknown.select(*STREET_KEYS)
-    spots = checkpointed(_word_spots(unknown))
+    spots = checkpointed(_word_spots(unknown).where(~F.col("old_text").rlike(_STRAY_CHARACTER)))
     official_spots = _word_spots(official)
     is_foreign = Lookup.of_keys(official_spots, ["old_text"]).missing
     trials = (
@@ -61,20 +62,21 @@ def learn_repairs(unknown: DataFrame, official: DataFrame, min_streets: int = 2)
     return first_per_group(learned, [*STREET_KEYS, *RULE], F.col("repaired"))
 
 
-def score_rules(repairs: DataFrame, demand: DataFrame, matcher: cascade.AddressMatcher) -> DataFrame:
-    """The rules of ``repairs``, each with the tickets that it helps and an example.
+def rank_rules(repairs: DataFrame, demand: DataFrame, matcher: cascade.AddressMatcher) -> DataFrame:
+    """The rules of ``repairs``, each with an example and its ``place`` by recovered tickets.
 
     ``demand`` holds the ``ticket_rows`` per ticket key. A rule's ``ticket_rows`` get an official
     street from it, and its ``recovered_rows`` then also find their house or a near one.
     """
     rewritten = Lookup(repairs, STREET_KEYS).inner(demand).withColumnRenamed("st_name_norm", "written")
     matched = matcher.match_rows(rewritten.withColumn("st_name_norm", F.col("repaired")))
-    return matched.groupBy(*RULE, "streets").agg(
+    rules = matched.groupBy(*RULE, "streets").agg(
         total("ticket_rows").alias("ticket_rows"),
         total("ticket_rows", where=cascade.is_matched()).alias("recovered_rows"),
         F.min("written").alias("example_street"),
         F.min_by("repaired", F.struct("written", "repaired")).alias("example_repair"),
     )
+    return ranked_by_count(checkpointed(rules), "recovered_rows")
 
 
 def _word_spots(streets: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def _cut_spots(word_spots: DataFrame) -> DataFrame:
 
 def _character_trials(streets: DataFrame) -> DataFrame:
     """Each stray character of each street, with every plain character that it could stand for."""
-    strays = F.array_distinct(F.regexp_extract_all("st_name_norm", F.lit("[^A-Z0-9 ]"), 0))
+    strays = F.array_distinct(F.regexp_extract_all("st_name_norm", F.lit(_STRAY_CHARACTER), 0))
     return streets.withColumn("old_text", F.explode(strays)).select(
         "*",
         F.lit("character").alias("kind"),

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbpin.operators.joins import Lookup
+
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Column, **also: Column) -> DataFrame:
     """Each group's whole row with the smallest ``order``, and the group's aggregates in ``also``.
@@ -50,6 +52,18 @@ def most_frequent(rows: DataFrame, column: str, count: int, count_name: str) ->
     return top_rows(counts, count, [F.desc(count_name), F.asc_nulls_last(column)])
 
 
+def ranked_by_count(rows: DataFrame, count: str) -> DataFrame:
+    """All rows with their ``place`` by the column ``count``, greatest first; ties share a place.
+
+    Only the distinct counts pass through one task, and counts that add up to n have fewer than
+    sqrt(2n) + 1 distinct values.
+    """
+    greater = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    ties = rows.groupBy(count).agg(F.count("*").alias("_ties"))
+    places = ties.select(count, (F.coalesce(F.sum("_ties").over(greater), F.lit(0)) + 1).alias("place"))
+    return Lookup(places, [count]).inner(rows).select("place", *rows.columns)
+
+
 def random_rows(rows: DataFrame, count: int, seed: int = 0) -> DataFrame:
     """``count`` rows drawn evenly from all of ``rows``, or all of them if there are fewer."""
     return rows.withColumn("_draw", F.rand(seed)).orderBy("_draw").limit(count).drop("_draw")

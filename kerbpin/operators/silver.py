@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbpin.functions.boroughs import borough_key, borough_of_code
-from kerbpin.functions.common import once
 from kerbpin.functions.geometry import point_coordinates
 from kerbpin.functions.houses import house_digits
 from kerbpin.functions.streets import street_key
 from kerbpin.functions.tickets import issuer_type
+from kerbpin.operators.joins import memoized
 
 # The street, house and borough keys as tickets and as addresses name them.
 TICKET_KEYS = ["st_name_norm", "h_num_norm", "boro_norm"]
@@ -22,9 +22,8 @@ STREET_KEYS = ["boro_norm", "st_name_norm"]
 
 def with_match_keys(rows: DataFrame, rule_set: str = "v7", alias_list: str = "fuzzy") -> DataFrame:
     """Add ``TICKET_KEYS`` to rows that hold an address as it is written on a ticket."""
-    return rows.select(
+    return memoized(rows, "street_name", st_name_norm=street_key("street_name", rule_set)).select(
         "*",
-        once(street_key("street_name", rule_set)).alias("st_name_norm"),
         house_digits("house_number").alias("h_num_norm"),
         borough_key("violation_county", alias_list).alias("boro_norm"),
     )
@@ -41,8 +40,9 @@ def key_addresses(points: DataFrame, rule_set: str = "v7") -> DataFrame:
 
     Rows with null keys or coordinates stay, and one key may have several points.
     """
-    return points.select(
-        once(street_key("full_street_name", rule_set)).alias("st_name"),
+    keyed = memoized(points, "full_street_name", st_name=street_key("full_street_name", rule_set))
+    return keyed.select(
+        "st_name",
         house_digits("house_number").alias("h_num_addr"),
         borough_of_code("boroughcode").alias("boro_name"),
         *point_coordinates("the_geom", strict=True),

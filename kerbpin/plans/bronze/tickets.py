@@ -10,12 +10,13 @@ from kerbpin.schemas import MESSAGE_ID, MESSAGE_ORDER, SHORT_TICKET_COLUMNS, TIC
 from kerbpin.sinks.reports import report, report_layout
 from kerbpin.sinks.tables import Lake
 from kerbpin.sources.messages import decode_tickets, message_text, read_messages, screen_messages
-from kerbpin.sources.tables import read_tickets
+from kerbpin.sources.tables import read_tickets, spread
 
 
 def bronze_ticket_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the whole topic into ``tickets``: one row per summons number, from its latest message."""
-    stored = Lake(spark, output_dir).table("tickets").overwrite(latest_tickets(read_messages(spark, input_dir)))
+    tickets = latest_tickets(read_messages(spark, input_dir))
+    stored = Lake(spark, output_dir).table("tickets").overwrite(tickets)
     report_ticket_load(stored)
     return stored.select(*TICKET_COLUMNS)
 
@@ -47,7 +48,8 @@ def bronze_ticket_upsert(spark: SparkSession, input_dir: str, output_dir: str |
 
     The table starts as a copy of the input's. A stopped run leaves it as it was.
     """
-    table = Lake(spark, output_dir).table("tickets").start_from(lambda: read_tickets(spark, input_dir))
+    table = Lake(spark, output_dir).table("tickets")
+    table.start_from(lambda: spread(read_tickets(spark, input_dir)))
     decoded = decode_tickets(read_messages(spark, input_dir), keep=MESSAGE_ORDER)
     changes = checkpointed(versions.latest_corrections(decoded))
     merged = table.overwrite(versions.upsert(table.read(TICKET), changes))
@@ -73,7 +75,8 @@ def message_quarantine(spark: SparkSession, input_dir: str, output_dir: str | No
 def dedupe_tickets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the fullest bronze row of each summons number as ``unique_tickets``."""
     tickets = read_tickets(spark, input_dir)
-    stored = Lake(spark, output_dir).table("unique_tickets").overwrite(versions.fullest_versions(tickets))
+    unique = versions.fullest_versions(spread(tickets))
+    stored = Lake(spark, output_dir).table("unique_tickets").overwrite(unique)
     before = tickets.agg(F.count("*").alias("rows_before"))
     report("Deduplication", side_by_side(before, stored.agg(F.count("*").alias("rows_after"))))
     return stored

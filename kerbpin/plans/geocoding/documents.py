@@ -14,7 +14,7 @@ from kerbpin.sinks.index import as_documents, send_to_index
 from kerbpin.sinks.reports import report
 from kerbpin.sinks.tables import Lake
 from kerbpin.sources.messages import decode_tickets, read_messages
-from kerbpin.sources.tables import read_gazetteer, read_tickets
+from kerbpin.sources.tables import read_gazetteer, read_tickets, spread
 
 _DOCUMENT_SUMMARY = ["summons_number", *RAW_ADDRESS, "location.lat", "location.lon"]
 
@@ -31,7 +31,8 @@ def geocode_messages(spark: SparkSession, input_dir: str) -> DataFrame:
 def publish_all_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Geocode every ticket without a cache and publish all, located or not, as ``all_documents``."""
     geocoder = GazetteerGeocoder(read_gazetteer(spark, input_dir), spelled_out_area)
-    documents = as_documents(geocoding.flatten_coords(geocoder(read_tickets(spark, input_dir))))
+    tickets = spread(read_tickets(spark, input_dir))
+    documents = as_documents(geocoding.flatten_coords(geocoder(tickets)))
     stored = Lake(spark, output_dir).table("all_documents").overwrite(documents)
     send_to_index(stored)
     return stored.select(*_DOCUMENT_SUMMARY)
@@ -48,7 +49,7 @@ def publish_cached_documents(spark: SparkSession, input_dir: str, output_dir: st
     new = cache.extend(tickets, GazetteerGeocoder(read_gazetteer(spark, input_dir)))
     report("New addresses", new.agg(F.count("*").alias("looked_up"), F.count("coords").alias("found")))
 
-    located = geocoding.cached_locations(cache.entries()).inner(tickets)
+    located = geocoding.cached_locations(cache.entries()).inner(spread(tickets))
     stored = lake.table("located_documents").append(as_documents(located))
     send_to_index(stored)
     return stored.select(*_DOCUMENT_SUMMARY)

@@ -1 +1 @@
-SELECT * EXCLUDE (street_name) FROM {{cascade_rows}}
+SELECT * EXCLUDE (house_number, street_name, violation_county) FROM {{cascade_rows}}

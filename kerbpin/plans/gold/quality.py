@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbpin.operators import diagnosis
-from kerbpin.operators.cascade import MATCH_COLUMNS, is_map_ready, match_cascade, near_houses
+from kerbpin.operators.cascade import MATCH_COLUMNS, is_map_ready, is_matched, match_cascade, near_houses
 from kerbpin.operators.silver import STREET_KEYS, TICKET_KEYS, key_addresses
 from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
+from kerbpin.schemas import RAW_ADDRESS
 from kerbpin.sources.address_export import read_address_export
 from kerbpin.sources.tables import read_address_points, read_tickets
 
@@ -18,6 +19,12 @@ def map_ready_tickets(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def match_remainder(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the gold rows that neither an exact nor a near house places, with their raw address."""
+    unmatched = _narrow_gold(spark, input_dir, *RAW_ADDRESS).where(~is_matched())
+    return unmatched.select("summons_number", *RAW_ADDRESS, *TICKET_KEYS, "issuer_type")
+
+
 def gold_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count gold rows, map rows and distinct tickets per match type."""
     return diagnosis.totals_by_match_type(_narrow_gold(spark, input_dir))

@@ -10,6 +10,7 @@ from kerbpin.operators.cascade import MATCH_COLUMNS, AddressMatcher, match_casca
 from kerbpin.operators.geocoding import locate_with_fallback
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.profiling import side_by_side
+from kerbpin.operators.recovery import recover_locations
 from kerbpin.operators.silver import TICKET_KEYS, key_tickets
 from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
 from kerbpin.schemas import MATCHED_FIELDS, MESSAGE_ORDER
@@ -49,11 +50,11 @@ def gold_incremental_merge(spark: SparkSession, input_dir: str, output_dir: str
     table.start_from(lambda: matcher.best_per_ticket(keyed_tickets(spark, input_dir)))
 
     decoded = decode_tickets(read_messages(spark, input_dir), MATCHED_FIELDS, keep=MESSAGE_ORDER)
-    rematched = checkpointed(matcher.best_per_ticket(key_tickets(versions.latest_corrections(decoded))))
-    untouched = Lookup(rematched.select("summons_number"), ["summons_number"]).missing(table.read())
-    return table.overwrite(
-        untouched.withColumn("refreshed", F.lit(False)).unionByName(rematched.withColumn("refreshed", F.lit(True)))
-    )
+    changes = checkpointed(versions.latest_corrections(decoded))
+    untouched = Lookup(changes.select("summons_number"), ["summons_number"]).missing(table.read())
+    kept = untouched.withColumn("refreshed", F.lit(False))
+    rematched = matcher.match_rows(key_tickets(changes)).withColumn("refreshed", F.lit(True))
+    return table.overwrite(kept.unionByName(rematched.select(*kept.columns)))
 
 
 def gold_strict_v6(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,3 +77,16 @@ def gold_with_cache_fallback(spark: SparkSession, input_dir: str, output_dir: st
         keyed_tickets(spark, input_dir), keyed_addresses(spark, input_dir), read_geo_cache(spark, input_dir)
     )
     return Lake(spark, output_dir).table("gold_located").overwrite(located)
+
+
+def recover_unmatched_tickets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build ``gold_recovered``: a likely place for tickets that ``gold_best`` leaves unmatched.
+
+    Unknown boroughs are inferred and unknown streets repaired. A ticket is then placed at its house,
+    at its crossing or between known houses, and its row tells which of these steps it took.
+    """
+    recovered = recover_locations(keyed_tickets(spark, input_dir), keyed_addresses(spark, input_dir))
+    stored = Lake(spark, output_dir).table("gold_recovered").overwrite(recovered)
+    steps = ["located_by", "borough_inferred", "street_repaired"]
+    report("Recovered tickets", stored.groupBy(*steps).count().orderBy(*steps))
+    return stored

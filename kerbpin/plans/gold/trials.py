@@ -8,16 +8,19 @@ from kerbpin.functions.geometry import is_located
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import plain_matching
 from kerbpin.operators.addresses import import_shapes
+from kerbpin.operators.cascade import exact_pairs
 from kerbpin.operators.profiling import side_by_side
 from kerbpin.operators.selection import most_frequent
+from kerbpin.operators.silver import TICKET_KEYS
+from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
 from kerbpin.sinks.reports import report
-from kerbpin.sources.tables import read_address_points, read_gazetteer, read_shape_records, read_tickets
+from kerbpin.sources.tables import read_address_points, read_gazetteer, read_shape_records, read_tickets, spread
 
 
 def match_basic(spark: SparkSession, input_dir: str) -> DataFrame:
     """Match tickets to the flat address listing on lightly cleaned house, street and borough."""
     tickets = read_tickets(spark, input_dir)
-    matched = checkpointed(plain_matching.match_listing(tickets, read_gazetteer(spark, input_dir)))
+    matched = checkpointed(plain_matching.match_listing(spread(tickets), read_gazetteer(spark, input_dir)))
     counts = side_by_side(
         tickets.agg(F.count("*").alias("ticket_rows")),
         matched.agg(F.count_if(is_located("lat", "lon")).alias("located_rows")),
@@ -36,11 +39,15 @@ def match_compact(spark: SparkSession, input_dir: str) -> DataFrame:
     return plain_matching.squeezed_match_rate(tickets, shapes)
 
 
+def dedupe_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Keep one address point per bare street name and house segment, so that a join cannot fan out."""
+    return plain_matching.bare_name_points(read_address_points(spark, input_dir))
+
+
 def match_suffix_strip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each ticket one address point by bare street name and first house segment."""
-    matched = checkpointed(
-        plain_matching.match_bare_names(read_tickets(spark, input_dir), read_address_points(spark, input_dir))
-    )
+    tickets = spread(read_tickets(spark, input_dir))
+    matched = checkpointed(plain_matching.match_bare_names(tickets, read_address_points(spark, input_dir)))
     rate = matched.agg(
         F.count("*").alias("tickets"),
         F.count("longitude").alias("matched"),
@@ -66,7 +73,8 @@ def top_failed_streets(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _bare_name_failures(spark: SparkSession, input_dir: str) -> DataFrame:
-    return plain_matching.bare_name_failures(read_tickets(spark, input_dir), read_address_points(spark, input_dir))
+    tickets = spread(read_tickets(spark, input_dir))
+    return plain_matching.bare_name_failures(tickets, read_address_points(spark, input_dir))
 
 
 def _most_failing(failures: DataFrame) -> DataFrame:
@@ -98,3 +106,9 @@ def _v6_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
         plain_matching.v6_tickets(read_tickets(spark, input_dir)),
         plain_matching.v6_addresses(read_address_points(spark, input_dir)),
     )
+
+
+def match_exact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Run only the cascade's first step: pair tickets with the addresses of exactly their v7 keys."""
+    tickets = keyed_tickets(spark, input_dir).select("summons_number", *TICKET_KEYS, "issuer_type")
+    return exact_pairs(tickets, keyed_addresses(spark, input_dir))

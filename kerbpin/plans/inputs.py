@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbpin.operators.silver import key_addresses, key_tickets
-from kerbpin.sources.tables import read_address_points, read_tickets
+from kerbpin.sources.tables import read_address_points, read_tickets, spread
 
 
 def keyed_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's bronze tickets as silver rows."""
-    return key_tickets(read_tickets(spark, folder))
+    return key_tickets(spread(read_tickets(spark, folder)))
 
 
 def keyed_addresses(spark: SparkSession, folder: str) -> DataFrame:

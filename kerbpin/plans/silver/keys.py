@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbpin.functions.boroughs import ALIAS_LISTS, borough_key
+from kerbpin.functions.common import cell_number
 from kerbpin.functions.geometry import point_coordinates
 from kerbpin.functions.houses import house_digits, house_segment, house_without_dashes
+from kerbpin.functions.tickets import issuer_type
 from kerbpin.operators.silver import count_rows
 from kerbpin.operators.spelling import settled_keys, spelling_keys
 from kerbpin.sources.tables import read_address_points, read_tickets
@@ -25,6 +27,15 @@ def normalize_street_v5(spark: SparkSession, input_dir: str) -> DataFrame:
     return spelling_keys(read_tickets(spark, input_dir), street_key="v5")
 
 
+def normalize_street_simple(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show every street spelling with the keys of the single-join matches side by side.
+
+    The compact key loses lower-case letters ('Main St' gives 'MS'); its folded variant keeps them.
+    """
+    rule_sets = ("basic", "compact", "compact_folded", "bare", "suffix_strip")
+    return spelling_keys(read_tickets(spark, input_dir), **{f"{name}_key": name for name in rule_sets})
+
+
 def street_key_fixpoint(spark: SparkSession, input_dir: str) -> DataFrame:
     """Repeat the v7 rules until each key settles, exposing what one pass leaves half cleaned."""
     return settled_keys(read_tickets(spark, input_dir))
@@ -47,6 +58,17 @@ def borough_alias_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return count_rows(read_tickets(spark, input_dir), ["violation_county"]).select("*", *boroughs)
 
 
+def issuer_type_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show every spelling of a violation code with its issuer type and its number of rows.
+
+    ``misread`` marks camera codes written like '07', whose tickets reach the map as officers' ones.
+    """
+    as_written = issuer_type("violation_code")
+    as_number = issuer_type(cell_number("violation_code").cast("string"))
+    codes = count_rows(read_tickets(spark, input_dir), ["violation_code"])
+    return codes.select("*", as_written.alias("issuer_type"), (as_written != as_number).alias("misread"))
+
+
 def parse_point_geometry(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read every point's geometry strictly and tolerantly, showing what the strict rule loses."""
     strict_longitude, strict_latitude = point_coordinates("the_geom", strict=True)

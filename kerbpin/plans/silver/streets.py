@@ -1,7 +1,6 @@
 """Evidence for better street rules, drawn from the spellings on tickets."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import rewrites, spelling
@@ -34,8 +33,9 @@ def learn_street_rewrites(spark: SparkSession, input_dir: str, output_dir: str |
     demand = checkpointed(count_rows(keyed_tickets(spark, input_dir), TICKET_KEYS))
     official = checkpointed(spelling.official_streets(addresses))
     unknown = checkpointed(spelling.unknown_streets(demand, official))
-    rules = rewrites.score_rules(rewrites.learn_repairs(unknown, official), demand, AddressMatcher(addresses))
+    repairs = rewrites.learn_repairs(unknown, official)
+    rules = rewrites.rank_rules(repairs, demand, AddressMatcher(addresses))
     stored = Lake(spark, output_dir).table("street_rewrites").overwrite(rules)
-    ranked = stored.orderBy(F.desc("recovered_rows"), F.desc("ticket_rows"), *rewrites.RULE)
+    ranked = stored.orderBy("place", *rewrites.RULE)
     report("Street rewrites that recover most tickets", ranked)
     return ranked

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbpin import schemas
 from kerbpin.functions.common import empty_as_null, integer_field, once
 from kerbpin.settings import setting
-from kerbpin.sources.tables import read_table
+from kerbpin.sources.tables import read_table, spread
 
 _FIELDS = schemas.ADDRESS_POINT.fieldNames()
 _AS_TEXT = ", ".join(f"{name} string" for name in _FIELDS)
@@ -22,7 +22,8 @@ def read_address_export(spark: SparkSession, folder: str) -> DataFrame:
     path = setting(spark, "addressExport.path")
     if path:
         return read_export_files(spark, path)
-    return parse_export_lines(read_table(spark, folder, "address_csv_lines", schemas.EXPORT_LINE))
+    lines = read_table(spark, folder, "address_csv_lines", schemas.EXPORT_LINE)
+    return parse_export_lines(spread(lines))
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql.types import IntegerType
 from kerbpin import files, schemas
 from kerbpin.functions.common import has_text, once
 from kerbpin.settings import Connector, connector, setting
-from kerbpin.sources.tables import MissingTableError, read_table
+from kerbpin.sources.tables import needs_spreading, read_table, spread
 
 _TABLE = "ticket_messages"
+# Parsing JSON is so costly that even a small table gains from using all cores.
+_WORTH_SPREADING_BYTES = 1 << 20
 _PARSED = "_parsed"
 _BROKEN = "_broken"
 _JSON_OPTIONS = {
@@ -27,7 +29,7 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     topic = connector(spark, "topic")
     if topic:
         return _from_broker(spark.read, topic)
-    return read_table(spark, folder, _TABLE, schemas.MESSAGE)
+    return spread(read_table(spark, folder, _TABLE, schemas.MESSAGE), _WORTH_SPREADING_BYTES)
 
 
 def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,15 +37,17 @@ def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
     topic = connector(spark, "topic")
     if topic:
         return _from_broker(spark.readStream, topic)
-    if not files.exists(spark, files.child(folder, f"{_TABLE}.parquet")):
-        raise MissingTableError(f"The table {_TABLE} is missing from {folder}.")
+    backlog = read_table(spark, folder, _TABLE, schemas.MESSAGE)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
-    return (
+    stream = (
         spark.readStream.schema(schemas.MESSAGE)
         .option("maxBytesPerTrigger", setting(spark, "stream.batchBytes"))
         .option("maxFileAge", "36500d")
         .parquet(files.child(folder, f"{_TABLE}[.]parquet"))
     )
+    if needs_spreading(backlog, _WORTH_SPREADING_BYTES) and not setting(spark, "stream.interval"):
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def _from_broker(reader: DataFrameReader | DataStreamReader, topic: Connector) -> DataFrame:

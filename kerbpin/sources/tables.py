@@ -1,7 +1,8 @@
 """The input tables of a folder.
 
-A table ``name`` is a Parquet file or folder ``name.parquet``, or a table ``name`` that an earlier
-job stored there. One job's output folder can therefore be the next job's input.
+A table ``name`` is one that an earlier job stored there, so that one job's output folder can be
+the next job's input. Otherwise it is the file or folder ``name.parquet``, or, for a hand-kept
+sheet, ``name.csv`` with the table's columns as its header.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql.types import StructType
 from kerbpin import files, schemas
 from kerbpin.sinks.tables import StoredTable, empty_frame
 
+# Parquet's default row group size; a row group is read by a single task.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 class MissingTableError(FileNotFoundError):
     """The input folder lacks a table that the job needs."""
@@ -19,13 +23,28 @@ def read_table(
     spark: SparkSession, folder: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
     """Table ``name`` of ``folder``, with a declared schema or else the stored one."""
-    paths = StoredTable(spark, files.child(folder, name)).folders()
-    if not paths:
-        paths = [files.child(folder, f"{name}.parquet")]
-        if not files.exists(spark, paths[0]):
-            raise MissingTableError(f"The table {name} is missing: expected it at {paths[0]}.")
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*paths)
+    path = files.child(folder, name)
+    if stored := StoredTable(spark, path).folders():
+        return reader.parquet(*stored)
+    if files.exists(spark, f"{path}.parquet"):
+        return reader.parquet(f"{path}.parquet")
+    if files.exists(spark, f"{path}.csv"):
+        return reader.csv(f"{path}.csv", header=True, escape='"', multiLine=True, enforceSchema=False)
+    raise MissingTableError(f"The table {name} is missing: expected it at {path}.parquet.")
+
+
+def spread(table: DataFrame, from_bytes: int = 4 << 20) -> DataFrame:
+    """Share a table among the cores, ahead of costly work, if a single task would read all of it."""
+    if not needs_spreading(table, from_bytes):
+        return table
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism)
+
+
+def needs_spreading(table: DataFrame, from_bytes: int) -> bool:
+    """Whether ``table`` is one file of at least ``from_bytes`` that may be a single row group."""
+    paths = table.inputFiles()
+    return len(paths) == 1 and from_bytes <= files.size_of(table.sparkSession, paths[0]) <= _ROW_GROUP_BYTES
 
 
 def read_tickets(spark: SparkSession, folder: str) -> DataFrame:

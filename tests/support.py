@@ -1,17 +1,35 @@
 """Helpers for comparing results and for running under other settings."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Makes small tables take the paths meant for large ones: no broadcasts, and many keys count as hot.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.kerbpin.join.hotKeyRows": "3"}
 
 
+def local_session() -> SparkSession:
+    """A small session, tuned for many short jobs, in a time zone that has daylight saving."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    return SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session for the length of a block."""
@@ -28,6 +46,23 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan of ``frame``."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain()
+    return plan.getvalue()
+
+
+def largest_partition(frame: DataFrame) -> int:
+    """The number of rows in the fullest partition of ``frame``."""
+    return max(row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect())
+
+
+def files_under(folder: str | Path) -> set[Path]:
+    """Everything below ``folder``."""
+    return set(Path(folder).rglob("*"))
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each Parquet table of ``folder``."""
     connection = duckdb.connect()
