@@ -61,24 +61,31 @@ def house_candidates(addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> Dat
 
 def near_houses(tickets: DataFrame, addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> DataFrame:
     """For each distinct ticket key with a numeric house, all addresses within reach of it."""
-    numbered = tickets.where(house_integer("h_num_norm").isNotNull()).select(*TICKET_KEYS)
+    asked = checkpointed(tickets.select(*TICKET_KEYS).distinct())
     candidates = Lookup(house_candidates(addresses, reach), TICKET_KEYS, has_hot_keys=True)
-    return candidates.inner(numbered.distinct())
+    return candidates.inner(asked.where(house_integer("h_num_norm").isNotNull()))
+
+
+def best_addresses(addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> DataFrame:
+    """Per ticket key that a located silver address answers, the ``MATCH_COLUMNS`` of the best one."""
+    candidates = house_candidates(addresses.where(is_located()), reach)
+    return first_per_group(candidates, TICKET_KEYS, _preference())
+
+
+def match_type_of(house_dist: Column) -> Column:
+    """The match type that a distance in house numbers stands for."""
+    return F.when(house_dist == 0, EXACT).when(house_dist > 0, FUZZY).otherwise(NONE)
 
 
 class AddressMatcher:
     """Gives a ticket row the one best located address for its keys. Build once, use many times."""
 
     def __init__(self, addresses: DataFrame, reach: int = NEAR_HOUSE_REACH):
-        candidates = house_candidates(addresses.where(is_located()), reach)
-        best = first_per_group(candidates, TICKET_KEYS, _preference())
-        self._best = Lookup(best, TICKET_KEYS)
+        self._best = Lookup(best_addresses(addresses, reach), TICKET_KEYS)
 
     def match_rows(self, tickets: DataFrame) -> DataFrame:
         """Every silver ticket row once, with ``MATCH_COLUMNS`` and ``match_type``."""
-        distance = F.col("house_dist")
-        match_type = F.when(distance == 0, EXACT).when(distance > 0, FUZZY).otherwise(NONE)
-        return self._best.left(tickets).withColumn("match_type", match_type)
+        return self._best.left(tickets).withColumn("match_type", match_type_of(F.col("house_dist")))
 
     def best_per_ticket(self, tickets: DataFrame) -> DataFrame:
         """One row per non-null summons number: the best match of any of its rows."""
@@ -110,16 +117,14 @@ def match_cascade(tickets: DataFrame, addresses: DataFrame, reach: int = NEAR_HO
     The leftovers of all other numbers, and those without a number, are NONE rows.
     """
     outcomes = Lookup(_outcomes(addresses, reach), TICKET_KEYS, has_hot_keys=True)
-    paired = outcomes.left(tickets)
-    is_exact = F.col("match_type").eqNullSafe(EXACT)
-    leftovers = checkpointed(paired.where(~is_exact))
+    paired = checkpointed(outcomes.left(tickets))
+    is_exact, is_near = (F.col("match_type").eqNullSafe(kind) for kind in (EXACT, FUZZY))
 
-    is_near = F.col("match_type").eqNullSafe(FUZZY)
-    near = leftovers.where(is_near)
+    near = paired.where(is_near)
     order = _preference(*TICKET_KEYS, "issuer_type", F.xxhash64(*tickets.columns))
     fuzzy = first_per_group(near, ["summons_number"], order)
 
-    unplaced = leftovers.where(~is_near | F.col("summons_number").isNull())
+    unplaced = paired.where(~is_exact & (~is_near | F.col("summons_number").isNull()))
     unmatched = (
         Lookup.of_keys(near, ["summons_number"])
         .missing(unplaced.drop(*MATCH_COLUMNS))

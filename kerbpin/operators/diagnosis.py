@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbpin.functions.boroughs import UNKNOWN, borough_key, borough_of_code
-from kerbpin.functions.common import has_text, percent
+from kerbpin.functions.common import has_text, percent, total
 from kerbpin.functions.geometry import is_located, point_coordinates
-from kerbpin.functions.houses import house_digits
+from kerbpin.functions.houses import has_house_digits, house_digits
 from kerbpin.functions.streets import street_key
 from kerbpin.functions.tickets import by_officer
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import cascade
 from kerbpin.operators.cascade import NONE, AddressMatcher
-from kerbpin.operators.joins import Lookup, memoized
+from kerbpin.operators.joins import Lookup, join_null_safe, memoized
 from kerbpin.operators.selection import most_frequent
 from kerbpin.operators.silver import ADDRESS_KEYS, TICKET_KEYS, count_rows
 
@@ -57,7 +57,7 @@ def ambiguous_keys(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
         .where(F.col("point_rows") > 1)
     )
     demand = count_rows(tickets, TICKET_KEYS).toDF(*ADDRESS_KEYS, "ticket_rows")
-    counts = points.join(demand, ADDRESS_KEYS, "left").fillna({"ticket_rows": 0})
+    counts = join_null_safe(points, demand, ADDRESS_KEYS, "left").fillna({"ticket_rows": 0})
     return counts.withColumn("extra_rows", F.col("ticket_rows") * (F.col("point_rows") - 1))
 
 
@@ -92,52 +92,55 @@ def failure_reasons(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def compare_rule_sets(tickets: DataFrame, points: DataFrame, rule_sets: Sequence[str]) -> DataFrame:
     """Per street rule set: the bronze rows with a house that it matches, and that only it matches."""
-    street_keys = {f"{name}_key": street_key("street_name", name) for name in rule_sets}
-    doors = points.select(
-        F.col("full_street_name").alias("street_name"),
-        house_digits("house_number").alias("h_num_norm"),
-        borough_of_code("boroughcode").alias("boro_norm"),
-        *point_coordinates("the_geom", strict=True),
+    house = house_digits("house_number").alias("h_num_norm")
+    longitude, _ = point_coordinates("the_geom", strict=True)
+    doors = points.where(longitude.isNotNull()).select(
+        F.col("full_street_name").alias("street_name"), house, borough_of_code("boroughcode").alias("boro_norm")
     )
-    keyed_doors = memoized(doors, "street_name", **street_keys).dropna(subset="longitude")
-    per_rule_set = keyed_doors.unpivot(["h_num_norm", "boro_norm"], list(street_keys), "key_name", "st_name_norm")
-    located = Lookup.of_keys(per_rule_set, ["key_name", *TICKET_KEYS])
-
-    rows = tickets.select(
-        "street_name",
-        house_digits("house_number").alias("h_num_norm"),
-        borough_key("violation_county").alias("boro_norm"),
+    written = tickets.where(has_house_digits("house_number")).select(
+        "street_name", house, borough_key("violation_county").alias("boro_norm")
     )
-    tried = memoized(rows, "street_name", **street_keys).where(has_text("h_num_norm"))
-    for rule_set, key_name in zip(rule_sets, street_keys, strict=True):
-        asked = tried.withColumns({"key_name": F.lit(key_name), "st_name_norm": F.col(key_name)})
-        tried = located.flag(asked, rule_set)
 
-    alone = sum(F.col(rule_set).cast("int") for rule_set in rule_sets) == 1
+    def under_each_rule_set(rows: DataFrame) -> DataFrame:
+        street_keys = {name: street_key("street_name", name) for name in rule_sets}
+        keyed = memoized(checkpointed(rows), "street_name", **street_keys)
+        return keyed.unpivot(rows.columns, list(rule_sets), "rule_set", "st_name_norm")
+
+    located = Lookup.of_keys(under_each_rule_set(doors), ["rule_set", *TICKET_KEYS])
+    trials = located.flag(under_each_rule_set(count_rows(written, written.columns)), "found")
+    per_address = trials.groupBy(*written.columns, "ticket_rows").agg(
+        (F.count_if("found") == 1).alias("alone"),
+        *(F.bool_or(F.col("found") & (F.col("rule_set") == name)).alias(name) for name in rule_sets),
+    )
     scores = [
         F.struct(
-            F.lit(rule_set).alias("rule_set"),
-            F.count("*").alias("ticket_rows"),
-            F.count_if(rule_set).alias("matched_rows"),
-            F.count_if(F.col(rule_set) & alone).alias("only_rows"),
+            F.lit(name).alias("rule_set"),
+            total("ticket_rows").alias("ticket_rows"),
+            total("ticket_rows", where=F.col(name)).alias("matched_rows"),
+            total("ticket_rows", where=F.col(name) & F.col("alone")).alias("only_rows"),
         )
-        for rule_set in rule_sets
+        for name in rule_sets
     ]
-    compared = tried.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+    compared = per_address.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
     return compared.withColumn("match_percent", percent("matched_rows", "ticket_rows"))
 
 
 def location_changes(tickets: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """The tickets whose best location differs between two silver address tables.
 
-    Every row is matched against both before one aggregation picks each side's best, so the
-    tickets are keyed once and shuffled by summons number once.
+    Both tables' answers are combined first, so the tickets go through one join and one aggregation.
     """
-    rows = cascade.numbered_rows(tickets)
-    for side, addresses in (("old", old), ("new", new)):
-        outcome = F.struct("match_type", "longitude", "latitude")
-        ranked = F.struct(cascade.match_rank().alias("rank"), outcome.alias("outcome"))
-        rows = AddressMatcher(addresses).match_rows(rows).select(*rows.columns, ranked.alias(side))
+    old_best, new_best = (
+        cascade.best_addresses(addresses).select(*TICKET_KEYS, F.struct(*cascade.MATCH_COLUMNS).alias(side))
+        for side, addresses in (("old", old), ("new", new))
+    )
+    answers = Lookup(old_best.join(new_best, TICKET_KEYS, "full"), TICKET_KEYS)
+    rows = answers.left(cascade.numbered_rows(tickets))
+
+    outcome = F.struct(cascade.match_type_of(F.col("house_dist")).alias("match_type"), "longitude", "latitude")
+    ranked = F.struct(cascade.match_rank().alias("rank"), outcome.alias("outcome"))
+    for side in ("old", "new"):
+        rows = rows.select("*", f"{side}.*").withColumn(side, ranked).drop(*cascade.MATCH_COLUMNS)
     best = rows.groupBy("summons_number").agg(
         F.min("old")["outcome"].alias("old"), F.min("new")["outcome"].alias("new")
     )

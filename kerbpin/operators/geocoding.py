@@ -15,7 +15,7 @@ from kerbpin.functions.common import has_text, nulls_last
 from kerbpin.functions.geometry import is_located, is_on_earth
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import cascade
-from kerbpin.operators.joins import Lookup
+from kerbpin.operators.joins import Lookup, join_null_safe
 from kerbpin.operators.nearest import nearest_points
 from kerbpin.operators.selection import first_per_group
 from kerbpin.operators.silver import TICKET_KEYS, count_rows, under_ticket_keys, with_match_keys
@@ -80,8 +80,7 @@ def geocode_once_per_address(rows: DataFrame, geocoder: Geocoder) -> DataFrame:
 
 def without_entry(addresses: DataFrame, cache: DataFrame) -> DataFrame:
     """The distinct ``addresses`` that ``cache`` lacks. A cached miss is an entry."""
-    known = cache.select(F.struct(*RAW_ADDRESS).alias("_known")).distinct()
-    return addresses.join(known, F.struct(*RAW_ADDRESS) == F.col("_known"), "left_anti")
+    return join_null_safe(addresses, cache.select(*RAW_ADDRESS).distinct(), RAW_ADDRESS, "left_anti")
 
 
 def pending_addresses(tickets: DataFrame, cache: DataFrame) -> DataFrame:
@@ -109,7 +108,7 @@ def rows_per_location(tickets: DataFrame, cache: DataFrame) -> DataFrame:
 def locate_with_fallback(tickets: DataFrame, addresses: DataFrame, cache: DataFrame) -> DataFrame:
     """One location per silver summons number: its best address match, else its cached place."""
     matched = cascade.AddressMatcher(addresses).match_rows(cascade.numbered_rows(tickets, *RAW_ADDRESS))
-    rows = cached_locations(cache, is_located("lat", "lon")).left(matched).drop(*RAW_ADDRESS)
+    rows = cached_locations(cache, is_located("lat", "lon")).left(checkpointed(matched)).drop(*RAW_ADDRESS)
     cached_place = F.min(F.when(F.col("lat").isNotNull(), F.struct("lat", "lon")))
     located_by = (
         F.when(cascade.is_matched(), F.col("match_type"))

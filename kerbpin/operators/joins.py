@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from kerbpin.functions.common import once, total
+from kerbpin.functions.common import total
 from kerbpin.lineage import checkpointed, measured
 from kerbpin.settings import setting
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 _SAMPLED_ROWS_PER_SLICE = 100
+# Slices land in partitions by hash, so it takes several per partition to fill them evenly.
+_SLICES_PER_PARTITION = 4
 
 
 class Lookup:
@@ -36,11 +38,9 @@ class Lookup:
     ):
         self._keys = list(keys)
         self._has_hot_keys = has_hot_keys
-        if not match_nulls:
-            table = table.dropna(subset=self._keys)
-        self.table, size = measured(table, bytes=F.sum(_row_bytes(table.schema)))
-        self.is_empty = not size.get("bytes")
-        self.is_broadcast = self.is_empty or size["bytes"] <= _broadcast_limit(table.sparkSession)
+        table, size = measured(table, bytes=total(_row_bytes(table.schema)))
+        self.table = table if match_nulls else table.dropna(subset=self._keys)
+        self.is_broadcast = size["bytes"] <= _broadcast_limit(table.sparkSession)
 
     @classmethod
     def of_keys(cls, table: DataFrame, keys: Sequence[str], *, match_nulls: bool = False) -> "Lookup":
@@ -66,13 +66,13 @@ class Lookup:
 
     def _join(self, rows: DataFrame, entries: DataFrame, how: str) -> DataFrame:
         if self.is_broadcast:
-            return _join_on(rows, F.broadcast(entries), self._keys, how)
+            return join_null_safe(rows, F.broadcast(entries), self._keys, how)
         hot_rows = _hot_keys(rows, self._keys)
         if self._has_hot_keys:
             return self._join_salting_both(rows, entries, hot_rows, how)
         rows = _spread(rows, hot_rows, self._keys, "_salt")
         entries = _copy(entries, hot_rows, self._keys, "_salt")
-        return _join_on(rows, entries, [*self._keys, "_salt"], how).drop("_salt")
+        return join_null_safe(rows, entries, [*self._keys, "_salt"], how).drop("_salt")
 
     def _join_salting_both(
         self, rows: DataFrame, entries: DataFrame, hot_rows: DataFrame, how: str
@@ -81,7 +81,7 @@ class Lookup:
         hot_entries = _hot_keys(entries, keys)
         rows = _copy(_spread(rows, hot_rows, keys, "_row_salt"), hot_entries, keys, "_entry_salt")
         entries = _spread(entries.withColumn("_found", F.lit(True)), hot_entries, keys, "_entry_salt")
-        joined = _join_on(rows, _copy(entries, hot_rows, keys, "_row_salt"), [*keys, *salts], how)
+        joined = join_null_safe(rows, _copy(entries, hot_rows, keys, "_row_salt"), [*keys, *salts], how)
         # A row that was copied has entries, even if none of them fell into this copy's slice.
         genuine = F.col("_entry_salt").isNull()
         if how != "left_anti":
@@ -97,8 +97,8 @@ def memoized(rows: DataFrame, text: str, **derived: Column) -> DataFrame:
     the total, and the rarer values are computed row by row. So are all values of a stream.
     """
     space = _broadcast_limit(rows.sparkSession)
-    if rows.isStreaming or space <= 0:
-        return rows.withColumns({name: once(value) for name, value in derived.items()})
+    if rows.isStreaming or not space:
+        return rows.withColumns(derived)
 
     values = rows.groupBy(text).count().withColumns(derived)
     size = _row_bytes(values.schema)
@@ -106,13 +106,13 @@ def memoized(rows: DataFrame, text: str, **derived: Column) -> DataFrame:
     all_fit = found["bytes"] <= space
     if not all_fit:
         values = values.where(F.col("count") / found["rows"] >= size / space)
-    known = _join_on(rows, F.broadcast(values.drop("count")), [text], "left")
+    known = join_null_safe(rows, F.broadcast(values.drop("count")), [text], "left")
     if all_fit:
         return known
-    return known.withColumns({name: once(F.coalesce(name, value)) for name, value in derived.items()})
+    return known.withColumns({name: F.coalesce(name, value) for name, value in derived.items()})
 
 
-def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null; the keys appear once in the result."""
     aliases = {key: f"_other_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
@@ -120,6 +120,15 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -
     return joined.drop(*aliases.values())
 
 
+def before_fan_out(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Distribute distinct rows that are about to multiply, as Spark sizes tasks by their input."""
+    return rows.repartition(_shuffle_partitions(rows.sparkSession), *identity)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than one task should get, each with its number of ``_slices``.
 
@@ -127,11 +136,12 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     one key per shuffle partition: any further key holds less than a partition's fair share.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(spark)
     slice_rows = int(setting(spark, "join.hotKeyRows"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
     sample = rows.select(*keys).sample(fraction, seed=0)
-    sizes = sample.groupBy(*keys).agg(F.ceil(F.count("*") / (fraction * slice_rows)).alias("_slices"))
+    slices = F.least(F.ceil(F.count("*") / (fraction * slice_rows)), F.lit(_SLICES_PER_PARTITION * partitions))
+    sizes = sample.groupBy(*keys).agg(slices.alias("_slices"))
     hottest = sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(partitions)
     return F.broadcast(checkpointed(hottest))
 
@@ -141,19 +151,19 @@ def _spread(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) ->
 
     Salting by partition also splits exact copies, and a retried task picks the same slices.
     """
-    marked = _join_on(rows, hot, keys, "left")
+    marked = join_null_safe(rows, hot, keys, "left")
     return marked.withColumn(salt, F.spark_partition_id() % F.col("_slices")).drop("_slices")
 
 
 def _copy(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
     """Repeat each row of a hot key in all of its slices; other rows get a null salt."""
     every_slice = F.explode_outer(F.sequence(F.lit(0), F.col("_slices") - 1))
-    return _join_on(rows, hot, keys, "left").withColumn(salt, every_slice).drop("_slices")
+    return join_null_safe(rows, hot, keys, "left").withColumn(salt, every_slice).drop("_slices")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
+        return 0
     return int(setting(spark, "join.broadcastBytes"))
 
 

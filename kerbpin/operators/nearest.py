@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kerbpin.functions.common import nulls_last
 from kerbpin.functions.geometry import earth_centred, great_circle_metres
 from kerbpin.lineage import checkpointed, measured
-from kerbpin.operators.joins import Lookup
+from kerbpin.operators.joins import Lookup, before_fan_out
 from kerbpin.operators.selection import first_per_group
 
 _AXES = ("x", "y", "z")
@@ -45,7 +45,7 @@ def nearest_points(
     points = first_per_group(points, [*same, "latitude", "longitude"], nulls_last(*tie_break))
     payload = [name for name in points.columns if name not in same]
 
-    visits = _first_visits(probes, max_metres)
+    visits = _first_visits(before_fan_out(probes, identity), max_metres)
     cells = Lookup(_first_cells(points, max_metres), cell_keys)
     boxes, crowded = _bounding_boxes(cells.table, same, points_per_cell)
     pairs = []

@@ -26,6 +26,11 @@ def nearest_addresses(locations: DataFrame, points: DataFrame, max_metres: float
     return probes.join(nearest, ["lat", "lon"], "left").select("lat", "lon", *identity, "distance_m")
 
 
+def written_for_crossings(tickets: DataFrame) -> DataFrame:
+    """The tickets whose street names a second one."""
+    return tickets.where(cross_street("street_name").isNotNull())
+
+
 def cross_street_key() -> Column:
     """The key of the second street, on a ticket that was written for a crossing."""
     return street_key(cross_street("street_name"))
@@ -33,22 +38,21 @@ def cross_street_key() -> Column:
 
 def locate_crossings(tickets: DataFrame, addresses: DataFrame, max_metres: float = 200) -> DataFrame:
     """Place each crossing named on silver tickets midway between its streets' closest points."""
-    at_crossings = tickets.where(cross_street("street_name").isNotNull())
-    named = count_rows(at_crossings, [*STREET_KEYS, "street_name"]).select(
+    named = count_rows(written_for_crossings(tickets), [*STREET_KEYS, "street_name"]).select(
         "boro_norm",
         F.col("st_name_norm").alias("street_a"),
         once(cross_street_key()).alias("street_b"),
         "ticket_rows",
     )
     proper = has_text("street_a") & has_text("street_b") & (F.col("street_a") != F.col("street_b"))
-    crossings = named.where(proper).groupBy(*_CROSSING).agg(F.sum("ticket_rows").alias("ticket_rows"))
+    crossings = checkpointed(named.groupBy(*_CROSSING).agg(F.sum("ticket_rows").alias("ticket_rows")))
 
     usable = under_ticket_keys(addresses).where(is_on_earth() & (F.col("longitude") != 0))
     points = checkpointed(usable.select(*STREET_KEYS, "latitude", "longitude").distinct())
     walked_points = Lookup(
         points.toDF("boro_norm", "walked", "lat", "lon"), ["boro_norm", "walked"], has_hot_keys=True
     )
-    probes = walked_points.inner(_walk_shorter_street(crossings, points))
+    probes = walked_points.inner(_walk_shorter_street(crossings.where(proper), points))
     gaps = nearest_points(probes, points, same=STREET_KEYS, max_metres=max_metres).select(
         *_CROSSING,
         "ticket_rows",
@@ -103,13 +107,13 @@ def interpolate_houses(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
     """Place the ticket addresses that lie between known houses but have no point of their own."""
     points = checkpointed(numbered_points(addresses))
     keys = [*STREET_KEYS, "h_num_norm"]
-    wanted = tickets.select(*keys, house_integer("h_num_norm").alias("house")).dropna().distinct()
-    unlisted = wanted.join(points.select(*keys).distinct(), keys, "left_anti")
-    on_line = Lookup(fit_street_lines(points), STREET_KEYS).inner(unlisted)
+    wanted = checkpointed(tickets.select(*keys).distinct().withColumn("house", house_integer("h_num_norm")))
+    on_line = Lookup(fit_street_lines(points), STREET_KEYS).inner(wanted)
     house = F.col("house")
     between = on_line.where((house > F.col("first_house")) & (house < F.col("last_house")))
     position = (
         (F.col(f"mean_{axis}") + F.col(f"{axis}_slope") * (house - F.col("mean_house"))).alias(axis)
         for axis in ("longitude", "latitude")
     )
-    return between.select(*keys, *position, "training_points")
+    placed = between.select(*keys, *position, "training_points")
+    return placed.join(points.select(*keys).distinct(), keys, "left_anti")

@@ -1,5 +1,7 @@
 """A second chance for unmatched tickets, using what can be learned from the other rows."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,12 @@ from kerbpin.functions.common import nulls_last
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import cascade, places, rewrites, spelling
 from kerbpin.operators.borough_model import FEATURES, predict_boroughs
-from kerbpin.operators.joins import Lookup, memoized
+from kerbpin.operators.joins import Lookup
 from kerbpin.operators.selection import first_per_group
 from kerbpin.operators.silver import STREET_KEYS, TICKET_KEYS
+from kerbpin.operators.typos import suggest_streets
 
-# Ways to place a ticket. They sort from the most to the least exact.
-_METHODS = ("ADDRESS", "CROSSING", "INTERPOLATED")
+_OUTCOME = ["located_by", "borough_inferred", "street_repaired", *STREET_KEYS, "longitude", "latitude"]
 
 
 def recover_locations(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -23,15 +25,13 @@ def recover_locations(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
     """
     addresses = checkpointed(addresses)
     matcher = cascade.AddressMatcher(addresses)
-    rows = matcher.match_rows(cascade.numbered_rows(tickets, "violation_county", *FEATURES))
+    rows = checkpointed(matcher.match_rows(cascade.numbered_rows(tickets, "violation_county", *FEATURES)))
     matched_numbers = Lookup.of_keys(rows.where(cascade.is_matched()), ["summons_number"])
     unmatched = rows.where(~cascade.is_matched()).drop(*cascade.MATCH_COLUMNS, "match_type")
 
     with_borough = checkpointed(_infer_boroughs(matched_numbers.missing(unmatched), tickets))
     repaired = checkpointed(_repair_streets(with_borough, addresses))
-    outcome = ["located_by", "borough_inferred", "street_repaired", *STREET_KEYS, "longitude", "latitude"]
-    placed = _place(repaired, addresses, matcher).select("summons_number", *outcome)
-    return first_per_group(placed, ["summons_number"], nulls_last(*outcome))
+    return first_per_group(_place(repaired, addresses, matcher), ["summons_number"], nulls_last(*_OUTCOME))
 
 
 def _infer_boroughs(rows: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _repair_streets(rows: DataFrame, addresses: DataFrame) -> DataFrame:
     official = checkpointed(spelling.official_streets(addresses))
     unknown = checkpointed(spelling.unknown_streets(rows, official))
     by_rule = rewrites.learn_repairs(unknown, official).select(*STREET_KEYS, "repaired", "streets")
-    typos = spelling.suggest_streets(unknown, official).where(F.col("edit_distance") == 1)
+    typos = suggest_streets(unknown, official).where(F.col("edit_distance") == 1)
     as_typo = typos.select(*STREET_KEYS, F.col("suggestion").alias("repaired"), F.lit(0).alias("streets"))
     best = first_per_group(by_rule.unionByName(as_typo), STREET_KEYS, F.struct(-F.col("streets"), "repaired"))
     return Lookup(best, STREET_KEYS).left(rows).withColumns(
@@ -64,17 +64,16 @@ def _repair_streets(rows: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def _place(rows: DataFrame, addresses: DataFrame, matcher: cascade.AddressMatcher) -> DataFrame:
-    """The rows that one of ``_METHODS`` can place, with ``located_by`` and coordinates."""
-    at_house, at_crossing, between_houses = (
-        F.struct(F.lit(method).alias("located_by"), "longitude", "latitude") for method in _METHODS
-    )
-    crossing_keys = [*STREET_KEYS, "street_b"]
+    """Each row once per method that can place it. The methods' names sort from most to least exact."""
     crossings = places.locate_crossings(rows, addresses).withColumnRenamed("street_a", "st_name_norm")
-    houses = places.interpolate_houses(rows, addresses)
-
-    rows = matcher.match_rows(memoized(rows, "street_name", street_b=places.cross_street_key()))
-    rows = Lookup(crossings.select(*crossing_keys, at_crossing.alias("crossing")), crossing_keys).left(rows)
-    rows = Lookup(houses.select(*TICKET_KEYS, between_houses.alias("between")), TICKET_KEYS).left(rows)
-    place = F.coalesce(F.when(cascade.is_matched(), at_house), "crossing", "between")
-    placed = rows.withColumn("place", place).dropna(subset="place").drop("longitude", "latitude")
-    return placed.select("*", "place.*")
+    at_crossings = places.written_for_crossings(rows).withColumn("street_b", places.cross_street_key())
+    methods = {
+        "ADDRESS": matcher.match_rows(rows).where(cascade.is_matched()),
+        "CROSSING": Lookup(crossings, [*STREET_KEYS, "street_b"]).inner(at_crossings),
+        "INTERPOLATED": Lookup(places.interpolate_houses(rows, addresses), TICKET_KEYS).inner(rows),
+    }
+    labelled = (
+        placed.withColumn("located_by", F.lit(method)).select("summons_number", *_OUTCOME)
+        for method, placed in methods.items()
+    )
+    return reduce(DataFrame.unionByName, labelled)

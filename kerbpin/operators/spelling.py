@@ -1,8 +1,6 @@
-"""Street spellings: how far the rules clean them, which belong together, and which are typos."""
+"""Street spellings: how far the rules clean them, which belong together, and which are unknown."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbpin.functions.boroughs import UNKNOWN
@@ -11,14 +9,8 @@ from kerbpin.functions.streets import settled_street_key, street_key
 from kerbpin.lineage import checkpointed
 from kerbpin.operators.components import connected_components
 from kerbpin.operators.joins import Lookup
-from kerbpin.operators.selection import first_per_group
 from kerbpin.operators.silver import STREET_KEYS, count_rows, under_ticket_keys
 
-_MAX_EDITS = 2
-_SEGMENTS = _MAX_EDITS + 1
-# Up to this length a name is indexed by its deletions, whose number grows with its square.
-_SHORT_NAME = 30
-
 
 def spelling_keys(tickets: DataFrame, **rule_sets: str) -> DataFrame:
     """Each distinct ``street_name`` with one key column per given rule set."""
@@ -70,71 +62,5 @@ def official_streets(addresses: DataFrame) -> DataFrame:
 
 def unknown_streets(tickets: DataFrame, official: DataFrame) -> DataFrame:
     """The named streets of silver tickets that their known borough lacks, with ``ticket_rows``."""
-    named = tickets.where(has_text("st_name_norm") & (F.col("boro_norm") != UNKNOWN))
-    return count_rows(named, STREET_KEYS).join(official, STREET_KEYS, "left_anti")
-
-
-def suggest_streets(unknown: DataFrame, official: DataFrame) -> DataFrame:
-    """For each unknown street, the nearest official one within two edits, if there is any.
-
-    Both must be in one borough and hold the same digits, as 'E 71 ST' is no typo of 'E 72 ST'.
-    Names meet through signatures that two names this close are certain to share, so none is missed
-    and a borough's streets are never compared pairwise:
-
-    * Short names have a text in common that each reaches by at most two deletions.
-    * Two edits leave one third of a long name intact, moved by at most two places.
-    """
-    name = F.col("st_name_norm")
-    length = F.length(name)
-    leeway = range(-_MAX_EDITS, _MAX_EDITS + 1)
-
-    index = _signed(official.where(length <= _SHORT_NAME + _MAX_EDITS), _deletions(name)).union(
-        _signed(official.where(length > _SHORT_NAME - _MAX_EDITS), _segments(name, [0]))
-    )
-    questions = _signed(unknown.where(length <= _SHORT_NAME), _deletions(name)).union(
-        _signed(unknown.where(length > _SHORT_NAME), _segments(name, leeway))
-    )
-    by_signature = Lookup(
-        index.withColumnRenamed("st_name_norm", "suggestion"),
-        ["boro_norm", "digits", "signature"],
-        has_hot_keys=True,
-    )
-    distance = F.levenshtein(name, F.col("suggestion"), _MAX_EDITS).alias("edit_distance")
-    candidates = by_signature.inner(questions).select(*STREET_KEYS, "suggestion", distance, "ticket_rows")
-    close = candidates.where(F.col("edit_distance") >= 0)
-    return first_per_group(close, STREET_KEYS, F.struct("edit_distance", "suggestion"))
-
-
-def _signed(streets: DataFrame, signatures: Column) -> DataFrame:
-    with_digits = streets.withColumn("digits", F.regexp_replace("st_name_norm", "[^0-9]+", ""))
-    return with_digits.withColumn("signature", F.explode(F.array_distinct(signatures)))
-
-
-def _deletions(name: Column) -> Column:
-    """Hashes of ``name`` with no, one or two characters deleted. Position 0 deletes nothing."""
-
-    def without(text: Column, position: Column) -> Column:
-        return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
-
-    def with_earlier(last: Column) -> Column:
-        earlier = F.sequence(F.lit(0), F.greatest(last - 1, F.lit(0)))
-        return F.transform(earlier, lambda first: F.xxhash64(without(without(name, last), first)))
-
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.length(name)), with_earlier))
-
-
-def _segments(name: Column, leeway: Iterable[int]) -> Column:
-    """Hashes of what ``name`` holds where a name of nearly its length would have its thirds."""
-    steps = F.array(*map(F.lit, leeway))
-
-    def of_third(length: Column, third: int) -> Column:
-        start, end = (F.floor(length * edge / _SEGMENTS) for edge in (third, third + 1))
-        return F.transform(
-            steps,
-            lambda shift: F.xxhash64(length, F.lit(third), F.substr(name, start + shift + 1, end - start)),
-        )
-
-    def of_length(growth: Column) -> Column:
-        return F.concat(*(of_third(F.length(name) + growth, third) for third in range(_SEGMENTS)))
-
-    return F.flatten(F.transform(steps, of_length))
+    streets = checkpointed(count_rows(tickets.where(F.col("boro_norm") != UNKNOWN), STREET_KEYS))
+    return streets.where(has_text("st_name_norm")).join(official, STREET_KEYS, "left_anti")

@@ -1 +1 @@
-"""Jobs that match tickets to address points and judge the outcome."""
+"""Jobs that match tickets to address points and measure the outcome."""

@@ -6,6 +6,7 @@ from kerbpin.lineage import checkpointed
 from kerbpin.operators import rewrites, spelling
 from kerbpin.operators.cascade import AddressMatcher
 from kerbpin.operators.silver import TICKET_KEYS, count_rows
+from kerbpin.operators.typos import suggest_streets
 from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
 from kerbpin.sinks.reports import report
 from kerbpin.sinks.tables import Lake
@@ -21,7 +22,7 @@ def street_typo_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Suggest the official street within two edits of each ticket street that no address has."""
     official = checkpointed(spelling.official_streets(keyed_addresses(spark, input_dir)))
     unknown = checkpointed(spelling.unknown_streets(keyed_tickets(spark, input_dir), official))
-    return spelling.suggest_streets(unknown, official)
+    return suggest_streets(unknown, official)
 
 
 def learn_street_rewrites(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ PREFIX = "spark.kerbpin."
 
 DEFAULTS = {
     "join.broadcastBytes": str(64 << 20),
-    "join.hotKeyRows": "250000",
+    "join.hotKeyRows": "20000",
     "stream.batchBytes": str(64 << 30),
     "stream.interval": "",
     "table.maxParts": "64",

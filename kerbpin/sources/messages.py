@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType
 from kerbpin import files, schemas
 from kerbpin.functions.common import has_text, once
 from kerbpin.settings import Connector, connector, setting
-from kerbpin.sources.tables import needs_spreading, read_table, spread
+from kerbpin.sources.tables import by_row_number, needs_spreading, read_table, spread
 
 _TABLE = "ticket_messages"
 # Parsing JSON is so costly that even a small table gains from using all cores.
@@ -37,7 +37,7 @@ def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
     topic = connector(spark, "topic")
     if topic:
         return _from_broker(spark.readStream, topic)
-    backlog = read_table(spark, folder, _TABLE, schemas.MESSAGE)
+    backlog = spark.read.schema(schemas.MESSAGE).parquet(files.child(folder, f"{_TABLE}.parquet"))
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     stream = (
         spark.readStream.schema(schemas.MESSAGE)
@@ -46,7 +46,7 @@ def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
         .parquet(files.child(folder, f"{_TABLE}[.]parquet"))
     )
     if needs_spreading(backlog, _WORTH_SPREADING_BYTES) and not setting(spark, "stream.interval"):
-        return stream.repartition(spark.sparkContext.defaultParallelism)
+        return by_row_number(stream)
     return stream
 
 

@@ -6,6 +6,7 @@ sheet, ``name.csv`` with the table's columns as its header.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbpin import files, schemas
@@ -36,15 +37,23 @@ def read_table(
 
 def spread(table: DataFrame, from_bytes: int = 4 << 20) -> DataFrame:
     """Share a table among the cores, ahead of costly work, if a single task would read all of it."""
-    if not needs_spreading(table, from_bytes):
-        return table
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism)
+    return by_row_number(table) if needs_spreading(table, from_bytes) else table
 
 
 def needs_spreading(table: DataFrame, from_bytes: int) -> bool:
-    """Whether ``table`` is one file of at least ``from_bytes`` that may be a single row group."""
+    """Whether ``table`` is one Parquet file of at least ``from_bytes`` that Spark cannot split."""
     paths = table.inputFiles()
-    return len(paths) == 1 and from_bytes <= files.size_of(table.sparkSession, paths[0]) <= _ROW_GROUP_BYTES
+    if len(paths) != 1 or not paths[0].endswith(".parquet"):
+        return False
+    if not from_bytes <= files.size_of(table.sparkSession, paths[0]) <= _ROW_GROUP_BYTES:
+        return False
+    return table.select(F.spark_partition_id()).distinct().count() == 1
+
+
+def by_row_number(table: DataFrame) -> DataFrame:
+    """The rows of a Parquet scan, dealt out to one partition per core."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, "_metadata.row_index")
 
 
 def read_tickets(spark: SparkSession, folder: str) -> DataFrame:

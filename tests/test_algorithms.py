@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbpin.operators.components import connected_components
 from kerbpin.operators.nearest import nearest_points
-from kerbpin.operators.spelling import suggest_streets
+from kerbpin.operators.typos import suggest_streets
 from tests.support import assert_same_rows, configured
 
 

@@ -1,4 +1,4 @@
-"""Learned results, judged on held-out data and on planted truths."""
+"""Learned results, measured on held-out data and on planted truths."""
 
 import random
 
@@ -146,7 +146,8 @@ def test_each_recovery_step_places_its_ticket(spark, tmp_path):
         ticket("hopeless", "10", "NOWHERE LN"),
         ticket(None, "50", "LINDN ST"),
     ]
-    folder = write_tables(tmp_path, tickets=tickets, address_points=[*points, point("1", "POINT (0.0011 1)", "OAK AVE")])
+    on_the_corner = point("1", "POINT (0.0011 1)", "OAK AVE")
+    folder = write_tables(tmp_path, tickets=tickets, address_points=[*points, on_the_corner])
     recovered = recover_unmatched_tickets(spark, folder).drop("boro_norm", "st_name_norm", "latitude")
     expected = [
         ("typo", "ADDRESS", False, True, 0.0005),
