@@ -14,60 +14,50 @@ UNKNOWN = "UNKNOWN"
 # The boroughs in the order of their codes, 1 to 5.
 BOROUGHS = ("MANHATTAN", "BRONX", "BROOKLYN", "QUEENS", "STATEN ISLAND")
 
-# Upper-case county spellings per borough. Each list also holds those of the lists before it.
+# Upper-case county spellings per borough, in three lists of growing length.
 ALIAS_LISTS: dict[str, Aliases] = {
     "fuzzy": {
+        "BROOKLYN": ["K", "BK", "KINGS"],
         "MANHATTAN": ["NY", "MN", "NEW YORK"],
         "BRONX": ["BX", "BRONX"],
-        "BROOKLYN": ["K", "BK", "KINGS"],
         "QUEENS": ["Q", "QN", "QUEENS"],
         "STATEN ISLAND": ["R", "ST"],
     },
     "silver": {
-        "MANHATTAN": ["MAN"],
-        "BRONX": ["BRON"],
-        "BROOKLYN": ["BKLYN"],
-        "QUEENS": ["QNS"],
-        "STATEN ISLAND": ["RICHMOND"],
+        "BROOKLYN": ["K", "BK", "KINGS", "BKLYN"],
+        "MANHATTAN": ["NY", "MN", "NEW YORK", "MAN"],
+        "BRONX": ["BX", "BRONX", "BRON"],
+        "QUEENS": ["Q", "QN", "QUEENS", "QNS"],
+        "STATEN ISLAND": ["R", "ST", "RICHMOND"],
     },
     "extended": {
-        "MANHATTAN": ["NYK"],
-        "BROOKLYN": ["KING"],
-        "QUEENS": ["QNS."],
-        "STATEN ISLAND": ["RICH", "STATEN"],
+        "BROOKLYN": ["K", "BK", "KINGS", "BKLYN", "KING"],
+        "MANHATTAN": ["NY", "MN", "NEW YORK", "MAN", "NYK"],
+        "BRONX": ["BX", "BRONX", "BRON"],
+        "QUEENS": ["Q", "QN", "QUEENS", "QNS", "QNS."],
+        "STATEN ISLAND": ["R", "ST", "RICHMOND", "RICH", "STATEN"],
     },
 }
 
 # County spellings, compared exactly, under the names that bronze reports show.
 _DISPLAY_ALIASES: Aliases = {
-    "Manhattan": ["NY", "MN", "Manhattan"],
-    "Bronx": ["BX", "Bronx"],
     "Brooklyn": ["K", "BK", "Kings"],
     "Queens": ["Q", "QN", "Qns", "Queens"],
+    "Manhattan": ["NY", "MN", "Manhattan"],
+    "Bronx": ["BX", "Bronx"],
     "Staten Island": ["R", "ST", "Rich", "Staten Island"],
 }
 
 # The county letters, compared exactly, that narrow a geocoder lookup to one borough.
-TICKET_AREAS: Aliases = {
-    "Manhattan": ["M"],
-    "Bronx": ["BX"],
-    "Brooklyn": ["K"],
-    "Queens": ["Q"],
-    "Staten Island": ["R"],
-}
-MESSAGE_AREAS: Aliases = {**TICKET_AREAS, "Bronx": ["B"]}
+TICKET_AREAS = {"Brooklyn": ["K"], "Manhattan": ["M"], "Queens": ["Q"], "Bronx": ["BX"], "Staten Island": ["R"]}
+MESSAGE_AREAS = {"Brooklyn": ["K"], "Manhattan": ["M"], "Queens": ["Q"], "Bronx": ["B"], "Staten Island": ["R"]}
 
 
 def borough_key(county: ColumnOrName, alias_list: str = "fuzzy") -> Column:
     """The borough of a county spelling under one of ``ALIAS_LISTS``, else UNKNOWN."""
     if alias_list not in ALIAS_LISTS:
         raise ValueError(f"Unknown alias list {alias_list!r}; choose from {list(ALIAS_LISTS)}.")
-    included = list(ALIAS_LISTS.values())[: list(ALIAS_LISTS).index(alias_list) + 1]
-    aliases = {
-        borough: [alias for added in included for alias in added.get(borough, [])]
-        for borough in BOROUGHS
-    }
-    return label_of(F.upper(county), aliases, UNKNOWN)
+    return label_of(F.upper(county), ALIAS_LISTS[alias_list], UNKNOWN)
 
 
 def borough_of_code(code: ColumnOrName) -> Column:

@@ -3,16 +3,17 @@ SELECT spelling, street_key
 FROM (
     SELECT spelling,
         split_part(upper(trim(spelling, ' ')), ' @', 1)
-            .regexp_replace('^[NSEW]B ', '')
-            .regexp_replace(' (STREET|STRE?)$', ' ST')
+            .regexp_replace('^(NB|SB|EB|WB) ', '')
+            .regexp_replace(' (STREET|STRE|STR)$', ' ST')
             .regexp_replace('(?s) AVE(NUE|.)$', ' AVE')
             .regexp_replace(' (PARKWAY|PKY)$', ' PKWY')
-            .regexp_replace(' (BOULEV(ARD)?|BLV)$', ' BLVD')
-            .regexp_replace(' ROAD?$', ' RD')
-            .regexp_replace(' EXP(RESSWAY)?$', ' EXPY')
+            .regexp_replace(' (BOULEVARD|BOULEV|BLV)$', ' BLVD')
+            .regexp_replace(' (ROAD|ROA)$', ' RD')
+            .regexp_replace(' (EXPRESSWAY|EXP)$', ' EXPY')
             .regexp_replace('^AVENUE ', 'AVE ')
             .regexp_replace('[\pL\p{Nd}_]+', 'a\0z', 'g')
-            .regexp_replace('a(?:(E)AST|(W)EST)z', '\1\2', 'g')
+            .replace('aEASTz', 'E')
+            .replace('aWESTz', 'W')
             .regexp_replace('[az]', '', 'g')
             .regexp_replace('([0-9])(ST|ND|RD|TH)', '\1', 'g')
             .regexp_replace('[.''/#]', '', 'g')

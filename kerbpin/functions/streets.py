@@ -64,8 +64,8 @@ def _whole_words(words: Sequence[str]) -> str:
 def _standardise(pattern_for: Callable[[Sequence[str]], str], spellings: Spellings) -> Rule:
     """Find all listed words in one scan, then swap each by plain text replacement.
 
-    That is about four times as fast as one regular expression per standard form. The scan brackets
-    its finds with lower-case letters, which upper-case text cannot hold.
+    That is much faster than one regular expression per standard form. The scan brackets its
+    finds with lower-case letters, which upper-case text cannot hold.
     """
     standard_of = {word: standard for standard, words in spellings.items() for word in words}
     pattern = pattern_for(list(standard_of))
@@ -79,79 +79,93 @@ def _standardise(pattern_for: Callable[[Sequence[str]], str], spellings: Spellin
     return rule
 
 
-# What cameras and officers write before the name: the direction of travel and the side of the street.
-_HEADINGS = ("NB", "SB", "EB", "WB")
-_LONG_HEADINGS = ("N/B", "S/B", "E/B", "W/B", "NORTHBOUND", "SOUTHBOUND", "EASTBOUND", "WESTBOUND")
-_SIDES = ("N/S OF", "S/S OF", "E/S OF", "W/S OF", "R/O", "C/O", "OPP", "FRONT OF", "REAR OF")
-
-# Standard forms, each with the spellings that it replaces.
-_EAST_WEST = {"E": ["EAST"], "W": ["WEST"]}
-_COMPASS = {**_EAST_WEST, "N": ["NORTH"], "S": ["SOUTH"]}
-_ENDINGS = {
-    "ST": ["STREET", "STRE", "STR"],
-    "AVE": ["AVENUE"],
-    "PKWY": ["PARKWAY", "PKY"],
-    "BLVD": ["BOULEVARD", "BOULEV", "BLV"],
-    "RD": ["ROAD", "ROA"],
-}
-_STREET_TYPES = {
-    "EXPY": ["EXPRESSWAY", "EXP"],
-    "RD": ["ROAD"],
-    "PL": ["PLACE"],
-    "ST": ["STREET", "STRE", "STR", "SAINT"],
-    "AVE": ["AVENUE", "AVEN"],
-    "PKWY": ["PARKWAY", "PKY", "PK"],
-    "BLVD": ["BOULEVARD", "BOULEV", "BLV"],
-}
-_RENAMED_AVENUE = {"AVE OF THE AMERICAS": ["6 AVE", "SIXTH AVE"]}
-_SPELLED_AVENUES = {"SEVENTH AVE": ["7 AVE"], "EIGHTH AVE": ["8 AVE"]}
-
-# Words that say what kind of street it is or where it lies, but not which one.
-_GENERIC_WORDS = """
-    STREET ST AVENUE AVE ROAD RD PLACE PL DRIVE DR BLVD LANE LN PKWY EXPRESSWAY EXP TER COURT CT
-    TH ND WEST EAST NORTH SOUTH W E N S
-""".split()
-
 _FOLD_CASE = (F.trim, F.upper)
-_CUT_AVENUE = substitute(r"(?s) AVE.\z", " AVE")
 _DROP_ORDINALS = substitute("([0-9])(?:ST|ND|RD|TH)", "$1")
 _TIDY = (substitute("[.'/#]"), substitute("  +", " "), F.trim)
 _KEEP_PLAIN = (substitute("[^A-Z0-9 ]"), F.trim)
 
+# Words that say what kind of street it is or where it lies, but not which one; the second list is
+# the first without AV and PKY.
+_SUFFIX_STRIP_WORDS = """
+    STREET ST AVENUE AVE AV ROAD RD PLACE PL DRIVE DR BLVD LANE LN PKWY PKY EXPRESSWAY EXP TER
+    COURT CT TH ND WEST EAST NORTH SOUTH W E N S
+""".split()
+_BARE_WORDS = [word for word in _SUFFIX_STRIP_WORDS if word not in ("AV", "PKY")]
+
+# Each versioned set lists, in this order: what starts the name of a crossing street, the directions
+# of travel and sides of the street written before a name, and standard forms with their spellings.
 RULE_SETS: dict[str, Sequence[Rule]] = {
     "basic": (*_FOLD_CASE, substitute("[^A-Z0-9 -]")),
     "compact": (substitute("[^A-Z0-9]"),),
     "compact_folded": (F.upper, substitute("[^A-Z0-9]")),
-    "bare": (F.upper, drop_words(*_GENERIC_WORDS), *_KEEP_PLAIN),
-    "suffix_strip": (F.upper, drop_words(*_GENERIC_WORDS, "AV", "PKY"), *_KEEP_PLAIN),
+    "bare": (F.upper, drop_words(*_BARE_WORDS), *_KEEP_PLAIN),
+    "suffix_strip": (F.upper, drop_words(*_SUFFIX_STRIP_WORDS), *_KEEP_PLAIN),
     "v5": (
         *_FOLD_CASE,
         cut_from(" @"),
-        drop_leading(*_HEADINGS),
-        replace_last_word({**_ENDINGS, "EXPY": ["EXPRESSWAY", "EXP"]}),
-        _CUT_AVENUE,
+        drop_leading("NB", "SB", "EB", "WB"),
+        replace_last_word(
+            {
+                "ST": ["STREET", "STRE", "STR"],
+                "AVE": ["AVENUE"],
+                "PKWY": ["PARKWAY", "PKY"],
+                "BLVD": ["BOULEVARD", "BOULEV", "BLV"],
+                "RD": ["ROAD", "ROA"],
+                "EXPY": ["EXPRESSWAY", "EXP"],
+            }
+        ),
+        substitute(r"(?s) AVE.\z", " AVE"),
         substitute("^AVENUE ", "AVE "),
-        replace_words(_EAST_WEST),
+        replace_words({"E": ["EAST"], "W": ["WEST"]}),
         _DROP_ORDINALS,
         *_TIDY,
     ),
     "v6": (
         *_FOLD_CASE,
         cut_from(" @"),
-        drop_leading(*_HEADINGS, *_SIDES),
-        replace_last_word({**_ENDINGS, "PKWY": ["PARKWAY", "PKY", "PK"], "DR": ["DRIVE", "DRI"]}),
-        _CUT_AVENUE,
-        replace_words(_COMPASS),
+        drop_leading(
+            "NB", "SB", "EB", "WB", "N/S OF", "S/S OF", "E/S OF", "W/S OF", "R/O", "C/O", "OPP", "FRONT OF", "REAR OF"
+        ),
+        replace_last_word(
+            {
+                "ST": ["STREET", "STRE", "STR"],
+                "AVE": ["AVENUE"],
+                "PKWY": ["PARKWAY", "PKY", "PK"],
+                "BLVD": ["BOULEVARD", "BOULEV", "BLV"],
+                "RD": ["ROAD", "ROA"],
+                "DR": ["DRIVE", "DRI"],
+            }
+        ),
+        substitute(r"(?s) AVE.\z", " AVE"),
+        replace_words({"E": ["EAST"], "W": ["WEST"], "N": ["NORTH"], "S": ["SOUTH"]}),
         _DROP_ORDINALS,
         *_TIDY,
     ),
     "v7": (
         *_FOLD_CASE,
         cut_from(" @", " &", " /", "  AT ", "  CORNER OF ", "  CONER OF "),
-        drop_leading(*_HEADINGS, *_LONG_HEADINGS),
-        drop_leading(*_SIDES, "F/O", "B/O"),
-        replace_words(_RENAMED_AVENUE),
-        replace_words({**_SPELLED_AVENUES, **_STREET_TYPES, **_COMPASS}),
+        drop_leading(
+            "NB", "SB", "EB", "WB", "N/B", "S/B", "E/B", "W/B", "NORTHBOUND", "SOUTHBOUND", "EASTBOUND", "WESTBOUND"
+        ),
+        drop_leading("N/S OF", "S/S OF", "E/S OF", "W/S OF", "R/O", "C/O", "OPP", "FRONT OF", "REAR OF", "F/O", "B/O"),
+        replace_words({"AVE OF THE AMERICAS": ["6 AVE", "SIXTH AVE"]}),
+        replace_words(
+            {
+                "SEVENTH AVE": ["7 AVE"],
+                "EIGHTH AVE": ["8 AVE"],
+                "EXPY": ["EXPRESSWAY", "EXP"],
+                "RD": ["ROAD"],
+                "PL": ["PLACE"],
+                "ST": ["STREET", "STRE", "STR", "SAINT"],
+                "AVE": ["AVENUE", "AVEN"],
+                "PKWY": ["PARKWAY", "PKY", "PK"],
+                "BLVD": ["BOULEVARD", "BOULEV", "BLV"],
+                "E": ["EAST"],
+                "W": ["WEST"],
+                "N": ["NORTH"],
+                "S": ["SOUTH"],
+            }
+        ),
         _DROP_ORDINALS,
         *_TIDY,
     ),

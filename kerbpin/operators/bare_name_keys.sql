@@ -8,6 +8,6 @@ FROM (
     SELECT *,
         regexp_replace(upper(street_name), '[\pL\p{Nd}_]+', 'a\0z', 'g')
             .regexp_replace('a(STREET|ST|AVENUE|AVE|ROAD|RD|PLACE|PL|DRIVE|DR|BLVD|LANE|LN|PKWY)z', '', 'g')
-            .regexp_replace('a(EXPRESSWAY|EXP|TER|COURT|CT|TH|ND|WEST|EAST|NORTH|SOUTH|[WENS])z', '', 'g') AS words
+            .regexp_replace('a(EXPRESSWAY|EXP|TER|COURT|CT|TH|ND|WEST|EAST|NORTH|SOUTH|W|E|N|S)z', '', 'g') AS words
     FROM written
 )

@@ -34,42 +34,50 @@ def exact_pairs(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
     return paired.withColumn("match_type", F.when(F.col("longitude").isNull(), NONE).otherwise(EXACT))
 
 
-def house_candidates(addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> DataFrame:
-    """Each silver address under every ticket key that it answers, with ``MATCH_COLUMNS``.
-
-    Those are its own house key and, if that is a number, the numbers of equal parity within reach.
-    """
-    number, step = F.col("_number"), F.col("_step")
-    steps = [F.lit(offset) for offset in range(-reach, reach + 1) if offset % 2 == 0]
-    own_steps = F.when(number.isNull(), F.array(F.lit(0))).otherwise(F.array(*steps))
-    house_key = F.when(step == 0, F.col("h_num_addr")).otherwise((number + step).cast("string"))
-    return (
-        addresses.withColumn("_number", house_integer("h_num_addr"))
-        .withColumn("_step", F.explode(own_steps))
-        .where((step == 0) | (number + step).between(1, LARGEST_HOUSE_NUMBER))
-        .select(
-            F.col("st_name").alias("st_name_norm"),
-            house_key.alias("h_num_norm"),
-            F.col("boro_name").alias("boro_norm"),
-            "h_num_addr",
-            F.abs(step).alias("house_dist"),
-            "longitude",
-            "latitude",
-        )
-    )
-
-
 def near_houses(tickets: DataFrame, addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> DataFrame:
     """For each distinct ticket key with a numeric house, all addresses within reach of it."""
     asked = checkpointed(tickets.select(*TICKET_KEYS).distinct())
-    candidates = Lookup(house_candidates(addresses, reach), TICKET_KEYS, has_hot_keys=True)
+    filed = _file_under_neighbours(under_ticket_keys(addresses), reach)
+    candidates = Lookup(_with_matched_house(filed), TICKET_KEYS, has_hot_keys=True)
     return candidates.inner(asked.where(house_integer("h_num_norm").isNotNull()))
 
 
 def best_addresses(addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> DataFrame:
     """Per ticket key that a located silver address answers, the ``MATCH_COLUMNS`` of the best one."""
-    candidates = house_candidates(addresses.where(is_located()), reach)
-    return first_per_group(candidates, TICKET_KEYS, _preference())
+    return _nearest_house(_one_point_per_house(addresses.where(is_located())), reach)
+
+
+def _one_point_per_house(addresses: DataFrame, **also: Column) -> DataFrame:
+    return first_per_group(under_ticket_keys(addresses), TICKET_KEYS, nulls_last("longitude", "latitude"), **also)
+
+
+def _nearest_house(houses: DataFrame, reach: int) -> DataFrame:
+    """Per ticket key, the row of the nearest house within reach; of two, that of the lower one."""
+    rank = 2 * F.abs("_step") + (F.col("_step") < 0).cast("int")
+    # A key's houses differ in rank, so the columns can be chosen one by one, which needs no sorting.
+    columns = ["_step", *(name for name in houses.columns if name not in TICKET_KEYS)]
+    filed = _file_under_neighbours(houses, reach).groupBy(*TICKET_KEYS)
+    return _with_matched_house(filed.agg(*(F.min_by(name, rank).alias(name) for name in columns)))
+
+
+def _file_under_neighbours(houses: DataFrame, reach: int) -> DataFrame:
+    """Each row under its own house key and the numbers an even ``_step`` within reach from it."""
+    number, step = F.col("_number"), F.col("_step")
+    even_steps = F.lit([offset for offset in range(-reach, reach + 1) if offset % 2 == 0])
+    return (
+        houses.withColumn("_number", house_integer("h_num_norm"))
+        .withColumn("_step", F.explode(even_steps))
+        .where((step == 0) | (number + step).between(1, LARGEST_HOUSE_NUMBER))
+        .withColumn("h_num_norm", F.coalesce((number + step).cast("string"), "h_num_norm"))
+        .drop("_number")
+    )
+
+
+def _with_matched_house(filed: DataFrame) -> DataFrame:
+    """Replace ``_step`` by the house that the row came from and its distance."""
+    house = F.coalesce((house_integer("h_num_norm") - F.col("_step")).cast("string"), "h_num_norm")
+    others = (name for name in filed.columns if name not in (*TICKET_KEYS, "_step"))
+    return filed.select(*TICKET_KEYS, house.alias("h_num_addr"), F.abs("_step").alias("house_dist"), *others)
 
 
 def match_type_of(house_dist: Column) -> Column:
@@ -139,19 +147,17 @@ def _outcomes(addresses: DataFrame, reach: int) -> DataFrame:
     """Per ticket key: its EXACT addresses, and one row that stands for all its ``_leftovers``."""
     addresses = checkpointed(addresses)
     has_longitude = F.col("longitude").isNotNull()
-    exact = house_candidates(addresses.where(has_longitude), reach=0)
-    nearest = first_per_group(
-        house_candidates(addresses, reach),
-        TICKET_KEYS,
-        _preference(),
-        _leftovers=F.when(F.min("house_dist") > 0, 1).otherwise(
-            F.count_if((F.col("house_dist") == 0) & ~has_longitude)
-        ),
+    exact = under_ticket_keys(addresses.where(has_longitude)).withColumns(
+        {"h_num_addr": F.col("h_num_norm"), "house_dist": F.lit(0), "match_type": F.lit(EXACT)}
     )
-    fallback = nearest.where(F.col("_leftovers") > 0).withColumn(
-        "match_type", F.when(house_integer("h_num_addr").isNull(), NONE).otherwise(FUZZY)
+    houses = _one_point_per_house(addresses, _leftovers=F.count_if(~has_longitude))
+    fallback = _nearest_house(houses, reach).withColumns(
+        {
+            "_leftovers": F.when(F.col("house_dist") == 0, F.col("_leftovers")).otherwise(1),
+            "match_type": F.when(house_integer("h_num_norm").isNull(), NONE).otherwise(FUZZY),
+        }
     )
-    return exact.withColumn("match_type", F.lit(EXACT)).unionByName(fallback, allowMissingColumns=True)
+    return fallback.where(F.col("_leftovers") > 0).unionByName(exact, allowMissingColumns=True)
 
 
 def _preference(*then: Column | str) -> Column:

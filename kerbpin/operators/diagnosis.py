@@ -14,8 +14,9 @@ from kerbpin.functions.tickets import by_officer
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import cascade
 from kerbpin.operators.cascade import NONE, AddressMatcher
-from kerbpin.operators.joins import Lookup, join_null_safe, memoized
+from kerbpin.operators.joins import Lookup, memoized
 from kerbpin.operators.selection import most_frequent
+from kerbpin.operators.shuffles import join_null_safe
 from kerbpin.operators.silver import ADDRESS_KEYS, TICKET_KEYS, count_rows
 
 

@@ -15,9 +15,10 @@ from kerbpin.functions.common import has_text, nulls_last
 from kerbpin.functions.geometry import is_located, is_on_earth
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import cascade
-from kerbpin.operators.joins import Lookup, join_null_safe
+from kerbpin.operators.joins import Lookup
 from kerbpin.operators.nearest import nearest_points
 from kerbpin.operators.selection import first_per_group
+from kerbpin.operators.shuffles import join_null_safe
 from kerbpin.operators.silver import TICKET_KEYS, count_rows, under_ticket_keys, with_match_keys
 from kerbpin.schemas import RAW_ADDRESS
 

@@ -7,22 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from kerbpin.functions.common import total
-from kerbpin.lineage import checkpointed, measured
+from kerbpin.lineage import measured
+from kerbpin.operators.shuffles import HotKeys, join_null_safe, salted_join
 from kerbpin.settings import setting
 
+_FOUND = "_has_entry"
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
-_SAMPLED_ROWS_PER_SLICE = 100
-# Slices land in partitions by hash, so it takes several per partition to fill them evenly.
-_SLICES_PER_PARTITION = 4
 
 
 class Lookup:
     """A keyed table, computed and measured once, that other tables are joined to.
 
     It is broadcast if its measured size is within ``join.broadcastBytes``, and the other table is
-    then not shuffled at all. Beyond that size both are shuffled, and each hot key is salted into
-    slices of about ``join.hotKeyRows`` rows that go to different tasks.
+    then not shuffled at all. If it is larger but the other table is small, as a streaming batch may
+    be, a scan picks out the entries needed. Otherwise both are shuffled, with hot keys salted.
 
     A null in a key matches nothing unless ``match_nulls`` is set. Set ``has_hot_keys`` if the
     keyed table may itself hold very many rows under one key.
@@ -38,9 +37,11 @@ class Lookup:
     ):
         self._keys = list(keys)
         self._has_hot_keys = has_hot_keys
-        table, size = measured(table, bytes=total(_row_bytes(table.schema)))
+        table, size = measured(table, rows=F.count("*"), bytes=total(_row_bytes(table.schema)))
         self.table = table if match_nulls else table.dropna(subset=self._keys)
-        self.is_broadcast = size["bytes"] <= _broadcast_limit(table.sparkSession)
+        limit = _broadcast_limit(table.sparkSession)
+        self.is_broadcast = size["bytes"] <= limit
+        self._entries_per_broadcast = limit * size["rows"] / max(size["bytes"], 1)
 
     @classmethod
     def of_keys(cls, table: DataFrame, keys: Sequence[str], *, match_nulls: bool = False) -> "Lookup":
@@ -49,44 +50,37 @@ class Lookup:
 
     def left(self, rows: DataFrame) -> DataFrame:
         """All of ``rows``, with the columns of their entries or else nulls."""
-        return self._join(rows, self.table, "left")
+        return self._join(rows, "left").drop(_FOUND)
 
     def inner(self, rows: DataFrame) -> DataFrame:
         """One row per pair of a row and an entry with its key."""
-        return self._join(rows, self.table, "inner")
+        return self._join(rows, "inner").drop(_FOUND)
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key has no entry."""
-        return self._join(rows, self.table, "left_anti")
+        return self._join(rows, "left_anti")
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """Like ``left``, with a column ``name`` that tells whether an entry was found."""
-        flagged = self._join(rows, self.table.withColumn(name, F.lit(True)), "left")
-        return flagged.withColumn(name, F.col(name).isNotNull())
+        return self._join(rows, "left").withColumn(name, F.col(_FOUND).isNotNull()).drop(_FOUND)
 
-    def _join(self, rows: DataFrame, entries: DataFrame, how: str) -> DataFrame:
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        entries = self.table.withColumn(_FOUND, F.lit(True))
         if self.is_broadcast:
             return join_null_safe(rows, F.broadcast(entries), self._keys, how)
-        hot_rows = _hot_keys(rows, self._keys)
-        if self._has_hot_keys:
-            return self._join_salting_both(rows, entries, hot_rows, how)
-        rows = _spread(rows, hot_rows, self._keys, "_salt")
-        entries = _copy(entries, hot_rows, self._keys, "_salt")
-        return join_null_safe(rows, entries, [*self._keys, "_salt"], how).drop("_salt")
-
-    def _join_salting_both(
-        self, rows: DataFrame, entries: DataFrame, hot_rows: DataFrame, how: str
-    ) -> DataFrame:
-        keys, salts = self._keys, ["_row_salt", "_entry_salt"]
-        hot_entries = _hot_keys(entries, keys)
-        rows = _copy(_spread(rows, hot_rows, keys, "_row_salt"), hot_entries, keys, "_entry_salt")
-        entries = _spread(entries.withColumn("_found", F.lit(True)), hot_entries, keys, "_entry_salt")
-        joined = join_null_safe(rows, _copy(entries, hot_rows, keys, "_row_salt"), [*keys, *salts], how)
-        # A row that was copied has entries, even if none of them fell into this copy's slice.
-        genuine = F.col("_entry_salt").isNull()
-        if how != "left_anti":
-            genuine |= F.col("_found")
-        return joined.where(genuine).drop(*salts, "_found")
+        hot_rows = HotKeys(rows, self._keys)
+        if hot_rows.estimated_rows < self._entries_per_broadcast and (needed := self._needed_by(rows)):
+            return needed._join(rows, how)
+        hot_entries = HotKeys(entries, self._keys) if self._has_hot_keys else None
+        return salted_join(rows, entries, how, hot_rows, hot_entries)
+
+    def _needed_by(self, rows: DataFrame) -> "Lookup | None":
+        """The entries for the keys of ``rows``, if both prove small enough to broadcast."""
+        wanted = Lookup.of_keys(rows, self._keys, match_nulls=True)
+        if not wanted.is_broadcast:
+            return None
+        needed = Lookup(wanted.inner(self.table), self._keys, match_nulls=True)
+        return needed if needed.is_broadcast else None
 
 
 def memoized(rows: DataFrame, text: str, **derived: Column) -> DataFrame:
@@ -112,55 +106,6 @@ def memoized(rows: DataFrame, text: str, **derived: Column) -> DataFrame:
     return known.withColumns({name: F.coalesce(name, value) for name, value in derived.items()})
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null equals null; the keys appear once in the result."""
-    aliases = {key: f"_other_{key}" for key in keys}
-    condition = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
-    return joined.drop(*aliases.values())
-
-
-def before_fan_out(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Distribute distinct rows that are about to multiply, as Spark sizes tasks by their input."""
-    return rows.repartition(_shuffle_partitions(rows.sparkSession), *identity)
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should get, each with its number of ``_slices``.
-
-    A sample is enough, as it decides only where rows go and not what they match. There is at most
-    one key per shuffle partition: any further key holds less than a partition's fair share.
-    """
-    spark = rows.sparkSession
-    partitions = _shuffle_partitions(spark)
-    slice_rows = int(setting(spark, "join.hotKeyRows"))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    slices = F.least(F.ceil(F.count("*") / (fraction * slice_rows)), F.lit(_SLICES_PER_PARTITION * partitions))
-    sizes = sample.groupBy(*keys).agg(slices.alias("_slices"))
-    hottest = sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(partitions)
-    return F.broadcast(checkpointed(hottest))
-
-
-def _spread(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
-    """Put each row of a hot key into one of its slices; other rows get a null salt.
-
-    Salting by partition also splits exact copies, and a retried task picks the same slices.
-    """
-    marked = join_null_safe(rows, hot, keys, "left")
-    return marked.withColumn(salt, F.spark_partition_id() % F.col("_slices")).drop("_slices")
-
-
-def _copy(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
-    """Repeat each row of a hot key in all of its slices; other rows get a null salt."""
-    every_slice = F.explode_outer(F.sequence(F.lit(0), F.col("_slices") - 1))
-    return join_null_safe(rows, hot, keys, "left").withColumn(salt, every_slice).drop("_slices")
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from kerbpin.functions.common import nulls_last
 from kerbpin.functions.geometry import earth_centred, great_circle_metres
 from kerbpin.lineage import checkpointed, measured
-from kerbpin.operators.joins import Lookup, before_fan_out
+from kerbpin.operators.joins import Lookup
 from kerbpin.operators.selection import first_per_group
+from kerbpin.operators.shuffles import before_fan_out
 
 _AXES = ("x", "y", "z")
 _PARTS_PER_AXIS = 4

@@ -10,8 +10,8 @@ suggestion is missed:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbpin.operators.joins import before_fan_out
 from kerbpin.operators.selection import first_per_group
+from kerbpin.operators.shuffles import before_fan_out
 from kerbpin.operators.silver import STREET_KEYS
 
 _MAX_EDITS = 2

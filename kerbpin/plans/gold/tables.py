@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbpin.functions.common import percent
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import diagnosis, plain_matching, versions
-from kerbpin.operators.cascade import MATCH_COLUMNS, AddressMatcher, match_cascade
+from kerbpin.operators.cascade import MATCH_COLUMNS, AddressMatcher, match_cascade, numbered_rows
 from kerbpin.operators.geocoding import locate_with_fallback
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.profiling import side_by_side
@@ -52,9 +52,9 @@ def gold_incremental_merge(spark: SparkSession, input_dir: str, output_dir: str
     decoded = decode_tickets(read_messages(spark, input_dir), MATCHED_FIELDS, keep=MESSAGE_ORDER)
     changes = checkpointed(versions.latest_corrections(decoded))
     untouched = Lookup(changes.select("summons_number"), ["summons_number"]).missing(table.read())
-    kept = untouched.withColumn("refreshed", F.lit(False))
-    rematched = matcher.match_rows(key_tickets(changes)).withColumn("refreshed", F.lit(True))
-    return table.overwrite(kept.unionByName(rematched.select(*kept.columns)))
+    rematched = matcher.match_rows(numbered_rows(key_tickets(changes))).drop("h_num_norm")
+    merged = untouched.unionByName(rematched.withColumn("refreshed", F.lit(True)), allowMissingColumns=True)
+    return table.overwrite(merged.fillna({"refreshed": False}))
 
 
 def gold_strict_v6(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ Nothing is renamed or deleted, so this also works on object stores. A table has
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,16 +42,20 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The plain Parquet folders that make up the table now; older ones can be expired."""
-        return [part.path for part in self._live_parts()]
+        folders = []
+        for part in self._finished_parts():
+            folders.insert(0, part.path)
+            if part.kind == "full":
+                break
+        return folders
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_parts())
+        return any(self._finished_parts())
 
     def last_label(self) -> str | None:
         """The label of the last finished write, by which a restarted job knows what is done."""
-        parts = self._live_parts()
-        return parts[-1].label if parts else None
+        return next((part.label for part in self._finished_parts()), None)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame.
@@ -82,9 +86,8 @@ class StoredTable:
 
     def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite the table as ``merge`` of itself once it has more than ``table.maxParts``."""
-        parts = self._live_parts()
-        if len(parts) > int(setting(self.spark, "table.maxParts")):
-            self.overwrite(merge(self.read()), parts[-1].label)
+        if len(self.folders()) > int(setting(self.spark, "table.maxParts")):
+            self.overwrite(merge(self.read()), self.last_label())
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         number = 1 + max((part.number for part in self._parts()), default=0)
@@ -103,14 +106,11 @@ class StoredTable:
             if name
         ]
 
-    def _live_parts(self) -> list[_Part]:
-        live = []
+    def _finished_parts(self) -> Iterator[_Part]:
+        """The finished writes, the newest first."""
         for part in sorted(self._parts(), key=lambda part: part.number, reverse=True):
             if files.exists(self.spark, files.child(part.path, "_SUCCESS")):
-                live.insert(0, part)
-                if part.kind == "full":
-                    break
-        return live
+                yield part
 
 
 class Lake:

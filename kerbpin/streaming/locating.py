@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from kerbpin.operators import geocoding
 from kerbpin.operators.cascade import AddressMatcher
+from kerbpin.operators.joins import Lookup
 from kerbpin.operators.silver import key_tickets
 from kerbpin.operators.versions import latest_versions
 from kerbpin.plans.geocoding.store import CacheStore
@@ -68,9 +69,9 @@ def current_documents(lake: Lake) -> DataFrame:
 def stream_geocode_cache(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grow ``geo_cache`` from the stream, looking up no address twice; return the added entries."""
     lake = Lake(spark, output_dir)
-    first_entries = read_geo_cache(spark, input_dir)
+    known_at_start = Lookup.of_keys(read_geo_cache(spark, input_dir), RAW_ADDRESS, match_nulls=True)
     cache = CacheStore(lake, input_dir)
     geocoder = geocoding.GazetteerGeocoder(read_gazetteer(spark, input_dir))
     addresses = decode_tickets(stream_messages(spark, input_dir), RAW_ADDRESS)
     runner.for_each_batch(addresses, lake, "geo_cache", lambda batch, _: cache.extend(batch, geocoder))
-    return geocoding.flatten_coords(geocoding.without_entry(cache.entries().distinct(), first_entries))
+    return geocoding.flatten_coords(known_at_start.missing(cache.entries()))

@@ -48,6 +48,15 @@ def test_a_lookup_is_broadcast_only_within_the_measured_limit(spark):
         assert not lookup_of(1000).is_broadcast
 
 
+def test_a_small_batch_does_not_shuffle_a_large_lookup(spark):
+    with configured(spark, {"spark.kerbpin.join.broadcastBytes": "50000"}):
+        lookup = Lookup(spark.range(100_000).withColumn("double", F.col("id") * 2), ["id"])
+        joined = lookup.left(spark.range(-1, 2))
+    assert not lookup.is_broadcast
+    assert "hashpartitioning" not in plan_of(joined)
+    assert_same_rows(joined, [(-1, None), (0, 0), (1, 2)])
+
+
 @pytest.mark.parametrize("hot_side", ["rows", "entries"])
 def test_identical_rows_under_one_key_are_split_over_tasks(spark, hot_side):
     a_third_alike = spark.range(0, 48_000, 1, 16).select(F.expr("if(id % 3 = 0, 0, id) AS key"))
