@@ -10,6 +10,8 @@ from kerbpin.catalog import jobs
 from kerbpin.sinks.reports import report
 from kerbpin.sinks.tables import Lake
 
+_SESSION_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbpin", description="Run one of the library's jobs.")
@@ -40,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not all("=" in pair for pair in arguments.conf):
         parser.error("--conf takes KEY=VALUE")
 
-    settings = dict(pair.split("=", 1) for pair in arguments.conf)
+    settings = _SESSION_SETTINGS | dict(pair.split("=", 1) for pair in arguments.conf)
     spark = SparkSession.builder.appName(f"kerbpin {arguments.job}").config(map=settings).getOrCreate()
     job = jobs()[arguments.job]
     if "output_dir" in inspect.signature(job).parameters:

@@ -46,13 +46,13 @@ def predict_boroughs(tickets: DataFrame, held_out: Column) -> DataFrame:
     scored = scored.withColumn("belief", _blend("trained", naive_bayes))
 
     best = F.array_position("belief", F.array_max("belief")).cast("int")
-    best = F.when(F.lit(trained_rows > 0), best)
+    is_trained = F.lit(trained_rows > 0)
     return scored.select(
         *FEATURES,
         "ticket_rows",
-        F.element_at(F.lit(_LABELS), best).alias("predicted_borough"),
+        F.when(is_trained, F.element_at(F.lit(_LABELS), best)).alias("predicted_borough"),
         _array_sum("held_out").cast("bigint").alias("held_out_rows"),
-        F.element_at("held_out", best).alias("correct_rows"),
+        F.when(is_trained, F.element_at("held_out", best)).alias("correct_rows"),
     )
 
 

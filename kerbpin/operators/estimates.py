@@ -1,6 +1,6 @@
 """Estimates from sketches and samples, for questions whose exact answer needs a large shuffle."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbpin.functions.boroughs import borough_key
@@ -12,8 +12,10 @@ from kerbpin.operators.silver import TICKET_KEYS, count_rows, under_ticket_keys,
 
 # Theta sketches of 2^14 hashes: exact up to that many values, a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
-# Quantiles are off by at most this fraction of a group's rows, inverted.
-_QUANTILE_ACCURACY = 10_000
+# Sketches are merged in this many groups first, so that no task merges one from every partition.
+_MERGE_GROUPS = 512
+# The rank of a quantile is off by at most one in this many rows.
+_QUANTILE_ACCURACY = 1000
 
 
 def distinct_coverage(tickets: DataFrame) -> DataFrame:
@@ -21,37 +23,35 @@ def distinct_coverage(tickets: DataFrame) -> DataFrame:
 
     A theta sketch keeps the smallest hashes, so it does not depend on the order of merging.
     """
-
-    def estimate(counts: Column, *names: str) -> Column:
-        sketch = F.theta_sketch_agg(F.when(counts, F.xxhash64(*names)), _SKETCH_BITS)
-        trimmed = F.theta_union(sketch, sketch, _SKETCH_BITS)
-        return F.theta_sketch_estimate(trimmed)
-
     complete = has_text("house_number") & has_text("street_name")
-    return tickets.groupBy("violation_county").agg(
+    counted = {
+        "approx_tickets": F.when(F.col("summons_number").isNotNull(), F.xxhash64("summons_number")),
+        "approx_addresses": F.when(complete, F.xxhash64("house_number", "street_name")),
+    }
+    grouped = tickets.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    sketches = grouped.groupBy("violation_county", "merge_group").agg(
         F.count("*").alias("ticket_rows"),
-        estimate(F.col("summons_number").isNotNull(), "summons_number").alias("approx_tickets"),
-        estimate(complete, "house_number", "street_name").alias("approx_addresses"),
+        *(F.theta_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items()),
+    )
+    return sketches.groupBy("violation_county").agg(
+        F.sum("ticket_rows").alias("ticket_rows"),
+        *(F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in counted),
     )
 
 
-def frequent_streets(tickets: DataFrame, share: float = 0.0015) -> DataFrame:
-    """The spellings on at least ``share`` of the rows that have a street.
+def frequent_streets(tickets: DataFrame, share: float = 0.0015, sample_rows: int = 10_000_000) -> DataFrame:
+    """The spellings on about ``share`` or more of the rows that have a street.
 
-    A frequent-items sketch names at most 2 / ``share`` candidates and misses none. A second scan
-    counts just those, so the long tail of spellings is never shuffled.
+    Only a sample is counted, so the shuffle does not grow with the table. With the default size,
+    the standard error of a spelling's share is at most 0.016 percentage points.
     """
-    streets = tickets.select("street_name").dropna()
-    sketch = streets.stat.freqItems(["street_name"], share / 2).toDF("candidates")
-    candidates = Lookup(sketch.select(F.explode("candidates").alias("street_name")), ["street_name"])
-    candidate_or_null = F.when(F.col("is_candidate"), F.col("street_name")).alias("street_name")
-    counts = (
-        candidates.flag(streets, "is_candidate")
-        .groupBy(candidate_or_null)
-        .agg(F.count("*").alias("approx_rows"))
-        .withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy()))
-    )
-    return counts.dropna().where(F.col("approx_rows") >= share * F.col("total_rows"))
+    streets = tickets.select("street_name").where(F.col("street_name").isNotNull())
+    total_rows = streets.count()
+    fraction = min(1.0, sample_rows / max(total_rows, 1))
+    estimate = (F.count("*") / fraction).cast("bigint").alias("approx_rows")
+    counts = streets.sample(fraction, seed=0).groupBy("street_name").agg(estimate)
+    frequent = counts.where(F.col("approx_rows") >= share * total_rows)
+    return frequent.withColumn("total_rows", F.lit(total_rows).cast("bigint"))
 
 
 def sampled_match_rate(

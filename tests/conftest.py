@@ -31,6 +31,13 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables(), []))
 
 
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory) -> str:
+    """Tickets, addresses and cache entries in which every value is null."""
+    rows = [{}, {}]
+    return write_tables(tmp_path_factory.mktemp("blank"), tickets=rows, address_points=rows, geo_cache=rows)
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "lake")

@@ -48,9 +48,12 @@ def test_frequent_streets(spark, folder):
     assert_same_rows(estimates.approx_frequent_streets(spark, folder), expected)
 
 
-def test_a_barely_frequent_street_survives_a_long_tail(spark):
-    tickets = spark.range(0, 100_000, 1, 5).selectExpr("if(id < 160, 'ELM ST', string(id)) AS street_name")
-    assert_same_rows(frequent_streets(tickets), [("ELM ST", 160, 100_000)])
+def test_a_sample_finds_the_frequent_streets_in_a_long_tail(spark):
+    street = "if(id < 100000, 'HOT', if(id < 106000, 'BUSY', if(id < 109000, 'CALM', string(id))))"
+    tickets = spark.range(0, 300_000, 1, 5).selectExpr(f"{street} AS street_name")
+    found = frequent_streets(tickets, share=0.015, sample_rows=50_000).collect()
+    assert dict(row[:2] for row in found) == pytest.approx({"HOT": 100_000, "BUSY": 6_000}, rel=0.1)
+    assert {row.total_rows for row in found} == {300_000}
 
 
 def test_a_small_borough_is_matched_whole(spark, folder):

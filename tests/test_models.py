@@ -56,7 +56,6 @@ def test_held_out_labels_do_not_reach_the_model(spark):
     held_out = [ticket("10", "1", "Elm Street", "Q")] * 9
     training = [ticket("1", "1", "ELM ST", "BX"), *[ticket("2", "1", "OAK AVE", "K")] * 2]
     assert predict(training + held_out) == ["BRONX"]
-    assert predict(held_out) == [None]
 
 
 def test_held_out_houses_are_placed_near_their_real_points(spark, sample_dir):
@@ -116,6 +115,10 @@ def test_nothing_is_learned_from_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
+def test_without_labels_no_borough_is_predicted(spark, blank_dir):
+    assert_same_rows(learn_missing_borough(spark, blank_dir), [(None, None, 2, None)])
+
+
 def test_planted_habits_are_learned_and_ranked(spark, tmp_path):
     # Spellings mistyped on purpose, with their number of tickets.
     habits = {"ELM SREET": 5, "ASH SREET": 4, "ÉLM ST": 3, "OAK AVÉ": 3, "ELM ST NEAR PARK": 1, "ASH ST NEAR X": 1}
