@@ -32,10 +32,16 @@ def empty_as_null(value: ColumnOrName) -> Column:
     return F.nullif(as_column(value), F.lit(""))
 
 
-def nulls_last(*values: ColumnOrName) -> Column:
-    """One comparable value that orders rows by ``values`` ascending, with nulls last."""
-    parts = [part for value in map(as_column, values) for part in (value.isNull(), value)]
-    return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
+def nulls_last(*values: ColumnOrName, then: Sequence[str] = ()) -> Column:
+    """A struct that sorts by ``values``, nulls last, and ``then`` by further columns.
+
+    A column that is given by name is a field of that name.
+    """
+    fields = []
+    for index, value in enumerate(values):
+        fields.append(F.isnull(value))
+        fields.append(value if isinstance(value, str) else value.alias(f"_order{index}"))
+    return F.struct(*fields, *then)
 
 
 def label_of(value: Column, members: Mapping[str, Sequence], default: str | None) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbpin.functions.common import empty_as_null, nulls_last
+from kerbpin.functions.common import empty_as_null
 from kerbpin.functions.geometry import is_located, point_coordinates
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.selection import first_per_group
@@ -28,7 +28,7 @@ def failed_shape_files(records: DataFrame) -> DataFrame:
 def import_shapes(records: DataFrame) -> DataFrame:
     """The first record of each address id in each map file, leaving out the failed files."""
     usable = Lookup(failed_shape_files(records), ["source_file"]).missing(records)
-    first = first_per_group(usable, ["source_file", "address_id"], F.col("record_no"))
+    first = first_per_group(usable, ["source_file", "address_id"], "record_no")
     return first.select(
         "source_file",
         "address_id",
@@ -98,9 +98,6 @@ def merge_sources(points: DataFrame, shapes: DataFrame) -> DataFrame:
         F.col("lat").alias("latitude"),
         F.lit("shapes").alias("origin"),
     )
-    return first_per_group(
-        from_points.unionByName(from_shapes).dropna(subset="address_id"),
-        ["address_id"],
-        nulls_last(~is_located(), "origin", "longitude", "latitude", "house_number", "street_name"),
-        in_both=F.min("origin") != F.max("origin"),
-    )
+    versions = from_points.unionByName(from_shapes).dropna(subset="address_id")
+    order = [~is_located(), "origin", "longitude", "latitude", "house_number", "street_name"]
+    return first_per_group(versions, ["address_id"], *order, in_both=F.min("origin") != F.max("origin"))

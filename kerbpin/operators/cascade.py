@@ -8,7 +8,7 @@ addresses is made there, on the smaller side. Tickets then need a single equi-jo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbpin.functions.common import nulls_last
+from kerbpin.functions.common import ColumnOrName
 from kerbpin.functions.geometry import is_located
 from kerbpin.functions.houses import LARGEST_HOUSE_NUMBER, house_integer
 from kerbpin.functions.tickets import by_officer
@@ -48,7 +48,7 @@ def best_addresses(addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> DataF
 
 
 def _one_point_per_house(addresses: DataFrame, **also: Column) -> DataFrame:
-    return first_per_group(under_ticket_keys(addresses), TICKET_KEYS, nulls_last("longitude", "latitude"), **also)
+    return first_per_group(under_ticket_keys(addresses), TICKET_KEYS, "longitude", "latitude", **also)
 
 
 def _nearest_house(houses: DataFrame, reach: int) -> DataFrame:
@@ -108,11 +108,11 @@ def numbered_rows(tickets: DataFrame, *also: str) -> DataFrame:
 
 def best_match_per_ticket(matched: DataFrame, **also: Column) -> DataFrame:
     """Reduce matched rows to the best one per summons number, whatever their order."""
-    return first_per_group(matched.drop("h_num_norm"), ["summons_number"], match_rank(), **also)
+    return first_per_group(matched.drop("h_num_norm"), ["summons_number"], *match_order(), **also)
 
 
-def match_rank() -> Column:
-    """A total order of one ticket's matched rows, best first and unmatched last."""
+def match_order() -> list[ColumnOrName]:
+    """What sorts one ticket's matched rows from best to worst, with nulls last."""
     return _preference("st_name_norm", "boro_norm", "issuer_type", "h_num_addr")
 
 
@@ -129,8 +129,7 @@ def match_cascade(tickets: DataFrame, addresses: DataFrame, reach: int = NEAR_HO
     is_exact, is_near = (F.col("match_type").eqNullSafe(kind) for kind in (EXACT, FUZZY))
 
     near = paired.where(is_near)
-    order = _preference(*TICKET_KEYS, "issuer_type", F.xxhash64(*tickets.columns))
-    fuzzy = first_per_group(near, ["summons_number"], order)
+    fuzzy = first_per_group(near, ["summons_number"], *_preference(*TICKET_KEYS, "issuer_type"))
 
     unplaced = paired.where(~is_exact & (~is_near | F.col("summons_number").isNull()))
     unmatched = (
@@ -160,9 +159,9 @@ def _outcomes(addresses: DataFrame, reach: int) -> DataFrame:
     return fallback.where(F.col("_leftovers") > 0).unionByName(exact, allowMissingColumns=True)
 
 
-def _preference(*then: Column | str) -> Column:
+def _preference(*then: str) -> list[ColumnOrName]:
     """Which address wins: the nearest house, then the lower one, then the smaller coordinates."""
-    return nulls_last("house_dist", house_integer("h_num_addr"), "longitude", "latitude", *then)
+    return ["house_dist", house_integer("h_num_addr"), "longitude", "latitude", *then]
 
 
 def is_matched() -> Column:

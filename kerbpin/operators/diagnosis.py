@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbpin.functions.boroughs import UNKNOWN, borough_key, borough_of_code
-from kerbpin.functions.common import has_text, percent, total
+from kerbpin.functions.common import has_text, nulls_last, percent, total
 from kerbpin.functions.geometry import is_located, point_coordinates
 from kerbpin.functions.houses import has_house_digits, house_digits
 from kerbpin.functions.streets import street_key
@@ -139,7 +139,7 @@ def location_changes(tickets: DataFrame, old: DataFrame, new: DataFrame) -> Data
     rows = answers.left(cascade.numbered_rows(tickets))
 
     outcome = F.struct(cascade.match_type_of(F.col("house_dist")).alias("match_type"), "longitude", "latitude")
-    ranked = F.struct(cascade.match_rank().alias("rank"), outcome.alias("outcome"))
+    ranked = F.struct(nulls_last(*cascade.match_order()).alias("rank"), outcome.alias("outcome"))
     for side in ("old", "new"):
         rows = rows.select("*", f"{side}.*").withColumn(side, ranked).drop(*cascade.MATCH_COLUMNS)
     best = rows.groupBy("summons_number").agg(

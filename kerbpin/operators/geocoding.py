@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbpin.functions.boroughs import address_text, lettered_area
-from kerbpin.functions.common import has_text, nulls_last
+from kerbpin.functions.common import has_text
 from kerbpin.functions.geometry import is_located, is_on_earth
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import cascade
@@ -96,7 +96,7 @@ def cached_locations(cache: DataFrame, usable: Column | None = None) -> Lookup:
     By default an entry is usable when it has a latitude.
     """
     hits = flatten_coords(cache).where(F.col("lat").isNotNull() if usable is None else usable)
-    chosen = first_per_group(hits, RAW_ADDRESS, nulls_last("lat", "lon"))
+    chosen = first_per_group(hits, RAW_ADDRESS, "lat", "lon")
     return Lookup(chosen, RAW_ADDRESS, match_nulls=True)
 
 

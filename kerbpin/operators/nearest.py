@@ -13,7 +13,6 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbpin.functions.common import nulls_last
 from kerbpin.functions.geometry import earth_centred, great_circle_metres
 from kerbpin.lineage import checkpointed, measured
 from kerbpin.operators.joins import Lookup
@@ -43,7 +42,7 @@ def nearest_points(
     """
     identity = probes.columns
     cell_keys = [*same, "_cell"]
-    points = first_per_group(points, [*same, "latitude", "longitude"], nulls_last(*tie_break))
+    points = first_per_group(points, [*same, "latitude", "longitude"], *tie_break)
     payload = [name for name in points.columns if name not in same]
 
     visits = _first_visits(before_fan_out(probes, identity), max_metres)
@@ -63,7 +62,7 @@ def nearest_points(
     in_reach = reduce(DataFrame.unionByName, pairs).where(straight <= F.col("_reach"))
     distance = great_circle_metres("lat", "lon", "latitude", "longitude").alias("distance_m")
     nearest = first_per_group(
-        in_reach.select(*identity, *payload, distance), identity, nulls_last("distance_m", *tie_break)
+        in_reach.select(*identity, *payload, distance), identity, "distance_m", *tie_break
     )
     return nearest if max_metres is None else nearest.where(F.col("distance_m") <= max_metres)
 

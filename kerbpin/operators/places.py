@@ -60,7 +60,7 @@ def locate_crossings(tickets: DataFrame, addresses: DataFrame, max_metres: float
         ((F.col("lon") + F.col("longitude")) / 2).alias("longitude"),
         ((F.col("lat") + F.col("latitude")) / 2).alias("latitude"),
     )
-    return first_per_group(gaps, _CROSSING, F.struct("gap_m", "longitude", "latitude"))
+    return first_per_group(gaps, _CROSSING, "gap_m", "longitude", "latitude")
 
 
 def _walk_shorter_street(crossings: DataFrame, points: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbpin.functions.boroughs import UNKNOWN, borough_display_name
-from kerbpin.functions.common import nulls_last, once, percent, total
+from kerbpin.functions.common import once, percent, total
 from kerbpin.functions.geometry import is_located, point_coordinates
 from kerbpin.functions.houses import has_house_digits, house_segment, house_without_dashes
 from kerbpin.functions.streets import street_key
@@ -85,14 +85,14 @@ def _with_compact_keys(
 def bare_name_points(points: DataFrame) -> DataFrame:
     """One point per bare street name and first house segment: that with the smallest coordinates."""
     keyed = _with_bare_keys(points, "suffix_strip").select(*_BARE_KEYS, *point_coordinates("the_geom"))
-    return first_per_group(keyed, _BARE_KEYS, nulls_last("longitude", "latitude"))
+    return first_per_group(keyed, _BARE_KEYS, "longitude", "latitude")
 
 
 def match_bare_names(tickets: DataFrame, points: DataFrame) -> DataFrame:
     """One row per summons number that has a house, with the coordinates of its bare-name point."""
     keyed = _with_bare_keys(tickets.dropna(subset="house_number"), "suffix_strip")
     chosen = first_per_group(
-        keyed.select("summons_number", *_BARE_KEYS), ["summons_number"], nulls_last("s_k", "h_k")
+        keyed.select("summons_number", *_BARE_KEYS), ["summons_number"], "s_k", "h_k"
     )
     return Lookup(bare_name_points(points), _BARE_KEYS).left(chosen)
 
@@ -102,7 +102,7 @@ def bare_name_failures(tickets: DataFrame, points: DataFrame) -> DataFrame:
     chosen = first_per_group(
         tickets.select("summons_number", "house_number", "street_name"),
         ["summons_number"],
-        nulls_last("street_name", "house_number"),
+        "street_name", "house_number",
     )
     known = Lookup.of_keys(_with_bare_keys(points, "bare"), _BARE_KEYS)
     return known.missing(_with_bare_keys(chosen, "bare")).select(

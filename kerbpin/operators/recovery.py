@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbpin.functions.boroughs import UNKNOWN, borough_key
-from kerbpin.functions.common import nulls_last
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import cascade, places, rewrites, spelling
 from kerbpin.operators.borough_model import FEATURES, predict_boroughs
@@ -31,7 +30,7 @@ def recover_locations(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
 
     with_borough = checkpointed(_infer_boroughs(matched_numbers.missing(unmatched), tickets))
     repaired = checkpointed(_repair_streets(with_borough, addresses))
-    return first_per_group(_place(repaired, addresses, matcher), ["summons_number"], nulls_last(*_OUTCOME))
+    return first_per_group(_place(repaired, addresses, matcher), ["summons_number"], *_OUTCOME)
 
 
 def _infer_boroughs(rows: DataFrame, tickets: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def _repair_streets(rows: DataFrame, addresses: DataFrame) -> DataFrame:
     by_rule = rewrites.learn_repairs(unknown, official).select(*STREET_KEYS, "repaired", "streets")
     typos = suggest_streets(unknown, official).where(F.col("edit_distance") == 1)
     as_typo = typos.select(*STREET_KEYS, F.col("suggestion").alias("repaired"), F.lit(0).alias("streets"))
-    best = first_per_group(by_rule.unionByName(as_typo), STREET_KEYS, F.struct(-F.col("streets"), "repaired"))
+    best = first_per_group(by_rule.unionByName(as_typo), STREET_KEYS, -F.col("streets"), "repaired")
     return Lookup(best, STREET_KEYS).left(rows).withColumns(
         {
             "street_repaired": F.col("repaired").isNotNull(),

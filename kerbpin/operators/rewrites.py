@@ -57,9 +57,9 @@ def learn_repairs(unknown: DataFrame, official: DataFrame, min_streets: int = 2)
     repairs = checkpointed(is_official(trials.select(*STREET_KEYS, *RULE, repaired)))
 
     support = repairs.groupBy(*RULE).agg(F.count_distinct("repaired").alias("streets"))
-    rules = first_per_group(support, _SPOT, F.struct(-F.col("streets"), "new_text"))
+    rules = first_per_group(support, _SPOT, -F.col("streets"), "new_text")
     learned = Lookup(rules.where(F.col("streets") >= min_streets), RULE).inner(repairs)
-    return first_per_group(learned, [*STREET_KEYS, *RULE], F.col("repaired"))
+    return first_per_group(learned, [*STREET_KEYS, *RULE], "repaired")
 
 
 def rank_rules(repairs: DataFrame, demand: DataFrame, matcher: cascade.AddressMatcher) -> DataFrame:
@@ -117,7 +117,7 @@ def _word_replacements(spots: DataFrame, official_spots: DataFrame) -> DataFrame
     )
     votes = Lookup(fillers.where(F.col("fillers") == 1), _CONTEXT).inner(spots)
     tally = votes.where(_resemble(F.col("old_text"), F.col("new_text"))).groupBy(*RULE).count()
-    return first_per_group(tally, _SPOT, F.struct(-F.col("count"), "new_text")).drop("count")
+    return first_per_group(tally, _SPOT, -F.col("count"), "new_text").drop("count")
 
 
 def _resemble(first: Column, second: Column) -> Column:

@@ -1,37 +1,43 @@
 """Choosing rows: one per group, the top few, or a random handful."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbpin.functions.common import ColumnOrName, nulls_last
 from kerbpin.operators.joins import Lookup
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Column, **also: Column) -> DataFrame:
-    """Each group's whole row with the smallest ``order``, and the group's aggregates in ``also``.
+def first_per_group(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName, **also: Column) -> DataFrame:
+    """Each group's first whole row by ``order``, nulls last, and the group's aggregates in ``also``.
+
+    The other columns settle ties, so the choice is repeatable. Null keys form a group.
 
     This is an aggregation and not a window: every task reduces its share of a group to one row
-    before the shuffle, so a huge group costs no more than a small one. Null keys form a group.
+    before the shuffle, so a huge group costs no more than a small one.
     """
-    return _one_per_group(rows, keys, F.min_by(_payload(rows, keys), order), also)
-
-
-def last_per_group(rows: DataFrame, keys: Sequence[str], order: Column, **also: Column) -> DataFrame:
-    """Like ``first_per_group``, for the greatest ``order``."""
-    return _one_per_group(rows, keys, F.max_by(_payload(rows, keys), order), also)
+    return _one_per_group(rows, keys, F.min, order, also)
 
 
-def _payload(rows: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in rows.columns if name not in keys))
+def last_per_group(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName, **also: Column) -> DataFrame:
+    """Like ``first_per_group``, for the last row in that order."""
+    return _one_per_group(rows, keys, F.max, order, also)
 
 
 def _one_per_group(
-    rows: DataFrame, keys: Sequence[str], choice: Column, also: dict[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    extreme: Callable[[Column], Column],
+    order: Sequence[ColumnOrName],
+    also: dict[str, Column],
 ) -> DataFrame:
+    values = [name for name in rows.columns if name not in keys]
+    in_order = {item for item in order if isinstance(item, str)}
+    row = nulls_last(*order, then=[name for name in values if name not in in_order])
     extras = (aggregate.alias(name) for name, aggregate in also.items())
-    chosen = rows.groupBy(*keys).agg(choice.alias("_chosen"), *extras)
-    return chosen.select(*keys, "_chosen.*", *also)
+    chosen = rows.groupBy(*keys).agg(extreme(row).alias("_chosen"), *extras)
+    return chosen.select(*keys, *(f"_chosen.{name}" for name in values), *also)
 
 
 def top_rows(rows: DataFrame, count: int, order: Sequence[Column], per: Sequence[str] = ()) -> DataFrame:

@@ -35,7 +35,7 @@ def suggest_streets(unknown: DataFrame, official: DataFrame) -> DataFrame:
     distance = F.levenshtein("st_name_norm", "suggestion", _MAX_EDITS).alias("edit_distance")
     result = [*STREET_KEYS, "suggestion", distance, "ticket_rows"]
     close = short.select(*result).union(long.select(*result)).where(F.col("edit_distance") >= 0)
-    return first_per_group(close, STREET_KEYS, F.struct("edit_distance", "suggestion"))
+    return first_per_group(close, STREET_KEYS, "edit_distance", "suggestion")
 
 
 def _with_digits(streets: DataFrame) -> DataFrame:

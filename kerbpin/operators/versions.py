@@ -12,7 +12,7 @@ _NUMBER = ["summons_number"]
 
 def latest_versions(decoded: DataFrame, **also: Column) -> DataFrame:
     """Per summons number, the row of its latest message. Null numbers form one group."""
-    return last_per_group(decoded, _NUMBER, F.struct(*MESSAGE_ORDER), **also)
+    return last_per_group(decoded, _NUMBER, *MESSAGE_ORDER, **also)
 
 
 def latest_corrections(decoded: DataFrame) -> DataFrame:
@@ -21,12 +21,9 @@ def latest_corrections(decoded: DataFrame) -> DataFrame:
 
 
 def fullest_versions(tickets: DataFrame) -> DataFrame:
-    """Per summons number, one whole row: the one with the fewest nulls.
-
-    Bronze rows carry no order of versions, so a hash of the content settles ties repeatably.
-    """
+    """Per summons number, one whole row: the one with the fewest nulls, as none is known to be newer."""
     gaps = F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in tickets.columns))
-    return first_per_group(tickets, _NUMBER, F.struct(gaps, F.xxhash64(*tickets.columns)))
+    return first_per_group(tickets, _NUMBER, gaps)
 
 
 def repeated_messages(decoded: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def test_memoized_values_are_right_whether_none_some_or_all_fit(spark, space):
 def test_choosing_a_row_per_group_reduces_before_the_shuffle(spark):
     rows = spark.range(0, 90, 1, 3).select(F.nullif(F.col("id") % 2, F.lit(1)).alias("key"), "id")
     chosen = first_per_group(rows, ["key"], -F.col("id"), size=F.count("*"))
-    assert "partial_min_by" in plan_of(chosen)
+    assert "partial_min" in plan_of(chosen)
     assert_same_rows(chosen, [(0, 88, 45), (None, 89, 45)])
 
 
