@@ -15,7 +15,7 @@ from kerbpin.functions.tickets import by_officer
 from kerbpin.lineage import checkpointed
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.selection import first_per_group
-from kerbpin.operators.silver import TICKET_KEYS, under_ticket_keys
+from kerbpin.operators.silver import MATCH_INPUT, TICKET_KEYS, under_ticket_keys
 
 EXACT = "EXACT"
 FUZZY = "FUZZY"
@@ -103,7 +103,7 @@ class AddressMatcher:
 def numbered_rows(tickets: DataFrame, *also: str) -> DataFrame:
     """The silver rows that have a summons number, narrowed to what matching reads."""
     numbered = tickets.where(F.col("summons_number").isNotNull())
-    return numbered.select("summons_number", *TICKET_KEYS, "issuer_type", *also)
+    return numbered.select(*MATCH_INPUT, *also)
 
 
 def best_match_per_ticket(matched: DataFrame, **also: Column) -> DataFrame:
@@ -124,39 +124,57 @@ def match_cascade(tickets: DataFrame, addresses: DataFrame, reach: int = NEAR_HO
     number with a leftover near some address gets one FUZZY row, the null numbers together too.
     The leftovers of all other numbers, and those without a number, are NONE rows.
     """
-    outcomes = Lookup(_outcomes(addresses, reach), TICKET_KEYS, has_hot_keys=True)
-    paired = checkpointed(outcomes.left(tickets))
-    is_exact, is_near = (F.col("match_type").eqNullSafe(kind) for kind in (EXACT, FUZZY))
-
-    near = paired.where(is_near)
-    fuzzy = first_per_group(near, ["summons_number"], *_preference(*TICKET_KEYS, "issuer_type"))
+    addresses = checkpointed(addresses)
+    exact = _exact_outcomes(addresses).withColumn("gold_rows", F.lit(1))
+    return repeat_rows(_settle(tickets, exact, _leftover_outcomes(addresses, reach)))
 
-    unplaced = paired.where(~is_exact & (~is_near | F.col("summons_number").isNull()))
-    unmatched = (
-        Lookup.of_keys(near, ["summons_number"])
-        .missing(unplaced.drop(*MATCH_COLUMNS))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_leftovers", F.lit(1)))))
-        .withColumn("match_type", F.lit(NONE))
-    )
-    gold = paired.where(is_exact).unionByName(fuzzy).unionByName(unmatched, allowMissingColumns=True)
-    return gold.drop("_leftovers", "_copy")
 
+def count_cascade(tickets: DataFrame, addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> DataFrame:
+    """Each silver row once per ``match_type``, with the number of ``gold_rows`` that it has there.
 
-def _outcomes(addresses: DataFrame, reach: int) -> DataFrame:
-    """Per ticket key: its EXACT addresses, and one row that stands for all its ``_leftovers``."""
+    Totals over this equal those over ``match_cascade``, but no ticket is paired with all its points.
+    """
     addresses = checkpointed(addresses)
-    has_longitude = F.col("longitude").isNotNull()
-    exact = under_ticket_keys(addresses.where(has_longitude)).withColumns(
+    exact = _exact_outcomes(addresses).groupBy(*TICKET_KEYS, "match_type").agg(F.count("*").alias("gold_rows"))
+    return _settle(tickets, exact, _leftover_outcomes(addresses, reach)).drop(*MATCH_COLUMNS)
+
+
+def repeat_rows(counted: DataFrame) -> DataFrame:
+    """Each row as often as its ``gold_rows`` says."""
+    copies = F.explode(F.sequence(F.lit(1), "gold_rows"))
+    return counted.withColumn("gold_rows", copies).drop("gold_rows")
+
+
+def _exact_outcomes(addresses: DataFrame) -> DataFrame:
+    return under_ticket_keys(addresses.where(F.col("longitude").isNotNull())).withColumns(
         {"h_num_addr": F.col("h_num_norm"), "house_dist": F.lit(0), "match_type": F.lit(EXACT)}
     )
-    houses = _one_point_per_house(addresses, _leftovers=F.count_if(~has_longitude))
-    fallback = _nearest_house(houses, reach).withColumns(
+
+
+def _leftover_outcomes(addresses: DataFrame, reach: int) -> DataFrame:
+    """Per ticket key: how often it is left over, as ``gold_rows``, and its best near address."""
+    houses = _one_point_per_house(addresses, gold_rows=F.count_if(F.col("longitude").isNull()))
+    outcomes = _nearest_house(houses, reach).withColumns(
         {
-            "_leftovers": F.when(F.col("house_dist") == 0, F.col("_leftovers")).otherwise(1),
+            "gold_rows": F.when(F.col("house_dist") == 0, F.col("gold_rows")).otherwise(1),
             "match_type": F.when(house_integer("h_num_norm").isNull(), NONE).otherwise(FUZZY),
         }
     )
-    return fallback.where(F.col("_leftovers") > 0).unionByName(exact, allowMissingColumns=True)
+    return outcomes.where(F.col("gold_rows") > 0)
+
+
+def _settle(tickets: DataFrame, exact: DataFrame, leftover: DataFrame) -> DataFrame:
+    """Give tickets the outcomes of their keys, and decide between FUZZY and NONE per summons number."""
+    outcomes = Lookup(leftover.unionByName(exact, allowMissingColumns=True), TICKET_KEYS, has_hot_keys=True)
+    paired = checkpointed(outcomes.left(tickets).fillna({"match_type": NONE, "gold_rows": 1}))
+    is_exact, is_near = (F.col("match_type") == kind for kind in (EXACT, FUZZY))
+
+    near = paired.where(is_near).withColumn("gold_rows", F.lit(1))
+    fuzzy = first_per_group(near, ["summons_number"], *_preference(*TICKET_KEYS, "issuer_type"))
+
+    unplaced = paired.where(~is_matched() | (is_near & F.col("summons_number").isNull())).drop(*MATCH_COLUMNS)
+    unmatched = Lookup.of_keys(near, ["summons_number"]).missing(unplaced).withColumn("match_type", F.lit(NONE))
+    return paired.where(is_exact).unionByName(fuzzy).unionByName(unmatched, allowMissingColumns=True)
 
 
 def _preference(*then: str) -> list[ColumnOrName]:

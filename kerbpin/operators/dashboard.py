@@ -32,7 +32,7 @@ def fines_per_code(tickets: DataFrame, codes: DataFrame) -> DataFrame:
     A ticket with several rows under one code counts once, with its greatest readable fine.
     """
     per_ticket = (
-        tickets.dropna(subset="summons_number")
+        tickets.where(F.col("summons_number").isNotNull())
         .groupBy(cell_number("violation_code").alias("violation_code"), "summons_number")
         .agg(F.max(fine_value("fine_amount")).alias("fine"))
     )

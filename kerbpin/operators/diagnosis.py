@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbpin.functions.boroughs import UNKNOWN, borough_key, borough_of_code
@@ -15,38 +15,45 @@ from kerbpin.lineage import checkpointed
 from kerbpin.operators import cascade
 from kerbpin.operators.cascade import NONE, AddressMatcher
 from kerbpin.operators.joins import Lookup, memoized
-from kerbpin.operators.selection import most_frequent
+from kerbpin.operators.selection import top_values
 from kerbpin.operators.shuffles import join_null_safe
 from kerbpin.operators.silver import ADDRESS_KEYS, TICKET_KEYS, count_rows
 
 
 def totals_by_match_type(gold: DataFrame) -> DataFrame:
     """Per match type: its gold rows, those for the map, and its distinct summons numbers."""
-    return gold.groupBy("match_type").agg(
-        F.count("*").alias("gold_rows"),
-        F.count_if(cascade.is_map_ready()).alias("map_rows"),
-        F.count_distinct("summons_number").alias("distinct_tickets"),
-    )
+    distinct_tickets = F.count_distinct("summons_number").alias("distinct_tickets")
+    return _counted(gold).groupBy("match_type").agg(*_gold_and_map_rows(), distinct_tickets)
 
 
 def rows_by_match_type(gold: DataFrame) -> DataFrame:
     """Gold rows and map rows per match type, followed by their totals under 'ALL'."""
-    rolled = gold.withColumn("on_map", cascade.is_map_ready()).rollup("match_type")
-    counts = rolled.agg(F.count("*").alias("gold_rows"), F.count_if("on_map").alias("map_rows"))
+    counts = _counted(gold).rollup("match_type").agg(*_gold_and_map_rows())
     return counts.orderBy(F.asc_nulls_last("match_type")).fillna({"match_type": "ALL"})
 
 
 def officer_shares(gold: DataFrame) -> DataFrame:
     """Each match type's share of the gold rows written by officers."""
-    counts = gold.where(by_officer()).groupBy("match_type").agg(F.count("*").alias("officer_rows"))
+    counts = _counted(gold).where(by_officer()).groupBy("match_type").agg(F.sum("gold_rows").alias("officer_rows"))
     of_all_three_types = F.sum("officer_rows").over(Window.partitionBy())
     return counts.withColumn("percentage", percent("officer_rows", of_all_three_types))
 
 
 def worst_streets(gold: DataFrame, count: int = 10) -> DataFrame:
     """The raw street spellings with the most unmatched officer rows."""
-    unmatched = gold.where(by_officer() & (F.col("match_type") == NONE))
-    return most_frequent(unmatched, "street_name", count, "failed_rows")
+    unmatched = _counted(gold).where(by_officer() & ~cascade.is_matched())
+    return top_values(unmatched, "street_name", count, F.sum("gold_rows").alias("failed_rows"))
+
+
+def _counted(gold: DataFrame) -> DataFrame:
+    """Rows of either ``match_cascade`` or ``count_cascade``, with what each of them counts for."""
+    if "gold_rows" not in gold.columns:
+        gold = gold.withColumn("gold_rows", F.lit(1))
+    return gold.withColumn("map_rows", F.when(cascade.is_map_ready(), F.col("gold_rows")))
+
+
+def _gold_and_map_rows() -> list[Column]:
+    return [total(name).alias(name) for name in ("gold_rows", "map_rows")]
 
 
 def ambiguous_keys(tickets: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -90,20 +90,15 @@ def bare_name_points(points: DataFrame) -> DataFrame:
 
 def match_bare_names(tickets: DataFrame, points: DataFrame) -> DataFrame:
     """One row per summons number that has a house, with the coordinates of its bare-name point."""
-    keyed = _with_bare_keys(tickets.dropna(subset="house_number"), "suffix_strip")
-    chosen = first_per_group(
-        keyed.select("summons_number", *_BARE_KEYS), ["summons_number"], "s_k", "h_k"
-    )
+    keyed = _with_bare_keys(tickets.where(F.col("house_number").isNotNull()), "suffix_strip")
+    chosen = first_per_group(keyed.select("summons_number", *_BARE_KEYS), ["summons_number"], "s_k", "h_k")
     return Lookup(bare_name_points(points), _BARE_KEYS).left(chosen)
 
 
 def bare_name_failures(tickets: DataFrame, points: DataFrame) -> DataFrame:
     """The tickets whose bare street name and house segment no address has, raw and cleaned."""
-    chosen = first_per_group(
-        tickets.select("summons_number", "house_number", "street_name"),
-        ["summons_number"],
-        "street_name", "house_number",
-    )
+    written = tickets.select("summons_number", "house_number", "street_name")
+    chosen = first_per_group(written, ["summons_number"], "street_name", "house_number")
     known = Lookup.of_keys(_with_bare_keys(points, "bare"), _BARE_KEYS)
     return known.missing(_with_bare_keys(chosen, "bare")).select(
         "summons_number",

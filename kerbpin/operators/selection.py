@@ -52,10 +52,10 @@ def top_rows(rows: DataFrame, count: int, order: Sequence[Column], per: Sequence
     return rows.select(*per, place, *others).where(F.col("place") <= count)
 
 
-def most_frequent(rows: DataFrame, column: str, count: int, count_name: str) -> DataFrame:
-    """The ``count`` commonest values of ``column``; ties go to the smaller value, null last."""
-    counts = rows.groupBy(column).agg(F.count("*").alias(count_name))
-    return top_rows(counts, count, [F.desc(count_name), F.asc_nulls_last(column)])
+def top_values(rows: DataFrame, column: str, count: int, measure: Column) -> DataFrame:
+    """The ``count`` values of ``column`` with the greatest aggregate; ties go to the smaller value."""
+    scores = rows.groupBy(column).agg(measure)
+    return top_rows(scores, count, [F.desc(scores.columns[-1]), F.asc_nulls_last(column)])
 
 
 def ranked_by_count(rows: DataFrame, count: str) -> DataFrame:

@@ -16,6 +16,9 @@ from kerbpin.operators.joins import memoized
 TICKET_KEYS = ["st_name_norm", "h_num_norm", "boro_norm"]
 ADDRESS_KEYS = ["st_name", "h_num_addr", "boro_name"]
 
+# All that matching reads of a silver ticket.
+MATCH_INPUT = ["summons_number", *TICKET_KEYS, "issuer_type"]
+
 # What identifies a street: the same name may exist in several boroughs.
 STREET_KEYS = ["boro_norm", "st_name_norm"]
 

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbpin.operators import diagnosis
-from kerbpin.operators.cascade import MATCH_COLUMNS, is_map_ready, is_matched, match_cascade, near_houses
-from kerbpin.operators.silver import STREET_KEYS, TICKET_KEYS, key_addresses
+from kerbpin.operators import cascade, diagnosis
+from kerbpin.operators.silver import MATCH_INPUT, STREET_KEYS, TICKET_KEYS, key_addresses
 from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
 from kerbpin.schemas import RAW_ADDRESS
 from kerbpin.sources.address_export import read_address_export
@@ -13,7 +12,8 @@ from kerbpin.sources.tables import read_address_points, read_tickets
 
 def map_ready_tickets(spark: SparkSession, input_dir: str) -> DataFrame:
     """Select the gold rows that belong on the map: written by an officer and matched."""
-    on_map = _narrow_gold(spark, input_dir).where(is_map_ready())
+    tickets = keyed_tickets(spark, input_dir).select(*MATCH_INPUT)
+    on_map = cascade.match_cascade(tickets, keyed_addresses(spark, input_dir)).where(cascade.is_map_ready())
     return on_map.select(
         "summons_number", "st_name_norm", "h_num_addr", "boro_norm", "match_type", "longitude", "latitude"
     )
@@ -21,34 +21,34 @@ def map_ready_tickets(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def match_remainder(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the gold rows that neither an exact nor a near house places, with their raw address."""
-    unmatched = _narrow_gold(spark, input_dir, *RAW_ADDRESS).where(~is_matched())
+    unmatched = cascade.repeat_rows(_counted_gold(spark, input_dir, *RAW_ADDRESS).where(~cascade.is_matched()))
     return unmatched.select("summons_number", *RAW_ADDRESS, *TICKET_KEYS, "issuer_type")
 
 
 def gold_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count gold rows, map rows and distinct tickets per match type."""
-    return diagnosis.totals_by_match_type(_narrow_gold(spark, input_dir))
+    return diagnosis.totals_by_match_type(_counted_gold(spark, input_dir))
 
 
 def officer_match_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell which share of officers' gold rows is matched exactly, nearly or not at all."""
-    return diagnosis.officer_shares(_narrow_gold(spark, input_dir))
+    return diagnosis.officer_shares(_counted_gold(spark, input_dir))
 
 
 def top_unmatched_streets(spark: SparkSession, input_dir: str) -> DataFrame:
     """Name the ten raw spellings that leave most officer tickets unmatched in gold."""
-    return diagnosis.worst_streets(_narrow_gold(spark, input_dir, "street_name"))
+    return diagnosis.worst_streets(_counted_gold(spark, input_dir, "street_name"))
 
 
-def _narrow_gold(spark: SparkSession, input_dir: str, *also: str) -> DataFrame:
-    tickets = keyed_tickets(spark, input_dir).select("summons_number", *TICKET_KEYS, "issuer_type", *also)
-    return match_cascade(tickets, keyed_addresses(spark, input_dir))
+def _counted_gold(spark: SparkSession, input_dir: str, *also: str) -> DataFrame:
+    tickets = keyed_tickets(spark, input_dir).select(*MATCH_INPUT, *also)
+    return cascade.count_cascade(tickets, keyed_addresses(spark, input_dir))
 
 
 def near_house_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     """List, per ticket address, all points within four house numbers on its side of the street."""
-    candidates = near_houses(keyed_tickets(spark, input_dir), keyed_addresses(spark, input_dir))
-    return candidates.select(*STREET_KEYS, "h_num_norm", *MATCH_COLUMNS)
+    candidates = cascade.near_houses(keyed_tickets(spark, input_dir), keyed_addresses(spark, input_dir))
+    return candidates.select(*STREET_KEYS, "h_num_norm", *cascade.MATCH_COLUMNS)
 
 
 def ambiguous_address_keys(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from kerbpin.operators.geocoding import locate_with_fallback
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.profiling import side_by_side
 from kerbpin.operators.recovery import recover_locations
-from kerbpin.operators.silver import TICKET_KEYS, key_tickets
+from kerbpin.operators.silver import MATCH_INPUT, key_tickets
 from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
 from kerbpin.schemas import MATCHED_FIELDS, MESSAGE_ORDER
 from kerbpin.sinks.reports import report
@@ -30,7 +30,7 @@ def gold_match_cascade(spark: SparkSession, input_dir: str, output_dir: str | No
     report("Gold rows and map rows by match type", diagnosis.rows_by_match_type(stored))
     report("Shares of officer rows", diagnosis.officer_shares(stored))
     report("Streets with most unmatched officer rows", diagnosis.worst_streets(stored))
-    return stored.select("summons_number", *TICKET_KEYS, "issuer_type", *MATCH_COLUMNS, "match_type")
+    return stored.select(*MATCH_INPUT, *MATCH_COLUMNS, "match_type")
 
 
 def gold_best_per_ticket(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from kerbpin.operators import plain_matching
 from kerbpin.operators.addresses import import_shapes
 from kerbpin.operators.cascade import exact_pairs
 from kerbpin.operators.profiling import side_by_side
-from kerbpin.operators.selection import most_frequent
-from kerbpin.operators.silver import TICKET_KEYS
+from kerbpin.operators.selection import top_values
+from kerbpin.operators.silver import MATCH_INPUT
 from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
 from kerbpin.sinks.reports import report
 from kerbpin.sources.tables import read_address_points, read_gazetteer, read_shape_records, read_tickets, spread
@@ -78,7 +78,7 @@ def _bare_name_failures(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _most_failing(failures: DataFrame) -> DataFrame:
-    return most_frequent(failures, "original_street", 20, "failed_tickets")
+    return top_values(failures, "original_street", 20, F.count("*").alias("failed_tickets"))
 
 
 def match_v6(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -110,5 +110,5 @@ def _v6_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def match_exact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run only the cascade's first step: pair tickets with the addresses of exactly their v7 keys."""
-    tickets = keyed_tickets(spark, input_dir).select("summons_number", *TICKET_KEYS, "issuer_type")
+    tickets = keyed_tickets(spark, input_dir).select(*MATCH_INPUT)
     return exact_pairs(tickets, keyed_addresses(spark, input_dir))

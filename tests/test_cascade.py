@@ -3,8 +3,9 @@
 import pytest
 
 from kerbpin import schemas
-from kerbpin.operators.cascade import AddressMatcher, match_cascade, near_houses
-from kerbpin.operators.silver import key_addresses, key_tickets
+from kerbpin.operators.cascade import AddressMatcher, count_cascade, match_cascade, near_houses, repeat_rows
+from kerbpin.operators.diagnosis import totals_by_match_type
+from kerbpin.operators.silver import ADDRESS_KEYS, key_addresses, key_tickets
 from tests.made_up import point, ticket
 from tests.support import assert_same_rows
 
@@ -82,3 +83,15 @@ def test_a_longer_reach_stays_on_the_same_side(silver):
     streets = {row.st_name_norm for row in near_houses(*silver, reach=7).collect()}
     assert "TOO FAR" in streets
     assert "OTHER SIDE" not in streets
+
+
+def test_counting_agrees_with_the_gold_rows(silver, gold):
+    counted = repeat_rows(count_cascade(*silver)).select("street_name", "match_type")
+    assert_same_rows(counted, [(row.street_name, row.match_type) for row in gold])
+
+
+def test_totals_do_not_form_the_pairs_of_a_crowded_house(spark):
+    house = ["'ELM ST' AS st_name_norm", "'1' AS h_num_norm", "'BRONX' AS boro_norm"]
+    tickets = spark.range(100_000).selectExpr("string(id) AS summons_number", *house, "'OFFICER' AS issuer_type")
+    addresses = spark.range(100_000).selectExpr(*house, "id / 1e6", "1e0").toDF(*ADDRESS_KEYS, "longitude", "latitude")
+    assert_same_rows(totals_by_match_type(count_cascade(tickets, addresses)), [("EXACT", 10**10, 10**10, 100_000)])
