@@ -1,11 +1,14 @@
 """Reliable checkpoints: intermediate results that outlive the executors that computed them."""
 
 import tempfile
+import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kerbpin import files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -27,6 +30,13 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame, partition_by: str) -> DataFrame:
+    """Like ``checkpointed``, as Parquet: far smaller for wide rows, and readable in parts."""
+    path = files.child(shared_folder(frame.sparkSession), f"staged-{uuid.uuid4().hex}")
+    frame.write.partitionBy(partition_by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
 def measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``frame`` and take the given aggregates of it in the same pass."""
     observation = Observation()

@@ -12,7 +12,7 @@ from kerbpin.functions.common import ColumnOrName
 from kerbpin.functions.geometry import is_located
 from kerbpin.functions.houses import LARGEST_HOUSE_NUMBER, house_integer
 from kerbpin.functions.tickets import by_officer
-from kerbpin.lineage import checkpointed
+from kerbpin.lineage import checkpointed, staged
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.selection import first_per_group
 from kerbpin.operators.silver import MATCH_INPUT, TICKET_KEYS, under_ticket_keys
@@ -27,6 +27,8 @@ NEAR_HOUSE_REACH = 4
 # What a matched address adds to a ticket.
 MATCH_COLUMNS = ["h_num_addr", "house_dist", "longitude", "latitude"]
 
+_NARROW_COLUMNS = 12
+
 
 def exact_pairs(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each silver row with every address of its keys; EXACT if that gives a longitude, else NONE."""
@@ -166,7 +168,7 @@ def _leftover_outcomes(addresses: DataFrame, reach: int) -> DataFrame:
 def _settle(tickets: DataFrame, exact: DataFrame, leftover: DataFrame) -> DataFrame:
     """Give tickets the outcomes of their keys, and decide between FUZZY and NONE per summons number."""
     outcomes = Lookup(leftover.unionByName(exact, allowMissingColumns=True), TICKET_KEYS, has_hot_keys=True)
-    paired = checkpointed(outcomes.left(tickets).fillna({"match_type": NONE, "gold_rows": 1}))
+    paired = _pair(tickets, outcomes)
     is_exact, is_near = (F.col("match_type") == kind for kind in (EXACT, FUZZY))
 
     near = paired.where(is_near).withColumn("gold_rows", F.lit(1))
@@ -177,6 +179,15 @@ def _settle(tickets: DataFrame, exact: DataFrame, leftover: DataFrame) -> DataFr
     return paired.where(is_exact).unionByName(fuzzy).unionByName(unmatched, allowMissingColumns=True)
 
 
+def _pair(tickets: DataFrame, outcomes: Lookup) -> DataFrame:
+    """The tickets with their outcomes, in the form that is cheapest to read once per match type."""
+    paired = outcomes.left(tickets).fillna({"match_type": NONE, "gold_rows": 1})
+    if len(tickets.columns) <= _NARROW_COLUMNS:
+        return checkpointed(paired)
+    # Storing whole tickets costs more than repeating a broadcast join, but less than a shuffled one.
+    return paired if outcomes.is_broadcast else staged(paired, partition_by="match_type")
+
+
 def _preference(*then: str) -> list[ColumnOrName]:
     """Which address wins: the nearest house, then the lower one, then the smaller coordinates."""
     return ["house_dist", house_integer("h_num_addr"), "longitude", "latitude", *then]

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 PREFIX = "spark.kerbpin."
 
 DEFAULTS = {
-    "join.broadcastBytes": str(64 << 20),
+    "join.broadcastBytes": str(128 << 20),
     "join.hotKeyRows": "20000",
     "stream.batchBytes": str(64 << 30),
     "stream.interval": "",

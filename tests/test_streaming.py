@@ -1,5 +1,7 @@
 """Streams give the same result however they are cut into batches, stopped and restarted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -26,7 +28,9 @@ class Topic:
     def deliver(self, messages: list[dict]) -> None:
         self._deliveries += 1
         path = Path(self.folder, "ticket_messages.parquet", f"part-{self._deliveries}.parquet")
-        write_table(path, "ticket_messages", messages)
+        hidden = path.with_name("_arriving")
+        write_table(hidden, "ticket_messages", messages)
+        hidden.rename(path)
 
 
 @pytest.fixture
@@ -103,3 +107,21 @@ def test_corrections_move_and_remove_documents_and_old_news_does_not(spark, tmp_
 def test_bytes_that_are_no_text_keep_their_row(spark, topic, output_dir):
     topic.deliver([message(1, b"\xffok")])
     assert_same_rows(stream_raw_archive(spark, topic.folder, output_dir), [("�ok",)])
+
+
+def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, topic, output_dir):
+    topic.deliver([message(1, b"first")])
+    with configured(spark, {"spark.kerbpin.stream.interval": "100 milliseconds"}), ThreadPoolExecutor() as pool:
+        archive = pool.submit(stream_raw_archive, spark, topic.folder, output_dir)
+        while not (spark.streams.active or archive.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            topic.deliver([message(2, b"second")])
+            deadline = time.monotonic() + 60
+            while sum(batch.numInputRows for batch in query.recentProgress) < 2 and time.monotonic() < deadline:
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert_same_rows(archive.result(), [("first",), ("second",)])
