@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from kerbpin.lineage import counted
 from kerbpin.operators.geocoding import Geocoder, without_entry
+from kerbpin.operators.joins import Lookup
 from kerbpin.schemas import GEO_CACHE, RAW_ADDRESS
 from kerbpin.sinks.tables import Lake, empty_frame
 from kerbpin.sources.tables import read_geo_cache
@@ -31,7 +32,10 @@ class CacheStore:
     def extend(self, tickets: DataFrame, geocoder: Geocoder) -> DataFrame:
         """Look up and store each address of ``tickets`` that has no entry; return the new entries.
 
-        When nothing is new, the geocoder is not called and nothing is written.
+        When nothing is new, the geocoder is not called and nothing is written. For few addresses,
+        as in a streaming batch, the cache is only scanned and not shuffled.
         """
-        pending, count = counted(without_entry(tickets.select(*RAW_ADDRESS).distinct(), self.entries()))
+        addresses = Lookup.of_keys(tickets, RAW_ADDRESS, match_nulls=True)
+        relevant = addresses.inner(self.entries()) if addresses.is_broadcast else self.entries()
+        pending, count = counted(without_entry(addresses.table, relevant))
         return self.add(geocoder(pending)) if count else empty_frame(self._table.spark, GEO_CACHE)

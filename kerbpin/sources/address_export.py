@@ -10,7 +10,8 @@ from kerbpin.sources.tables import read_table, spread
 
 _FIELDS = schemas.ADDRESS_POINT.fieldNames()
 _AS_TEXT = ", ".join(f"{name} string" for name in _FIELDS)
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# Surplus cells are ignored, but a line with more than maxColumns of them would stop the job.
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
 
 
 def read_address_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +35,9 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Address points from numbered CSV lines, skipping each file's header and blank lines."""
     records = lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
-    parsed = records.select(once(F.from_csv("line_text", _AS_TEXT, _CSV_OPTIONS)).alias("cells"))
+    # from_csv takes the noncharacter U+FFFF for a line end, and would leak the rest into the next row.
+    text = F.replace("line_text", F.lit("\uffff"), F.lit("\ufffd"))
+    parsed = records.select(once(F.from_csv(text, _AS_TEXT, _CSV_OPTIONS)).alias("cells"))
     return _typed(parsed.select("cells.*"))
 
 

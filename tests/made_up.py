@@ -29,7 +29,7 @@ _OFFICIAL = ["E 10 ST", "OAK AVE", "ELM DR", "ASH DR", "AVE OF THE AMERICAS", _L
 _ODD_STREETS = [
     *(None, "", "  ", "UNKNOWN", "East 10th Street", "w/s of oak avenue", " OAK  AVE. ", "Oak Av"),
     *("NB E 10 ST @ OAK AVE", "SB Oak Avenue @ Elm Dr @ Ash", "OAK AVE @ ", "ELM DR @ ELM DR", "NB @ X"),
-    *("6TH AVE", "6 AVE", "7 6 AVE", "ELM DRIVE", "ASH DRIVE", "ELM\tDR", "ELM DR", "Élm Dr"),
+    *("6TH AVE", "6 AVE", "7 6 AVE", "ELM DRIVE", "ASH DRIVE", "ELM\tDR", "ELM\u00a0DR", "Élm Dr"),
     *("OAK AVÉ", "ÉAST ÉROAD", "OKA AVE", "E 11 ST", "ELM DR  AT OAK", "ELM DR AT OAK", "OAK AVE\n"),
     *("ELM DR & OAK\nAVE", "EAST_END ROA", "NB " * 40 + "1STSTST ST", "5THOMAS AVES", "O'ELM #2 / 3"),
     *(_LONG_NAME.replace("BELLE", "BELE").replace("ORIAL", "ORIEL"), "X" + _LONG_NAME, "ELM " * 600),

@@ -7,7 +7,7 @@ import pytest
 
 from kerbpin import schemas
 from kerbpin.plans.bronze.dimensions import violation_codes_load
-from kerbpin.sources.address_export import read_address_export
+from kerbpin.sources.address_export import parse_export_lines, read_address_export
 from kerbpin.sources.messages import decode_tickets, read_messages
 from kerbpin.sources.tables import MissingTableError, read_tickets, spread
 from kerbpin.streaming.ingest import stream_raw_archive
@@ -57,6 +57,15 @@ def test_csv_files_read_like_their_lines(spark, awkward_dir, tmp_path):
         assert_same_rows(read_address_export(spark, "unused"), from_lines)
 
 
+def test_a_damaged_csv_line_harms_no_other_line(spark):
+    # Made-up lines, damaged on purpose.
+    damaged = ['a,,"unclosed', '"', 'a,,"b"c"d,e', "a,,b\uffffc,d", "," * 30_000, 'a,,"b""', '"a" ,,b']
+    texts = [text for n, line in enumerate(damaged) for text in (line, f"sound,{n}")]
+    lines = spark.createDataFrame([("a.csv", n, text) for n, text in enumerate(texts, 2)], schemas.EXPORT_LINE)
+    points = parse_export_lines(lines.coalesce(1)).collect()
+    assert [row[:2] for row in points[1::2]] == [("sound", n) for n in range(len(damaged))]
+
+
 def test_the_violation_sheet_may_be_a_csv_file_but_not_missing(spark, tmp_path):
     with pytest.raises(MissingTableError, match="violation_codes is missing"):
         violation_codes_load(spark, str(tmp_path))

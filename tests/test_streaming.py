@@ -106,7 +106,7 @@ def test_corrections_move_and_remove_documents_and_old_news_does_not(spark, tmp_
 
 def test_bytes_that_are_no_text_keep_their_row(spark, topic, output_dir):
     topic.deliver([message(1, b"\xffok")])
-    assert_same_rows(stream_raw_archive(spark, topic.folder, output_dir), [("�ok",)])
+    assert_same_rows(stream_raw_archive(spark, topic.folder, output_dir), [("\ufffdok",)])
 
 
 def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, topic, output_dir):
