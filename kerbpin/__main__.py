@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from kerbpin.catalog import jobs
+from kerbpin.lake import Lake
 from kerbpin.sinks.reports import report
-from kerbpin.sinks.tables import Lake
 
 _SESSION_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 

@@ -1,4 +1,4 @@
-"""Aggregates for the dashboard: fines, daily series, heat map, busiest addresses and hotspots."""
+"""Aggregates for the dashboard: daily series, heat map, busiest addresses and hotspots."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbpin.functions.boroughs import borough_key
-from kerbpin.functions.common import cell_number, total
+from kerbpin.functions.common import total
 from kerbpin.functions.geometry import is_on_earth, map_cell
-from kerbpin.functions.tickets import by_officer, fine_value, issue_day, issuer_type
+from kerbpin.functions.tickets import by_officer, issue_day, issuer_type
 from kerbpin.lineage import measured
 from kerbpin.operators.cascade import FUZZY, is_map_ready
 from kerbpin.operators.components import connected_components
@@ -20,33 +20,6 @@ _NEIGHBOUR_STEPS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 _CELL_STRIDE = 1 << 32
 
 
-def type_violation_codes(sheet: DataFrame) -> DataFrame:
-    """The violation sheet with its code and fines as numbers; other cell contents become null."""
-    numbers = ("violation_code", "fine_core", "fine_other")
-    return sheet.withColumns({name: cell_number(name) for name in numbers})
-
-
-def fines_per_code(tickets: DataFrame, codes: DataFrame) -> DataFrame:
-    """Distinct tickets and their fines per code, with its latest description in the typed ``codes``.
-
-    A ticket with several rows under one code counts once, with its greatest readable fine.
-    """
-    per_ticket = (
-        tickets.where(F.col("summons_number").isNotNull())
-        .groupBy(cell_number("violation_code").alias("violation_code"), "summons_number")
-        .agg(F.max(fine_value("fine_amount")).alias("fine"))
-    )
-    per_code = per_ticket.groupBy("violation_code").agg(
-        F.count("*").alias("ticket_count"),
-        F.count("fine").alias("fined_count"),
-        total("fine").cast("decimal(28,2)").alias("fine_total"),
-    )
-    listed = codes.groupBy("violation_code").agg(
-        F.lit(True).alias("listed"), F.max_by("description", "sheet_row").alias("description")
-    )
-    return listed.join(per_code, "violation_code", "right").fillna({"listed": False})
-
-
 def daily_counts(tickets: DataFrame) -> DataFrame:
     """Bronze rows and distinct tickets per issue day, borough and issuer type."""
     return tickets.groupBy(

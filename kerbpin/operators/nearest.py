@@ -17,7 +17,7 @@ from kerbpin.functions.geometry import earth_centred, great_circle_metres
 from kerbpin.lineage import checkpointed, measured
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.selection import first_per_group
-from kerbpin.operators.shuffles import before_fan_out
+from kerbpin.operators.shuffles import for_costly_work
 
 _AXES = ("x", "y", "z")
 _PARTS_PER_AXIS = 4
@@ -45,7 +45,7 @@ def nearest_points(
     points = first_per_group(points, [*same, "latitude", "longitude"], *tie_break)
     payload = [name for name in points.columns if name not in same]
 
-    visits = _first_visits(before_fan_out(probes, identity), max_metres)
+    visits = _first_visits(for_costly_work(probes, identity), max_metres)
     cells = Lookup(_first_cells(points, max_metres), cell_keys)
     boxes, crowded = _bounding_boxes(cells.table, same, points_per_cell)
     pairs = []

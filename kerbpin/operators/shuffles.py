@@ -77,8 +77,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*aliases.values())
 
 
-def before_fan_out(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Distribute distinct rows that are about to multiply, as Spark sizes tasks by their input."""
+def for_costly_work(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Distribute distinct rows that each cause much work, since Spark sizes tasks by bytes alone."""
     return rows.repartition(_shuffle_partitions(rows.sparkSession), *identity)
 
 

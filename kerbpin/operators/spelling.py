@@ -9,6 +9,7 @@ from kerbpin.functions.streets import settled_street_key, street_key
 from kerbpin.lineage import checkpointed
 from kerbpin.operators.components import connected_components
 from kerbpin.operators.joins import Lookup
+from kerbpin.operators.shuffles import for_costly_work
 from kerbpin.operators.silver import STREET_KEYS, count_rows, under_ticket_keys
 
 
@@ -20,7 +21,7 @@ def spelling_keys(tickets: DataFrame, **rule_sets: str) -> DataFrame:
 
 def settled_keys(tickets: DataFrame) -> DataFrame:
     """Each distinct spelling with its v7 key, and the key at which repeating the rules ends."""
-    spellings = tickets.select("street_name").dropna().distinct()
+    spellings = for_costly_work(tickets.select("street_name").dropna().distinct(), ["street_name"])
     first = spellings.withColumn("first_key", once(street_key("street_name")))
     return first.withColumn("settled", once(settled_street_key("first_key"))).select(
         "street_name",

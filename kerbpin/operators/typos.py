@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbpin.operators.selection import first_per_group
-from kerbpin.operators.shuffles import before_fan_out
+from kerbpin.operators.shuffles import for_costly_work
 from kerbpin.operators.silver import STREET_KEYS
 
 _MAX_EDITS = 2
@@ -40,7 +40,7 @@ def suggest_streets(unknown: DataFrame, official: DataFrame) -> DataFrame:
 
 def _with_digits(streets: DataFrame) -> DataFrame:
     digits = F.regexp_replace("st_name_norm", "[^0-9]+", "")
-    return before_fan_out(streets, STREET_KEYS).withColumn("digits", digits)
+    return for_costly_work(streets, STREET_KEYS).withColumn("digits", digits)
 
 
 def _short_pairs(unknown: DataFrame, official: DataFrame) -> DataFrame:

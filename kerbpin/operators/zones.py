@@ -30,7 +30,7 @@ def cluster_zones(
     each is a zone of its own.
     """
     zone_count = grid[0] * grid[1]
-    extent = {f"{edge.__name__}_{axis}": edge(axis) for edge in (F.min, F.max) for axis in ("lat", "lon")}
+    extent = {axis: F.array(F.min(axis), F.max(axis)) for axis in ("lat", "lon")}
     locations, found = measured(locations, places=F.count("*"), **extent)
     if found["places"] <= zone_count:
         centres = sorted((row.lat, row.lon) for row in locations.take(zone_count))
@@ -86,12 +86,12 @@ def _mean_place() -> list[Column]:
     return [(_weighted_sum(axis) / F.sum("ticket_rows")).alias(axis) for axis in ("lat", "lon")]
 
 
-def _histogram(locations: DataFrame, grid: tuple[int, int], extent: dict[str, float]) -> np.ndarray:
+def _histogram(locations: DataFrame, grid: tuple[int, int], extent: dict[str, list[float]]) -> np.ndarray:
     """Rows of grid cell, mean latitude, mean longitude and weight, for the bins of each cell."""
     bins = []
     for axis, cells in zip(("lat", "lon"), grid, strict=True):
-        low, count = extent[f"min_{axis}"], cells * _BINS_PER_CELL
-        fraction = (F.col(axis) - low) / ((extent[f"max_{axis}"] - low) or 1.0)
+        (low, high), count = extent[axis], cells * _BINS_PER_CELL
+        fraction = (F.col(axis) - low) / ((high - low) or 1.0)
         bins.append(F.least(F.floor(fraction * count), F.lit(count - 1)).alias(f"{axis}_bin"))
     cell = F.expr(f"(lat_bin div {_BINS_PER_CELL}) * {grid[1]} + lon_bin div {_BINS_PER_CELL}")
     filled = locations.groupBy(*bins).agg(*_mean_place(), F.sum("ticket_rows").alias("weight"))

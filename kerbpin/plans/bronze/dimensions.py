@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbpin.lake import Lake
 from kerbpin.operators import addresses
-from kerbpin.operators.dashboard import type_violation_codes
+from kerbpin.operators.violations import type_violation_codes
 from kerbpin.sinks.reports import report, report_layout
-from kerbpin.sinks.tables import Lake
 from kerbpin.sources.address_export import read_address_export
 from kerbpin.sources.tables import read_address_points, read_shape_records, read_violation_sheet
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbpin.lake import Lake
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import versions
 from kerbpin.operators.profiling import load_summary, side_by_side
 from kerbpin.schemas import MESSAGE_ID, MESSAGE_ORDER, SHORT_TICKET_COLUMNS, TICKET, TICKET_COLUMNS
 from kerbpin.sinks.reports import report, report_layout
-from kerbpin.sinks.tables import Lake
 from kerbpin.sources.messages import decode_tickets, message_text, read_messages, screen_messages
 from kerbpin.sources.tables import read_tickets, spread
 
@@ -67,7 +67,7 @@ def message_quarantine(spark: SparkSession, input_dir: str, output_dir: str | No
     is_rejected = F.col("reason").isNotNull()
     lake.table("accepted_tickets").overwrite(screened.where(~is_rejected).drop("reason", "msg_value"))
     rejected = screened.where(is_rejected).select(*MESSAGE_ORDER, "reason", "msg_value")
-    stored = lake.table("quarantined_messages").overwrite(rejected)
+    stored = lake.table("quarantined_messages").overwrite(rejected.hint("rebalance"))
     report("Rejected messages by reason", stored.groupBy("reason").count())
     return stored.select(*MESSAGE_ID, "reason", message_text().alias("raw_text"))
 

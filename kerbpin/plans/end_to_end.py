@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbpin.lake import Lake
 from kerbpin.operators.cascade import is_map_ready, match_cascade
 from kerbpin.operators.diagnosis import rows_by_match_type
 from kerbpin.operators.silver import key_addresses, key_tickets
@@ -12,7 +13,6 @@ from kerbpin.plans.bronze.tickets import latest_tickets, report_ticket_load
 from kerbpin.settings import setting
 from kerbpin.sinks.index import as_documents, send_to_index
 from kerbpin.sinks.reports import report
-from kerbpin.sinks.tables import Lake
 from kerbpin.sources.address_export import read_address_export
 from kerbpin.sources.messages import read_messages
 

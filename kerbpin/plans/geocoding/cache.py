@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbpin.lake import Lake
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import geocoding
 from kerbpin.operators.places import nearest_addresses
 from kerbpin.plans.geocoding.store import CacheStore
 from kerbpin.plans.inputs import keyed_addresses
 from kerbpin.schemas import GEO_CACHE, RAW_ADDRESS
-from kerbpin.sinks.tables import Lake
 from kerbpin.sources.tables import read_address_points, read_gazetteer, read_geo_cache, read_tickets
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbpin.functions.boroughs import MESSAGE_AREAS, lettered_area, spelled_out_area
+from kerbpin.lake import Lake
 from kerbpin.operators import geocoding
 from kerbpin.operators.geocoding import GazetteerGeocoder
 from kerbpin.plans.geocoding.store import CacheStore
 from kerbpin.schemas import RAW_ADDRESS
 from kerbpin.sinks.index import as_documents, send_to_index
 from kerbpin.sinks.reports import report
-from kerbpin.sinks.tables import Lake
 from kerbpin.sources.messages import decode_tickets, read_messages
 from kerbpin.sources.tables import read_gazetteer, read_tickets, spread
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbpin.lake import Lake
 from kerbpin.lineage import checkpointed, counted
 from kerbpin.operators import geocoding_service
 from kerbpin.operators.geocoding import pending_addresses
@@ -15,7 +16,6 @@ from kerbpin.operators.joins import Lookup
 from kerbpin.plans.geocoding.store import CacheStore
 from kerbpin.settings import PREFIX, setting
 from kerbpin.sinks.reports import report
-from kerbpin.sinks.tables import Lake
 from kerbpin.sources.tables import read_tickets
 
 INCOMPLETE = "incomplete"

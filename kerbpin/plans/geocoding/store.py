@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from kerbpin.lake import Lake, empty_frame
 from kerbpin.lineage import counted
 from kerbpin.operators.geocoding import Geocoder, without_entry
 from kerbpin.operators.joins import Lookup
 from kerbpin.schemas import GEO_CACHE, RAW_ADDRESS
-from kerbpin.sinks.tables import Lake, empty_frame
 from kerbpin.sources.tables import read_geo_cache
 
 

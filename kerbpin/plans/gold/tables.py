@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbpin.functions.common import percent
+from kerbpin.lake import Lake
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import diagnosis, plain_matching, versions
 from kerbpin.operators.cascade import MATCH_COLUMNS, AddressMatcher, match_cascade, numbered_rows
@@ -15,7 +16,6 @@ from kerbpin.operators.silver import MATCH_INPUT, key_tickets
 from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
 from kerbpin.schemas import MATCHED_FIELDS, MESSAGE_ORDER
 from kerbpin.sinks.reports import report
-from kerbpin.sinks.tables import Lake
 from kerbpin.sources.messages import decode_tickets, read_messages
 from kerbpin.sources.tables import read_address_points, read_geo_cache, read_tickets
 

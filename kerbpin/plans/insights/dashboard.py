@@ -2,23 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbpin.operators import dashboard
+from kerbpin.operators import dashboard, violations
 from kerbpin.operators.cascade import AddressMatcher
 from kerbpin.operators.geocoding import rows_per_location
 from kerbpin.operators.places import locate_crossings
 from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
-from kerbpin.sources.tables import read_geo_cache, read_tickets, read_violation_sheet
+from kerbpin.sources.tables import read_geo_cache, read_tickets, read_violation_sheet, spread
 
 
 def fines_by_violation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total the tickets and fines of each violation code, with the sheet's description of it."""
-    codes = dashboard.type_violation_codes(read_violation_sheet(spark, input_dir))
-    return dashboard.fines_per_code(read_tickets(spark, input_dir), codes)
+    codes = violations.type_violation_codes(read_violation_sheet(spark, input_dir))
+    return violations.fines_per_code(read_tickets(spark, input_dir), codes)
 
 
 def daily_borough_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count tickets per day, borough and issuer type; missing days reveal gaps in the loads."""
-    return dashboard.daily_counts(read_tickets(spark, input_dir))
+    return dashboard.daily_counts(spread(read_tickets(spark, input_dir)))
 
 
 def map_grid_counts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbpin.lake import Lake
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import rewrites, spelling
 from kerbpin.operators.cascade import AddressMatcher
@@ -9,7 +10,6 @@ from kerbpin.operators.silver import TICKET_KEYS, count_rows
 from kerbpin.operators.typos import suggest_streets
 from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
 from kerbpin.sinks.reports import report
-from kerbpin.sinks.tables import Lake
 from kerbpin.sources.tables import read_tickets
 
 

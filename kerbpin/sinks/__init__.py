@@ -1 +1 @@
-"""Where results go: stored tables, the search index and console reports."""
+"""Where results go besides the lake: the search index and console reports."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbpin import files, schemas
-from kerbpin.sinks.tables import StoredTable, empty_frame
+from kerbpin.lake import StoredTable, empty_frame
 
 # Parquet's default row group size; a row group is read by a single task.
 _ROW_GROUP_BYTES = 128 << 20

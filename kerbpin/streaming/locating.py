@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbpin.lake import Lake
 from kerbpin.operators import geocoding
 from kerbpin.operators.cascade import AddressMatcher
 from kerbpin.operators.joins import Lookup
@@ -12,7 +13,6 @@ from kerbpin.plans.geocoding.store import CacheStore
 from kerbpin.plans.inputs import keyed_addresses
 from kerbpin.schemas import MATCHED_FIELDS, MESSAGE_ID, MESSAGE_ORDER, RAW_ADDRESS
 from kerbpin.sinks.index import as_documents
-from kerbpin.sinks.tables import Lake
 from kerbpin.sources.messages import decode_tickets, stream_messages
 from kerbpin.sources.tables import read_gazetteer, read_geo_cache
 from kerbpin.streaming import runner

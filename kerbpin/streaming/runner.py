@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from kerbpin.lake import Lake
 from kerbpin.settings import setting
-from kerbpin.sinks.tables import Lake
 
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (

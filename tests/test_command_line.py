@@ -1,3 +1,8 @@
+"""The command line, and the guide to the jobs that it offers."""
+
+import re
+from pathlib import Path
+
 import pytest
 
 from kerbpin.__main__ import main
@@ -24,3 +29,8 @@ def test_one_job_reads_what_another_stored(spark, awkward_dir, output_dir, capsy
     check = read_table(spark, output_dir, "ingest_sanity_check").first()
     assert (check.repeated_summons, check.total_count) == (0, check.distinct_summons + 1)
     assert "Examples of repeated summons numbers" in capsys.readouterr().out
+
+
+def test_the_job_guide_covers_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^### `(\w+)`", guide, flags=re.MULTILINE)) == set(jobs())

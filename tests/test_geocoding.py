@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbpin import schemas
+from kerbpin.lake import Lake
 from kerbpin.operators.geocoding import pending_addresses
 from kerbpin.operators.geocoding_service import PacedClient, ServicePolicy, request_url
 from kerbpin.plans.geocoding.cache import geocode_cache_repair, geocode_cache_update, geocode_pending_addresses
 from kerbpin.plans.geocoding.documents import publish_cached_documents
 from kerbpin.plans.geocoding.service import geocode_remote_service, resolve_pending
 from kerbpin.plans.geocoding.store import CacheStore
-from kerbpin.sinks.tables import Lake
 from kerbpin.sources.tables import read_geo_cache, read_table, read_tickets
 from tests.made_up import address, ticket, write_tables
 from tests.support import assert_same_rows, configured, files_under

@@ -137,6 +137,28 @@ def test_planted_habits_are_learned_and_ranked(spark, tmp_path):
     ]
 
 
+def test_each_rule_reaches_the_tickets_that_applying_it_by_hand_does(spark, awkward_dir):
+    def rewritten(street: str, rule) -> set[str]:
+        words = street.split(" ")
+        spots = [index for index, word in enumerate(words) if word == rule.old_text]
+        results = {
+            "character": [street.replace(rule.old_text, rule.new_text).split(" ")],
+            "word": [[*words[:index], rule.new_text, *words[index + 1 :]] for index in spots],
+            "cut": [words[:index] for index in spots if index < len(words) - 1],
+        }
+        return {" ".join(filter(None, result)) for result in results[rule.kind]}
+
+    connection = duckdb_over(awkward_dir)
+    official = set(connection.sql(f"SELECT boro_name, st_name FROM ({sql_text('silver_addresses')})").fetchall())
+    written = connection.sql(f"SELECT boro_norm, st_name_norm FROM ({sql_text('silver_tickets')})").fetchall()
+    unknown = [street for street in written if street[1] and street not in official]
+    rules = learn_street_rewrites(spark, awkward_dir).collect()
+    assert ("word", "DRIVE", "DR") in [rule[1:4] for rule in rules]
+    for rule in rules:
+        reached = (any(name and (boro, name) in official for name in rewritten(key, rule)) for boro, key in unknown)
+        assert rule.ticket_rows == sum(reached) >= rule.recovered_rows
+
+
 def test_each_recovery_step_places_its_ticket(spark, tmp_path):
     points = [point(str(house), f"POINT ({house / 1e5:.5f} 1)", "LINDEN ST") for house in (10, 50, 90)]
     tickets = [

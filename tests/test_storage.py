@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from kerbpin import schemas
 from kerbpin.catalog import sql_text
+from kerbpin.lake import Lake, StoredTable
 from kerbpin.lineage import shared_folder
 from kerbpin.plans.bronze.dimensions import address_shapes_import
 from kerbpin.plans.bronze.tickets import bronze_ticket_upsert, dedupe_tickets, message_quarantine
 from kerbpin.plans.end_to_end import messages_to_map
 from kerbpin.plans.gold.tables import gold_incremental_merge
-from kerbpin.sinks.tables import Lake, StoredTable
 from kerbpin.sources.tables import read_table, read_tickets
 from tests.support import assert_same_rows, configured, duckdb_over, files_under
 
