@@ -7,7 +7,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -40,8 +40,8 @@ class ServicePolicy:
     failures_in_a_row: int = 20
 
     def __post_init__(self):
-        if min(self.requests_per_second, self.workers, self.timeout_seconds, self.attempts) <= 0:
-            raise ValueError("The rate, workers, timeout and attempts must all be positive.")
+        if min(astuple(self)) <= 0:
+            raise ValueError(f"Every limit must be positive: {self}")
 
 
 def request_url(template: str, address_text: Column) -> Column:

@@ -1,14 +1,14 @@
 """Filling the geocode cache from a live geocoding service."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbpin.lake import Lake
-from kerbpin.lineage import checkpointed, counted
+from kerbpin.lineage import counted, staged
 from kerbpin.operators import geocoding_service
 from kerbpin.operators.geocoding import pending_addresses
 from kerbpin.operators.geocoding_service import ANSWER_SCHEMA, FAILED, HIT, ServicePolicy
@@ -51,18 +51,14 @@ def resolve_pending(
     wave. An incomplete address is cached as a miss without a request. A failed request is not
     cached, and the next run tries it again.
     """
-    pending = checkpointed(pending)
-    askable = pending.dropna(subset="address_text")
-    requests, count = counted(askable.groupBy("address_text").agg(F.min("request_url").alias("request_url")))
+    pending, count = counted(pending)
     coords = F.when(F.col("status") == HIT, F.struct("lat", "lon"))
-
     answers = Lake(pending.sparkSession).table("answers")
-    waves = math.ceil(count / policy.requests_per_wave)
-    for wave in range(waves):
-        due = requests.where(F.pmod(F.xxhash64("address_text"), F.lit(waves)) == wave)
-        answered = answers.append(geocoding_service.ask_service(due, policy, send))
+    for due in _waves(pending.dropna(subset="address_text"), math.ceil(count / policy.requests_per_wave)):
+        requests = due.groupBy("address_text").agg(F.min("request_url").alias("request_url"))
+        answered = answers.append(geocoding_service.ask_service(requests, policy, send))
         settled = Lookup(answered.where(F.col("status") != FAILED), ["address_text"])
-        cache.add(settled.inner(askable).withColumn("coords", coords))
+        cache.add(settled.inner(due).withColumn("coords", coords))
 
     outcomes = (
         Lookup(answers.read(StructType.fromDDL(ANSWER_SCHEMA)), ["address_text"])
@@ -74,3 +70,12 @@ def resolve_pending(
         cache.add(incomplete.withColumn("coords", coords))
     report("Addresses by outcome", outcomes.groupBy("status").count())
     return outcomes
+
+
+def _waves(addresses: DataFrame, count: int) -> Iterable[DataFrame]:
+    """``addresses`` in ``count`` parts that can each be read alone; equal texts stay together."""
+    if count <= 1:
+        return [addresses] * count
+    numbered = addresses.withColumn("wave", F.pmod(F.xxhash64("address_text"), F.lit(count)))
+    stored = staged(numbered.hint("rebalance", "wave"), partition_by="wave")
+    return (stored.where(F.col("wave") == wave) for wave in range(count))

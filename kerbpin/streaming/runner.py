@@ -55,7 +55,7 @@ def for_each_batch(
     handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Pass each batch and its id to ``handle``, which must tolerate seeing a batch twice."""
+    """Pass each batch and its id to ``handle``, which after a stop may see the last one again."""
     _run(stream.writeStream.outputMode(output_mode).foreachBatch(handle), lake, name)
 
 

@@ -15,7 +15,7 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.kerbpin.join
 
 
 def local_session() -> SparkSession:
-    """A small session, tuned for many short jobs, in a time zone that has daylight saving."""
+    """A small session for many short jobs. It retries a failed task, and observes daylight saving."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
@@ -27,7 +27,7 @@ def local_session() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+    return SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate()
 
 
 @contextmanager

@@ -1,8 +1,10 @@
 """Joins give the same rows whichever way they run, and no way lets a hot key swamp a task."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from kerbpin.lineage import counted
 from kerbpin.operators.joins import Lookup, memoized
 from kerbpin.operators.selection import first_per_group, ranked_by_count, top_rows
 from tests.support import AS_IF_LARGE, assert_same_rows, configured, largest_partition, plan_of
@@ -68,6 +70,20 @@ def test_identical_rows_under_one_key_are_split_over_tasks(spark, hot_side):
         assert largest_partition(joined) < 8_000
 
 
+def test_tasks_that_die_halfway_change_neither_measurements_nor_a_salted_join(spark):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError("stopped on purpose")
+
+    a_third_alike = spark.range(0, 900, 1, 2).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    rows = a_third_alike.mapInArrow(die_on_first_attempt, a_third_alike.schema)
+    assert counted(rows)[1] == 900
+    with configured(spark, AS_IF_LARGE):
+        assert_same_rows(Lookup(spark.range(900).toDF("key"), ["key"]).inner(rows), a_third_alike)
+
+
 @pytest.mark.parametrize("space", ["0", "300", "1000000"])
 def test_memoized_values_are_right_whether_none_some_or_all_fit(spark, space):
     texts = ["common"] * 200 + [None] * 3 + [f"rare {n}" for n in range(50)]
