@@ -30,10 +30,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame, partition_by: str) -> DataFrame:
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return files.child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def staged(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpointed``, as Parquet: far smaller for wide rows, and readable in parts."""
-    path = files.child(shared_folder(frame.sparkSession), f"staged-{uuid.uuid4().hex}")
-    frame.write.partitionBy(partition_by).parquet(path)
+    path = new_folder(frame.sparkSession, "staged")
+    frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 

@@ -185,7 +185,7 @@ def _pair(tickets: DataFrame, outcomes: Lookup) -> DataFrame:
     if len(tickets.columns) <= _NARROW_COLUMNS:
         return checkpointed(paired)
     # Storing whole tickets costs more than repeating a broadcast join, but less than a shuffled one.
-    return paired if outcomes.is_broadcast else staged(paired, partition_by="match_type")
+    return paired if outcomes.is_broadcast else staged(paired, "match_type")
 
 
 def _preference(*then: str) -> list[ColumnOrName]:

@@ -11,25 +11,27 @@ from pyspark.sql import functions as F
 
 from kerbpin.lineage import checkpointed, counted
 from kerbpin.operators.joins import Lookup
+from kerbpin.operators.shuffles import HotKeys
 
 # Lets executors run this module's tasks without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = 500_000) -> DataFrame:
     """One row of ``node`` and ``component`` for each node in ``links``.
 
     ``links`` has the non-null columns ``node`` and ``other``, of one type; a lone node links to
     itself. ``component`` is one of the component's nodes, and which one is not fixed.
 
-    Each pass merges what is connected within a partition and leaves a smaller graph of the merged
-    pieces. A piece is named after its node of lowest random rank, so the graph shrinks by a constant
-    factor whatever its shape, and even one long chain needs only logarithmically many passes.
+    Each pass merges what is connected within a block of about ``links_at_once`` links, which is all
+    that a task holds in memory, and leaves a smaller graph of the merged pieces. A piece is named
+    after its node of lowest random rank, so the graph shrinks by a constant factor whatever its
+    shape, and even one long chain needs only logarithmically many passes.
     """
     generations = []
     open_links = True
     while open_links:
-        pieces = checkpointed(_merge_within_partitions(links, seed=len(generations)))
+        pieces = checkpointed(_merge_within_blocks(links, len(generations), links_at_once))
         parents = pieces.groupBy("node").agg(F.min("piece").alias("component"))
         generations.append(parents)
         touching = pieces.join(parents, "node").where(F.col("piece") != F.col("component"))
@@ -42,28 +44,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_within_partitions(links: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``piece``, once for every partition that holds a link of it."""
+def links_by_node(links: DataFrame) -> DataFrame:
+    """Each link in both directions. A node's links lie together, unless too many for one task."""
     forward = F.struct("node", "other")
     backward = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     both_ways = links.select(F.inline(F.array(forward, backward)))
-    # Rebalancing keeps a node's links together, unless they are too many for one task.
     if links.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
         by_node = both_ways.hint("rebalance", "node")
     else:
-        by_node = both_ways.repartition("node")
-    ranked = by_node.select(
-        "*", *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in ("node", "other"))
-    )
+        salted = HotKeys(both_ways, ["node"]).scatter(both_ways, "salt")
+        by_node = salted.repartition("node", "salt").drop("salt")
+    return by_node.sortWithinPartitions("node")
+
+
+def _merge_within_blocks(links: DataFrame, seed: int, links_at_once: int) -> DataFrame:
+    """Each ``node`` with its ``piece``, once for every block that holds a link of it."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = [], 0
+        for batch in batches:
+            block.append(batch)
+            size += batch.num_rows
+            if size >= links_at_once:
+                yield _pieces_of(pa.Table.from_batches(block))
+                block, size = [], 0
+        if size:
+            yield _pieces_of(pa.Table.from_batches(block))
+
+    ranks = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in ("node", "other"))
     node_type = links.schema["node"].dataType.simpleString()
-    return ranked.mapInArrow(_pieces_of_partition, f"node {node_type}, piece {node_type}")
+    return links_by_node(links).select("*", *ranks).mapInArrow(merge, f"node {node_type}, piece {node_type}")
 
 
-def _pieces_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.Table.from_batches(batches)
+def _pieces_of(links: pa.Table) -> pa.RecordBatch:
     ends = pa.concat_arrays(links["node"].chunks + links["other"].chunks).dictionary_encode()
     nodes, codes = ends.dictionary, ends.indices.to_numpy()
     rank = np.empty(len(nodes), dtype=np.int64)
@@ -71,12 +84,12 @@ def _pieces_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
     by_rank = np.argsort(rank)
     position = np.argsort(by_rank)
-    lowest = _lowest_connected(*np.split(position[codes], 2), len(nodes))
+    lowest = lowest_connected(*np.split(position[codes], 2), len(nodes))
     nodes = nodes.take(by_rank)
-    yield pa.RecordBatch.from_arrays([nodes, nodes.take(lowest)], ["node", "piece"])
+    return pa.RecordBatch.from_arrays([nodes, nodes.take(lowest)], ["node", "piece"])
 
 
-def _lowest_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
     """For each number below ``size``, the lowest one that the pairs connect it to."""
     lowest = np.arange(size)
     while len(first):

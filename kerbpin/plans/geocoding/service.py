@@ -77,5 +77,5 @@ def _waves(addresses: DataFrame, count: int) -> Iterable[DataFrame]:
     if count <= 1:
         return [addresses] * count
     numbered = addresses.withColumn("wave", F.pmod(F.xxhash64("address_text"), F.lit(count)))
-    stored = staged(numbered.hint("rebalance", "wave"), partition_by="wave")
+    stored = staged(numbered.hint("rebalance", "wave"), "wave")
     return (stored.where(F.col("wave") == wave) for wave in range(count))

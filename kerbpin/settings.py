@@ -1,5 +1,7 @@
 """The library's settings. They are Spark settings under ``spark.kerbpin.``, set with ``--conf``."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -28,6 +30,22 @@ def setting(spark: SparkSession, name: str) -> str:
     return spark.conf.get(PREFIX + name, DEFAULTS[name])
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply any Spark ``settings``, under their full names, for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @dataclass(frozen=True)
 class Connector:
     """A Spark data source and its options, such as a Kafka topic or a search index."""

@@ -2,8 +2,8 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,22 +30,6 @@ def local_session() -> SparkSession:
     return SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate()
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply ``settings`` to the session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(frame: DataFrame) -> str:
     """The physical plan of ``frame``."""
     with redirect_stdout(io.StringIO()) as plan:

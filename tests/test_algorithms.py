@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from kerbpin.operators.components import connected_components
 from kerbpin.operators.nearest import nearest_points
 from kerbpin.operators.typos import suggest_streets
-from tests.support import assert_same_rows, configured
+from kerbpin.settings import configured
+from tests.support import assert_same_rows
 
 
 def metres(a: tuple, b: tuple) -> float:

@@ -15,9 +15,10 @@ from kerbpin.plans.geocoding.cache import geocode_cache_repair, geocode_cache_up
 from kerbpin.plans.geocoding.documents import publish_cached_documents
 from kerbpin.plans.geocoding.service import geocode_remote_service, resolve_pending
 from kerbpin.plans.geocoding.store import CacheStore
+from kerbpin.settings import configured
 from kerbpin.sources.tables import read_geo_cache, read_table, read_tickets
 from tests.made_up import address, ticket, write_tables
-from tests.support import assert_same_rows, configured, files_under
+from tests.support import assert_same_rows, files_under
 
 # A made-up answer in the form that the service uses.
 FOUND = json.dumps([{"lat": "40.5", "lon": "-73.5"}])

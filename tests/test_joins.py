@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from kerbpin.lineage import counted
 from kerbpin.operators.joins import Lookup, memoized
 from kerbpin.operators.selection import first_per_group, ranked_by_count, top_rows
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, largest_partition, plan_of
+from kerbpin.settings import configured
+from tests.support import AS_IF_LARGE, assert_same_rows, largest_partition, plan_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 

@@ -7,12 +7,13 @@ import pytest
 
 from kerbpin import schemas
 from kerbpin.plans.bronze.dimensions import violation_codes_load
+from kerbpin.settings import configured
 from kerbpin.sources.address_export import parse_export_lines, read_address_export
 from kerbpin.sources.messages import decode_tickets, read_messages
 from kerbpin.sources.tables import MissingTableError, read_tickets, spread
 from kerbpin.streaming.ingest import stream_raw_archive
 from tests.made_up import awkward_tables, message
-from tests.support import assert_same_rows, configured, largest_partition, plan_of
+from tests.support import assert_same_rows, largest_partition, plan_of
 
 
 def test_a_bad_integer_costs_only_its_field_and_bad_syntax_the_whole_message(spark):

@@ -14,8 +14,9 @@ from kerbpin.plans.bronze.dimensions import address_shapes_import
 from kerbpin.plans.bronze.tickets import bronze_ticket_upsert, dedupe_tickets, message_quarantine
 from kerbpin.plans.end_to_end import messages_to_map
 from kerbpin.plans.gold.tables import gold_incremental_merge
+from kerbpin.settings import configured
 from kerbpin.sources.tables import read_table, read_tickets
-from tests.support import assert_same_rows, configured, duckdb_over, files_under
+from tests.support import assert_same_rows, duckdb_over, files_under
 
 
 @pytest.fixture

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbpin.catalog import jobs, sql_text
+from kerbpin.settings import configured
 from kerbpin.streaming import runner
 from kerbpin.streaming.ingest import stream_dedupe_tickets, stream_raw_archive
 from kerbpin.streaming.locating import stream_document_upsert
 from tests.made_up import awkward_tables, cache_entry, message, ticket, write_table, write_tables
-from tests.support import assert_same_rows, configured, duckdb_over
+from tests.support import assert_same_rows, duckdb_over
 
 PER_BATCH_STREAMS = ["stream_hourly_counts", "stream_match_tickets", "stream_document_upsert", "stream_geocode_cache"]
 ONE_FILE_PER_BATCH = {"spark.kerbpin.stream.batchBytes": "1", "spark.kerbpin.table.maxParts": "2"}
