@@ -4,4 +4,11 @@
 ``sinks`` the readers and writers, and ``plans`` and ``streaming`` the jobs that tie them together.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Lets executors run the package's tasks without having it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

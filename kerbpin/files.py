@@ -24,6 +24,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def size_of(spark: SparkSession, uri: str) -> int:
     """The length in bytes of the file at a percent-encoded URI."""
     file_system, location = _open(spark, unquote(uri))

@@ -1,11 +1,9 @@
 """Connected components of a graph that is given as a table of links."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +11,6 @@ from kerbpin.lineage import checkpointed, counted
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.shuffles import HotKeys
 
-# Lets executors run this module's tasks without having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connected_components(links: DataFrame, links_at_once: int = 500_000) -> DataFrame:
     """One row of ``node`` and ``component`` for each node in ``links``.

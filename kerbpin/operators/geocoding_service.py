@@ -2,7 +2,6 @@
 
 import http.client
 import json
-import sys
 import time
 import urllib.error
 import urllib.request
@@ -10,13 +9,9 @@ from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lets executors run this module's tasks without having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 HIT = "hit"
 MISS = "miss"
 FAILED = "failed"

@@ -23,7 +23,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        partitions = _shuffle_partitions(rows.sparkSession)
+        partitions = shuffle_partitions(rows.sparkSession)
         slice_rows = int(setting(rows.sparkSession, "join.hotKeyRows"))
         fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
         sample = rows.select(*keys).sample(fraction, seed=0)
@@ -79,8 +79,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def for_costly_work(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Distribute distinct rows that each cause much work, since Spark sizes tasks by bytes alone."""
-    return rows.repartition(_shuffle_partitions(rows.sparkSession), *identity)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *identity)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
