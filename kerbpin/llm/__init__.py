@@ -4,10 +4,3 @@ Each module holds one operator or one of its parts, and ``jobs`` applies them to
 folder. Operators read only the columns that they name, so further columns never disturb them.
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Lets executors run this package's tasks without having it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

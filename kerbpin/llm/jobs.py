@@ -4,17 +4,24 @@ Each job gives one row per input row: the operator's decision, and digests of it
 which two runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbpin.lineage import staged
+from kerbpin.lineage import new_folder, staged
 from kerbpin.llm.byte_bpe import ByteBpe
+from kerbpin.llm.capture_index import index_captures
 from kerbpin.llm.columns import hex_digits
+from kerbpin.llm.embedding_dedup import link_embeddings
 from kerbpin.llm.mixing import SourceMixer, cyclic_weights
+from kerbpin.llm.pii import PiiDetector
+from kerbpin.llm.pii_labelers import BASE_KINDS
+from kerbpin.llm.quality_ranker import score_quality
 from kerbpin.llm.quality_rules import apply_policy, build_ledger
 from kerbpin.llm.simhash import near_duplicate_groups
+from kerbpin.llm.substring_dedup import remove_repeated_passages
 from kerbpin.llm.token_counts import count_tokens
 from kerbpin.llm.vocabularies import vocabulary_path
+from kerbpin.llm.warc import read_archives, write_archives
 from kerbpin.sources.tables import read_table
 
 
@@ -58,3 +65,51 @@ def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
         F.sha2("trip.decoded", 256).alias("decoded_sha256"),
         "trip.n_split_tokens",
     )
+
+
+def embedding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Link the embeddings of each label at a cosine of 0.98, and keep one of each group."""
+    return link_embeddings(read_table(spark, input_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Remove from each document the passages of 50 bytes or more that an earlier one has."""
+    return remove_repeated_passages(read_table(spark, input_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Learn to rank documents from four fifths of the quality labels, and score all of them."""
+    return score_quality(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "labels"))
+
+
+def archive_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages to WARC archives, read them back, and list the captures by URL key and time."""
+    folder = output_dir or new_folder(spark, "archives")
+    write_archives(read_table(spark, input_dir, "pages"), folder)
+    index = index_captures(read_archives(spark, folder))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "date")
+
+
+def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the personal data in each document, and count the kinds that their form alone settles."""
+    docs = read_table(spark, input_dir, "documents")
+    found = docs.select("doc_id", PiiDetector.fit(docs).spans("text").alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("found", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(count_of(kind.name) for kind in BASE_KINDS),
+        F.sha2(listed(F.filter("found", lambda span: span.base)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )

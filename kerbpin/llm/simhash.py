@@ -16,7 +16,7 @@ from kerbpin.functions.common import ColumnOrName, nulls_last
 from kerbpin.lineage import checkpointed, staged
 from kerbpin.llm.anchors import spanning_links
 from kerbpin.llm.batches import over_texts
-from kerbpin.operators.components import connected_components
+from kerbpin.llm.tiles import least_of_components
 from kerbpin.operators.shuffles import HotKeys, salted_join
 
 _HASH_SEED = 42
@@ -73,12 +73,9 @@ def drop_near_duplicates(
 def group_leaders(prints: DataFrame, rank: Column, max_distance: int, tile_rows: int) -> DataFrame:
     """Each distinct ``fingerprint`` of ``prints`` with its ``leader``: its group's least ``rank``."""
     classes = checkpointed(prints.groupBy("fingerprint").agg(F.min(rank).alias("own")))
-    links = checkpointed(spanning_links(classes, max_distance, tile_rows).distinct())
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = checkpointed(components.join(classes, "fingerprint"))
-    least = members.groupBy("component").agg(F.min("own").alias("least"))
-    led = salted_join(members.drop("own"), least, "inner", HotKeys(members, ["component"]))
-    return classes.join(led, "fingerprint", "left").select("fingerprint", F.coalesce("least", "own").alias("leader"))
+    links = spanning_links(classes, max_distance, tile_rows).distinct()
+    led = least_of_components(classes.withColumnRenamed("fingerprint", "node"), checkpointed(links))
+    return led.select(F.col("node").alias("fingerprint"), F.col("least").alias("leader"))
 
 
 def _fingerprint_bytes(text: bytes, shingle_words: int) -> bytes:

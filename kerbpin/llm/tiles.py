@@ -15,7 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbpin.lineage import checkpointed
+from kerbpin.operators.components import connected_components
 from kerbpin.operators.joins import Lookup
+from kerbpin.operators.shuffles import HotKeys, salted_join
 
 _SAMPLED_ROWS_PER_PART = 32
 
@@ -58,6 +61,14 @@ def compare_in_tiles(
     return ordered.mapInArrow(compare_all, result_schema)
 
 
+def least_of_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each distinct ``node`` the ``least`` value of ``own`` that ``links`` lead to from it."""
+    members = checkpointed(connected_components(links).join(nodes.select("node", "own"), "node"))
+    least = members.groupBy("component").agg(F.min("own").alias("least"))
+    led = salted_join(members, least, "inner", HotKeys(members, ["component"])).select("node", "least")
+    return nodes.join(led, "node", "left").withColumn("least", F.coalesce("least", "own"))
+
+
 def _dealt_to_tiles(entries: DataFrame, identity: str) -> DataFrame:
     """An entry falls into one part of its own side, and is repeated for each part of the other."""
     visitor, home_parts, visitor_parts = F.col("visitor"), F.col("home_parts"), F.col("visitor_parts")
