@@ -24,7 +24,6 @@ from kerbpin.operators.joins import Lookup
 from kerbpin.operators.shuffles import shuffle_partitions
 
 _MANIFEST = "manifest"
-_UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _BYTES_AT_ONCE = 4 << 20
 _RECORD = pa.schema(
     {
@@ -115,19 +114,18 @@ def _with_originals(pages: DataFrame, captured_at: str | None, min_revisit_bytes
     """The fields of each record. Only payloads that do repeat are looked up, so pages seldom shuffle."""
     payload = text_or_empty("html").cast("binary")
     moment = F.col(captured_at).cast("timestamp") if captured_at else F.lit(None).cast("timestamp")
-    in_utc = F.timestamp_add("SECOND", F.unix_seconds(moment), F.lit("1970-01-01").cast("timestamp_ntz"))
     records = pages.select(
         F.col("page_id").cast("long"),
         "url",
-        F.coalesce(F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(_UNKNOWN_DATE)).alias("date"),
+        F.coalesce(F.unix_seconds(moment), F.lit(0)).alias("seconds"),
         payload.alias("payload"),
         F.octet_length(payload).alias("payload_bytes"),
         F.sha2(payload, 256).alias("digest"),
     )
     by_payload = records.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("digest")
-    firsts = by_payload.agg(F.count("*").alias("copies"), F.min(nulls_last("page_id", then=["date", "url"])).alias("first"))
+    firsts = by_payload.agg(F.count("*").alias("copies"), F.min(nulls_last("page_id", then=["seconds", "url"])).alias("first"))
     repeated = Lookup(firsts.where("copies > 1").drop("copies"), ["digest"])
-    original = F.struct("first.page_id", "first.date", "first.url")
+    original = F.struct("first.page_id", "first.seconds", "first.url")
     is_revisit = F.isnotnull("first") & ~F.col("page_id").eqNullSafe(F.col("first.page_id"))
     return repeated.left(records).withColumn("original", F.when(is_revisit, original)).drop("first")
 

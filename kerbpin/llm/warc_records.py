@@ -5,6 +5,7 @@ import string
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from typing import Any, BinaryIO
 from urllib.parse import quote
 
@@ -24,7 +25,7 @@ def format_record(page: dict[str, Any], compression_level: int) -> bytes:
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page, page["digest"]),
-        "WARC-Date": page["date"],
+        "WARC-Date": _date(page["seconds"]),
         "WARC-Target-URI": _target(page["url"]),
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "Page-ID": page["page_id"],
@@ -34,7 +35,7 @@ def format_record(page: dict[str, Any], compression_level: int) -> bytes:
             "WARC-Profile": _SAME_PAYLOAD,
             "WARC-Refers-To": _record_id(original, page["digest"]),
             "WARC-Refers-To-Target-URI": _target(original["url"]),
-            "WARC-Refers-To-Date": original["date"],
+            "WARC-Refers-To-Date": _date(original["seconds"]),
             "Refers-To-Page-ID": original["page_id"],
         }
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
@@ -85,9 +86,13 @@ def _target(url: str | None) -> str:
     return quote(url or _NO_URL, safe=string.punctuation)
 
 
+def _date(seconds: int) -> str:
+    return f"{(datetime(1970, 1, 1) + timedelta(seconds=seconds)).isoformat()}Z"
+
+
 def _record_id(page: dict[str, Any], digest: str) -> str:
     """An id that a revisit can work out for its original, wherever that is written."""
-    name = f"{page['page_id']} {page['date']} {digest} {page['url']}"
+    name = f"{page['page_id']} {page['seconds']} {digest} {page['url']}"
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
