@@ -29,6 +29,9 @@ _GIVEN_NAMES = """
 _STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Parkway Place Rd Road Square St Street Way".split()
 # Words that end the names of places and organisations.
 _PLACE_WORDS = "Airport Bank Bridge Church City College Company Hall Hospital Park River School University".split()
+# Calling codes of large countries, and area codes that belong to businesses.
+_CALLING_CODES = "1 7 33 34 39 44 49 52 55 61 81 86 91".split()
+_TOLL_FREE_CODES = "800 833 844 855 866 877 888".split()
 # Countries with many international bank account numbers.
 _IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT SE".split()
 # Words that announce a number which is no one's personal data.
@@ -155,7 +158,7 @@ VOTED_KINDS = (
         hint="[0-9]",
         pattern=r"(?a)(?<![\w.-])(?P<span>(\+\d{1,3}[ .-]?)?(\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4})(?![\w-])",
         regex=_by_patterns(r"^\+|^(\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}$", r"^[1-9]\d{1,2}([ .]\d{3}){2}$"),
-        gazetteer=_by_patterns(against=r"^\(?8(00|33|44|55|66|77|88)\b"),
+        gazetteer=_by_patterns(rf"^\+{_any_of(_CALLING_CODES)}\b", rf"^\(?{_any_of(_TOLL_FREE_CODES)}\b"),
         context=_by_cue("call|cell|fax|mobile|phone|tel|telefon|teléfono|telephone|téléphone"),
     ),
     VotedKind(
