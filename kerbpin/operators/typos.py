@@ -1,24 +1,27 @@
 """Finding the official street within two edits of a misspelt one, without comparing all pairs.
 
-Names meet in an equi-join on something that two names this close are certain to share, so no
-suggestion is missed:
+Names meet in equi-joins on something that two names this close are certain to share, so no
+suggestion is missed. Two edits leave one third of a name intact, so names first meet on their
+thirds. A third that many official names have, such as a common prefix, tells nothing. The names
+under it meet instead on what remains of each after at most two deletions.
 
-* Short names have a remainder in common that each reaches by at most two deletions.
-* Two edits leave one third of a long name intact, moved by at most two places.
+Either way a name has a bounded number of partners, however many other names resemble it.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import product
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbpin.operators.selection import first_per_group
+from kerbpin.operators.joins import Lookup
+from kerbpin.operators.selection import first_per_group, top_rows
 from kerbpin.operators.shuffles import for_costly_work
 from kerbpin.operators.silver import STREET_KEYS
 
 _MAX_EDITS = 2
 _SEGMENTS = _MAX_EDITS + 1
-# Up to this length a name is found by its remainders, whose number grows with its square.
-_SHORT_NAME = 30
-_SAME = ["boro_norm", "digits"]
+# From this many official names on, a third is too common to compare them one by one.
+_CROWD = 32
 
 
 def suggest_streets(unknown: DataFrame, official: DataFrame) -> DataFrame:
@@ -27,62 +30,65 @@ def suggest_streets(unknown: DataFrame, official: DataFrame) -> DataFrame:
     Both must be in one borough and hold the same digits, as 'E 71 ST' is no typo of 'E 72 ST'.
     Ties go to the smaller name.
     """
-    unknown, official = _with_digits(unknown), _with_digits(official)
-    length = F.length("st_name_norm")
-    short = _short_pairs(unknown.where(length <= _SHORT_NAME), official.where(length <= _SHORT_NAME + _MAX_EDITS))
-    long = _long_pairs(unknown.where(length > _SHORT_NAME), official.where(length > _SHORT_NAME - _MAX_EDITS))
-
     distance = F.levenshtein("st_name_norm", "suggestion", _MAX_EDITS).alias("edit_distance")
-    result = [*STREET_KEYS, "suggestion", distance, "ticket_rows"]
-    close = short.select(*result).union(long.select(*result)).where(F.col("edit_distance") >= 0)
-    return first_per_group(close, STREET_KEYS, "edit_distance", "suggestion")
+    scored = candidate_pairs(unknown, official).select(*STREET_KEYS, "suggestion", distance, "ticket_rows")
+    return first_per_group(scored.where(F.col("edit_distance") >= 0), STREET_KEYS, "edit_distance", "suggestion")
+
 
+def candidate_pairs(unknown: DataFrame, official: DataFrame) -> DataFrame:
+    """Each unknown street with some official names as ``suggestion``; its best is among them."""
+    name, columns = F.col("st_name_norm"), [*STREET_KEYS, "ticket_rows"]
+    first_names = top_rows(_thirds(official, leeway=0), _CROWD, [name], per=["third"]).groupBy("third")
+    index = Lookup(first_names.agg(F.collect_list(name).alias("names")), ["third"])
+    is_crowded = F.size("names") == _CROWD
 
-def _with_digits(streets: DataFrame) -> DataFrame:
-    digits = F.regexp_replace("st_name_norm", "[^0-9]+", "")
-    return for_costly_work(streets, STREET_KEYS).withColumn("digits", digits)
+    asked = index.inner(_thirds(unknown, leeway=_MAX_EDITS))
+    by_thirds = asked.where(~is_crowded).select(*columns, F.explode("names").alias("suggestion"))
+    in_crowds = index.inner(_thirds(official, leeway=0)).where(is_crowded).select(*STREET_KEYS)
+    by_remainders = _meet_on_remainders(asked.where(is_crowded).select(*columns), in_crowds)
+    return by_thirds.union(by_remainders.select(*by_thirds.columns))
 
 
-def _short_pairs(unknown: DataFrame, official: DataFrame) -> DataFrame:
+def _thirds(streets: DataFrame, leeway: int) -> DataFrame:
+    """A key for each ``third`` that a name up to ``leeway`` edits away could share with a street.
+
+    Some intact third has no more edits before it than thirds, and likewise after it (Li and
+    others, 2011). That leaves few places to look for it.
+    """
+    around = range(-leeway, leeway + 1)
+    places = [
+        [shorter_by, number, shift]
+        for shorter_by, number, shift in product(around, range(_SEGMENTS), around)
+        if abs(shift) <= number and abs(shorter_by - shift) <= _MAX_EDITS - number
+    ]
+    shorter_by, number, shift = (F.col("third")[field] for field in range(3))
+    length = F.length("st_name_norm") - shorter_by
+    start, end = (F.floor(length * edge / _SEGMENTS) for edge in (number, number + 1))
+    key = F.xxhash64("kin", length, number, F.substr("st_name_norm", start + shift + 1, end - start))
+    return _with_kin(streets).withColumn("third", F.explode(F.lit(places))).withColumn("third", key)
+
+
+def _with_kin(streets: DataFrame) -> DataFrame:
+    """Add what a street and its suggestion must have in common: the borough and the digits."""
+    return streets.withColumn("kin", F.concat("boro_norm", F.regexp_replace("st_name_norm", "[^0-9]+", "")))
+
+
+def _meet_on_remainders(unknown: DataFrame, official: DataFrame) -> DataFrame:
     # Names that reach one remainder by deleting at the same places need the same edits by way of
     # it, so only the smallest can win. That bounds a remainder's partners, however alike names are.
-    index = _remainders(official).groupBy(*_SAME, "remainder", "deleted")
-    return _meet(_remainders(unknown), index.agg(F.min("st_name_norm").alias("suggestion")), ["remainder"])
+    index = _remainders(official).groupBy("remainder", "deleted").agg(F.min("st_name_norm").alias("suggestion"))
+    # Spark's size estimates ignore how far the rows were multiplied, so it must not pick a broadcast.
+    return _remainders(unknown).join(index.hint("merge"), "remainder")
 
 
 def _remainders(streets: DataFrame) -> DataFrame:
-    """Each name with what remains after deleting at most two characters, and where they stood."""
+    """Each distinct name with a key of what remains after at most two deletions, and their places."""
     remainder, last = F.col("remainder"), F.element_at("deleted", -1)
+    streets = _with_kin(for_costly_work(streets, STREET_KEYS).distinct())
     streets = streets.withColumns({"remainder": F.col("st_name_norm"), "deleted": F.array(F.lit(1))})
     for _ in range(_MAX_EDITS):
         # The place just past the end deletes nothing.
         streets = streets.withColumn("place", F.explode(F.sequence(last, F.length(remainder) + 1)))
         shorter = F.overlay(remainder, F.lit(""), "place", 1)
         streets = streets.withColumns({"remainder": shorter, "deleted": F.array(last, "place")})
-    return streets
-
-
-def _long_pairs(unknown: DataFrame, official: DataFrame) -> DataFrame:
-    index = _thirds(official, leeway=0).withColumnRenamed("st_name_norm", "suggestion")
-    return _meet(_thirds(unknown, leeway=_MAX_EDITS), index, ["length", "third", "segment"])
-
-
-def _thirds(streets: DataFrame, leeway: int) -> DataFrame:
-    """What each name holds near where a name of nearly its ``length`` would have its thirds."""
-
-    def around(value: Column) -> Column:
-        return F.explode(F.sequence(value - leeway, value + leeway))
-
-    start, end = (F.floor(F.col("length") * (F.col("third") + edge) / _SEGMENTS) for edge in (0, 1))
-    return (
-        streets.withColumn("length", around(F.length("st_name_norm")))
-        .withColumn("third", F.explode(F.lit(list(range(_SEGMENTS)))))
-        .withColumn("place", around(start + 1))
-        .withColumn("segment", F.xxhash64(F.substr("st_name_norm", "place", end - start)))
-        .drop("place")
-    )
-
-
-def _meet(questions: DataFrame, index: DataFrame, keys: list[str]) -> DataFrame:
-    # Spark's size estimates ignore how far the rows were multiplied, so it must not pick a broadcast.
-    return questions.join(index.hint("merge"), [*_SAME, *keys])
+    return streets.withColumn("remainder", F.xxhash64("kin", remainder))

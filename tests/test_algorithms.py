@@ -4,14 +4,16 @@ import math
 import random
 from collections import defaultdict
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kerbpin.operators.components import connected_components
+from kerbpin.operators.components import connected_components, links_by_node
 from kerbpin.operators.nearest import nearest_points
-from kerbpin.operators.typos import suggest_streets
+from kerbpin.operators.typos import candidate_pairs, suggest_streets
 from kerbpin.settings import configured
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, largest_partition
 
 
 def metres(a: tuple, b: tuple) -> float:
@@ -81,6 +83,18 @@ def test_components_tell_texts_apart_exactly(spark):
     assert groups_of(connected_components(links)) == [["", "a\0c", "y"], ["a\0b", "x"]]
 
 
+def test_components_are_merged_a_bounded_block_at_a_time(spark):
+    chain = spark.range(600).select(F.col("id").alias("node"), (F.col("id") + 2).alias("other"))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert groups_of(connected_components(chain, links_at_once=100)) == [[*range(0, 602, 2)], [*range(1, 602, 2)]]
+
+
+def test_a_hub_is_split_without_adaptive_execution(spark):
+    star = spark.range(1, 8001, 1, 8).select(F.lit(0).cast("long").alias("node"), F.col("id").alias("other"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.kerbpin.join.hotKeyRows": "500"}):
+        assert largest_partition(links_by_node(star)) < 6000
+
+
 def edit_distance(first: str, second: str) -> int:
     costs = list(range(len(second) + 1))
     for i, a in enumerate(first, 1):
@@ -115,3 +129,24 @@ def test_no_typo_is_missed_at_any_length(spark):
     suggestions = suggest_streets(streets(unknown).withColumn("ticket_rows", F.lit(1)), streets(official))
     assert len(expected) > 200
     assert_same_rows(suggestions.select("st_name_norm", "edit_distance", "suggestion"), expected)
+
+
+def test_long_names_with_one_prefix_make_pairs_in_proportion_to_their_number(spark):
+    draw = random.Random(4)
+
+    def streets(count: int) -> pa.Table:
+        names = {"THE GRAND OLD QUELLMORE " + "".join(draw.choices("ABCDEFG", k=9)) for _ in range(count)}
+        return pa.Table.from_pylist([{"boro_norm": "QUEENS", "st_name_norm": name, "ticket_rows": 1} for name in names])
+
+    unknown, official = streets(1600), streets(1600)
+    half, whole = ([spark.createDataFrame(side[:size]) for side in (unknown, official)] for size in (800, 1600))
+    pairs = [candidate_pairs(*sides).count() for sides in (half, whole)]
+    assert max(pairs) < 10 * len(unknown)
+
+    nearest = """
+        SELECT u.st_name_norm, o.st_name_norm, levenshtein(u.st_name_norm[25:], o.st_name_norm[25:]) AS edits
+        FROM unknown AS u, official AS o WHERE edits <= 2
+        QUALIFY row_number() OVER (PARTITION BY u.st_name_norm ORDER BY edits, o.st_name_norm) = 1
+    """
+    suggestions = suggest_streets(*whole).select("st_name_norm", "suggestion", "edit_distance")
+    assert_same_rows(suggestions, duckdb.sql(nearest).fetchall())
