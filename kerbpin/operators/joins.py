@@ -68,7 +68,7 @@ class Lookup:
         entries = self.table.withColumn(_FOUND, F.lit(True))
         if self.is_broadcast:
             return join_null_safe(rows, F.broadcast(entries), self._keys, how)
-        hot_rows = HotKeys(rows, self._keys)
+        hot_rows = HotKeys(rows, self._keys, partners=entries if self._has_hot_keys else None)
         if hot_rows.estimated_rows < self._entries_per_broadcast and (needed := self._needed_by(rows)):
             return needed._join(rows, how)
         hot_entries = HotKeys(entries, self._keys) if self._has_hot_keys else None

@@ -19,10 +19,14 @@ class HotKeys:
 
     A sample is enough to find them, as it decides only where rows go and not what they match. There
     is at most one per shuffle partition: any further key holds less than a partition's fair share.
+
+    Given ``partners`` that may repeat a key too, a row counts once for each of its partners, so that
+    slices bound the pairs that a task makes.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], partners: DataFrame | None = None):
         self.keys = list(keys)
+        self._counts_pairs = partners is not None
         partitions = shuffle_partitions(rows.sparkSession)
         slice_rows = int(setting(rows.sparkSession, "join.hotKeyRows"))
         fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
@@ -31,17 +35,26 @@ class HotKeys:
         sizes, found = measured(sizes, rows=total("_rows"))
         self.estimated_rows = found["rows"]
 
-        hottest = sizes.where(F.col("_rows") > slice_rows).orderBy(F.desc("_rows")).limit(partitions)
-        slices = F.least(F.ceil(F.col("_rows") / slice_rows), F.lit(_SLICES_PER_PARTITION * partitions))
+        sizes = sizes.withColumn("_load", F.col("_rows"))
+        if partners is not None:
+            fans = partners.groupBy(*keys).agg(F.count("*").alias("_fan")).where("_fan > 1")
+            pairs = F.col("_rows") * F.coalesce("_fan", F.lit(1))
+            sizes = join_null_safe(sizes, fans, keys, "left").withColumn("_load", pairs)
+        hottest = sizes.where(F.col("_load") > slice_rows).orderBy(F.desc("_load")).limit(partitions)
+        slices = F.ceil(F.least(F.col("_load") / slice_rows, "_rows", F.lit(_SLICES_PER_PARTITION * partitions)))
         self._slices = F.broadcast(checkpointed(hottest.select(*keys, slices.alias("_slices"))))
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row of a hot key into one of its slices; other rows get a null ``salt``.
 
-        Salting by partition also splits exact copies, and a retried task picks the same slices.
+        Salting by partition also splits exact copies, and a retried task picks the same slices. A key
+        that is hot by its pairs may lie in a single partition, so then the row's content counts too.
         """
+        draw = F.spark_partition_id()
+        if self._counts_pairs:
+            draw += F.hash(*rows.columns).cast("long")
         marked = join_null_safe(rows, self._slices, self.keys, "left")
-        return marked.withColumn(salt, F.spark_partition_id() % F.col("_slices")).drop("_slices")
+        return marked.withColumn(salt, F.pmod(draw, F.col("_slices"))).drop("_slices")
 
     def replicate(self, partners: DataFrame, salt: str) -> DataFrame:
         """Repeat each partner of a hot key in all of its slices; others get a null ``salt``."""

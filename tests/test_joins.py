@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from kerbpin.lineage import counted
+from kerbpin.lineage import checkpointed, counted
 from kerbpin.operators.joins import Lookup, memoized
 from kerbpin.operators.selection import first_per_group, ranked_by_count, top_rows
 from kerbpin.settings import configured
@@ -71,6 +71,14 @@ def test_identical_rows_under_one_key_are_split_over_tasks(spark, hot_side):
         assert largest_partition(joined) < 8_000
 
 
+def test_a_key_that_is_hot_only_in_its_pairs_is_split(spark):
+    rows, entries = (spark.range(0, 290, 1, 2).select(F.lit("door").alias("key"), F.col("id").alias(n)) for n in "ab")
+    with configured(spark, {**AS_IF_LARGE, **NO_COALESCING, "spark.kerbpin.join.hotKeyRows": "400"}):
+        joined = Lookup(entries, ["key"], has_hot_keys=True).inner(checkpointed(rows))
+        assert joined.count() == 290 * 290
+        assert largest_partition(joined) < 290 * 290 / 4
+
+
 def test_tasks_that_die_halfway_change_neither_measurements_nor_a_salted_join(spark):
     def die_on_first_attempt(batches):
         for batch in batches:
