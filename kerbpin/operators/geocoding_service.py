@@ -2,6 +2,7 @@
 
 import http.client
 import json
+import math
 import time
 import urllib.error
 import urllib.request
@@ -9,6 +10,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,53 +49,54 @@ def request_url(template: str, address_text: Column) -> Column:
     return F.concat(F.lit(before), F.url_encode(address_text), F.lit(after))
 
 
-def fetch(url: str, timeout_seconds: float) -> bytes:
+def fetch(url: str, timeout_seconds: float, user_agent: str = "kerbpin") -> bytes:
     """The body of the response to one request."""
-    request = urllib.request.Request(url, headers={"User-Agent": "kerbpin"})
+    request = urllib.request.Request(url, headers={"User-Agent": user_agent})
     with urllib.request.urlopen(request, timeout=timeout_seconds) as response:
         return response.read()
 
 
 class PacedClient:
-    """One worker's connection to the service; retries count against its share of the rate too."""
+    """One worker's connection to the service; retries count against its share of the rate too.
 
-    def __init__(
-        self, policy: ServicePolicy, send: Callable[[str, float], bytes] = fetch, clock=time
-    ):
+    Clock time is cut into slots of one request each, which the workers own in turn. So they need not
+    talk to each other, and the rate also holds when a task is retried or follows another.
+    """
+
+    def __init__(self, policy: ServicePolicy, worker: int, send: Callable[[str, float], bytes] = fetch, clock=time):
         self._policy = policy
+        self._worker = worker
         self._send = send
         self._clock = clock
-        self._interval = policy.workers / policy.requests_per_second
-        # Waiting before the first request keeps the rate when one task follows another.
-        self._next_turn = clock.monotonic() + self._interval
+        self._not_before = clock.time()
         self._failures = 0
 
     def ask(self, url: str) -> tuple[str, float | None, float | None, int]:
         """Status, latitude, longitude and attempts for one request.
 
-        Raises ``ConnectionError`` when so many fail in a row that the service must be down.
+        After so many failures in a row that the service must be down, requests fail with 0 attempts.
         """
+        if self._failures >= self._policy.failures_in_a_row:
+            return FAILED, None, None, 0
         for attempt in range(1, self._policy.attempts + 1):
             self._wait_for_turn()
             try:
                 lat, lon = _first_place(self._send(url, self._policy.timeout_seconds))
             except (OSError, http.client.HTTPException, ValueError) as error:
-                problem = error
                 if not self._back_off(error, attempt):
                     break
             else:
                 self._failures = 0
                 return MISS if lat is None else HIT, lat, lon, attempt
         self._failures += 1
-        if self._failures >= self._policy.failures_in_a_row:
-            raise ConnectionError(f"{self._failures} lookups failed in a row.") from problem
         return FAILED, None, None, attempt
 
     def _wait_for_turn(self) -> None:
-        wait = self._next_turn - self._clock.monotonic()
-        if wait > 0:
-            self._clock.sleep(wait)
-        self._next_turn = self._clock.monotonic() + self._interval
+        rate, now = self._policy.requests_per_second, self._clock.time()
+        earliest = math.ceil(max(now, self._not_before) * rate)
+        slot = earliest + (self._worker - earliest) % self._policy.workers
+        self._clock.sleep(max(0.0, slot / rate - now))
+        self._not_before = (slot + 0.5) / rate
 
     def _back_off(self, error: Exception, attempt: int) -> bool:
         """Put off the next request; tells whether repeating this one is worthwhile."""
@@ -103,7 +106,7 @@ class PacedClient:
                 return False
             asked = error.headers.get("Retry-After", "")
             pause = max(pause, int(asked) if asked.isdecimal() else 0)
-        self._next_turn = max(self._next_turn, self._clock.monotonic() + pause)
+        self._not_before = max(self._not_before, self._clock.time() + pause)
         return True
 
 
@@ -127,7 +130,7 @@ def ask_service(
     """
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = PacedClient(policy, send)
+        client = PacedClient(policy, TaskContext.get().partitionId(), send)
         for batch in batches:
             answers = [(text, *client.ask(url)) for text, url in batch.itertuples(index=False)]
             yield pd.DataFrame(answers, columns=["address_text", "status", "lat", "lon", "attempts"])

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,33 +11,54 @@ from pyspark.sql.types import StructType
 from kerbpin.lake import Lake
 from kerbpin.lineage import counted, staged
 from kerbpin.operators import geocoding_service
-from kerbpin.operators.geocoding import pending_addresses
-from kerbpin.operators.geocoding_service import ANSWER_SCHEMA, FAILED, HIT, ServicePolicy
+from kerbpin.operators.geocoding import GazetteerGeocoder, Geocoder, flatten_coords, pending_addresses
+from kerbpin.operators.geocoding_service import ANSWER_SCHEMA, FAILED, HIT, MISS, ServicePolicy
 from kerbpin.operators.joins import Lookup
 from kerbpin.plans.geocoding.store import CacheStore
-from kerbpin.settings import PREFIX, setting
+from kerbpin.schemas import RAW_ADDRESS
+from kerbpin.settings import setting
 from kerbpin.sinks.reports import report
-from kerbpin.sources.tables import read_tickets
+from kerbpin.sources.tables import read_gazetteer, read_tickets
 
 INCOMPLETE = "incomplete"
 
+_OUTCOME = [*RAW_ADDRESS, "address_text", "ticket_rows", "status", "lat", "lon", "attempts"]
+
 
 def geocode_remote_service(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Ask the service at ``geocoder.url`` for every uncached address, and store its answers."""
-    url = setting(spark, "geocoder.url")
-    if not url:
-        raise ValueError(f"Set {PREFIX}geocoder.url to the service's URL, with {{address}} in it.")
-    policy = ServicePolicy(
+    """Ask the service at ``geocoder.url`` for every uncached address, and store its answers.
+
+    Without that setting nothing is sent: the folder's ``gazetteer`` answers instead, through a join,
+    and every address has 0 ``attempts``.
+    """
+    cache = CacheStore(Lake(spark, output_dir), input_dir)
+    pending = pending_addresses(read_tickets(spark, input_dir), cache.entries())
+    if url := setting(spark, "geocoder.url"):
+        requests = pending.withColumn("request_url", geocoding_service.request_url(url, F.col("address_text")))
+        send = partial(geocoding_service.fetch, user_agent=setting(spark, "geocoder.userAgent"))
+        outcomes = resolve_pending(requests, cache, _policy_of(spark), send)
+    else:
+        outcomes = _resolve_offline(pending, cache, GazetteerGeocoder(read_gazetteer(spark, input_dir)))
+    report("Addresses by outcome", outcomes.groupBy("status").count())
+    return outcomes
+
+
+def _policy_of(spark: SparkSession) -> ServicePolicy:
+    return ServicePolicy(
         requests_per_second=float(setting(spark, "geocoder.requestsPerSecond")),
         workers=int(setting(spark, "geocoder.workers")),
         timeout_seconds=float(setting(spark, "geocoder.timeoutSeconds")),
         attempts=int(setting(spark, "geocoder.attempts")),
         requests_per_wave=int(setting(spark, "geocoder.requestsPerWave")),
     )
-    cache = CacheStore(Lake(spark, output_dir), input_dir)
-    pending = pending_addresses(read_tickets(spark, input_dir), cache.entries())
-    request_url = geocoding_service.request_url(url, F.col("address_text"))
-    return resolve_pending(pending.withColumn("request_url", request_url), cache, policy)
+
+
+def _resolve_offline(pending: DataFrame, cache: CacheStore, geocoder: Geocoder) -> DataFrame:
+    answered, count = counted(geocoder(pending))
+    if count:
+        cache.add(answered)
+    status = F.when(F.isnull("address_text"), INCOMPLETE).when(F.isnull("coords"), MISS).otherwise(HIT)
+    return flatten_coords(answered).withColumns({"status": status, "attempts": F.lit(0)}).select(*_OUTCOME)
 
 
 def resolve_pending(
@@ -49,7 +71,8 @@ def resolve_pending(
 
     Answers are slow to get, so they reach the cache wave by wave: a stopped run repeats at most one
     wave. An incomplete address is cached as a miss without a request. A failed request is not
-    cached, and the next run tries it again.
+    cached, and the next run tries it again. If the service goes down, the answers that the wave has
+    received are stored, and then a ``ConnectionError`` ends the job.
     """
     pending, count = counted(pending)
     coords = F.when(F.col("status") == HIT, F.struct("lat", "lon"))
@@ -59,6 +82,9 @@ def resolve_pending(
         answered = answers.append(geocoding_service.ask_service(requests, policy, send))
         settled = Lookup(answered.where(F.col("status") != FAILED), ["address_text"])
         cache.add(settled.inner(due).withColumn("coords", coords))
+        if not answered.where(F.col("attempts") == 0).isEmpty():
+            raise ConnectionError(f"{policy.failures_in_a_row} lookups failed in a row; earlier answers are stored.")
+        answers.compact()
 
     outcomes = (
         Lookup(answers.read(StructType.fromDDL(ANSWER_SCHEMA)), ["address_text"])
@@ -68,8 +94,7 @@ def resolve_pending(
     incomplete = outcomes.where(F.col("address_text").isNull())
     if not incomplete.isEmpty():
         cache.add(incomplete.withColumn("coords", coords))
-    report("Addresses by outcome", outcomes.groupBy("status").count())
-    return outcomes
+    return outcomes.select(*_OUTCOME)
 
 
 def _waves(addresses: DataFrame, count: int) -> Iterable[DataFrame]:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 PREFIX = "spark.kerbpin."
 
 DEFAULTS = {
+    "input.partitions": "",
     "join.broadcastBytes": str(128 << 20),
     "join.hotKeyRows": "20000",
     "stream.batchBytes": str(64 << 30),
@@ -17,6 +18,7 @@ DEFAULTS = {
     "addressExport.path": "",
     "loadId": "first",
     "geocoder.url": "",
+    "geocoder.userAgent": "kerbpin",
     "geocoder.requestsPerSecond": "1",
     "geocoder.workers": "4",
     "geocoder.timeoutSeconds": "5",

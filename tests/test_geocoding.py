@@ -58,7 +58,7 @@ class ScriptedService:
         self.asked_at = []
         self.timeouts = set()
 
-    def monotonic(self) -> float:
+    def time(self) -> float:
         return self._now
 
     def sleep(self, seconds: float) -> None:
@@ -72,8 +72,8 @@ class ScriptedService:
             raise response
         return response
 
-    def client(self, **policy) -> PacedClient:
-        return PacedClient(ServicePolicy(**policy), self.send, clock=self)
+    def client(self, worker: int = 0, **policy) -> PacedClient:
+        return PacedClient(ServicePolicy(**policy), worker, self.send, clock=self)
 
 
 def http_error(status: int, **headers: str) -> HTTPError:
@@ -94,11 +94,39 @@ def test_retries_back_off_and_obey_the_service():
     assert [later - earlier for earlier, later in pairwise(service.asked_at)] == [1, 2, 60]
 
 
-def test_a_refused_request_is_not_repeated_and_a_dead_service_stops_the_job():
+def test_all_workers_together_never_pass_the_rate():
+    times = []
+    for worker, start in enumerate([0.0, 0.0, 0.3, 7.9]):
+        service = ScriptedService(*[FOUND, TimeoutError(), "[]"] * 5)
+        service.sleep(start)
+        client = service.client(worker)
+        for _ in range(10):
+            client.ask("a")
+        times += service.asked_at
+    assert min(later - earlier for earlier, later in pairwise(sorted(times))) == pytest.approx(1)
+    assert max(times) < len(times) + 8
+
+
+def test_a_refused_request_is_not_repeated_and_a_dead_service_is_left_alone():
     client = ScriptedService(http_error(403), http_error(403)).client(failures_in_a_row=2)
-    assert client.ask("a") == ("failed", None, None, 1)
+    assert [client.ask(url) for url in "abc"] == [("failed", None, None, attempts) for attempts in (1, 1, 0)]
+
+
+def test_answers_received_before_an_outage_are_stored(spark, tmp_path, output_dir):
+    answers = [FOUND] * 3
+
+    def send(url: str, timeout_seconds: float) -> str:
+        if not answers:
+            raise TimeoutError
+        return answers.pop()
+
+    folder = write_tables(tmp_path, tickets=[ticket("1", str(house)) for house in range(1, 10)])
+    cache = CacheStore(Lake(spark, output_dir), folder)
+    pending = pending_addresses(read_tickets(spark, folder), cache.entries()).withColumn("request_url", F.lit("find"))
+    policy = ServicePolicy(requests_per_second=1000, workers=1, attempts=1, failures_in_a_row=2)
     with pytest.raises(ConnectionError):
-        client.ask("b")
+        resolve_pending(pending, cache, policy, send)
+    assert_same_rows(cache.entries().select("coords.lat"), [(40.5,)] * 3)
 
 
 def test_answers_are_cached_in_waves_and_failures_stay_pending(spark, tmp_path, output_dir):
@@ -130,9 +158,9 @@ def test_answers_are_cached_in_waves_and_failures_stay_pending(spark, tmp_path,
 
 
 def test_the_job_takes_its_service_from_the_settings(spark, tmp_path):
-    folder = write_tables(tmp_path, tickets=[ticket("1", "12")])
-    with pytest.raises(ValueError, match="geocoder.url"):
-        geocode_remote_service(spark, folder)
+    listing = {**address("12"), "borough": "Brooklyn", "latitude": 41.0, "longitude": -74.0}
+    folder = write_tables(tmp_path, tickets=[ticket("1", "12")], gazetteer=[listing])
+    assert_same_rows(geocode_remote_service(spark, folder).select("status", "lat", "attempts"), [("hit", 41.0, 0)])
     service = {
         "spark.kerbpin.geocoder.url": 'data:application/json,[{"lat":40.5,"lon":-73.5,"name":"{address}"}]',
         "spark.kerbpin.geocoder.requestsPerSecond": "1000",
