@@ -1,7 +1,5 @@
 """Read-only questions about paths, answered by the file system that Spark itself would use."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import SparkSession
 
 
@@ -30,12 +28,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def size_of(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of the file at a percent-encoded URI."""
-    file_system, location = _open(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
-
-
 def _open(spark: SparkSession, path: str):
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)

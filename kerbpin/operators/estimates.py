@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbpin.functions.boroughs import borough_key
-from kerbpin.functions.common import has_text, percent
+from kerbpin.functions.common import has_text, percent, total
 from kerbpin.functions.tickets import OFFICER, issuer_type, minutes_since_issue
-from kerbpin.lineage import checkpointed
+from kerbpin.lineage import checkpointed, measured
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.silver import TICKET_KEYS, count_rows, under_ticket_keys, with_match_keys
 
@@ -39,19 +39,15 @@ def distinct_coverage(tickets: DataFrame) -> DataFrame:
     )
 
 
-def frequent_streets(tickets: DataFrame, share: float = 0.0015, sample_rows: int = 10_000_000) -> DataFrame:
-    """The spellings on about ``share`` or more of the rows that have a street.
+def frequent_streets(tickets: DataFrame, share: float = 0.0015) -> DataFrame:
+    """The spellings on ``share`` or more of the rows that have a street.
 
-    Only a sample is counted, so the shuffle does not grow with the table. With the default size,
-    the standard error of a spelling's share is at most 0.016 percentage points.
+    All rows are counted, and each task sends one count per spelling, so ``approx_rows`` has no error.
     """
-    streets = tickets.select("street_name").where(F.col("street_name").isNotNull())
-    total_rows = streets.count()
-    fraction = min(1.0, sample_rows / max(total_rows, 1))
-    estimate = (F.count("*") / fraction).cast("bigint").alias("approx_rows")
-    counts = streets.sample(fraction, seed=0).groupBy("street_name").agg(estimate)
-    frequent = counts.where(F.col("approx_rows") >= share * total_rows)
-    return frequent.withColumn("total_rows", F.lit(total_rows).cast("bigint"))
+    counts = tickets.dropna(subset="street_name").groupBy("street_name").agg(F.count("*").alias("approx_rows"))
+    counts, found = measured(counts, rows=total("approx_rows"))
+    frequent = counts.where(F.col("approx_rows") >= share * found["rows"])
+    return frequent.withColumn("total_rows", F.lit(found["rows"]).cast("bigint"))
 
 
 def sampled_match_rate(

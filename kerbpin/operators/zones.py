@@ -17,7 +17,6 @@ from kerbpin.lineage import measured
 Centre = tuple[float, float]
 
 _BINS_PER_CELL = 32
-_MAX_PASSES = 200
 
 
 def cluster_zones(
@@ -53,8 +52,11 @@ def cluster_zones(
 def _settle(
     locations: DataFrame, centres: Sequence[Centre], zone_count: int, tolerance: float
 ) -> list[Centre]:
-    """Lloyd's algorithm over all locations: one aggregation per pass, one row back per zone."""
-    for _ in range(_MAX_PASSES):
+    """Lloyd's algorithm over all locations: one aggregation per pass, one row back per zone.
+
+    Every pass that moves a centre lowers the squared error, so the loop ends.
+    """
+    while True:
         centres = sorted(set(centres))
         farthest = F.max(F.struct("error", "lat", "lon")).alias("farthest")
         zones = _assign(locations, centres).groupBy("zone_no").agg(*_mean_place(), farthest).collect()
@@ -64,7 +66,6 @@ def _settle(
         # A zone that is missing or has emptied starts again at a location far from its centre.
         outliers = sorted((zone.farthest for zone in zones if zone.farthest.error > 0), reverse=True)
         centres = [(place.lat, place.lon) for place in (zones + outliers)[:zone_count]]
-    raise RuntimeError(f"The zones did not settle within {_MAX_PASSES} passes.")
 
 
 def _assign(locations: DataFrame, centres: Sequence[Centre]) -> DataFrame:
@@ -101,14 +102,15 @@ def _histogram(locations: DataFrame, grid: tuple[int, int], extent: dict[str, li
 def _improve_on_histogram(histogram: np.ndarray, zone_count: int) -> list[Centre]:
     """Starting centres: Lloyd's algorithm on the bins, beginning with the grid's cells as zones."""
     zone_of, places, weights = histogram[:, 0].astype(int), histogram[:, 1:3], histogram[:, 3]
-    for _ in range(_MAX_PASSES):
+    total_error = np.inf
+    while True:
         members = (zone_of == zone for zone in np.unique(zone_of))
         centres = [np.average(places[member], axis=0, weights=weights[member]) for member in members]
         errors = [((places - centre) ** 2).sum(axis=1) for centre in centres]
         while len(centres) < min(zone_count, len(places)):
             centres.append(places[np.argmax(weights * np.min(errors, axis=0))])
             errors.append(((places - centres[-1]) ** 2).sum(axis=1))
-        previous, zone_of = zone_of, np.argmin(errors, axis=0)
-        if np.array_equal(previous, zone_of):
-            break
-    return [(float(lat), float(lon)) for lat, lon in centres]
+        zone_of = np.argmin(errors, axis=0)
+        previous, total_error = total_error, weights @ np.min(errors, axis=0)
+        if total_error >= previous:
+            return [(float(lat), float(lon)) for lat, lon in centres]

@@ -9,7 +9,7 @@ from kerbpin.operators.profiling import column_profile, load_sanity
 from kerbpin.operators.selection import random_rows
 from kerbpin.operators.silver import count_rows
 from kerbpin.operators.versions import repeated_messages
-from kerbpin.sinks.reports import report
+from kerbpin.sinks.reports import report, report_all
 from kerbpin.sources.messages import decode_tickets, read_messages
 from kerbpin.sources.tables import read_address_points, read_table, read_tickets
 
@@ -46,7 +46,7 @@ def borough_ticket_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 def join_code_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the borough codes of addresses and the county spellings of tickets, to compare them."""
     address_codes = read_address_points(spark, input_dir).select("boroughcode").distinct()
-    report("Borough codes of addresses", address_codes.orderBy("boroughcode"), rows=100)
+    report_all("Borough codes of addresses", address_codes.orderBy("boroughcode"))
     counties = read_tickets(spark, input_dir).select("violation_county").distinct()
     return _both_sides(address_codes, counties, "code")
 

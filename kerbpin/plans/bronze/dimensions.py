@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbpin.lake import Lake
 from kerbpin.operators import addresses
 from kerbpin.operators.violations import type_violation_codes
-from kerbpin.sinks.reports import report, report_layout
+from kerbpin.sinks.reports import report_all, report_layout
 from kerbpin.sources.address_export import read_address_export
 from kerbpin.sources.tables import read_address_points, read_shape_records, read_violation_sheet
 
@@ -36,7 +36,7 @@ def address_shapes_import(
     records = read_shape_records(spark, input_dir)
     stored = lake.table("shape_addresses").overwrite(addresses.import_shapes(records).repartition(file_count))
     outcomes = lake.table("shape_file_outcomes").overwrite(addresses.shape_file_outcomes(records, stored))
-    report("Map files, the failed ones first", outcomes.orderBy("outcome", "source_file"), rows=200)
+    report_all("Map files, the failed ones first", outcomes.orderBy("outcome", "source_file"))
     return stored
 
 

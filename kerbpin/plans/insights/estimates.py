@@ -1,12 +1,11 @@
 """Quick estimates for sizing jobs and tuning rules."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbpin.operators import estimates
 from kerbpin.plans.inputs import keyed_addresses
 from kerbpin.sources.messages import decode_tickets, read_messages
-from kerbpin.sources.tables import read_tickets
+from kerbpin.sources.tables import read_tickets, row_position
 
 
 def approx_distinct_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -21,9 +20,8 @@ def approx_frequent_streets(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_match_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each borough's exact-match rate from a sample, for feedback while tuning rules."""
-    place_in_file = F.struct("_metadata.file_name", "_metadata.row_index")
     return estimates.sampled_match_rate(
-        read_tickets(spark, input_dir), keyed_addresses(spark, input_dir), row_id=place_in_file
+        read_tickets(spark, input_dir), keyed_addresses(spark, input_dir), row_id=row_position(spark, input_dir)
     )
 
 

@@ -1,5 +1,7 @@
 """Short reports for the person who runs a job, printed to the console."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame
 
 
@@ -9,6 +11,19 @@ def report(title: str, frame: DataFrame, rows: int = 20) -> None:
     frame.show(rows, truncate=False)
 
 
+def report_all(title: str, frame: DataFrame) -> None:
+    """Print every row of ``frame``, holding one partition of it at a time."""
+    report_rows(title, frame.columns, frame.toLocalIterator())
+
+
+def report_rows(title: str, columns: Sequence[str], rows: Iterable[Sequence]) -> None:
+    """Print ``rows`` as they come, under a title and the names of their ``columns``."""
+    print(f"== {title}")
+    print(*columns, sep=" | ")
+    for row in rows:
+        print(*("NULL" if value is None else value for value in row), sep=" | ")
+
+
 def report_layout(title: str, frame: DataFrame, rows: int = 5) -> None:
     """Print the schema of ``frame`` and a few of its rows."""
     print(f"== {title}: schema")

@@ -1,10 +1,10 @@
 """The city's address list as exported to CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbpin import schemas
-from kerbpin.functions.common import empty_as_null, integer_field, once
+from kerbpin.functions.common import ColumnOrName, empty_as_null, integer_field, once
 from kerbpin.settings import setting
 from kerbpin.sources.tables import read_table, spread
 
@@ -12,6 +12,8 @@ _FIELDS = schemas.ADDRESS_POINT.fieldNames()
 _AS_TEXT = ", ".join(f"{name} string" for name in _FIELDS)
 # Surplus cells are ignored, but a line with more than maxColumns of them would stop the job.
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "1000000"}
+# from_csv takes the noncharacter U+FFFF for a line end, so it passes through the parser escaped.
+_ESCAPES = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
 
 
 def read_address_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,10 +37,20 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Address points from numbered CSV lines, skipping each file's header and blank lines."""
     records = lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
-    # from_csv takes the noncharacter U+FFFF for a line end, and would leak the rest into the next row.
-    text = F.replace("line_text", F.lit("\uffff"), F.lit("\ufffd"))
-    parsed = records.select(once(F.from_csv(text, _AS_TEXT, _CSV_OPTIONS)).alias("cells"))
-    return _typed(parsed.select("cells.*"))
+    parsed = records.select(once(F.from_csv(_escaped("line_text"), _AS_TEXT, _CSV_OPTIONS)).alias("cells"))
+    return _typed(parsed.select(*(_restored(f"cells.{name}").alias(name) for name in _FIELDS)))
+
+
+def _escaped(text: ColumnOrName) -> Column:
+    for character, escape in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
+def _restored(text: ColumnOrName) -> Column:
+    for character, escape in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(escape), F.lit(character))
+    return text
 
 
 def _typed(cells: DataFrame) -> DataFrame:

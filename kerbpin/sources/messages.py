@@ -1,5 +1,6 @@
 """The ticket topic: reading it whole or as a stream, and decoding its JSON messages."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -10,11 +11,9 @@ from pyspark.sql.types import IntegerType
 from kerbpin import files, schemas
 from kerbpin.functions.common import has_text, once
 from kerbpin.settings import Connector, connector, setting
-from kerbpin.sources.tables import by_row_number, needs_spreading, read_table, spread
+from kerbpin.sources.tables import read_table, spread
 
 _TABLE = "ticket_messages"
-# Parsing JSON is so costly that even a small table gains from using all cores.
-_WORTH_SPREADING_BYTES = 1 << 20
 _PARSED = "_parsed"
 _BROKEN = "_broken"
 _JSON_OPTIONS = {
@@ -22,6 +21,15 @@ _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+_INTEGER_FIELDS = [field.name for field in schemas.TICKET if field.dataType == IntegerType()]
+
+# Spark's parser respells numbers (55.00 as 55.0), and reads 7 and "7" alike as text. Where that could
+# matter, a message's bare numbers pass through it as strings, behind a mark that no message holds.
+_MARK = uuid.uuid4().hex
+_IS_MARKED = "_is_marked"
+_NEEDS_MARKS = rf'''"(?:\s*:\s*(?:[\[{{]|-0|-?[0-9]+[.eE])|(?:{"|".join(_INTEGER_FIELDS)})"\s*:\s*"|\w*+\\u)'''
+_UP_TO_A_NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'''
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?=\s*[,}\]])"
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +37,7 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     topic = connector(spark, "topic")
     if topic:
         return _from_broker(spark.read, topic)
-    return spread(read_table(spark, folder, _TABLE, schemas.MESSAGE), _WORTH_SPREADING_BYTES)
+    return spread(read_table(spark, folder, _TABLE, schemas.MESSAGE))
 
 
 def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +45,6 @@ def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
     topic = connector(spark, "topic")
     if topic:
         return _from_broker(spark.readStream, topic)
-    backlog = spark.read.schema(schemas.MESSAGE).parquet(files.child(folder, f"{_TABLE}.parquet"))
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     stream = (
         spark.readStream.schema(schemas.MESSAGE)
@@ -45,9 +52,7 @@ def stream_messages(spark: SparkSession, folder: str) -> DataFrame:
         .option("maxFileAge", "36500d")
         .parquet(files.child(folder, f"{_TABLE}[.]parquet"))
     )
-    if needs_spreading(backlog, _WORTH_SPREADING_BYTES) and not setting(spark, "stream.interval"):
-        return by_row_number(stream)
-    return stream
+    return spread(stream)
 
 
 def _from_broker(reader: DataFrameReader | DataStreamReader, topic: Connector) -> DataFrame:
@@ -98,20 +103,18 @@ def screen_messages(messages: DataFrame) -> DataFrame:
 
 
 def _parse(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add the parsed object. No field type can reject a value, so only bad syntax marks it broken."""
-    layout = [f"{name} {'variant' if _is_integer(name) else 'string'}" for name in fields]
-    schema = ", ".join([*layout, f"{_BROKEN} string"])
-    parsed = F.from_json(F.col("msg_value").cast("string"), schema, _JSON_OPTIONS)
-    return messages.withColumn(_PARSED, once(parsed))
+    """Add the parsed object. All fields are read as text, so only bad syntax marks it broken."""
+    text = F.col("msg_value").cast("string")
+    marked = F.regexp_replace(text, _UP_TO_A_NUMBER + _NUMBER, f'$1"{_MARK}$2"')
+    schema = ", ".join(f"{name} string" for name in (*fields, _BROKEN))
+    parsed = F.from_json(F.when(F.col(_IS_MARKED), marked).otherwise(text), schema, _JSON_OPTIONS)
+    return messages.withColumn(_IS_MARKED, text.rlike(_NEEDS_MARKS)).withColumn(_PARSED, once(parsed))
 
 
 def _field(name: str) -> Column:
-    value, usable = f"{_PARSED}.{name}", f"{_PARSED}.{_BROKEN} IS NULL"
-    if _is_integer(name):
-        usable += f" AND schema_of_variant({value}) = 'BIGINT'"
-        value = f"try_cast({value} AS INT)"
-    return F.expr(f"CASE WHEN {usable} THEN {value} END AS {name}")
-
-
-def _is_integer(name: str) -> bool:
-    return schemas.TICKET[name].dataType == IntegerType()
+    value = f"{_PARSED}.{name}"
+    if name in _INTEGER_FIELDS:
+        value = f"try_cast(if({_IS_MARKED}, regexp_extract({value}, '^{_MARK}(-?[0-9]+)$'), {value}) AS INT)"
+    else:
+        value = f"""if({_IS_MARKED}, regexp_replace({value}, '"?{_MARK}([^"]*)"?', '$1'), {value})"""
+    return F.expr(f"CASE WHEN {_PARSED}.{_BROKEN} IS NULL THEN {value} END AS {name}")

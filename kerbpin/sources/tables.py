@@ -5,15 +5,15 @@ the next job's input. Otherwise it is the file or folder ``name.parquet``, or, f
 sheet, ``name.csv`` with the table's columns as its header.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbpin import files, schemas
 from kerbpin.lake import StoredTable, empty_frame
-
-# Parquet's default row group size; a row group is read by a single task.
-_ROW_GROUP_BYTES = 128 << 20
+from kerbpin.settings import setting
 
 
 class MissingTableError(FileNotFoundError):
@@ -35,25 +35,20 @@ def read_table(
     raise MissingTableError(f"The table {name} is missing: expected it at {path}.parquet.")
 
 
-def spread(table: DataFrame, from_bytes: int = 4 << 20) -> DataFrame:
-    """Share a table among the cores, ahead of costly work, if a single task would read all of it."""
-    return by_row_number(table) if needs_spreading(table, from_bytes) else table
-
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a table out to ``input.partitions`` tasks ahead of costly work, if that is set.
 
-def needs_spreading(table: DataFrame, from_bytes: int) -> bool:
-    """Whether ``table`` is one Parquet file of at least ``from_bytes`` that Spark cannot split."""
-    paths = table.inputFiles()
-    if len(paths) != 1 or not paths[0].endswith(".parquet"):
-        return False
-    if not from_bytes <= files.size_of(table.sparkSession, paths[0]) <= _ROW_GROUP_BYTES:
-        return False
-    return table.select(F.spark_partition_id()).distinct().count() == 1
+    It is for inputs that come as a few files which Spark cannot split.
+    """
+    partitions = setting(table.sparkSession, "input.partitions")
+    return table.repartition(int(partitions)) if partitions else table
 
 
-def by_row_number(table: DataFrame) -> DataFrame:
-    """The rows of a Parquet scan, dealt out to one partition per core."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, "_metadata.row_index")
+def row_position(spark: SparkSession, folder: str) -> Column:
+    """What tells apart all rows of a Parquet table in ``folder``, wherever that folder lies."""
+    depth = len(re.split("/+", files.qualified(spark, folder).rstrip("/")))
+    path_in_folder = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{{depth}}}", "")
+    return F.struct(path_in_folder, "_metadata.row_index")
 
 
 def read_tickets(spark: SparkSession, folder: str) -> DataFrame:

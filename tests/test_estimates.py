@@ -10,6 +10,8 @@ from kerbpin.catalog import sql_text
 from kerbpin.operators.estimates import distinct_coverage, frequent_streets, sampled_match_rate
 from kerbpin.plans.bronze.checks import join_input_samples
 from kerbpin.plans.insights import estimates
+from kerbpin.sources.tables import read_tickets, row_position
+from tests.made_up import point, write_tables
 from tests.support import assert_same_rows, duckdb_over
 
 
@@ -48,12 +50,10 @@ def test_frequent_streets(spark, folder):
     assert_same_rows(estimates.approx_frequent_streets(spark, folder), expected)
 
 
-def test_a_sample_finds_the_frequent_streets_in_a_long_tail(spark):
-    street = "if(id < 100000, 'HOT', if(id < 106000, 'BUSY', if(id < 109000, 'CALM', string(id))))"
+def test_a_fifth_of_a_percent_is_frequent_and_under_a_tenth_is_not(spark):
+    street = "if(id < 100000, 'HOT', if(id < 100600, 'BUSY', if(id < 100899, 'CALM', string(id))))"
     tickets = spark.range(0, 300_000, 1, 5).selectExpr(f"{street} AS street_name")
-    found = frequent_streets(tickets, share=0.015, sample_rows=50_000).collect()
-    assert dict(row[:2] for row in found) == pytest.approx({"HOT": 100_000, "BUSY": 6_000}, rel=0.1)
-    assert {row.total_rows for row in found} == {300_000}
+    assert_same_rows(frequent_streets(tickets), [("HOT", 100_000, 300_000), ("BUSY", 600, 300_000)])
 
 
 def test_a_small_borough_is_matched_whole(spark, folder):
@@ -87,6 +87,18 @@ def test_a_large_borough_is_sampled_evenly_even_if_a_third_is_one_row(spark):
     assert sampled_match_rate(tickets.repartition(3), addresses, F.col("id")).first() == rate
 
 
+def test_partition_folders_with_equal_file_names_are_sampled_evenly(spark, tmp_path):
+    same_every_day = spark.range(0, 60_000, 1, 1).selectExpr(
+        "id DIV 300 AS day", "if(id % 300 < 100, '12', '99') AS house_number", "'E 10 ST' AS street_name", "'K' AS violation_county"
+    )
+    same_every_day.write.partitionBy("day").parquet(str(tmp_path / "tickets.parquet"))
+    folder = write_tables(tmp_path, address_points=[point("12")])
+    assert read_tickets(spark, folder).select(row_position(spark, folder)).distinct().count() == 60_000
+    rate = estimates.approx_match_rate(spark, folder).first()
+    assert rate.ticket_rows == 60_000 and rate.sample_rows <= 20_000
+    assert rate.match_percent == pytest.approx(100 / 3, abs=2)
+
+
 def test_arrival_delay_quantiles(spark, folder):
     exact = rf"""
         SELECT issuing_agency, list(delay ORDER BY delay)

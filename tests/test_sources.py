@@ -17,12 +17,20 @@ from tests.support import assert_same_rows, largest_partition, plan_of
 
 
 def test_a_bad_integer_costs_only_its_field_and_bad_syntax_the_whole_message(spark):
-    # Made-up messages, the last two corrupted on purpose.
+    # Made-up messages, the last four corrupted on purpose.
     expected = {
         b'{"summons_number":7,"vehicle_year":2020}': ("7", 2020),
         b'{"summons_number":" 7","vehicle_year":"2020"}': (" 7", None),
         b'{"vehicle_year":2020.0,"summons_number":"7"}': ("7", None),
         b'{"vehicle_year":2147483648,"summons_number":"7"}': ("7", None),
+        b'{"summons_number":"1","vehicle_year":{"a":1,"a":2}}': ("1", None),
+        b'{"summons_number":55.00,"vehicle_year":-0}': ("55.00", 0),
+        b'{"summons_number" : 1e2 ,"vehicle_year":[2020]}': ("1e2", None),
+        b'{"vehicle_year":-7,"summons_number":12345678.90}': ("12345678.90", -7),
+        b'{"summons_number":{"a":[1.50,"2"]},"vehicle_year":true}': ('{"a":[1.50,"2"]}', None),
+        rb'{"summons_number":"\": 1.0,","vehicle\u005fyear":"2020"}': ('": 1.0,', None),
+        b'{"summons_number":1.0,2:3}': (None, None),
+        b'{"summons_number":01.0}': (None, None),
         b'{"summons_number":"7","vehicle_year":2020': (None, None),
         b'{"summons_number":"7\n,"vehicle_year":2020}': (None, None),
     }
@@ -67,6 +75,12 @@ def test_a_damaged_csv_line_harms_no_other_line(spark):
     assert [row[:2] for row in points[1::2]] == [("sound", n) for n in range(len(damaged))]
 
 
+def test_noncharacters_in_a_csv_line_stay_as_they_are(spark):
+    house = "1\uffff2\ufffe1\ufffe0"
+    lines = spark.createDataFrame([("a.csv", 2, f",7,{house},ELM")], schemas.EXPORT_LINE)
+    assert_same_rows(parse_export_lines(lines).select("house_number", "street_name"), [(house, "ELM")])
+
+
 def test_the_violation_sheet_may_be_a_csv_file_but_not_missing(spark, tmp_path):
     with pytest.raises(MissingTableError, match="violation_codes is missing"):
         violation_codes_load(spark, str(tmp_path))
@@ -75,11 +89,8 @@ def test_the_violation_sheet_may_be_a_csv_file_but_not_missing(spark, tmp_path):
     assert_same_rows(violation_codes_load(spark, str(tmp_path)), [(2, 7, 'Red\n"light"', 50, None)])
 
 
-def test_only_a_table_that_one_task_would_read_is_spread(spark, sample_dir, tmp_path):
-    one_file = read_tickets(spark, sample_dir)
-    assert spread(one_file) is one_file
-    assert largest_partition(spread(one_file, from_bytes=1)) < one_file.count() / 2
-
-    one_file.repartition(2).write.parquet(str(tmp_path / "tickets.parquet"))
-    two_files = read_tickets(spark, str(tmp_path))
-    assert spread(two_files, from_bytes=1) is two_files
+def test_a_table_is_spread_only_by_the_setting(spark, sample_dir):
+    tickets = read_tickets(spark, sample_dir)
+    assert spread(tickets) is tickets
+    with configured(spark, {"spark.kerbpin.input.partitions": "4"}):
+        assert largest_partition(spread(tickets)) < tickets.count() / 3
