@@ -1,4 +1,4 @@
-"""Read-only questions about paths, answered by the file system that Spark itself would use."""
+"""Paths and folders, through the file system that Spark itself would use."""
 
 from pyspark.sql import SparkSession
 
@@ -14,12 +14,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it is missing."""
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The names directly inside ``folder`` that begin with ``prefix``; none if it is missing."""
     file_system, location = _open(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    wanted = spark.sparkContext._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+    return [status.getPath().getName() for status in file_system.listStatus(location, wanted)]
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create a file without content."""
+    file_system, location = _open(spark, path)
+    file_system.create(location).close()
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with its content. Only for folders that the caller has made itself."""
+    file_system, location = _open(spark, folder)
+    file_system.delete(location, True)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

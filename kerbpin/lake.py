@@ -1,61 +1,94 @@
 """Parquet tables that readers see either before a write or after it, never in between.
 
 Overwriting a Parquet folder in place destroys the table when the job stops halfway, or when the
-new content is computed from the old. Here every write goes to a numbered folder of its own::
+new content is computed from the old. Here every write goes to a numbered folder of its own, which
+counts once it has its _SUCCESS file::
 
-    geo_cache/00000001-full/    the whole table
-    geo_cache/00000002-more/    rows added to it
-    geo_cache/00000003-full/    a replacement; it counts once Spark has written its _SUCCESS file
+    00000001-full/      the whole table
+    00000002-more/      rows added to it
+    00000003-since2/    the rows of the folders from number 2 on, merged
+    00000004-patch/     new content for some sections, each in a subfolder ``section=NAME``
 
-Nothing is renamed or deleted, so this also works on object stores. A table has one writer at a time.
+Nothing is renamed, so this also works on object stores. A table has one writer at a time.
 """
 
+import math
 import re
-import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbpin import files
-from kerbpin.lineage import shared_folder
+from kerbpin.lineage import new_folder
 from kerbpin.settings import setting
 
-_PART_NAME = re.compile(r"(?P<number>\d{8,})-(?P<kind>full|more)(?:-(?P<label>[\w.-]+))?")
+# A section for rows that a write needs on its way, and that are no part of the table.
+SCRATCH = "scratch"
+
+_PART_NAME = re.compile(r"(?P<number>\d{8,})-(?P<kind>full|more|patch|since(?P<first>\d+))(?:-(?P<label>[\w.-]+))?")
+_SECTION = "section"
+_FINISHED = "_SUCCESS"
 
 
 class _Part(NamedTuple):
+    """A folder that holds the writes from number ``first`` to its own."""
+
     number: int
+    first: int
     kind: str
     label: str | None
     path: str
 
 
+class Draft:
+    """A write in progress. Readers see none of it until all of it is done."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+
+    def write(self, rows: DataFrame, section: str | None = None) -> DataFrame:
+        """Store ``rows`` as all of the draft, or as one section. Returns them as stored."""
+        _unmarked(rows).parquet(self._folder(section))
+        return self.read(rows.schema, section)
+
+    def write_sections(self, rows: DataFrame, section: Column) -> None:
+        """Store each of ``rows`` in the ``section`` that is named for it, in a single pass."""
+        _unmarked(rows.withColumn(_SECTION, section)).partitionBy(_SECTION).parquet(self._path)
+
+    def read(self, schema: StructType, section: str | None = None) -> DataFrame:
+        """The rows that were written, or those of one section."""
+        folder = self._folder(section)
+        return _read(self._spark, [folder] if files.exists(self._spark, folder) else [], schema)
+
+    def _folder(self, section: str | None) -> str:
+        return files.child(self._path, f"{_SECTION}={section}") if section else self._path
+
+
 class StoredTable:
-    """A table in one folder: its latest finished full write, and the rows added since."""
+    """A table in one folder: its latest finished full write, and the changes since."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._own_folders: list[str] = []
 
     def folders(self) -> list[str]:
-        """The plain Parquet folders that make up the table now; older ones can be expired."""
-        folders = []
-        for part in self._finished_parts():
-            folders.insert(0, part.path)
-            if part.kind == "full":
-                break
-        return folders
+        """The plain Parquet folders that make up the table now; all others can be expired."""
+        return [folder for _, folder in self._sections()]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(self._finished_parts())
+        return any(self._live_parts())
 
     def last_label(self) -> str | None:
         """The label of the last finished write, by which a restarted job knows what is done."""
-        return next((part.label for part in self._finished_parts()), None)
+        return next((part.label for part in self._live_parts()), None)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame.
@@ -63,20 +96,19 @@ class StoredTable:
         With a ``schema``, a missing table reads as empty.
         """
         folders = self.folders()
-        if folders:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(*folders)
-        if schema is None:
+        if not folders and schema is None:
             raise FileNotFoundError(f"No finished table at {self.path}.")
-        return empty_frame(self.spark, schema)
+        return _read(self.spark, folders, schema)
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace the table by ``rows``, which may be computed from it. Returns them as stored."""
-        return self._write(rows, "full", label)
+        with self.draft(label) as draft:
+            return draft.write(rows)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add all of ``rows`` or, if the job stops, none. Returns them as stored."""
-        return self._write(rows, "more", label)
+        with self.draft(label, "more") as draft:
+            return draft.write(rows)
 
     def start_from(self, first_rows: Callable[[], DataFrame]) -> "StoredTable":
         """Fill the table with ``first_rows()`` unless it exists."""
@@ -84,33 +116,83 @@ class StoredTable:
             self.overwrite(first_rows())
         return self
 
+    def patch(self, changes: DataFrame, section: Column, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite only the sections that ``changes`` fall into, as ``merge`` of their stored rows.
+
+        ``section`` names one of a bounded number for each row, and ``merge`` must empty none. A table
+        that was written in one piece is rewritten once as a whole, to cut it into sections.
+        """
+        touched = {name for (name,) in changes.select(section).distinct().collect()}
+        if not touched:
+            return
+        sections = self._sections()
+        in_one_piece = any(name is None for name, _ in sections)
+        stored = _read(self.spark, [folder for name, folder in sections if in_one_piece or name in touched], changes.schema)
+        with self.draft(kind="full" if in_one_piece else "patch") as draft:
+            draft.write_sections(merge(stored), section)
+
     def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite the table as ``merge`` of itself once it has more than ``table.maxParts``."""
-        if len(self.folders()) > int(setting(self.spark, "table.maxParts")):
-            self.overwrite(merge(self.read()), self.last_label())
+        """Beyond ``table.maxParts`` folders, replace the latest added ones by ``merge`` of their rows.
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
+        A folder is merged again only with at least as many newer writes as it holds, so a row is
+        rewritten logarithmically often, and a full write never.
+        """
+        parts = list(self._live_parts())
+        added = list(takewhile(lambda part: part.kind not in ("full", "patch"), parts))
+        if len(parts) <= int(setting(self.spark, "table.maxParts")) or len(added) < 2:
+            return
+        chosen = added[:2]
+        chosen += takewhile(lambda part: part.number - part.first < added[0].number - part.number, added[2:])
+        with self.draft(chosen[0].label, f"since{chosen[-1].first}") as draft:
+            draft.write(merge(self.spark.read.parquet(*(part.path for part in chosen))))
+
+    @contextmanager
+    def draft(self, label: str | None = None, kind: str = "full") -> Iterator[Draft]:
+        """A write of several steps, which takes effect when the block ends without an error."""
         number = 1 + max((part.number for part in self._parts()), default=0)
         name = f"{number:08d}-{kind}" + (f"-{label}" if label else "")
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         path = files.child(self.path, name)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        yield Draft(self.spark, path)
+        files.create_empty(self.spark, files.child(path, _FINISHED))
+        self._own_folders.append(path)
+        self._expire_own_folders()
+
+    def _expire_own_folders(self) -> None:
+        """Remove superseded folders beyond ``table.keepSuperseded``, but only those written here."""
+        if not (keep := setting(self.spark, "table.keepSuperseded")):
+            return
+        live = {part.path for part in self._live_parts()}
+        superseded = [path for path in reversed(self._own_folders) if path not in live]
+        for path in superseded[int(keep) :]:
+            files.remove_folder(self.spark, path)
+            self._own_folders.remove(path)
 
     def _parts(self) -> list[_Part]:
-        matches = map(_PART_NAME.fullmatch, files.names_in(self.spark, self.path))
-        return [
-            _Part(int(name["number"]), name["kind"], name["label"], files.child(self.path, name[0]))
-            for name in matches
-            if name
-        ]
-
-    def _finished_parts(self) -> Iterator[_Part]:
-        """The finished writes, the newest first."""
+        parts = []
+        for name in filter(None, map(_PART_NAME.fullmatch, files.names_in(self.spark, self.path))):
+            number, path = int(name["number"]), files.child(self.path, name[0])
+            parts.append(_Part(number, int(name["first"] or number), name["kind"], name["label"], path))
+        return parts
+
+    def _live_parts(self) -> Iterator[_Part]:
+        """The finished writes that no later one has superseded, the newest first."""
+        covered_from = math.inf
         for part in sorted(self._parts(), key=lambda part: part.number, reverse=True):
-            if files.exists(self.spark, files.child(part.path, "_SUCCESS")):
+            if part.number < covered_from and files.exists(self.spark, files.child(part.path, _FINISHED)):
                 yield part
+                covered_from = 0 if part.kind == "full" else part.first
+
+    def _sections(self) -> list[tuple[str | None, str]]:
+        """The current folders, the oldest first, each with the name of its section if it is one."""
+        sections, seen = [], {SCRATCH}
+        for part in self._live_parts():
+            subfolders = files.names_in(self.spark, part.path, prefix=f"{_SECTION}=")
+            named = {subfolder.partition("=")[2]: files.child(part.path, subfolder) for subfolder in subfolders}
+            sections[:0] = [item for item in named.items() if item[0] not in seen] if named else [(None, part.path)]
+            seen |= named.keys()
+        return sections
 
 
 class Lake:
@@ -118,7 +200,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root or files.child(shared_folder(spark), f"output-{uuid.uuid4().hex}")
+        self.root = root or new_folder(spark, "output")
 
     def path(self, name: str) -> str:
         """The location of ``name`` in the lake."""
@@ -133,3 +215,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with ``schema`` and no rows."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(0).select(*nulls)
+
+
+def _read(spark: SparkSession, folders: list[str], schema: StructType | None) -> DataFrame:
+    if not folders:
+        return empty_frame(spark, schema)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*folders)
+
+
+def _unmarked(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -9,14 +9,17 @@ from pyspark.sql import SparkSession
 PREFIX = "spark.kerbpin."
 
 DEFAULTS = {
+    "input.layer": "bronze",
     "input.partitions": "",
+    "index.idOption": "es.mapping.id",
     "join.broadcastBytes": str(128 << 20),
     "join.hotKeyRows": "20000",
     "stream.batchBytes": str(64 << 30),
     "stream.interval": "",
     "table.maxParts": "64",
+    "table.keepSuperseded": "",
     "addressExport.path": "",
-    "loadId": "first",
+    "loadId": "",
     "geocoder.url": "",
     "geocoder.userAgent": "kerbpin",
     "geocoder.requestsPerSecond": "1",
@@ -59,12 +62,10 @@ class Connector:
 def connector(spark: SparkSession, name: str) -> Connector | None:
     """The connector given by ``<name>.format`` and ``<name>.option.*``, if there is one."""
     source_format = spark.conf.get(f"{PREFIX}{name}.format", "")
-    if not source_format:
-        return None
-    option_prefix = f"{PREFIX}{name}.option."
-    options = {
-        key.removeprefix(option_prefix): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(option_prefix)
-    }
-    return Connector(source_format, options)
+    return Connector(source_format, settings_under(spark, f"{name}.option")) if source_format else None
+
+
+def settings_under(spark: SparkSession, group: str) -> dict[str, str]:
+    """The settings ``<group>.*``, by the rest of their names."""
+    prefix = f"{PREFIX}{group}."
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}

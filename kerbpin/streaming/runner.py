@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbpin.lake import Lake
-from kerbpin.settings import setting
+from kerbpin.settings import configured, setting
 
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,12 +29,12 @@ def append_to_table(
     lake: Lake,
     name: str,
     transform: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame] | None = None,
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Append ``transform`` of each batch to the stored table ``name``, exactly once.
 
     Each write is labelled with its batch, by which a batch that is repeated after a stop is
-    recognised. With ``merge``, the table is compacted by that function from time to time.
+    recognised. From time to time, the rows of the latest batches are compacted through ``merge``.
     """
     table = lake.table(name)
 
@@ -42,8 +42,7 @@ def append_to_table(
         label = f"batch-{batch_id}"
         if table.last_label() != label:
             table.append(transform(batch), label)
-        if merge:
-            table.compact(merge)
+        table.compact(merge)
 
     for_each_batch(stream, lake, name, append)
 
@@ -73,10 +72,5 @@ def _run(writer: DataStreamWriter, lake: Lake, name: str) -> None:
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let streams started inside keep state in RocksDB, unless the session has chosen otherwise."""
     added = {key: value for key, value in _DISK_STATE.items() if spark.conf.get(key, None) is None}
-    for key, value in added.items():
-        spark.conf.set(key, value)
-    try:
+    with configured(spark, added):
         yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
