@@ -27,8 +27,6 @@ NEAR_HOUSE_REACH = 4
 # What a matched address adds to a ticket.
 MATCH_COLUMNS = ["h_num_addr", "house_dist", "longitude", "latitude"]
 
-_NARROW_COLUMNS = 12
-
 
 def exact_pairs(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each silver row with every address of its keys; EXACT if that gives a longitude, else NONE."""
@@ -126,9 +124,26 @@ def match_cascade(tickets: DataFrame, addresses: DataFrame, reach: int = NEAR_HO
     number with a leftover near some address gets one FUZZY row, the null numbers together too.
     The leftovers of all other numbers, and those without a number, are NONE rows.
     """
+    paired = staged(pair_with_addresses(tickets, addresses, reach))
+    return paired.where(is_exact()).unionByName(settle_leftovers(paired.where(~is_exact())))
+
+
+def pair_with_addresses(tickets: DataFrame, addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> DataFrame:
+    """The first step of ``match_cascade``, in one join: its EXACT rows, which are final, and the leftovers."""
     addresses = checkpointed(addresses)
     exact = _exact_outcomes(addresses).withColumn("gold_rows", F.lit(1))
-    return repeat_rows(_settle(tickets, exact, _leftover_outcomes(addresses, reach)))
+    return repeat_rows(_pair(tickets, exact, _leftover_outcomes(addresses, reach)))
+
+
+def settle_leftovers(leftovers: DataFrame) -> DataFrame:
+    """The second step: decide between FUZZY and NONE per summons number. Store ``leftovers`` first."""
+    is_near = F.col("match_type") == FUZZY
+    near = leftovers.where(is_near)
+    fuzzy = first_per_group(near, ["summons_number"], *_preference(*TICKET_KEYS, "issuer_type"))
+
+    unplaced = leftovers.where(~is_near | F.col("summons_number").isNull()).drop(*MATCH_COLUMNS)
+    unmatched = Lookup.of_keys(near, ["summons_number"]).missing(unplaced).withColumn("match_type", F.lit(NONE))
+    return fuzzy.unionByName(unmatched, allowMissingColumns=True).select(*leftovers.columns)
 
 
 def count_cascade(tickets: DataFrame, addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> DataFrame:
@@ -138,7 +153,10 @@ def count_cascade(tickets: DataFrame, addresses: DataFrame, reach: int = NEAR_HO
     """
     addresses = checkpointed(addresses)
     exact = _exact_outcomes(addresses).groupBy(*TICKET_KEYS, "match_type").agg(F.count("*").alias("gold_rows"))
-    return _settle(tickets, exact, _leftover_outcomes(addresses, reach)).drop(*MATCH_COLUMNS)
+    paired = checkpointed(_pair(tickets, exact, _leftover_outcomes(addresses, reach)))
+    once_if_fuzzy = F.when(is_matched(), 1).otherwise(F.col("gold_rows"))
+    settled = settle_leftovers(paired.where(~is_exact())).withColumn("gold_rows", once_if_fuzzy)
+    return paired.where(is_exact()).unionByName(settled).drop(*MATCH_COLUMNS)
 
 
 def repeat_rows(counted: DataFrame) -> DataFrame:
@@ -165,27 +183,16 @@ def _leftover_outcomes(addresses: DataFrame, reach: int) -> DataFrame:
     return outcomes.where(F.col("gold_rows") > 0)
 
 
-def _settle(tickets: DataFrame, exact: DataFrame, leftover: DataFrame) -> DataFrame:
-    """Give tickets the outcomes of their keys, and decide between FUZZY and NONE per summons number."""
+def _pair(tickets: DataFrame, exact: DataFrame, leftover: DataFrame) -> DataFrame:
+    """The tickets with the outcomes of their keys. A numbered row that is near a house counts once."""
     outcomes = Lookup(leftover.unionByName(exact, allowMissingColumns=True), TICKET_KEYS, has_hot_keys=True)
-    paired = _pair(tickets, outcomes)
-    is_exact, is_near = (F.col("match_type") == kind for kind in (EXACT, FUZZY))
-
-    near = paired.where(is_near).withColumn("gold_rows", F.lit(1))
-    fuzzy = first_per_group(near, ["summons_number"], *_preference(*TICKET_KEYS, "issuer_type"))
-
-    unplaced = paired.where(~is_matched() | (is_near & F.col("summons_number").isNull())).drop(*MATCH_COLUMNS)
-    unmatched = Lookup.of_keys(near, ["summons_number"]).missing(unplaced).withColumn("match_type", F.lit(NONE))
-    return paired.where(is_exact).unionByName(fuzzy).unionByName(unmatched, allowMissingColumns=True)
-
-
-def _pair(tickets: DataFrame, outcomes: Lookup) -> DataFrame:
-    """The tickets with their outcomes, in the form that is cheapest to read once per match type."""
-    paired = outcomes.left(tickets).fillna({"match_type": NONE, "gold_rows": 1})
-    if len(tickets.columns) <= _NARROW_COLUMNS:
-        return checkpointed(paired)
-    # Storing whole tickets costs more than repeating a broadcast join, but less than a shuffled one.
-    return paired if outcomes.is_broadcast else staged(paired, "match_type")
+    counts_once = (F.col("match_type") == FUZZY) & F.col("summons_number").isNotNull()
+    return outcomes.left(tickets).withColumns(
+        {
+            "match_type": F.coalesce("match_type", F.lit(NONE)),
+            "gold_rows": F.when(counts_once | F.col("gold_rows").isNull(), 1).otherwise(F.col("gold_rows")),
+        }
+    )
 
 
 def _preference(*then: str) -> list[ColumnOrName]:
@@ -193,6 +200,11 @@ def _preference(*then: str) -> list[ColumnOrName]:
     return ["house_dist", house_integer("h_num_addr"), "longitude", "latitude", *then]
 
 
+def is_exact() -> Column:
+    """Whether a row lies at an address with exactly its keys."""
+    return F.col("match_type") == EXACT
+
+
 def is_matched() -> Column:
     """Whether a gold row has an address."""
     return F.col("match_type") != NONE

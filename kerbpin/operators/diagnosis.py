@@ -1,6 +1,7 @@
 """How well matching works, and why it fails where it does."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +46,26 @@ def worst_streets(gold: DataFrame, count: int = 10) -> DataFrame:
     return top_values(unmatched, "street_name", count, F.sum("gold_rows").alias("failed_rows"))
 
 
+def gold_summary(gold: DataFrame) -> DataFrame:
+    """One scan's worth of counts, from which all reports on rows, shares and streets can be made."""
+    failed_street = F.when(by_officer() & ~cascade.is_matched(), F.col("street_name")).alias("street_name")
+    return checkpointed(gold.groupBy("match_type", "issuer_type", failed_street).agg(F.count("*").alias("gold_rows")))
+
+
+def quality_report(gold: DataFrame) -> DataFrame:
+    """The totals, match types, officers' shares and worst streets of gold rows, as one table."""
+    summary = _counted(gold_summary(gold))
+    totals = summary.agg(total("gold_rows").alias("gold"), total("map_rows").alias("map"))
+    sections = {
+        "total": totals.unpivot([], ["gold", "map"], "label", "row_count"),
+        "match_type": summary.groupBy("match_type").agg(F.sum("gold_rows")).toDF("label", "row_count"),
+        "officer": officer_shares(summary).toDF("label", "row_count", "percentage"),
+        "failed_street": worst_streets(summary).drop("place").toDF("label", "row_count"),
+    }
+    labelled = (rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
 def _counted(gold: DataFrame) -> DataFrame:
     """Rows of either ``match_cascade`` or ``count_cascade``, with what each of them counts for."""
     if "gold_rows" not in gold.columns:

@@ -107,21 +107,18 @@ def rows_per_location(tickets: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def locate_with_fallback(tickets: DataFrame, addresses: DataFrame, cache: DataFrame) -> DataFrame:
-    """One location per silver summons number: its best address match, else its cached place."""
-    matched = cascade.AddressMatcher(addresses).match_rows(cascade.numbered_rows(tickets, *RAW_ADDRESS))
-    rows = cached_locations(cache, is_located("lat", "lon")).left(checkpointed(matched)).drop(*RAW_ADDRESS)
+    """Per summons number its best matched silver row, located by that match or else by the cache."""
+    matched = cascade.AddressMatcher(addresses).match_rows(tickets.dropna(subset="summons_number"))
+    rows = cached_locations(cache, is_located("lat", "lon")).left(matched)
     cached_place = F.min(F.when(F.col("lat").isNotNull(), F.struct("lat", "lon")))
     located_by = (
         F.when(cascade.is_matched(), F.col("match_type"))
         .when(F.col("cached").isNotNull(), "CACHE")
         .otherwise(cascade.NONE)
     )
-    return cascade.best_match_per_ticket(rows, cached=cached_place).select(
-        "summons_number",
-        located_by.alias("located_by"),
-        F.coalesce("longitude", "cached.lon").alias("longitude"),
-        F.coalesce("latitude", "cached.lat").alias("latitude"),
-    )
+    place = {"longitude": F.coalesce("longitude", "cached.lon"), "latitude": F.coalesce("latitude", "cached.lat")}
+    best = cascade.best_match_per_ticket(rows, cached=cached_place)
+    return best.withColumns({"located_by": located_by, **place}).drop("lat", "lon", "cached")
 
 
 def repair_cache(cache: DataFrame, addresses: DataFrame) -> DataFrame:

@@ -97,12 +97,18 @@ def fit_street_lines(points: DataFrame) -> DataFrame:
         F.min("house").alias("first_house"),
         F.max("house").alias("last_house"),
         F.avg("house").alias("mean_house"),
+        F.var_pop("house").alias("house_variance"),
         *(F.avg(axis).alias(f"mean_{axis}") for axis in ("longitude", "latitude")),
         *(F.regr_slope(axis, "house").alias(f"{axis}_slope") for axis in ("longitude", "latitude")),
     )
     return fitted.where(F.col("houses") >= 3)
 
 
+def on_street_line(axis: str) -> Column:
+    """Where the line of ``fit_street_lines`` puts a row's ``house``, in longitude or latitude."""
+    return F.col(f"mean_{axis}") + F.col(f"{axis}_slope") * (F.col("house") - F.col("mean_house"))
+
+
 def interpolate_houses(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
     """Place the ticket addresses that lie between known houses but have no point of their own."""
     points = checkpointed(numbered_points(addresses))
@@ -111,9 +117,6 @@ def interpolate_houses(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
     on_line = Lookup(fit_street_lines(points), STREET_KEYS).inner(wanted)
     house = F.col("house")
     between = on_line.where((house > F.col("first_house")) & (house < F.col("last_house")))
-    position = (
-        (F.col(f"mean_{axis}") + F.col(f"{axis}_slope") * (house - F.col("mean_house"))).alias(axis)
-        for axis in ("longitude", "latitude")
-    )
+    position = (on_street_line(axis).alias(axis) for axis in ("longitude", "latitude"))
     placed = between.select(*keys, *position, "training_points")
     return placed.join(points.select(*keys).distinct(), keys, "left_anti")

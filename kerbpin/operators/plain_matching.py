@@ -117,6 +117,25 @@ def _with_bare_keys(rows: DataFrame, rule_set: str) -> DataFrame:
     )
 
 
+def match_dimensions(tickets: DataFrame, export: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each ticket row with how many located rows of either address dimension match it, and one place.
+
+    The export is matched on bare names, and the shapes on squeezed text. Each is first reduced to one
+    row per key, that with the smallest longitude and then latitude, so no ticket row is repeated.
+    """
+
+    def by_key(keyed: DataFrame, keys: list[str], name: str, lon: str, lat: str) -> Lookup:
+        located = keyed.where(is_located(lat, lon)).select(*keys, lon, lat)
+        first = first_per_group(located, keys, lon, lat, matches=F.count("*")).select(*keys, "matches", lon, lat)
+        return Lookup(first.toDF(*keys, f"{name}_matches", f"{name}_lon", f"{name}_lat"), keys)
+
+    in_export = by_key(_with_bare_keys(export, "suffix_strip"), _BARE_KEYS, "export", "longitude", "latitude")
+    in_shapes = by_key(_with_compact_keys(shapes, "h_no", "st_name"), _COMPACT_KEYS, "shapes", "lon", "lat")
+    rows = _with_compact_keys(_with_bare_keys(tickets.select("summons_number", "house_number", "street_name"), "suffix_strip"))
+    matched = in_shapes.left(in_export.left(rows)).drop(*_BARE_KEYS, *_COMPACT_KEYS)
+    return matched.fillna({"export_matches": 0, "shapes_matches": 0})
+
+
 def with_house_digits(tickets: DataFrame) -> DataFrame:
     """The ticket rows that v6 matching considers."""
     return tickets.where(has_house_digits("house_number"))

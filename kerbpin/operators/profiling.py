@@ -1,23 +1,23 @@
 """Checks of what a load has left in the bronze tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from kerbpin.functions.common import total
 
 
-def load_summary(tickets: DataFrame) -> DataFrame:
-    """One row: the smallest and greatest ``issue_date``, as text, and the row count."""
-    return tickets.agg(
+def load_figures() -> list[Column]:
+    """Aggregates of tickets: the smallest and greatest ``issue_date``, as text, and the row count."""
+    return [
         F.min("issue_date").alias("min_date"),
         F.max("issue_date").alias("max_date"),
         F.count("*").alias("total_count"),
-    )
+    ]
 
 
 def load_sanity(tickets: DataFrame) -> DataFrame:
-    """One row: ``load_summary``, and how many summons numbers are missing, distinct and repeated."""
+    """One row: ``load_figures``, and how many summons numbers are missing, distinct and repeated."""
     numbered = F.col("summons_number").isNotNull()
     per_number = tickets.groupBy("summons_number").count()
     numbers = per_number.agg(
@@ -25,7 +25,7 @@ def load_sanity(tickets: DataFrame) -> DataFrame:
         F.count_if(numbered).alias("distinct_summons"),
         F.count_if(numbered & (F.col("count") > 1)).alias("repeated_summons"),
     )
-    return side_by_side(load_summary(tickets), numbers)
+    return side_by_side(tickets.agg(*load_figures()), numbers)
 
 
 def side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:

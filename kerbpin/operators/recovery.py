@@ -72,7 +72,7 @@ def _place(rows: DataFrame, addresses: DataFrame, matcher: cascade.AddressMatche
         "INTERPOLATED": Lookup(places.interpolate_houses(rows, addresses), TICKET_KEYS).inner(rows),
     }
     labelled = (
-        placed.withColumn("located_by", F.lit(method)).select("summons_number", *_OUTCOME)
+        placed.withColumn("located_by", F.lit(method)).select("summons_number", *_OUTCOME, "issuer_type")
         for method, placed in methods.items()
     )
     return reduce(DataFrame.unionByName, labelled)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from kerbpin.functions.common import ColumnOrName, nulls_last
 from kerbpin.operators.joins import Lookup
 
+_BINS_PER_E_FOLD = 4096
+
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName, **also: Column) -> DataFrame:
     """Each group's first whole row by ``order``, nulls last, and the group's aggregates in ``also``.
@@ -73,3 +75,24 @@ def ranked_by_count(rows: DataFrame, count: str) -> DataFrame:
 def random_rows(rows: DataFrame, count: int, seed: int = 0) -> DataFrame:
     """``count`` rows drawn evenly from all of ``rows``, or all of them if there are fewer."""
     return rows.withColumn("_draw", F.rand(seed)).orderBy("_draw").limit(count).drop("_draw")
+
+
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
+    """Per group, the non-negative ``value`` at rank ceil(rows * percent / 100), under each given name.
+
+    A histogram of logarithmic bins finds the narrow bin in which each rank lies, and only the distinct
+    values of that bin are put in order, so no task sorts or holds a whole group.
+    """
+
+    def reaching_rank(counts: DataFrame, order: str) -> DataFrame:
+        before = F.sum("count").over(Window.partitionBy(*keys, "percent").orderBy(order)) - F.col("count")
+        return counts.withColumn("rank", F.col("rank") - before).where("rank BETWEEN 1 AND count").drop("count")
+
+    binned = rows.select(*keys, value, F.floor(F.log(value) * _BINS_PER_E_FOLD).alias("bin"))
+    histogram = binned.groupBy(*keys, "bin").count().withColumn("_all", F.sum("count").over(Window.partitionBy(*keys)))
+    wanted = histogram.withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
+    bins = reaching_rank(wanted.withColumn("rank", F.expr("(_all * percent + 99) DIV 100")), "bin")
+    inside = Lookup(bins, [*keys, "bin"], match_nulls=True).inner(binned)
+    found = reaching_rank(inside.groupBy(*keys, "percent", "rank", value).count(), value)
+    at_percent = (F.max(F.when(F.col("percent") == percent, F.col(value))).alias(name) for name, percent in percents.items())
+    return found.groupBy(*keys).agg(*at_percent)

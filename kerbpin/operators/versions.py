@@ -45,15 +45,22 @@ def repeated_messages(decoded: DataFrame) -> DataFrame:
     return numbers.where(F.col("message_count") > 1)
 
 
+def number_range() -> Column:
+    """One of a hundred ranges of summons numbers, by their first two digits, or 'other'."""
+    return F.coalesce(F.regexp_substr("summons_number", F.lit("^[0-9]{2}")), F.lit("other"))
+
+
 def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Let each row of ``changes`` replace all ``stored`` rows with its summons number.
 
-    ``changes`` has one row per non-null number and is read twice. ``merge_action`` tells whether a
-    row was 'kept', 'updated' or 'inserted'. While the changed numbers are few enough to
-    broadcast, the stored table is only scanned and never shuffled.
+    ``changes`` has one row per non-null number and is read twice. While the changed numbers are few
+    enough to broadcast, the stored rows are only scanned and never shuffled.
     """
+    return changes.unionByName(Lookup(changes.select(*_NUMBER), _NUMBER).missing(stored))
+
+
+def merge_actions(stored: DataFrame, changes: DataFrame) -> Lookup:
+    """Per number of ``changes``, the ``merge_action`` that ``upsert`` takes: 'updated' or 'inserted'."""
     changed = Lookup(changes.select(*_NUMBER), _NUMBER)
-    replaced = changed.inner(stored.select(*_NUMBER)).distinct()
-    applied = changes.join(replaced.withColumn("merge_action", F.lit("updated")), _NUMBER, "left")
-    kept = changed.missing(stored).withColumn("merge_action", F.lit("kept"))
-    return kept.unionByName(applied.fillna({"merge_action": "inserted"}))
+    replaced = changed.inner(stored.select(*_NUMBER)).distinct().withColumn("merge_action", F.lit("updated"))
+    return Lookup(changed.table.join(replaced, _NUMBER, "left").fillna({"merge_action": "inserted"}), _NUMBER)

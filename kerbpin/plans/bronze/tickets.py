@@ -1,38 +1,46 @@
 """Loading the ticket topic into bronze tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kerbpin.lake import Lake
-from kerbpin.lineage import checkpointed
+from kerbpin.lake import Lake, StoredTable
+from kerbpin.lineage import staged
 from kerbpin.operators import versions
-from kerbpin.operators.profiling import load_summary, side_by_side
+from kerbpin.operators.profiling import load_figures, side_by_side
 from kerbpin.schemas import MESSAGE_ID, MESSAGE_ORDER, SHORT_TICKET_COLUMNS, TICKET, TICKET_COLUMNS
-from kerbpin.sinks.reports import report, report_layout
+from kerbpin.sinks.reports import report, report_layout, report_rows
 from kerbpin.sources.messages import decode_tickets, message_text, read_messages, screen_messages
 from kerbpin.sources.tables import read_tickets, spread
 
+_EXAMPLES = 10
+
 
 def bronze_ticket_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the whole topic into ``tickets``: one row per summons number, from its latest message."""
-    tickets = latest_tickets(read_messages(spark, input_dir))
-    stored = Lake(spark, output_dir).table("tickets").overwrite(tickets)
-    report_ticket_load(stored)
-    return stored.select(*TICKET_COLUMNS)
-
+    return store_latest_tickets(Lake(spark, output_dir).table("tickets"), read_messages(spark, input_dir))
 
-def latest_tickets(messages: DataFrame) -> DataFrame:
-    """The bronze rows of ``messages``, each with the ``message_count`` of its summons number."""
-    decoded = decode_tickets(messages, keep=MESSAGE_ORDER)
-    return versions.latest_versions(decoded, message_count=F.count("*")).drop(*MESSAGE_ORDER)
 
+def store_latest_tickets(table: StoredTable, messages: DataFrame, label: str | None = None) -> DataFrame:
+    """Replace ``table`` by the bronze rows of ``messages``, and report on them from the same pass.
 
-def report_ticket_load(stored: DataFrame) -> None:
-    """Print the date range and size of a load, and the numbers that arrived repeatedly."""
-    repeated = stored.select("summons_number", "message_count").where(F.col("message_count") > 1)
-    repeats = repeated.agg(F.count("summons_number").alias("repeated_summons"))
-    report("Bronze tickets", side_by_side(load_summary(stored), repeats))
-    report("Examples of repeated summons numbers", repeated.dropna(), rows=10)
+    The report gives the date range, the size, and the summons numbers that arrived repeatedly.
+    """
+    latest = versions.latest_versions(decode_tickets(messages, keep=MESSAGE_ORDER), message_count=F.count("*"))
+    is_repeated = F.col("summons_number").isNotNull() & (F.col("message_count") > 1)
+    lane, example = F.pmod(F.hash("summons_number"), _EXAMPLES), F.struct("summons_number", "message_count")
+    observation = Observation()
+    observed = latest.observe(
+        observation,
+        *load_figures(),
+        F.count_if(is_repeated).alias("repeated_summons"),
+        F.array(*(F.min(F.when(is_repeated & (lane == at), example)) for at in range(_EXAMPLES))).alias("examples"),
+    )
+    stored = table.overwrite(observed.select(*TICKET_COLUMNS), label)
+    figures = dict(observation.get)
+    examples = sorted(filter(None, figures.pop("examples")))
+    report_rows("Bronze tickets", list(figures), [figures.values()])
+    report_rows("Examples of repeated summons numbers", ["summons_number", "message_count"], examples)
+    return stored
 
 
 def bronze_ticket_short_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,13 +54,16 @@ def bronze_ticket_short_ingest(spark: SparkSession, input_dir: str, output_dir:
 def bronze_ticket_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and corrected tickets from the topic into the stored ``tickets``.
 
-    The table starts as a copy of the input's. A stopped run leaves it as it was.
+    The table starts as a copy of the input's. Only the ranges of summons numbers that messages name are
+    rewritten, and a stopped run leaves the table as it was. ``merge_action`` is not stored.
     """
     table = Lake(spark, output_dir).table("tickets")
     table.start_from(lambda: spread(read_tickets(spark, input_dir)))
     decoded = decode_tickets(read_messages(spark, input_dir), keep=MESSAGE_ORDER)
-    changes = checkpointed(versions.latest_corrections(decoded))
-    merged = table.overwrite(versions.upsert(table.read(TICKET), changes))
+    changes = staged(versions.latest_corrections(decoded))
+    actions = versions.merge_actions(table.read(TICKET), changes)
+    table.patch(changes, versions.number_range(), lambda stored: versions.upsert(stored, changes))
+    merged = actions.left(table.read(TICKET)).fillna({"merge_action": "kept"})
     report("Rows by merge action", merged.groupBy("merge_action").count())
     return merged
 
@@ -63,7 +74,7 @@ def message_quarantine(spark: SparkSession, input_dir: str, output_dir: str | No
     A message is rejected when it is empty, no JSON object, or without a summons number.
     """
     lake = Lake(spark, output_dir)
-    screened = checkpointed(screen_messages(read_messages(spark, input_dir)))
+    screened = staged(screen_messages(read_messages(spark, input_dir)))
     is_rejected = F.col("reason").isNotNull()
     lake.table("accepted_tickets").overwrite(screened.where(~is_rejected).drop("reason", "msg_value"))
     rejected = screened.where(is_rejected).select(*MESSAGE_ORDER, "reason", "msg_value")

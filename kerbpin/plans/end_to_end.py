@@ -1,59 +1,96 @@
 """The whole way from raw messages and address files to map documents."""
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbpin.lake import Lake
-from kerbpin.operators.cascade import is_map_ready, match_cascade
+from kerbpin.functions.tickets import CAMERA, issuer_type
+from kerbpin.lake import Lake, StoredTable
+from kerbpin.lineage import staged
+from kerbpin.operators.cascade import is_map_ready
 from kerbpin.operators.diagnosis import rows_by_match_type
+from kerbpin.operators.joins import Lookup
+from kerbpin.operators.shuffles import join_null_safe
 from kerbpin.operators.silver import key_addresses, key_tickets
-from kerbpin.plans.bronze.tickets import latest_tickets, report_ticket_load
+from kerbpin.plans.bronze.tickets import store_latest_tickets
+from kerbpin.plans.gold.tables import store_cascade
+from kerbpin.schemas import MESSAGE_ID, MESSAGE_ORDER
 from kerbpin.settings import setting
-from kerbpin.sinks.index import as_documents, send_to_index
+from kerbpin.sinks.index import MapIndex, as_documents
 from kerbpin.sinks.reports import report
 from kerbpin.sources.address_export import read_address_export
-from kerbpin.sources.messages import read_messages
+from kerbpin.sources.messages import decode_tickets, read_messages
 
 
 def messages_to_map(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build bronze, silver and gold from the raw sources, and publish ``map_documents``.
 
-    Every stage stores one table, labelled with the setting ``loadId``. A run with the same output
-    folder and load id skips the finished stages, so it resumes after a stop and publishes nothing
-    twice. Give each new load a new id.
+    Every stage stores one table, labelled with a checksum of the sources. A run into the same output
+    folder skips the stages that are finished for those sources, so it resumes after a stop, and it
+    rebuilds them if a source has changed. A new value of the setting ``loadId`` forces a rebuild.
     """
     lake = Lake(spark, output_dir)
-    load_id = setting(spark, "loadId")
+    messages, export = read_messages(spark, input_dir), read_address_export(spark, input_dir)
+    label = _load_label(messages, export)
 
-    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(name: str, store: Callable[[StoredTable], DataFrame]) -> DataFrame:
         table = lake.table(name)
-        return table.read() if table.last_label() == load_id else table.overwrite(build(), load_id)
+        return table.read() if table.last_label() == label else store(table)
 
-    tickets = stage("tickets", lambda: latest_tickets(read_messages(spark, input_dir)))
-    points = stage("address_points", lambda: read_address_export(spark, input_dir))
-    report_ticket_load(tickets)
+    tickets = stage("tickets", lambda table: store_latest_tickets(table, messages, label))
+    points = stage("address_points", lambda table: table.overwrite(export, label))
+    silver_tickets = stage("silver_tickets", lambda table: table.overwrite(key_tickets(tickets), label))
+    silver_addresses = stage("silver_addresses", lambda table: table.overwrite(key_addresses(points), label))
+    gold = stage("gold_tickets", lambda table: store_cascade(table, silver_tickets, silver_addresses, label))
+    report("Gold rows and map rows by match type", rows_by_match_type(gold))
 
-    silver_tickets = stage("silver_tickets", lambda: key_tickets(tickets.drop("message_count")))
-    silver_addresses = stage("silver_addresses", lambda: key_addresses(points))
+    index, documents = MapIndex(lake.table("map_documents")), _map_documents(gold)
+    if index.table.last_label() != label:
+        index.sync(documents, label)
+    published = index.table.read(documents.schema)
+    return published.select("summons_number", "boro_norm", "match_type", "location.lat", "location.lon")
 
-    gold = stage("gold_tickets", lambda: match_cascade(silver_tickets, silver_addresses))
-    report("Gold rows and map rows by match type", rows_by_match_type(gold))
 
-    documents = stage("map_documents", lambda: _map_documents(gold))
-    stage("index_receipt", lambda: _publish(documents))
-    return documents.select("summons_number", "boro_norm", "match_type", "location.lat", "location.lon")
+def reconcile_topic_to_map(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Account for every message: whether it reached the map, or at which stage it dropped out.
+
+    It runs or resumes ``messages_to_map``. A ticket's latest message is 'published' if the ticket
+    has documents, and else 'camera' or 'unmatched'; its earlier ones are 'superseded'. Messages
+    without a number, the broken ones among them, have the ``fate`` 'no_summons_number'.
+    """
+    number = ["summons_number"]
+    documents = messages_to_map(spark, input_dir, output_dir).groupBy(*number).agg(F.count("*").alias("documents"))
+    decoded = staged(decode_tickets(read_messages(spark, input_dir), [*number, "violation_code"], keep=MESSAGE_ORDER))
+    latest = decoded.groupBy(*number).agg(F.max(F.struct(*MESSAGE_ORDER)).alias("latest"))
+    tickets = Lookup(join_null_safe(latest, documents, number, "left"), number, match_nulls=True)
+
+    is_latest = F.struct(*MESSAGE_ORDER) == F.col("latest")
+    is_published = is_latest & F.isnotnull("documents")
+    fate = (
+        F.when(is_published, "published")
+        .when(F.isnull("summons_number"), "no_summons_number")
+        .when(~is_latest, "superseded")
+        .when(issuer_type("violation_code") == CAMERA, "camera")
+        .otherwise("unmatched")
+    )
+    document_count = F.when(is_published, F.col("documents")).otherwise(0)
+    fates = tickets.inner(decoded).select(*MESSAGE_ID, *number, fate.alias("fate"), document_count.alias("document_count"))
+    totals = fates.groupBy("fate").agg(F.count("*").alias("messages"), F.sum("document_count").alias("documents"))
+    report("Messages and documents by fate", totals)
+    return fates
+
+
+def _load_label(messages: DataFrame, export: DataFrame) -> str:
+    """A name for the content of both sources, whatever the order of their rows, and for ``loadId``."""
+    hashes = messages.select(F.xxhash64("*").alias("hash")).union(export.select(F.xxhash64(F.to_json(F.struct("*")))))
+    checksum = hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(28, 0)"))).first()
+    return hashlib.sha256(repr((*checksum, setting(messages.sparkSession, "loadId"))).encode()).hexdigest()[:16]
 
 
 def _map_documents(gold: DataFrame) -> DataFrame:
-    """The map-ready rows, with a ``document_id`` by which an index can absorb a repeated send."""
+    """The map-ready rows. Bronze has one row per summons number, so its place completes the ``doc_id``."""
     identity = F.to_json(F.struct("summons_number", "match_type", "latitude", "longitude"))
-    on_map = gold.where(is_map_ready()).withColumn("document_id", F.sha2(identity, 256))
+    on_map = gold.where(is_map_ready()).withColumn("doc_id", F.sha2(identity, 256))
     return as_documents(on_map.withColumnsRenamed({"latitude": "lat", "longitude": "lon"}))
-
-
-def _publish(documents: DataFrame) -> DataFrame:
-    """Send the documents, and return a one-row record of having done so."""
-    sent = send_to_index(documents)
-    return documents.agg(F.count("*").alias("documents"), F.lit(sent).alias("sent_to_index"))

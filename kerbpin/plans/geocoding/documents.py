@@ -9,9 +9,10 @@ from kerbpin.functions.boroughs import MESSAGE_AREAS, lettered_area, spelled_out
 from kerbpin.lake import Lake
 from kerbpin.operators import geocoding
 from kerbpin.operators.geocoding import GazetteerGeocoder
+from kerbpin.operators.identity import with_document_ids
 from kerbpin.plans.geocoding.store import CacheStore
-from kerbpin.schemas import RAW_ADDRESS
-from kerbpin.sinks.index import as_documents, send_to_index
+from kerbpin.schemas import RAW_ADDRESS, TICKET_COLUMNS
+from kerbpin.sinks.index import MapIndex, as_documents
 from kerbpin.sinks.reports import report
 from kerbpin.sources.messages import decode_tickets, read_messages
 from kerbpin.sources.tables import read_gazetteer, read_tickets, spread
@@ -28,20 +29,28 @@ def geocode_messages(spark: SparkSession, input_dir: str) -> DataFrame:
     return located
 
 
+def assign_document_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show the id under which each ticket row is published, also if its number is null or repeated.
+
+    An id depends only on the row's content and on ``copy_no``, which numbers equal rows.
+    """
+    identified = with_document_ids(spread(read_tickets(spark, input_dir)), TICKET_COLUMNS)
+    return identified.select("doc_id", "summons_number", *RAW_ADDRESS, "copy_no")
+
+
 def publish_all_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Geocode every ticket without a cache and publish all, located or not, as ``all_documents``."""
     geocoder = GazetteerGeocoder(read_gazetteer(spark, input_dir), spelled_out_area)
-    tickets = spread(read_tickets(spark, input_dir))
-    documents = as_documents(geocoding.flatten_coords(geocoder(tickets)))
-    stored = Lake(spark, output_dir).table("all_documents").overwrite(documents)
-    send_to_index(stored)
-    return stored.select(*_DOCUMENT_SUMMARY)
+    tickets = with_document_ids(spread(read_tickets(spark, input_dir)), TICKET_COLUMNS)
+    index = MapIndex(Lake(spark, output_dir).table("all_documents"))
+    index.sync(as_documents(geocoding.flatten_coords(geocoder(tickets))))
+    return index.table.read().select(*_DOCUMENT_SUMMARY)
 
 
 def publish_cached_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Geocode what ``geo_cache`` lacks, and append the located tickets to ``located_documents``.
+    """Geocode what ``geo_cache`` lacks, and add the located tickets to ``located_documents``.
 
-    The result shows the documents of this run.
+    A ticket row that was published before keeps its one document. The result shows those of this run.
     """
     lake = Lake(spark, output_dir)
     tickets = read_tickets(spark, input_dir)
@@ -50,6 +59,5 @@ def publish_cached_documents(spark: SparkSession, input_dir: str, output_dir: st
     report("New addresses", new.agg(F.count("*").alias("looked_up"), F.count("coords").alias("found")))
 
     located = geocoding.cached_locations(cache.entries()).inner(spread(tickets))
-    stored = lake.table("located_documents").append(as_documents(located))
-    send_to_index(stored)
-    return stored.select(*_DOCUMENT_SUMMARY)
+    documents = as_documents(with_document_ids(located, TICKET_COLUMNS))
+    return MapIndex(lake.table("located_documents")).add(documents).select(*_DOCUMENT_SUMMARY)

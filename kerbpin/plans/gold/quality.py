@@ -1,20 +1,24 @@
 """How many tickets the gold match places, and what stands in the way of the rest."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbpin.operators import cascade, diagnosis
 from kerbpin.operators.silver import MATCH_INPUT, STREET_KEYS, TICKET_KEYS, key_addresses
-from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
+from kerbpin.plans.inputs import keyed_addresses, keyed_tickets, reads_stored
 from kerbpin.schemas import RAW_ADDRESS
 from kerbpin.sources.address_export import read_address_export
-from kerbpin.sources.tables import read_address_points, read_tickets
+from kerbpin.sources.tables import read_address_points, read_table, read_tickets
 
 
 def map_ready_tickets(spark: SparkSession, input_dir: str) -> DataFrame:
     """Select the gold rows that belong on the map: written by an officer and matched."""
-    tickets = keyed_tickets(spark, input_dir).select(*MATCH_INPUT)
-    on_map = cascade.match_cascade(tickets, keyed_addresses(spark, input_dir)).where(cascade.is_map_ready())
-    return on_map.select(
+    if reads_stored(spark, "gold"):
+        gold = read_table(spark, input_dir, "gold_tickets")
+    else:
+        tickets = keyed_tickets(spark, input_dir).select(*MATCH_INPUT)
+        gold = cascade.match_cascade(tickets, keyed_addresses(spark, input_dir))
+    return gold.where(cascade.is_map_ready()).select(
         "summons_number", "st_name_norm", "h_num_addr", "boro_norm", "match_type", "longitude", "latitude"
     )
 
@@ -41,6 +45,8 @@ def top_unmatched_streets(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _counted_gold(spark: SparkSession, input_dir: str, *also: str) -> DataFrame:
+    if reads_stored(spark, "gold"):
+        return read_table(spark, input_dir, "gold_tickets").withColumn("gold_rows", F.lit(1))
     tickets = keyed_tickets(spark, input_dir).select(*MATCH_INPUT, *also)
     return cascade.count_cascade(tickets, keyed_addresses(spark, input_dir))
 

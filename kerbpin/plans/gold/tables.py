@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbpin.functions.common import percent
-from kerbpin.lake import Lake
+from kerbpin.lake import SCRATCH, Lake, StoredTable
 from kerbpin.lineage import checkpointed
-from kerbpin.operators import diagnosis, plain_matching, versions
-from kerbpin.operators.cascade import MATCH_COLUMNS, AddressMatcher, match_cascade, numbered_rows
+from kerbpin.operators import cascade, diagnosis, plain_matching, versions
+from kerbpin.operators.cascade import MATCH_COLUMNS, AddressMatcher, numbered_rows
 from kerbpin.operators.geocoding import locate_with_fallback
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.profiling import side_by_side
@@ -25,14 +25,27 @@ def gold_match_cascade(spark: SparkSession, input_dir: str, output_dir: str | No
 
     The table has all ticket columns; the result shows the keys and the match.
     """
-    gold = match_cascade(keyed_tickets(spark, input_dir), keyed_addresses(spark, input_dir))
-    stored = Lake(spark, output_dir).table("gold_tickets").overwrite(gold)
-    report("Gold rows and map rows by match type", diagnosis.rows_by_match_type(stored))
-    report("Shares of officer rows", diagnosis.officer_shares(stored))
-    report("Streets with most unmatched officer rows", diagnosis.worst_streets(stored))
+    table = Lake(spark, output_dir).table("gold_tickets")
+    stored = store_cascade(table, keyed_tickets(spark, input_dir), keyed_addresses(spark, input_dir))
+    summary = diagnosis.gold_summary(stored)
+    report("Gold rows and map rows by match type", diagnosis.rows_by_match_type(summary))
+    report("Shares of officer rows", diagnosis.officer_shares(summary))
+    report("Streets with most unmatched officer rows", diagnosis.worst_streets(summary))
     return stored.select(*MATCH_INPUT, *MATCH_COLUMNS, "match_type")
 
 
+def store_cascade(table: StoredTable, tickets: DataFrame, addresses: DataFrame, label: str | None = None) -> DataFrame:
+    """Replace ``table`` by the rows of ``match_cascade``, reading the silver ``tickets`` only once.
+
+    The EXACT rows go from the join straight to their final place, and only the leftovers are read back.
+    """
+    paired = cascade.pair_with_addresses(tickets, addresses)
+    with table.draft(label) as draft:
+        draft.write_sections(paired, F.when(cascade.is_exact(), "exact").otherwise(SCRATCH))
+        draft.write(cascade.settle_leftovers(draft.read(paired.schema, SCRATCH)), "settled")
+    return table.read(paired.schema)
+
+
 def gold_best_per_ticket(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build ``gold_best``: one repeatable location per ticket, without the cascade's extra rows."""
     best = AddressMatcher(keyed_addresses(spark, input_dir)).best_per_ticket(keyed_tickets(spark, input_dir))
@@ -43,7 +56,8 @@ def gold_incremental_merge(spark: SparkSession, input_dir: str, output_dir: str
     """Bring ``gold_best`` up to date by matching only the tickets that messages add or correct.
 
     A missing table is first built from the bronze tickets. ``refreshed`` marks the rows that came
-    from a message. A stopped run leaves the table as it was.
+    from a message. Only the ranges of summons numbers that messages name are rewritten, and a stopped
+    run leaves the table as it was.
     """
     matcher = AddressMatcher(keyed_addresses(spark, input_dir))
     table = Lake(spark, output_dir).table("gold_best")
@@ -51,10 +65,9 @@ def gold_incremental_merge(spark: SparkSession, input_dir: str, output_dir: str
 
     decoded = decode_tickets(read_messages(spark, input_dir), MATCHED_FIELDS, keep=MESSAGE_ORDER)
     changes = checkpointed(versions.latest_corrections(decoded))
-    untouched = Lookup(changes.select("summons_number"), ["summons_number"]).missing(table.read())
-    rematched = matcher.match_rows(numbered_rows(key_tickets(changes))).drop("h_num_norm")
-    merged = untouched.unionByName(rematched.withColumn("refreshed", F.lit(True)), allowMissingColumns=True)
-    return table.overwrite(merged.fillna({"refreshed": False}))
+    rematched = checkpointed(matcher.match_rows(numbered_rows(key_tickets(changes))).drop("h_num_norm"))
+    table.patch(rematched, versions.number_range(), lambda stored: versions.upsert(stored, rematched))
+    return Lookup(changes.select("summons_number"), ["summons_number"]).flag(table.read(), "refreshed")
 
 
 def gold_strict_v6(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,11 +85,15 @@ def gold_strict_v6(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def gold_with_cache_fallback(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build ``gold_located``: each ticket's address match, or else its place in the geocode cache."""
+    """Build ``gold_located``: each ticket's address match, or else its place in the geocode cache.
+
+    The table has all columns of the ticket's best row, so that it can be published by itself.
+    """
     located = locate_with_fallback(
         keyed_tickets(spark, input_dir), keyed_addresses(spark, input_dir), read_geo_cache(spark, input_dir)
     )
-    return Lake(spark, output_dir).table("gold_located").overwrite(located)
+    stored = Lake(spark, output_dir).table("gold_located").overwrite(located)
+    return stored.select("summons_number", "located_by", "longitude", "latitude")
 
 
 def recover_unmatched_tickets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

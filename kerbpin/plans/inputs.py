@@ -1,16 +1,43 @@
-"""The silver view of an input folder, from which most jobs start."""
+"""The silver and gold view of an input folder, from which most jobs start.
+
+By default both are worked out from the bronze tables. With the setting ``input.layer`` at 'silver' or
+'gold', jobs read the tables that were stored up to that layer, and a missing one is an error.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbpin.operators.cascade import AddressMatcher
 from kerbpin.operators.silver import key_addresses, key_tickets
-from kerbpin.sources.tables import read_address_points, read_tickets, spread
+from kerbpin.settings import PREFIX, setting
+from kerbpin.sources.tables import read_address_points, read_table, read_tickets, spread
+
+_LAYERS = ["bronze", "silver", "gold"]
+
+
+def reads_stored(spark: SparkSession, layer: str) -> bool:
+    """Whether jobs are to read the stored tables of ``layer`` instead of working them out."""
+    chosen = setting(spark, "input.layer")
+    if chosen not in _LAYERS:
+        raise ValueError(f"{PREFIX}input.layer must be one of {', '.join(_LAYERS)}, not {chosen!r}.")
+    return _LAYERS.index(layer) <= _LAYERS.index(chosen)
 
 
 def keyed_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's bronze tickets as silver rows."""
+    """The folder's tickets as silver rows."""
+    if reads_stored(spark, "silver"):
+        return read_table(spark, folder, "silver_tickets")
     return key_tickets(spread(read_tickets(spark, folder)))
 
 
 def keyed_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's bronze address points as silver rows."""
+    """The folder's address points as silver rows."""
+    if reads_stored(spark, "silver"):
+        return read_table(spark, folder, "silver_addresses")
     return key_addresses(read_address_points(spark, folder))
+
+
+def best_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's tickets, each with its one best location."""
+    if reads_stored(spark, "gold"):
+        return read_table(spark, folder, "gold_best")
+    return AddressMatcher(keyed_addresses(spark, folder)).best_per_ticket(keyed_tickets(spark, folder))

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbpin.operators import dashboard, violations
-from kerbpin.operators.cascade import AddressMatcher
 from kerbpin.operators.geocoding import rows_per_location
 from kerbpin.operators.places import locate_crossings
-from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
+from kerbpin.plans.inputs import best_locations, keyed_addresses, keyed_tickets
 from kerbpin.sources.tables import read_geo_cache, read_tickets, read_violation_sheet, spread
 
 
@@ -23,17 +22,12 @@ def daily_borough_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def map_grid_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count located officer tickets in map cells at three zoom levels, for the heat map."""
-    return dashboard.grid_counts(_best_per_ticket(spark, input_dir))
+    return dashboard.grid_counts(best_locations(spark, input_dir))
 
 
 def top_ticketed_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank each borough's twenty most ticketed addresses, with spellings and near misses folded in."""
-    return dashboard.busiest_addresses(_best_per_ticket(spark, input_dir))
-
-
-def _best_per_ticket(spark: SparkSession, input_dir: str) -> DataFrame:
-    matcher = AddressMatcher(keyed_addresses(spark, input_dir))
-    return matcher.best_per_ticket(keyed_tickets(spark, input_dir))
+    return dashboard.busiest_addresses(best_locations(spark, input_dir))
 
 
 def hotspot_regions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbpin.lake import Lake
-from kerbpin.operators.silver import TICKET_KEYS
-from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
+from kerbpin.operators.silver import TICKET_KEYS, key_addresses, key_tickets
 from kerbpin.schemas import RAW_ADDRESS
+from kerbpin.sources.tables import read_address_points, read_tickets, spread
 
 
 def silver_tickets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -13,10 +13,12 @@ def silver_tickets(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     The table has all ticket columns; the result shows the address before and after cleaning.
     """
-    stored = Lake(spark, output_dir).table("silver_tickets").overwrite(keyed_tickets(spark, input_dir))
+    keyed = key_tickets(spread(read_tickets(spark, input_dir)))
+    stored = Lake(spark, output_dir).table("silver_tickets").overwrite(keyed)
     return stored.select("summons_number", *RAW_ADDRESS, *TICKET_KEYS, "issuer_type")
 
 
 def silver_addresses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the distinct address points with their keys and coordinates as ``silver_addresses``."""
-    return Lake(spark, output_dir).table("silver_addresses").overwrite(keyed_addresses(spark, input_dir))
+    keyed = key_addresses(read_address_points(spark, input_dir))
+    return Lake(spark, output_dir).table("silver_addresses").overwrite(keyed)

@@ -1,9 +1,18 @@
-"""Map documents, and the search index behind the dashboard that shows them."""
+"""Map documents, and the search index behind the dashboard that shows them.
+
+Every document has a ``doc_id`` under which the index keeps it, so sending it again changes nothing.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbpin.settings import connector
+from kerbpin.lake import StoredTable
+from kerbpin.lineage import staged
+from kerbpin.settings import connector, setting, settings_under
+
+ADD = "add"
+UPDATE = "update"
+REMOVE = "remove"
 
 
 def as_documents(rows: DataFrame) -> DataFrame:
@@ -11,12 +20,57 @@ def as_documents(rows: DataFrame) -> DataFrame:
     return rows.withColumn("location", F.struct("lat", "lon")).drop("lat", "lon")
 
 
-def send_to_index(documents: DataFrame) -> bool:
-    """Append ``documents`` through the ``index`` connector; tells whether one is configured.
+class MapIndex:
+    """The index of the ``index`` connector, and a ``table`` that mirrors what it holds.
+
+    Without a connector the table stands in for the index. The table changes only after the index has
+    taken everything, so a publication that is stopped and repeated ends with the same documents.
+    """
+
+    def __init__(self, table: StoredTable):
+        self.table = table
+
+    def sync(self, documents: DataFrame, label: str | None = None) -> DataFrame:
+        """Make the index hold exactly ``documents``. Sends and returns only the ``changes_between``."""
+        held = self.table.read(documents.schema) if self.table.exists() else None
+        with self.table.draft(label) as draft:
+            wanted = draft.write(documents)
+            changes = wanted.withColumn("action", F.lit(ADD)) if held is None else staged(changes_between(held, wanted))
+            send_changes(changes)
+        return changes
+
+    def add(self, documents: DataFrame) -> DataFrame:
+        """Add or update ``documents``, and leave all others in the index. Returns them as stored."""
+        if not self.table.exists():
+            return self.sync(documents).drop("action")
+        documents = staged(documents)
+        self.sync(documents.unionByName(self.table.read(documents.schema).join(documents, "doc_id", "left_anti")))
+        return documents
+
+
+def changes_between(held: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each ``doc_id`` whose document differs, its ``action``, and the wanted content, null if none."""
+    content = [name for name in wanted.columns if name != "doc_id"]
+    old, new = (side.select("doc_id", F.struct(*content).alias(name)) for name, side in (("old", held), ("new", wanted)))
+    different = old.join(new, "doc_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    action = F.when(F.isnull("old"), ADD).when(F.isnull("new"), REMOVE).otherwise(UPDATE)
+    return different.select("doc_id", action.alias("action"), "new.*")
+
+
+def send_changes(changes: DataFrame) -> None:
+    """Send rows of ``changes_between`` through the ``index`` connector, if one is configured.
 
-    Jobs store their documents as a table first, which stands in for the index when there is none.
+    A removal is the bare id, written with the options ``index.removeOption.*``. Without any, it
+    replaces the document by an empty one, which also takes it off the map.
     """
-    index = connector(documents.sparkSession, "index")
-    if index is not None:
-        documents.write.format(index.format).options(**index.options).mode("append").save()
-    return index is not None
+    spark = changes.sparkSession
+    index = connector(spark, "index")
+    if index is None:
+        return
+    options = index.options | {setting(spark, "index.idOption"): "doc_id"}
+    is_removal = F.col("action") == REMOVE
+    for rows, own_options in (
+        (changes.where(~is_removal).drop("action"), options),
+        (changes.where(is_removal).select("doc_id"), options | settings_under(spark, "index.removeOption")),
+    ):
+        rows.write.format(index.format).options(**own_options).mode("append").save()

@@ -1,9 +1,11 @@
 """Streams that locate tickets as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbpin.lake import Lake
+from kerbpin.lineage import checkpointed
 from kerbpin.operators import geocoding
 from kerbpin.operators.cascade import AddressMatcher
 from kerbpin.operators.joins import Lookup
@@ -12,7 +14,8 @@ from kerbpin.operators.versions import latest_versions
 from kerbpin.plans.geocoding.store import CacheStore
 from kerbpin.plans.inputs import keyed_addresses
 from kerbpin.schemas import MATCHED_FIELDS, MESSAGE_ID, MESSAGE_ORDER, RAW_ADDRESS
-from kerbpin.sinks.index import as_documents
+from kerbpin.settings import connector
+from kerbpin.sinks.index import as_documents, changes_between, send_changes
 from kerbpin.sources.messages import decode_tickets, stream_messages
 from kerbpin.sources.tables import read_gazetteer, read_geo_cache
 from kerbpin.streaming import runner
@@ -39,31 +42,44 @@ def stream_match_tickets(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def stream_document_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep one current map document per ticket in ``live_documents``, located through the cache.
+    """Keep one current map document per ticket in the index, located through the cache.
 
-    A batch adds only its own versions and never rewrites the store; see ``current_documents``.
+    Each batch sends the documents that it adds, changes or removes under their summons numbers. Its
+    versions then go to ``document_log``, from which ``read_live_documents`` gives the current ones.
     """
     locations = geocoding.cached_locations(read_geo_cache(spark, input_dir))
     fields = ["summons_number", *RAW_ADDRESS]
     decoded = decode_tickets(stream_messages(spark, input_dir), fields, keep=MESSAGE_ORDER)
     lake = Lake(spark, output_dir)
-    runner.append_to_table(
-        decoded.dropna(subset="summons_number"),
-        lake,
-        "live_documents",
-        lambda batch: as_documents(locations.left(latest_versions(batch))),
-        merge=latest_versions,
-    )
-    return current_documents(lake).select(*fields, "location.lat", "location.lon", "msg_time")
 
+    def publish(batch: DataFrame) -> DataFrame:
+        versions = as_documents(locations.left(latest_versions(batch)))
+        if connector(spark, "index"):
+            versions = checkpointed(versions)
+            earlier = Lookup.of_keys(versions, ["summons_number"]).inner(_document_log(lake))
+            changes = changes_between(_current(earlier), _current(earlier.unionByName(versions)))
+            send_changes(checkpointed(changes))
+        return versions
 
-def current_documents(lake: Lake) -> DataFrame:
-    """The documents in ``live_documents``: each ticket's latest version, if that has a location.
+    runner.append_to_table(decoded.dropna(subset="summons_number"), lake, "document_log", publish, latest_versions)
+    return _current(_document_log(lake)).select(*fields, "location.lat", "location.lon", "msg_time")
 
-    A version without one stays stored, so that an older message cannot bring the document back.
+
+def read_live_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The current documents of ``stream_document_upsert`` in its output folder, one per ticket."""
+    return _current(_document_log(Lake(spark, folder)))
+
+
+def _document_log(lake: Lake) -> DataFrame:
+    return lake.table("document_log").read(StructType.fromDDL(_DOCUMENT_VERSION))
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    """Each ticket's latest version, if that has a location.
+
+    A version without one stays in the log, so that an older message cannot bring the document back.
     """
-    stored = lake.table("live_documents").read(StructType.fromDDL(_DOCUMENT_VERSION))
-    return latest_versions(stored).where("location.lat IS NOT NULL")
+    return latest_versions(versions).where("location.lat IS NOT NULL").withColumn("doc_id", F.col("summons_number"))
 
 
 def stream_geocode_cache(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import awkward_tables, write_tables
-from tests.support import local_session
+from tests.support import data_folder, local_session
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +13,7 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About ten thousand tickets with the tables that go with them."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

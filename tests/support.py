@@ -1,12 +1,15 @@
 """Helpers for comparing results and for running under other settings."""
 
 import io
+import json
 import math
+import os
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,13 @@ def local_session() -> SparkSession:
     return SparkSession.builder.master("local[4,2]").config(map=settings).getOrCreate()
 
 
+def data_folder(scale: str) -> str:
+    """The folder with the sample tables of one scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan of ``frame``."""
     with redirect_stdout(io.StringIO()) as plan:
@@ -78,3 +88,32 @@ def _same_value(got: object, wanted: object) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-9)
     return got == wanted
+
+
+class FolderIndex:
+    """A search index played by a folder of JSON files. It keeps documents by id, and a bare id removes one."""
+
+    def __init__(self, folder: Path):
+        self.settings = {"spark.kerbpin.index.format": "json", "spark.kerbpin.index.option.path": str(folder)}
+        self.documents: dict[str, dict] = {}
+        self._folder = folder
+        self._seen: set[Path] = set()
+
+    def receive(self) -> list[dict]:
+        """Take in and return what was sent since the last call."""
+        new = set(self._folder.glob("*.json")) - self._seen
+        self._seen |= new
+        sent = [json.loads(line) for path in new for line in path.read_bytes().splitlines()]
+        latest = self.documents | {document["doc_id"]: document for document in sent}
+        self.documents = {doc_id: document for doc_id, document in latest.items() if len(document) > 1}
+        return sent
+
+
+def printed_reports(output: str) -> dict[str, list[list[str]]]:
+    """The cells of each report in a job's console output, by title and without the column names."""
+    reports = {}
+    for block in f"\n{output}".split("\n== ")[1:]:
+        title, *lines = block.split("\n")
+        rows = [line.removeprefix("|").removesuffix("|").split("|") for line in lines if line[:1] not in ("", "+")]
+        reports[title] = [[cell.strip() for cell in row] for row in rows[1:]]
+    return reports

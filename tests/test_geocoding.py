@@ -39,7 +39,9 @@ def test_a_second_publication_looks_up_nothing(spark, awkward_dir, output_dir):
     assert_same_rows(publish_cached_documents(spark, awkward_dir, output_dir), first)
     assert geocode_cache_update(spark, awkward_dir, output_dir).where("is_new").isEmpty()
     assert files_under(f"{output_dir}/geo_cache") == cache_files
-    assert read_table(spark, output_dir, "located_documents").columns == [*schemas.TICKET_COLUMNS, "location"]
+    documents = read_table(spark, output_dir, "located_documents")
+    assert set(documents.columns) == {*schemas.TICKET_COLUMNS, "doc_id", "copy_no", "location"}
+    assert documents.count() == first.count()
 
 
 def test_the_repaired_cache_is_stored_as_a_cache(spark, awkward_dir, output_dir):

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from kerbpin import schemas
+from kerbpin import files, schemas
 from kerbpin.catalog import sql_text
 from kerbpin.lake import Lake, StoredTable
 from kerbpin.lineage import shared_folder
@@ -16,7 +16,8 @@ from kerbpin.plans.end_to_end import messages_to_map
 from kerbpin.plans.gold.tables import gold_incremental_merge
 from kerbpin.settings import configured
 from kerbpin.sources.tables import read_table, read_tickets
-from tests.support import assert_same_rows, duckdb_over, files_under
+from tests.made_up import message, point, ticket, write_tables
+from tests.support import FolderIndex, assert_same_rows, duckdb_over, files_under
 
 
 @pytest.fixture
@@ -68,6 +69,61 @@ def test_compaction_keeps_rows_and_label(spark, table):
     assert (len(table.folders()), table.last_label(), ids(table.read())) == (1, "batch-2", [0, 1, 2])
 
 
+def test_hundreds_of_writes_leave_few_folders_and_never_rewrite_the_base(spark, table):
+    table.overwrite(spark.range(-1, 0))
+    (base,) = table.folders()
+    base_files, most_folders, rewritten = files_under(base), 0, []
+
+    def merge(rows):
+        rewritten.append(rows.count())
+        return rows.coalesce(1)
+
+    with configured(spark, {"spark.kerbpin.table.maxParts": "12", "spark.kerbpin.table.keepSuperseded": "2"}):
+        for n in range(200):
+            table.append(spark.range(n, n + 1, 1, 1))
+            table.compact(merge)
+            most_folders = max(most_folders, len(list(Path(table.path).iterdir())))
+    assert ids(table.read()) == list(range(-1, 200))
+    assert most_folders <= 12 + 2
+    assert table.folders()[0] == base and files_under(base) == base_files
+    assert sum(rewritten) < 200 * 4
+
+
+def test_only_folders_of_the_same_run_expire(spark, table):
+    table.overwrite(spark.range(1))
+    later_run = StoredTable(spark, table.path)
+    with configured(spark, {"spark.kerbpin.table.keepSuperseded": "0"}):
+        later_run.overwrite(spark.range(2))
+        later_run.overwrite(spark.range(3))
+    assert sorted(folder.name for folder in Path(table.path).iterdir()) == ["00000001-full", "00000003-full"]
+
+
+@pytest.mark.parametrize(("merge", "name"), [(bronze_ticket_upsert, "tickets"), (gold_incremental_merge, "gold_best")])
+def test_a_small_merge_rewrites_only_its_ranges_or_nothing(spark, tmp_path, output_dir, monkeypatch, merge, name):
+    def merge_in(*numbers: str):
+        messages = [message(offset, ticket(number, "2", "NEW ST")) for offset, number in enumerate(numbers)]
+        tickets = [ticket(number, "1", "OLD ST") for number in ("110", "111", "220", "x")]
+        folder = write_tables(tmp_path, tickets=tickets, ticket_messages=messages, address_points=[point("1")])
+        merge(spark, folder, output_dir)
+
+    def new_numbers() -> set[str]:
+        rows = read_table(spark, output_dir, name).collect()
+        assert not {"merge_action", "refreshed"} & set(rows[0].asDict())
+        assert {"110", "111", "220", "x"} <= {row.summons_number for row in rows}
+        return {row.summons_number for row in rows if "NEW ST" in tuple(row)}
+
+    table = Lake(spark, output_dir).table(name)
+    merge_in("220")
+    before = set(table.folders())
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "create_empty", Mock(side_effect=InterruptedError))
+        merge_in("111", "330")
+    assert new_numbers() == {"220"}
+    merge_in("111", "330")
+    assert new_numbers() == {"111", "220", "330"}
+    assert [Path(folder).name for folder in before - set(table.folders())] == ["section=11"]
+
+
 def test_a_label_cannot_leave_the_table(spark, table):
     with pytest.raises(ValueError, match="label"):
         table.overwrite(spark.range(1), "../elsewhere")
@@ -117,29 +173,29 @@ def test_the_shape_import_writes_fifty_files_and_names_the_failed_one(spark, awk
 
 
 def test_the_whole_chain_resumes_after_a_stop_at_every_stage(spark, awkward_dir, output_dir, tmp_path, monkeypatch):
-    overwrite = StoredTable.overwrite
+    create_empty = files.create_empty
     written = []
 
-    def overwrite_then_stop(table, rows, label):
-        overwrite(table, rows, label)
-        written.append(Path(table.path).name)
+    def finish_then_stop(session, marker):
+        create_empty(session, marker)
+        written.append(Path(marker).parents[1].name)
         raise InterruptedError
 
-    index = {"spark.kerbpin.index.format": "json", "spark.kerbpin.index.option.path": str(tmp_path / "index")}
-    monkeypatch.setattr(StoredTable, "overwrite", overwrite_then_stop)
-    with configured(spark, index):
-        for _ in range(7):
+    index = FolderIndex(tmp_path / "index")
+    monkeypatch.setattr(files, "create_empty", finish_then_stop)
+    with configured(spark, index.settings):
+        for _ in range(6):
             with pytest.raises(InterruptedError):
                 messages_to_map(spark, awkward_dir, output_dir)
         finished = files_under(tmp_path)
         documents = messages_to_map(spark, awkward_dir, output_dir).collect()
 
-    assert len(set(written)) == 7
+    assert len(set(written)) == 6
     assert files_under(tmp_path) == finished
     assert_same_rows(documents, duckdb_over(awkward_dir).sql(sql_text("messages_to_map")).fetchall())
-    indexed = spark.read.json(str(tmp_path / "index"))
-    assert indexed.count() == indexed.select("document_id").distinct().count() == len(documents)
-    assert indexed.schema["location"].dataType.names == ["lat", "lon"]
+    sent = index.receive()
+    assert len(sent) == len(index.documents) == len(documents)
+    assert all(document["location"].keys() <= {"lat", "lon"} for document in sent)
 
     with configured(spark, {"spark.kerbpin.loadId": "second"}), pytest.raises(InterruptedError):
         messages_to_map(spark, awkward_dir, output_dir)

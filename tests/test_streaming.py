@@ -11,9 +11,9 @@ from kerbpin.catalog import jobs, sql_text
 from kerbpin.settings import configured
 from kerbpin.streaming import runner
 from kerbpin.streaming.ingest import stream_dedupe_tickets, stream_raw_archive
-from kerbpin.streaming.locating import stream_document_upsert
+from kerbpin.streaming.locating import read_live_documents, stream_document_upsert
 from tests.made_up import awkward_tables, cache_entry, message, ticket, write_table, write_tables
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import FolderIndex, assert_same_rows, duckdb_over
 
 PER_BATCH_STREAMS = ["stream_hourly_counts", "stream_match_tickets", "stream_document_upsert", "stream_geocode_cache"]
 ONE_FILE_PER_BATCH = {"spark.kerbpin.stream.batchBytes": "1", "spark.kerbpin.table.maxParts": "2"}
@@ -93,12 +93,17 @@ def test_each_number_is_appended_once_from_one_whole_message(spark, topic, messa
 
 def test_corrections_move_and_remove_documents_and_old_news_does_not(spark, tmp_path, output_dir):
     topic = Topic(tmp_path / "input", geo_cache=[cache_entry("1", 41.0), cache_entry("2", 42.0)])
+    index = FolderIndex(tmp_path / "index")
 
     def documents_after(*sent: dict) -> dict:
         topic.deliver(list(sent))
-        with configured(spark, {"spark.kerbpin.table.maxParts": "1"}):
+        with configured(spark, {"spark.kerbpin.table.maxParts": "1", **index.settings}):
             documents = stream_document_upsert(spark, topic.folder, output_dir)
-        return {row.summons_number: row.lat for row in documents.collect()}
+        places = {row.summons_number: row.lat for row in documents.collect()}
+        index.receive()
+        assert {doc_id: document["location"]["lat"] for doc_id, document in index.documents.items()} == places
+        assert_same_rows(read_live_documents(spark, output_dir).select("doc_id", "location.lat"), places.items())
+        return places
 
     assert documents_after(message(1, ticket("a", "1"), 10), message(2, ticket("b", "1"), 10)) == {"a": 41, "b": 41}
     assert documents_after(message(3, ticket("a", "2"), 20), message(4, ticket("b", "9"), 20)) == {"a": 42}
