@@ -14,7 +14,7 @@ import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from kerbpin.llm.batches import bounds_of, bytes_of, ranges, run_starts
+from kerbpin.llm.batches import bytes_of, ranges, run_starts
 from kerbpin.llm.suffix_sort import keys_at_every_byte
 
 SEED_BYTES = 12

@@ -1,6 +1,5 @@
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from kerbpin.llm.jobs import source_mix
