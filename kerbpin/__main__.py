@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -26,25 +26,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name.
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    """Run the job that the arguments name, of those ``offered`` or else of the ticket jobs.
 
     A job that stores no table itself has its result stored under its own name in ``--output``.
     """
+    offered = offered or jobs()
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.list:
-        for name, job in jobs().items():
+        for name, job in offered.items():
             print(f"{name:<31}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
         return
-    if arguments.job not in jobs() or not arguments.input:
+    if arguments.job not in offered or not arguments.input:
         parser.error("name one of the jobs in --list, and its --input")
     if not all("=" in pair for pair in arguments.conf):
         parser.error("--conf takes KEY=VALUE")
 
     settings = _SESSION_SETTINGS | dict(pair.split("=", 1) for pair in arguments.conf)
     spark = SparkSession.builder.appName(f"kerbpin {arguments.job}").config(map=settings).getOrCreate()
-    job = jobs()[arguments.job]
+    job = offered[arguments.job]
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, arguments.input, arguments.output)
     else:

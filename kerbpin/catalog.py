@@ -7,6 +7,7 @@ from functools import cache
 from importlib import import_module
 from pathlib import Path
 from pkgutil import walk_packages
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +21,15 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in map(import_module, _JOB_PACKAGES):
         for module in walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(import_module(module.name)).items():
-                if _is_job(name, member):
-                    found[name] = member
+            found |= jobs_in(import_module(module.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``(spark, input_dir)`` in one module."""
+    return {name: member for name, member in vars(module).items() if _is_job(name, member)}
+
+
 def _is_job(name: str, member: object) -> bool:
     if name.startswith("_") or not inspect.isfunction(member):
         return False

@@ -58,7 +58,7 @@ def _resolve_offline(pending: DataFrame, cache: CacheStore, geocoder: Geocoder)
     if count:
         cache.add(answered)
     status = F.when(F.isnull("address_text"), INCOMPLETE).when(F.isnull("coords"), MISS).otherwise(HIT)
-    return flatten_coords(answered).withColumns({"status": status, "attempts": F.lit(0)}).select(*_OUTCOME)
+    return flatten_coords(answered.withColumns({"status": status, "attempts": F.lit(0)})).select(*_OUTCOME)
 
 
 def resolve_pending(

@@ -93,8 +93,14 @@ def test_the_whole_chain_notices_new_input(spark, tmp_path, output_dir, index):
 
 
 def test_the_connector_is_told_the_id_column_and_how_to_remove(spark, index, monkeypatch):
-    options, calls = DataFrameWriter.options, []
-    monkeypatch.setattr(DataFrameWriter, "options", lambda writer, **given: calls.append(given) or options(writer, **given))
+    set_options, calls = DataFrameWriter.options, []
+
+    def recording(writer, **options):
+        calls.append(options)
+        return set_options(writer, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "options", recording)
     with configured(spark, {"spark.kerbpin.index.removeOption.operation": "delete"}):
         send_changes(spark.sql("VALUES ('a', 'add'), ('b', 'remove') AS changes(doc_id, action)"))
-    assert [(given["es.mapping.id"], given.get("operation")) for given in calls] == [("doc_id", None), ("doc_id", "delete")]
+    writes = [(options["es.mapping.id"], options.get("operation")) for options in calls if options]
+    assert writes == [("doc_id", None), ("doc_id", "delete")]
