@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from kerbpin.llm.batches import bounds_of, for_tasks, ranges, slices_of
 from kerbpin.llm.tiles import compare_in_tiles
 from kerbpin.operators.components import lowest_connected
+from kerbpin.operators.shuffles import for_costly_work
 
 CODE_BITS = 23
 CHECK_BITS = 11
@@ -50,7 +51,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_rows: int =
                 yield pa.concat_batches(list(covering.value.entries(values[start : start + _FINGERPRINTS_AT_ONCE])))
 
     return compare_in_tiles(
-        fingerprints.select("fingerprint"),
+        for_costly_work(fingerprints.select("fingerprint"), ["fingerprint"]),
         lambda rows: rows.mapInArrow(replicate, "cell long, visitor boolean, fingerprint long"),
         lambda batch, bounds: _forest_of_tiles(batch, bounds, max_distance),
         "node long, other long",

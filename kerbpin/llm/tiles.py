@@ -52,7 +52,8 @@ def compare_in_tiles(
     )
     entries = Lookup(parts.where("home_parts * visitor_parts > 1"), cell).left(place(rows))
     tile = [*cell, "tile"]
-    ordered = _dealt_to_tiles(entries, identity).repartition(*tile).sortWithinPartitions(*tile, "visitor")
+    # With the order fixed completely, a task that is run again reports the same links.
+    ordered = _dealt_to_tiles(entries, identity).repartition(*tile).sortWithinPartitions(*tile, "visitor", identity)
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in _whole_groups(batches, tile):
