@@ -101,14 +101,21 @@ class Cutter:
         return pa.record_batch(parcels, ["bucket", "contents", "numbers"])
 
     def unpack(self, contents: bytes, numbers: bytes) -> Pieces:
-        """The pieces in a parcel. They have arrived, and have no route."""
+        """The pieces in a parcel."""
         planes = np.frombuffer(zstandard.decompress(numbers), np.uint8).reshape(6 * 8, -1)
         steps, variant, *places = np.ascontiguousarray(planes.T).view(np.int64).T
         start, seed_at, windows, reach = (place.astype(np.int32) for place in places)
         content = np.zeros((len(start), self.width), dtype=np.uint8)
         content[self._used(windows)] = np.frombuffer(zstandard.decompress(contents), np.uint8)
-        no_route = np.zeros(len(start), dtype=np.uint64)
-        return Pieces(content, no_route, np.cumsum(steps), variant.copy(), start, seed_at, windows, reach)
+        route = self._routes(content, seed_at)
+        return Pieces(content, route, np.cumsum(steps), variant.copy(), start, seed_at, windows, reach)
+
+    def _routes(self, content: np.ndarray, seed_at: np.ndarray) -> np.ndarray:
+        keys, seeds = keys_at_every_byte(content.ravel(), "<"), np.arange(len(content)) * self.width + seed_at
+        routes = _seed_hashes(keys[seeds], keys[seeds + SEED_BYTES - 8])
+        hot = _is_among(routes, self.hot_seeds)
+        routes[hot] = hash_of_rows(content[hot])
+        return routes
 
     def _used(self, windows: np.ndarray) -> np.ndarray:
         """Which bytes of their rows pieces of that many ``windows`` fill."""
@@ -121,9 +128,9 @@ class Cutter:
         """The pieces of the windows that start in the first ``size`` bytes of ``block``."""
         choices = self.window - SEED_BYTES + 1
         keys, n_seeds = keys_at_every_byte(block, "<").copy(), size + choices - 1
-        hashes = mixed([keys[:n_seeds], keys[SEED_BYTES - 8 :][:n_seeds]])
+        hashes = _seed_hashes(keys[:n_seeds], keys[SEED_BYTES - 8 :][:n_seeds])
         # With its position in the low bits, the least hash is also the leftmost of equal ones.
-        lowest = _sliding_minimum(hashes & ~_POSITION_MASK | np.arange(n_seeds, dtype=np.uint64), choices)
+        lowest = _sliding_minimum(hashes | np.arange(n_seeds, dtype=np.uint64), choices)
 
         opens = np.append(True, lowest[1:] != lowest[:-1])
         opens[bounds[(bounds >= 0) & (bounds < size)]] = True
@@ -134,11 +141,10 @@ class Cutter:
         hot = _is_among(lowest[starts] & ~_POSITION_MASK, self.hot_seeds)
         parts = np.where(hot, windows, 1) * (windows > 0)
         starts = ranges(starts, parts)
-        texts, windows, hot = (np.repeat(values, parts) for values in (texts, np.where(hot, 1, windows), hot))
+        texts, windows = np.repeat(texts, parts), np.repeat(np.where(hot, 1, windows), parts)
         content = sliding_window_view(block, self.width)[starts] * self._used(windows).view(np.uint8)
-        route = lowest[starts] & ~_POSITION_MASK
-        route[hot] = hash_of_rows(content[hot])
         seed_at = (lowest[starts] & _POSITION_MASK).astype(np.int64) - starts
+        route = self._routes(content, seed_at)
         places = (starts - bounds[texts], seed_at, windows, np.zeros(len(starts)))
         return Pieces(content, route, doc_ids[texts], variants[texts], *(place.astype(np.int32) for place in places))
 
@@ -170,6 +176,10 @@ def hash_of_rows(content: np.ndarray) -> np.ndarray:
     return mixed([words @ np.cumprod(np.full(words.shape[1], _GOLDEN_RATIO)), words[:, 0]])
 
 
+def _seed_hashes(first_bytes: np.ndarray, last_bytes: np.ndarray) -> np.ndarray:
+    return mixed([first_bytes, last_bytes]) & ~_POSITION_MASK
+
+
 def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     covered = 1
     while covered < length:

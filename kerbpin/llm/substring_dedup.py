@@ -3,59 +3,67 @@
 No task could hold the suffix array of a corpus, and none needs to: only suffixes that agree in their
 first ``window`` bytes have to meet. ``pieces`` routes those to one bucket of bounded size, and each
 bucket is ordered by deep-shallow sorting. In a run of equal suffixes the smallest id is the original.
-
-Hashes only route pieces, and set aside those that provably repeat nowhere. That two strings are equal
-is always established by sorting their bytes, so the result is exact.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
-from itertools import groupby
+from functools import partial
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbpin.functions.common import total
 from kerbpin.lineage import staged
-from kerbpin.llm.batches import binary_array, bounds_of, bytes_of, for_tasks, ranges, run_starts, slices_of
+from kerbpin.llm.batches import binary_array, bounds_of, bytes_of, for_tasks, run_starts, slices_of
 from kerbpin.llm.columns import text_or_empty
-from kerbpin.llm.pieces import SEED_BYTES, Cutter, Pieces, chained, hash_of_rows, mixed
-from kerbpin.llm.suffix_sort import deep_shallow_ranks, keys_at_every_byte
+from kerbpin.llm.pieces import SEED_BYTES, Cutter, Pieces, mixed
+from kerbpin.llm.repeats import spans_of_bucket, split_off_copies, whole_spans
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.shuffles import HotKeys, salted_join, shuffle_partitions
 from kerbpin.settings import configured
 
+Batches = Iterator[pa.RecordBatch]
+
 _TEXT_KEY = ["doc_id", "variant"]
+_PARCEL = "bucket long, contents binary, numbers binary, settled boolean"
+_TRIMMED = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
+_LANES_PER_PARTITION = 4
 _PIECES_AT_ONCE = 250_000
-_SUFFIXES_AT_ONCE = 250_000
 _SAMPLED_BYTES_PER_BUCKET = 16_384
 _MOST_HOT_SEEDS = 1_000_000
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, bucket_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 50, bucket_bytes: int = 4 << 20, fan_out: int = 1024
+) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_bytes``, the ``removed`` spans, and the bytes ``kept``.
 
     A byte of the UTF-8 ``text`` goes if it lies in ``window`` bytes that also occur in a text with a
     smaller id. All texts are judged as they came in, and no match crosses from one into the next.
     Spans are maximal, in order, and have a ``start`` and an exclusive ``end`` in bytes; they may
-    split a character. A bucket is sorted for about every ``bucket_bytes`` of text.
+    split a character.
+
+    A bucket is sorted for about every ``bucket_bytes`` of text. Pieces travel in compressed parcels,
+    which stay large because a task deals to at most ``fan_out`` buckets; more take further shuffles.
 
     A null text is empty. Rows with equal ids take nothing from each other, and so neither do repeats
     within a text. A row with a null id is neither earlier nor later than another, and stays whole.
     """
-    if window < SEED_BYTES + 2:
-        raise ValueError(f"A window must have at least {SEED_BYTES + 2} bytes.")
+    if window < SEED_BYTES + 2 or fan_out < 2:
+        raise ValueError(f"A window must have at least {SEED_BYTES + 2} bytes, and the fan-out be 2 or more.")
     texts = _with_variants(docs)
     with configured(docs.sparkSession, _FREE_SHUFFLE_FILES):
-        spans = staged(_repeated_spans(texts.where(F.isnotnull("doc_id")), window, bucket_bytes))
+        spans = staged(_repeated_spans(texts.where(F.isnotnull("doc_id")), window, bucket_bytes, fan_out))
     by_text = spans.groupBy(*_TEXT_KEY).agg(F.collect_set("span").alias("spans"))
     marked = salted_join(texts, by_text, "left", HotKeys(texts, _TEXT_KEY))
-    return marked.mapInArrow(_trim, "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary")
+    return marked.mapInArrow(_trim, _TRIMMED)
 
 
 def _with_variants(docs: DataFrame) -> DataFrame:
@@ -66,31 +74,73 @@ def _with_variants(docs: DataFrame) -> DataFrame:
     return flagged.select("doc_id", F.when(F.col("repeated"), F.xxhash64("text")).otherwise(0).alias("variant"), "text")
 
 
-def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, fan_out: int) -> DataFrame:
     """Overlapping spans that cover what goes. A ``span`` holds its start and end in 32 bits each."""
-    spark = texts.sparkSession
+    partitions = shuffle_partitions(texts.sparkSession)
     n_bytes = texts.agg(total(F.octet_length("text"))).first()[0]
-    buckets = max(math.ceil(n_bytes / bucket_bytes), shuffle_partitions(spark))
-    cutter = for_tasks(spark, Cutter(window, find_hot_seeds(texts, window, bucket_bytes)))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces in _gathered(cutter.value.cut(batches)):
-            for settled, part in enumerate(_split_off_copies(pieces, window)):
-                parcels = cutter.value.pack(_blanked(part) if settled else part, buckets)
-                yield parcels.append_column("settled", pa.array(np.full(parcels.num_rows, bool(settled))))
-
-    def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
-        for (_, settled), bucket in groupby(parcels, itemgetter("bucket", "settled")):
-            arriving = _gathered(cutter.value.unpack(parcel["contents"], parcel["numbers"]) for parcel in bucket)
-            if settled:
-                yield from (_whole_spans(copies, window) for copies in arriving)
-            else:
-                yield from _spans_of_bucket(arriving, window)
-
-    parcels = texts.mapInArrow(send, "bucket long, contents binary, numbers binary, settled boolean")
+    bucket_counts = _bucket_counts(max(math.ceil(n_bytes / bucket_bytes), partitions), fan_out)
+    cutter = for_tasks(texts.sparkSession, Cutter(window, find_hot_seeds(texts, window, bucket_bytes)))
+
+    # Which pieces a task settles depends on their order, so a task that is run again must see the same.
+    parcels = texts.sortWithinPartitions(*_TEXT_KEY).mapInArrow(partial(_send, cutter, bucket_counts[0]), _PARCEL)
+    for coarse, fine in pairwise(bucket_counts):
+        lane = F.pmod(F.xxhash64("numbers"), math.ceil(_LANES_PER_PARTITION * partitions / coarse))
+        ordered = parcels.repartition("bucket", lane).sortWithinPartitions("bucket", "settled", "numbers")
+        parcels = ordered.mapInArrow(partial(_relay, cutter, fine), _PARCEL)
     ordered = parcels.repartition("bucket").sortWithinPartitions("bucket", "settled")
-    return ordered.mapInArrow(sort_buckets, "doc_id long, variant long, span long")
+    return ordered.mapInArrow(partial(_sort_buckets, cutter), "doc_id long, variant long, span long")
+
+
+def _bucket_counts(buckets: int, fan_out: int) -> list[int]:
+    """The number of buckets after each shuffle. Each is a multiple of the one before, so they nest."""
+    shuffles = next(number for number in count(1) if fan_out**number >= buckets)
+    ways = math.ceil(buckets ** (1 / shuffles))
+    return [ways**number for number in range(1, shuffles + 1)]
+
+
+def _send(cutter: Broadcast, buckets: int, batches: Batches) -> Batches:
+    return _parcels(cutter.value, _gathered(cutter.value.cut(batches)), buckets)
+
+
+def _relay(cutter: Broadcast, buckets: int, batches: Batches) -> Batches:
+    for settled, lots in _arrivals(cutter.value, batches):
+        if settled:
+            yield from (_settled_parcel(cutter.value, copies, buckets) for copies in lots)
+        else:
+            yield from _parcels(cutter.value, lots, buckets)
+
+
+def _sort_buckets(cutter: Broadcast, batches: Batches) -> Batches:
+    for settled, lots in _arrivals(cutter.value, batches):
+        if settled:
+            yield from (whole_spans(copies, cutter.value.window) for copies in lots)
+        else:
+            yield from spans_of_bucket(lots, cutter.value.window)
+
+
+def _parcels(cutter: Cutter, lots: Iterable[Pieces], buckets: int) -> Batches:
+    for lot in lots:
+        still_open, copies = split_off_copies(lot, cutter.window)
+        yield _marked(cutter.pack(still_open, buckets), settled=False)
+        yield _settled_parcel(cutter, copies, buckets)
+
+
+def _settled_parcel(cutter: Cutter, copies: Pieces, buckets: int) -> pa.RecordBatch:
+    """Settled pieces need only their places, and travel together to a bucket picked by a hash of all."""
+    route = mixed([copies.doc_id.view(np.uint64), copies.start.astype(np.uint64)]).sum(keepdims=True)
+    places = replace(copies, content=np.zeros_like(copies.content), route=np.repeat(route, len(copies)))
+    return _marked(cutter.pack(places, buckets), settled=True)
+
+
+def _marked(parcels: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
+    return parcels.append_column("settled", pa.repeat(settled, parcels.num_rows))
+
+
+def _arrivals(cutter: Cutter, batches: Batches) -> Iterator[tuple[bool, Iterator[Pieces]]]:
+    """For each bucket in turn, the lots of its open pieces and those of its settled ones."""
+    parcels = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+    for (_, settled), bucket in groupby(parcels, itemgetter("bucket", "settled")):
+        yield settled, _gathered(cutter.unpack(parcel["contents"], parcel["numbers"]) for parcel in bucket)
 
 
 def find_hot_seeds(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndarray:
@@ -101,9 +151,9 @@ def find_hot_seeds(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndarr
     every = max(1, bucket_bytes // _SAMPLED_BYTES_PER_BUCKET)
     cutter = Cutter(window, np.empty(0, dtype=np.uint64))
 
-    def windows_by_seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows_by_seed(batches: Batches) -> Batches:
         for pieces in _gathered(cutter.cut(batches)):
-            originals, _ = _split_off_copies(pieces, window)
+            originals, _ = split_off_copies(pieces, window)
             yield pa.record_batch({"seed": originals.route.view(np.int64), "windows": originals.windows})
 
     sample = texts.where(F.pmod(F.xxhash64(*_TEXT_KEY), every) == 0).mapInArrow(windows_by_seed, "seed long, windows int")
@@ -126,102 +176,7 @@ def _gathered(parts: Iterable[Pieces]) -> Iterator[Pieces]:
         yield whole
 
 
-def _split_off_copies(pieces: Pieces, window: int) -> tuple[Pieces, Pieces]:
-    """The pieces that are still open, and those that equal a piece with a smaller id from end to end.
-
-    Sorting just the first suffix of each settles that. It runs before the shuffle too, so a passage
-    that many texts share reaches its bucket once per lot and not once per text.
-    """
-    suspect = _shared(hash_of_rows(pieces.content), np.arange(len(pieces)))
-    suspects = pieces.take(np.flatnonzero(suspect))
-    width = pieces.content.shape[1]
-    ranks = deep_shallow_ranks(suspects.content.ravel(), np.arange(len(suspects)) * width, width)
-    classes = ranks * width + suspects.windows
-    order = np.lexsort((suspects.start, suspects.variant, classes))
-    is_copy = _has_earlier_equal(np.unique(classes, return_inverse=True)[1], suspects.doc_id)[order]
-    originals = chained(suspects.take(order[~is_copy]), classes[order[~is_copy]], window)
-    return Pieces.concat([pieces.take(np.flatnonzero(~suspect)), originals]), suspects.take(np.sort(order[is_copy]))
-
-
-def _blanked(copies: Pieces) -> Pieces:
-    """Settled pieces need only their places. They travel as one parcel, to a bucket picked by its content."""
-    route = mixed([copies.doc_id.view(np.uint64), copies.route]).sum(keepdims=True)
-    return replace(copies, content=np.zeros_like(copies.content), route=np.repeat(route, len(copies)))
-
-
-def _spans_of_bucket(lots: Iterable[Pieces], window: int) -> Iterator[pa.RecordBatch]:
-    originals = []
-    for lot in lots:
-        still_open, copies = _split_off_copies(Pieces.concat([*originals, lot]), window)
-        originals = [still_open]
-        yield _whole_spans(copies, window)
-    for pieces in originals:
-        yield _partial_spans(pieces.take(np.flatnonzero(_may_share_a_window(pieces, window))), window)
-
-
-def _may_share_a_window(pieces: Pieces, window: int) -> np.ndarray:
-    """False for pieces that cannot: a window reaches half its length to one side of its seed or other."""
-    reach = (window - SEED_BYTES) // 2
-    length = reach + SEED_BYTES
-    keys = keys_at_every_byte(pieces.content.ravel(), "<")
-    possible = np.zeros(len(pieces), dtype=bool)
-    for begin in (pieces.seed_at - reach, pieces.seed_at):
-        rows = np.flatnonzero((begin >= 0) & (begin + length < pieces.windows + window))
-        starts = rows * pieces.content.shape[1] + begin[rows]
-        contexts = mixed(keys[starts + offset] for offset in (*range(0, length - 8, 8), length - 8))
-        possible[rows] |= _shared(contexts, pieces.doc_id[rows])
-    return possible
-
-
-def _partial_spans(pieces: Pieces, window: int) -> pa.RecordBatch:
-    """Sort the suffix of every window. The windows of a piece overlap, so it loses one span at most."""
-    data, width = pieces.content.ravel(), pieces.content.shape[1]
-    starts = ranges(np.arange(len(pieces)) * width, pieces.windows)
-    keys, n_parts = keys_at_every_byte(data, "<"), 1 + len(starts) // _SUFFIXES_AT_ONCE
-    parts = (mixed(keys[starts + offset] for offset in (0, window // 2 - 4, window - 8)) >> np.uint64(32)) % n_parts
-
-    repeated = np.zeros(len(starts), dtype=bool)
-    for part in range(n_parts):
-        chosen = np.flatnonzero(parts == part)
-        ranks = deep_shallow_ranks(data, starts[chosen], window)
-        repeated[chosen] = _has_earlier_equal(ranks, pieces.doc_id[starts[chosen] // width])
-
-    rows, offsets = np.divmod(starts[repeated], width)
-    firsts = run_starts(rows)
-    return _spans(pieces.take(rows[firsts]), offsets[firsts], np.maximum.reduceat(offsets, firsts) + window)
-
-
-def _has_earlier_equal(ranks: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    earliest = np.full(len(ranks), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, ranks, doc_ids)
-    return doc_ids > earliest[ranks]
-
-
-def _shared(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Whether another owner has a hash with the same high bits; the low ones carry the position."""
-    position_bits = np.uint64(len(hashes).bit_length())
-    ordered = np.sort(hashes >> position_bits << position_bits | np.arange(len(hashes), dtype=np.uint64))
-    order = (ordered & ~(~np.uint64(0) << position_bits)).astype(np.int64)
-    same_hash = (ordered[1:] ^ ordered[:-1]) >> position_bits == 0
-    runs = bounds_of(~same_hash)[: len(order)]
-    has_two_owners = np.zeros(len(order), dtype=bool)
-    has_two_owners[runs[1:][same_hash & (np.diff(owners[order]) != 0)]] = True
-    shared = np.zeros(len(order), dtype=bool)
-    shared[order[has_two_owners[runs]]] = True
-    return shared
-
-
-def _whole_spans(pieces: Pieces, window: int) -> pa.RecordBatch:
-    return _spans(pieces, 0, pieces.windows + window - 1)
-
-
-def _spans(pieces: Pieces, begin: np.ndarray | int, end: np.ndarray) -> pa.RecordBatch:
-    start = pieces.start.astype(np.int64)
-    spans = (start + begin) << 32 | (start + pieces.reach + end)
-    return pa.record_batch({"doc_id": pieces.doc_id, "variant": pieces.variant, "span": spans})
-
-
-def _trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _trim(batches: Batches) -> Batches:
     for batch in batches:
         for rows in slices_of(np.diff(bytes_of(batch["text"])[1]), 4 << 20):
             yield _trimmed(batch[rows])

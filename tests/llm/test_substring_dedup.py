@@ -39,8 +39,8 @@ def test_the_job_equals_brute_force(spark, corpus_dir, rows):
     assert_same_rows(repeated_passages(spark, corpus_dir), expected)
 
 
-@pytest.mark.parametrize(("window", "bucket_bytes"), [(50, 1 << 20), (50, 1000), (21, 1000)])
-def test_texts_that_repeat_in_every_way_equal_brute_force(spark, window, bucket_bytes):
+@pytest.mark.parametrize(("window", "bucket_bytes", "fan_out"), [(50, 1 << 20, 1024), (50, 1000, 4), (21, 1000, 10)])
+def test_texts_that_repeat_in_every_way_equal_brute_force(spark, window, bucket_bytes, fan_out):
     rng = random.Random(window)
     parts = ["".join(rng.choices("ab\0é", k=rng.randint(1, 60))) for _ in range(20)] + ["a" * 45, "\0" * 30, "abc" * 30]
     rows = [(rng.randint(-5, 150), "".join(rng.choices(parts, k=rng.randint(0, 12))), None) for _ in range(200)]
@@ -48,7 +48,7 @@ def test_texts_that_repeat_in_every_way_equal_brute_force(spark, window, bucket_
     if bucket_bytes == 1000:
         assert len(find_hot_seeds(docs.select("doc_id", F.lit(0).alias("variant"), "text"), window, bucket_bytes))
 
-    result = remove_repeated_passages(docs, window, bucket_bytes).collect()
+    result = remove_repeated_passages(docs, window, bucket_bytes, fan_out).collect()
     actual = [(row.doc_id, row.n_bytes, list(map(tuple, row.removed)), bytes(row.kept)) for row in result]
     assert_same_rows(actual, trimmed_by_brute_force(rows, window))
 
