@@ -118,7 +118,8 @@ class Covering:
                 for visitor, (values, anchors) in sides.items():
                     place = slice_number << (CODE_BITS - CHECK_BITS) | anchors
                     cells = place << _OTHER_BITS | (values >> CODE_BITS) & mask
-                    yield pa.record_batch({"cell": cells, "visitor": np.full(len(cells), visitor), "fingerprint": values})
+                    side = np.full(len(cells), visitor)
+                    yield pa.record_batch({"cell": cells, "visitor": side, "fingerprint": values})
                 slice_number += 1
 
 

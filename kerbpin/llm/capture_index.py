@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbpin.functions.common import ColumnOrName
 from kerbpin.lineage import staged
@@ -51,7 +50,7 @@ def index_captures(captures: DataFrame, range_rows: int = 100_000) -> DataFrame:
     their place in the archives. No captures give an empty index.
     """
     keyed = captures.drop("payload").withColumn("url_key", url_key("url"))
-    runs = staged(keyed.mapInArrow(_sorted_runs, StructType(keyed.schema.fields[:]).add("run", "string").add("position", "long")))
+    runs = staged(keyed.mapInArrow(_sorted_runs, f"{keyed.schema.toDDL()}, run string, position long"))
     n_ranges = max(math.ceil(runs.count() / range_rows), captures.sparkSession.sparkContext.defaultParallelism)
     return runs.repartitionByRange(n_ranges, *ORDER).mapInArrow(_merged_range, keyed.schema)
 

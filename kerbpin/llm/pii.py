@@ -51,7 +51,8 @@ class PiiDetector:
     def fit(cls, docs: DataFrame) -> "PiiDetector":
         """Learn from every ``text`` of ``docs``. For a kind without candidates, the priors decide."""
         tally_type = "array<struct<kind string, votes array<byte>, traits array<byte>, n long>>"
-        tallies = docs.select(over_texts(_tally_evidence, tally_type, "text").alias("tally")).select(F.inline_outer("tally"))
+        tallies = docs.select(over_texts(_tally_evidence, tally_type, "text").alias("tally"))
+        tallies = tallies.select(F.inline_outer("tally"))
         counts = tallies.groupBy("kind", "votes", "traits").agg(F.sum("n").alias("n")).collect()
 
         def classifier(kind: str) -> SpanClassifier:

@@ -29,6 +29,8 @@ _GIVEN_NAMES = """
 _STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Parkway Place Rd Road Square St Street Way".split()
 # Words that end the names of places and organisations.
 _PLACE_WORDS = "Airport Bank Bridge Church City College Company Hall Hospital Park River School University".split()
+# How the access keys of well-known services begin.
+_KEY_PREFIXES = "AIza AKIA ghp_ glpat- sk- sk_ xoxb- xoxp-".split()
 # Calling codes of large countries, and area codes that belong to businesses.
 _CALLING_CODES = "1 7 33 34 39 44 49 52 55 61 81 86 91".split()
 _TOLL_FREE_CODES = "800 833 844 855 866 877 888".split()
@@ -64,6 +66,10 @@ def _passes_luhn(text: str) -> bool:
     return sum(value // 10 + value % 10 for value in weighted) % 10 == 0
 
 
+def _is_card_number(text: str) -> bool:
+    return 14 <= len(_digits(text)) <= 19 and _passes_luhn(text)
+
+
 def _has_byte_parts(text: str) -> bool:
     parts = (part.lstrip("0") or "0" for part in text.split("."))
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
@@ -140,7 +146,7 @@ class VotedKind:
 BASE_KINDS = (
     BaseKind("email", "@", r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?", lambda text: "@" in text),
     BaseKind("ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}", _has_byte_parts),
-    BaseKind("card", "[0-9]", r"[0-9](?:[ -]?[0-9])+", lambda text: 14 <= len(_digits(text)) <= 19 and _passes_luhn(text)),
+    BaseKind("card", "[0-9]", r"[0-9](?:[ -]?[0-9])+", _is_card_number),
     BaseKind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 10 <= len(_digits(text)) <= 15),
 )
 
@@ -150,7 +156,7 @@ VOTED_KINDS = (
         hint="[=:]",
         pattern=r"""(?<=\w)["']? ?[=:] ?["']?(?P<span>[^\s"'&]{6,})""",
         regex=_by_patterns(r"^(?=.*[A-Za-z])(?=.*[0-9]).{8}", r"^(//|[^\W\d]+\W?$)"),
-        gazetteer=_by_patterns("^(AKIA|AIza|ghp_|glpat-|sk[-_]|xox[bp]-)", r"(?i)changeme|example|redacted|xxxx|^[<\[$*]"),
+        gazetteer=_by_patterns(f"^{_any_of(_KEY_PREFIXES)}", r"(?i)changeme|example|redacted|xxxx|^[<\[$*]"),
         context=_by_patterns(r"(?i)(key|passwor[dt]|passwd|pwd|secret|token)\W+$", otherwise=AGAINST),
     ),
     VotedKind(

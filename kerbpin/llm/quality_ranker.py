@@ -28,7 +28,8 @@ from kerbpin.operators.shuffles import HotKeys, salted_join
 PASS_MARK = 0.3
 
 # Capitals, digits, sentence marks, exclamations, and signs that prose rarely uses.
-_BYTE_CLASSES = [list(signs.encode()) for signs in (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&|<>{}~^\\")]
+_SIGN_CLASSES = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&|<>{}~^\\")
+_BYTE_CLASSES = [list(signs.encode()) for signs in _SIGN_CLASSES]
 _N_FEATURES = 11 + len(_BYTE_CLASSES)
 _RIDGE_PER_PAIR = 1e-4
 _BIN_WIDTH = 1 / 64
@@ -147,7 +148,7 @@ def _features_of(text: bytes) -> list[float]:
 
 def _bradley_terry_weights(preferred: np.ndarray, rejected: np.ndarray, pairs: int) -> tuple[float, ...]:
     random = np.random.default_rng(0)
-    differences = preferred[random.integers(len(preferred), size=pairs)] - rejected[random.integers(len(rejected), size=pairs)]
+    differences = random.choice(preferred, pairs) - random.choice(rejected, pairs)
     scale = np.sqrt(np.mean(differences**2, axis=0)) + 0.01
     ones = np.ones(pairs)
     weights = fit_logistic(differences / scale, ones, ones, np.zeros(_N_FEATURES), _RIDGE_PER_PAIR * pairs)
@@ -171,7 +172,7 @@ class _Histogram:
     def of(cls, rows: DataFrame, strength: Column) -> "_Histogram":
         """Count all ``rows`` into a fixed range of bins."""
         number = F.greatest(F.least(F.floor(strength / _BIN_WIDTH), F.lit(_OUTERMOST_BIN)), F.lit(-_OUTERMOST_BIN))
-        counts = rows.groupBy(number).agg(F.count("*"), F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0))
+        counts = rows.groupBy(number).agg(F.count("*"), *(F.count_if(F.col("label") == label) for label in (1, 0)))
         bins, *counts = np.array(sorted(counts.collect())).T
         cuts = np.concatenate([[bins[0] - 1], (bins[:-1] + 1 + bins[1:]) / 2, [bins[-1] + 2]]) * _BIN_WIDTH
         return cls(cuts, *map(bounds_of, counts))

@@ -156,7 +156,8 @@ def find_hot_seeds(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndarr
             originals, _ = split_off_copies(pieces, window)
             yield pa.record_batch({"seed": originals.route.view(np.int64), "windows": originals.windows})
 
-    sample = texts.where(F.pmod(F.xxhash64(*_TEXT_KEY), every) == 0).mapInArrow(windows_by_seed, "seed long, windows int")
+    sample = texts.where(F.pmod(F.xxhash64(*_TEXT_KEY), every) == 0)
+    sample = sample.mapInArrow(windows_by_seed, "seed long, windows int")
     sizes = sample.groupBy("seed").agg((F.sum("windows") * every).alias("size"))
     hot = sizes.where(F.col("size") > bucket_bytes / 4).orderBy(F.desc("size"), "seed").limit(_MOST_HOT_SEEDS)
     return np.sort(hot.toArrow()["seed"].to_numpy().view(np.uint64))

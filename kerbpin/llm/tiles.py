@@ -80,7 +80,9 @@ def _dealt_to_tiles(entries: DataFrame, identity: str) -> DataFrame:
     return tiled.fillna({"tile": 0}).drop("home_parts", "visitor_parts")
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches that are sorted by ``keys`` so that no group is split, and add the groups' bounds."""
     last_group = None
     for batch in batches:

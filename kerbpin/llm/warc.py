@@ -123,7 +123,8 @@ def _with_originals(pages: DataFrame, captured_at: str | None, min_revisit_bytes
         F.sha2(payload, 256).alias("digest"),
     )
     by_payload = records.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("digest")
-    firsts = by_payload.agg(F.count("*").alias("copies"), F.min(nulls_last("page_id", then=["seconds", "url"])).alias("first"))
+    first = F.min(nulls_last("page_id", then=["seconds", "url"]))
+    firsts = by_payload.agg(F.count("*").alias("copies"), first.alias("first"))
     repeated = Lookup(firsts.where("copies > 1").drop("copies"), ["digest"])
     original = F.struct("first.page_id", "first.seconds", "first.url")
     is_revisit = F.isnotnull("first") & ~F.col("page_id").eqNullSafe(F.col("first.page_id"))

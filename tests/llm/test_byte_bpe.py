@@ -13,11 +13,12 @@ from tests.support import assert_same_rows
 
 # How byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FRAGMENTS = [*"aeh10.-=' \n\t\x00\x1c\x85\xa0à᠎ 　½😀漢", "  ", "'re", "'S", " the", "<|endoftext|>", "...."]
+FRAGMENTS = [*"aeh10.-=' \n\t\x00\x1c\x85\xa0à\u180e\u2003\u3000½😀漢", "  ", "'re", "'S", " the", "<|endoftext|>", "...."]
 
 
 def by_ranks(name: str) -> tiktoken.Encoding:
-    return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=read_ranks(vocabulary_path(name)), special_tokens={})
+    ranks = read_ranks(vocabulary_path(name))
+    return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def random_texts() -> list[str]:
@@ -64,7 +65,7 @@ def test_a_split_character_is_whole_only_with_all_its_tokens(spark, bpe):
     assert (tokens.starts, tokens.ends) == ([0, 1, 1], [1, 2, 2])
     lists = pa.array([tokens.ids, tokens.ids[:2], [], None, [tokens.ids[0], None, -1, 10**6]], pa.list_(pa.int32()))
     decoded = spark.createDataFrame(pa.table({"ids": lists})).select(bpe.decode("ids"))
-    assert [row[0] for row in decoded.collect()] == ["a😀", "a�", "", "", "a���"]
+    assert [row[0] for row in decoded.collect()] == ["a😀", "a\ufffd", "", "", "a\ufffd\ufffd\ufffd"]
 
 
 def test_no_documents_give_no_tokens(no_docs, bpe):

@@ -28,8 +28,9 @@ def linked_by_brute_force(rows: list[tuple]) -> list[tuple]:
     def usable(vector, label) -> bool:
         return label is not None and any(vector or []) and all(v is not None and math.isfinite(v) for v in vector)
 
-    units = {at: np.array(vector) / np.linalg.norm(vector) for at, (_, vector, label) in enumerate(rows) if usable(vector, label)}
-    comparable = [(a, b) for a in units for b in units if a != b and (rows[a][2], len(units[a])) == (rows[b][2], len(units[b]))]
+    units = {at: np.array(row[1]) / np.linalg.norm(row[1]) for at, row in enumerate(rows) if usable(*row[1:])}
+    block = {at: (rows[at][2], len(unit)) for at, unit in units.items()}
+    comparable = [(a, b) for a in units for b in units if a != b and block[a] == block[b]]
     pairs = [(a, b) for a, b in comparable if units[a] @ units[b] >= 0.98]
     group = groups_of([*pairs, *((at, at) for at in range(len(rows)))])
     expected = []

@@ -45,7 +45,9 @@ def base_by_hand(text: str) -> list[tuple[str, int, int]]:
         luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
         if kind == "ip":
             return all(int(part) <= 255 for part in found.split("."))
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     spans = [(kind, *found.span()) for kind in BASE for found in re.finditer(BASE[kind], text) if valid(kind, found[0])]
     return sorted(spans, key=lambda span: span[1])
@@ -86,7 +88,8 @@ def test_reliabilities_are_recovered_without_true_labels():
     truth = np.where(rng.random(20_000) < 0.4, 1, -1)
     accuracy = np.array([0.97, 0.9, 0.7])
     votes = np.where(rng.random((len(truth), 3)) < accuracy, truth[:, None], -truth[:, None])
-    assert LabelModel.fit(*np.unique(votes, axis=0, return_counts=True)).reliabilities() == pytest.approx(accuracy, abs=0.03)
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert model.reliabilities() == pytest.approx(accuracy, abs=0.03)
 
     trait = (rng.random(len(truth)) < np.where(truth > 0, 0.9, 0.1))[:, None]
     rows, counts = np.unique(np.hstack([votes, trait]), axis=0, return_counts=True)

@@ -7,7 +7,8 @@ from tests.llm.corpus import documents, junk, prose
 
 def write_corpus(spark, folder, rows, quality: dict[int, int]) -> str:
     documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    labels = pa.table({"doc_id": pa.array(quality.keys(), pa.int64()), "quality": pa.array(quality.values(), pa.int32())})
+    layout = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
+    labels = pa.table([list(quality), list(quality.values())], schema=layout)
     spark.createDataFrame(labels).write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
@@ -33,7 +34,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, rows):
 
 
 def test_every_stage_takes_odd_rows(spark, tmp_path, rows):
-    assert all(row.decodes_to_text for row in corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, {})).collect())
+    encoded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, {})).collect()
+    assert encoded and all(row.decodes_to_text for row in encoded)
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

@@ -17,7 +17,7 @@ def labels_of(spark, pairs):
 
 @pytest.fixture(scope="module")
 def corpus(spark, rows):
-    graded = [(doc_id, prose(doc_id, 20 + doc_id % 200) if good else junk(doc_id), None) for doc_id, good in QUALITY.items()]
+    graded = [(at, prose(at, 20 + at % 200) if good else junk(at), None) for at, good in QUALITY.items()]
     return documents(spark, graded + rows)
 
 

@@ -36,8 +36,8 @@ def signed(values: list[int]) -> np.ndarray:
 def expected(rows) -> list[tuple]:
     prints = [fingerprint_by_hand(text) for _, text, _ in rows]
     group = groups_of(close_pairs(set(prints)))
-    ids = {value: [row[0] for row, other in zip(rows, prints, strict=True) if other in group[value]] for value in prints}
-    least = {value: min((doc_id for doc_id in found if doc_id is not None), default=None) for value, found in ids.items()}
+    numbered = [(row[0], value) for row, value in zip(rows, prints, strict=True) if row[0] is not None]
+    least = {value: min((at for at, other in numbered if other in group[value]), default=None) for value in prints}
     return [(row[0], f"{value:016x}", least[value], min(group[value])) for row, value in zip(rows, prints, strict=True)]
 
 

@@ -39,7 +39,9 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, settings):
     with configured(spark, settings):
         result = archive_pages(spark, str(tmp_path), str(tmp_path / "web archive")).collect()
     payloads = [(case[2] or "").encode() for case in cases]
-    expected = [(case[0], len(data), sha256(data).hexdigest(), *case[3:]) for case, data in zip(cases, payloads, strict=True)]
+    expected = [
+        (case[0], len(data), sha256(data).hexdigest(), *case[3:]) for case, data in zip(cases, payloads, strict=True)
+    ]
     assert_same_rows([row[:5] for row in result], expected)
 
     stored = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "web archive").glob("*.warc.gz"))
@@ -50,7 +52,7 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, settings):
 def test_the_index_lists_each_history_in_order_and_points_at_its_records(spark, tmp_path):
     rng, start = random.Random(0), datetime(2025, 3, 9, tzinfo=timezone.utc)
     urls = ["http://hot.example/"] * 20 + [f"https://www.site{number}.example/" for number in range(30)]
-    rows = [(number, rng.choice(urls), f"page {number}", start + timedelta(hours=rng.randint(0, 50))) for number in range(300)]
+    rows = [(at, rng.choice(urls), f"page {at}", start + timedelta(hours=rng.randint(0, 50))) for at in range(300)]
     write_archives(pages_of(spark, rows), str(tmp_path), captured_at="at", archive_bytes=10_000)
     (tmp_path / "left-by-a-lost-task.warc.gz").write_bytes(b"unfinished")
 
