@@ -127,7 +127,8 @@ class StoredTable:
             return
         sections = self._sections()
         in_one_piece = any(name is None for name, _ in sections)
-        stored = _read(self.spark, [folder for name, folder in sections if in_one_piece or name in touched], changes.schema)
+        folders = [folder for name, folder in sections if in_one_piece or name in touched]
+        stored = _read(self.spark, folders, changes.schema)
         with self.draft(kind="full" if in_one_piece else "patch") as draft:
             draft.write_sections(merge(stored), section)
 

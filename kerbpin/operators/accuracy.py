@@ -69,7 +69,7 @@ def placement_errors(addresses: DataFrame) -> DataFrame:
     numbered = _plausible_points(addresses).withColumn("house", house_integer("h_num_norm")).dropna(subset=_HOUSE)
     houses = checkpointed(first_per_group(numbered.select(*_HOUSE, *_AXES), _HOUSE, *_AXES))
     near, line = (
-        guesses.select("boro_norm", F.lit(method).alias("method"), great_circle_metres("lat", "lon", "latitude", "longitude"))
+        guesses.select("boro_norm", F.lit(method), great_circle_metres("lat", "lon", "latitude", "longitude"))
         for method, guesses in (("near_house", _from_near_house(houses)), ("street_line", _from_street_line(houses)))
     )
     group = ["boro_norm", "method"]
@@ -91,7 +91,7 @@ def _from_near_house(houses: DataFrame) -> DataFrame:
     steps = [sign * step for step in range(2, cascade.NEAR_HOUSE_REACH + 1, 2) for sign in (1, -1)]
     offered = houses.select("*", F.posexplode(F.lit(steps)).alias("turn", "step"))
     offered = offered.withColumn("house", F.col("house").cast("long") + F.col("step"))
-    nearest = offered.groupBy(*_HOUSE).agg(F.min_by("longitude", "turn").alias("lon"), F.min_by("latitude", "turn").alias("lat"))
+    nearest = offered.groupBy(*_HOUSE).agg(*(F.min_by(axis, "turn") for axis in _AXES)).toDF(*_HOUSE, "lon", "lat")
     return houses.join(nearest, _HOUSE)
 
 

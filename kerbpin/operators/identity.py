@@ -20,7 +20,8 @@ def with_document_ids(rows: DataFrame, content: Sequence[str], copies_per_task:
     counts = counts.withColumns({"doc_id": digest, "_from": F.lit(1).cast("long")})
 
     is_many = F.col("_copies") > copies_per_task
-    shares = counts.where(is_many).withColumn("_from", F.explode(F.sequence("_from", "_copies", F.lit(copies_per_task))))
+    first_of_each_share = F.explode(F.sequence("_from", "_copies", F.lit(copies_per_task)))
+    shares = counts.where(is_many).withColumn("_from", first_of_each_share)
     shares = counts.where(~is_many).union(for_costly_work(shares, ["doc_id", "_from"]))
     last = F.least("_copies", F.col("_from") + (copies_per_task - 1))
     copies = shares.withColumn("copy_no", F.explode(F.sequence("_from", last)))

@@ -131,7 +131,8 @@ def match_dimensions(tickets: DataFrame, export: DataFrame, shapes: DataFrame) -
 
     in_export = by_key(_with_bare_keys(export, "suffix_strip"), _BARE_KEYS, "export", "longitude", "latitude")
     in_shapes = by_key(_with_compact_keys(shapes, "h_no", "st_name"), _COMPACT_KEYS, "shapes", "lon", "lat")
-    rows = _with_compact_keys(_with_bare_keys(tickets.select("summons_number", "house_number", "street_name"), "suffix_strip"))
+    written = tickets.select("summons_number", "house_number", "street_name")
+    rows = _with_compact_keys(_with_bare_keys(written, "suffix_strip"))
     matched = in_shapes.left(in_export.left(rows)).drop(*_BARE_KEYS, *_COMPACT_KEYS)
     return matched.fillna({"export_matches": 0, "shapes_matches": 0})
 

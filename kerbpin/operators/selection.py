@@ -94,5 +94,5 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percen
     bins = reaching_rank(wanted.withColumn("rank", F.expr("(_all * percent + 99) DIV 100")), "bin")
     inside = Lookup(bins, [*keys, "bin"], match_nulls=True).inner(binned)
     found = reaching_rank(inside.groupBy(*keys, "percent", "rank", value).count(), value)
-    at_percent = (F.max(F.when(F.col("percent") == percent, F.col(value))).alias(name) for name, percent in percents.items())
+    at_percent = (F.max(F.when(F.col("percent") == at, F.col(value))).alias(name) for name, at in percents.items())
     return found.groupBy(*keys).agg(*at_percent)

@@ -76,7 +76,9 @@ def reconcile_topic_to_map(spark: SparkSession, input_dir: str, output_dir: str
         .otherwise("unmatched")
     )
     document_count = F.when(is_published, F.col("documents")).otherwise(0)
-    fates = tickets.inner(decoded).select(*MESSAGE_ID, *number, fate.alias("fate"), document_count.alias("document_count"))
+    fates = tickets.inner(decoded).select(
+        *MESSAGE_ID, *number, fate.alias("fate"), document_count.alias("document_count")
+    )
     totals = fates.groupBy("fate").agg(F.count("*").alias("messages"), F.sum("document_count").alias("documents"))
     report("Messages and documents by fate", totals)
     return fates

@@ -16,7 +16,8 @@ def street_code_directory(spark: SparkSession, input_dir: str) -> DataFrame:
     A code whose leading street has less than a quarter of its rows is left without one.
     """
     streets = accuracy.streets_by_code(keyed_tickets(spark, input_dir), keyed_addresses(spark, input_dir))
-    return streets.withColumnsRenamed({"street_code1": "street_code", "boro_norm": "boro_name", "st_name_norm": "st_name"})
+    names = {"street_code1": "street_code", "boro_norm": "boro_name", "st_name_norm": "st_name"}
+    return streets.withColumnsRenamed(names)
 
 
 def recovery_accuracy_check(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -51,7 +51,8 @@ class MapIndex:
 def changes_between(held: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each ``doc_id`` whose document differs, its ``action``, and the wanted content, null if none."""
     content = [name for name in wanted.columns if name != "doc_id"]
-    old, new = (side.select("doc_id", F.struct(*content).alias(name)) for name, side in (("old", held), ("new", wanted)))
+    old = held.select("doc_id", F.struct(*content).alias("old"))
+    new = wanted.select("doc_id", F.struct(*content).alias("new"))
     different = old.join(new, "doc_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
     action = F.when(F.isnull("old"), ADD).when(F.isnull("new"), REMOVE).otherwise(UPDATE)
     return different.select("doc_id", action.alias("action"), "new.*")

@@ -8,7 +8,7 @@ import pytest
 from kerbpin.operators.selection import exact_percentiles
 from kerbpin.plans.gold.accuracy import placement_error_backtest, recovery_accuracy_check, street_code_directory
 from tests.made_up import point, ticket, write_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, printed_reports
 
 METRES_PER_STEP = 6_371_000 * math.radians(0.001)
 
@@ -18,25 +18,32 @@ def house_at(number: int, steps_north: int, street: str = "QUELLMORE AVE") -> di
 
 
 def test_a_code_needs_a_quarter_of_its_rows_for_an_official_street(spark, tmp_path):
-    streets = {"1": ["elm street", "OAK ST", "NO ST", None], "2": ["ELM ST", *["NO ST"] * 4], "3": ["NO ST"], "0": ["ELM ST"]}
+    streets = {"1": ["elm street", "OAK ST", "NO ST", None], "2": ["ELM ST", *["NO ST"] * 4]}
+    streets |= {"3": ["NO ST"], "0": ["ELM ST"]}
     tickets = [ticket(None, "1", street, street_code1=code) for code, named in streets.items() for street in named]
-    folder = write_tables(tmp_path, tickets=tickets, address_points=[house_at(1, 0, "ELM ST"), house_at(1, 0, "OAK ST")])
+    points = [house_at(1, 0, "ELM ST"), house_at(1, 0, "OAK ST")]
+    folder = write_tables(tmp_path, tickets=tickets, address_points=points)
     expected = [("1", "BROOKLYN", "ELM ST", 1, 4), ("2", None, None, 1, 5), ("3", None, None, 0, 1)]
     assert_same_rows(street_code_directory(spark, folder), expected)
 
 
 def test_hidden_houses_are_placed_from_the_others(spark, tmp_path):
-    folder = write_tables(tmp_path, address_points=[house_at(2, 0), house_at(4, 1), house_at(6, 2), house_at(12, 5)] * 2)
+    points = [house_at(2, 0), house_at(4, 1), house_at(6, 2), house_at(12, 5)]
+    folder = write_tables(tmp_path, address_points=points * 2)
     found = {row.method: row[2:] for row in placement_error_backtest(spark, folder).collect()}
     assert found["near_house"] == pytest.approx((4, 3, *[METRES_PER_STEP] * 3))
     assert found["street_line"] == pytest.approx((4, 2, 0, 0, 0), abs=1e-6)
 
 
-def test_recovered_places_are_held_to_the_coded_house_or_street(spark, tmp_path):
-    written = {"matched": ("2", "QUELLMORE AVE"), "typo": ("2", "QUELMORE AVE"), "gap": ("20", "QUELLMORE AVE"), "lost": ("2", "?")}
+def test_recovered_places_are_held_to_the_coded_house_or_street(spark, tmp_path, capsys):
+    written = {"matched": ("2", "QUELLMORE AVE"), "gap": ("20", "QUELLMORE AVE")}
+    written |= {"typo": ("2", "QUELMORE AVE"), "lost": ("2", "?")}
     tickets = [ticket(number, *place, street_code1="7") for number, place in written.items()]
     points = [house_at(number, number) for number in (2, 30, 60)]
-    errors = recovery_accuracy_check(spark, write_tables(tmp_path, tickets=[*tickets, ticket("uncoded", "1")], address_points=points))
+    folder = write_tables(tmp_path, tickets=[*tickets, ticket("uncoded", "1")], address_points=points)
+    errors = recovery_accuracy_check(spark, folder)
+    totals = printed_reports(capsys.readouterr().out)["Accuracy of recovered places"]
+    assert sorted(totals) == [["house", "2", "1", "1"], ["street", "1", "1", "0"]]
     assert {row.summons_number: (row.basis, row.distance_m) for row in errors.collect()} == {
         "typo": ("house", 0),
         "gap": ("street", pytest.approx(10 * METRES_PER_STEP)),

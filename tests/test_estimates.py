@@ -89,7 +89,10 @@ def test_a_large_borough_is_sampled_evenly_even_if_a_third_is_one_row(spark):
 
 def test_partition_folders_with_equal_file_names_are_sampled_evenly(spark, tmp_path):
     same_every_day = spark.range(0, 60_000, 1, 1).selectExpr(
-        "id DIV 300 AS day", "if(id % 300 < 100, '12', '99') AS house_number", "'E 10 ST' AS street_name", "'K' AS violation_county"
+        "id DIV 300 AS day",
+        "if(id % 300 < 100, '12', '99') AS house_number",
+        "'E 10 ST' AS street_name",
+        "'K' AS violation_county",
     )
     same_every_day.write.partitionBy("day").parquet(str(tmp_path / "tickets.parquet"))
     folder = write_tables(tmp_path, address_points=[point("12")])

@@ -1,7 +1,6 @@
 """Publishing is safe to repeat: documents have stable ids, and only differences are sent."""
 
 from collections import Counter
-from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -47,7 +46,8 @@ def test_very_many_copies_are_numbered_by_many_tasks(spark):
     ("publish", "count"), [(publish_all_documents, 7), (publish_cached_documents, 4), (publish_stored_gold, 1)]
 )
 def test_each_document_is_sent_once_under_its_own_id(spark, tmp_path, output_dir, index, publish, count):
-    folder = write_tables(tmp_path, tickets=TICKETS, gazetteer=LISTING, address_points=[point("12", "POINT (-73.5 40.5)")])
+    points = [point("12", "POINT (-73.5 40.5)")]
+    folder = write_tables(tmp_path, tickets=TICKETS, gazetteer=LISTING, address_points=points)
     publish(spark, folder, output_dir)
     sent = index.receive()
     assert len(sent) == len(index.documents) == count
@@ -70,16 +70,22 @@ def test_a_stopped_sync_ends_with_the_same_index(spark, tmp_path, output_dir, in
     messages = [message(offset, ticket(*row)) for offset, row in enumerate(houses.items())]
     folder = write_tables(tmp_path / "new", ticket_messages=messages, **tables)
     create_empty = files.create_empty
-    stop_after_sending = Mock(side_effect=InterruptedError)
+
+    def stop_after_sending(session, marker):
+        if "best_documents" in marker:
+            raise InterruptedError
+        create_empty(session, marker)
+
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "create_empty", lambda *at: (stop_after_sending if "documents" in at[1] else create_empty)(*at))
+        patch.setattr(files, "create_empty", stop_after_sending)
         sync_map_index(spark, folder, output_dir)
     sent = sync_map_index(spark, folder, output_dir).select("doc_id", "action", "lat")
     assert_same_rows(sent, [("moved", "update", 41.0), ("gone", "remove", None), ("new", "add", 40.0)])
     counts = printed_reports(capsys.readouterr().out)["Documents by action"]
     assert dict(counts) == {"add": "1", "update": "1", "remove": "1"}
     index.receive()
-    assert {key: found["location"]["lat"] for key, found in index.documents.items()} == {"same": 40, "moved": 41, "new": 40}
+    places = {doc_id: document["location"]["lat"] for doc_id, document in index.documents.items()}
+    assert places == {"same": 40, "moved": 41, "new": 40}
     assert sync_map_index(spark, folder, output_dir).isEmpty() and index.receive() == []
 
 

@@ -33,7 +33,8 @@ def test_a_stored_layer_replaces_bronze(spark, awkward_dir, lake_dir, layer, nam
 
 
 def test_a_missing_layer_is_a_clear_error(spark, awkward_dir):
-    with configured(spark, {"spark.kerbpin.input.layer": "gold"}), pytest.raises(MissingTableError, match="gold_tickets"):
+    from_gold = configured(spark, {"spark.kerbpin.input.layer": "gold"})
+    with from_gold, pytest.raises(MissingTableError, match="gold_tickets"):
         jobs()["report_stored_gold"](spark, awkward_dir)
 
 

@@ -43,7 +43,7 @@ CITY = {
         message(3, b""),
         message(4, b"[]"),
     ],
-    "address_csv_lines": [{"file_name": "a.csv", "line_no": at, "line_text": text} for at, text in enumerate(EXPORT, 2)],
+    "address_csv_lines": [{"file_name": "a", "line_no": at, "line_text": text} for at, text in enumerate(EXPORT, 2)],
     "address_shapes": [shape("a.shp", 3, "30"), shape("a.shp", 6), shape("b.shp", 7, kind="PolyLine")],
     "gazetteer": [{**address("90", "ELM ST"), "borough": "Brooklyn", "latitude": 44.0, "longitude": -73.0}],
     "geo_cache": [cache_entry("12", 40.0, street="ELM ST")],
@@ -102,7 +102,9 @@ REPORTS = {
     "match_failure_report": {"Streets that fail most often": "1 ELM ST 2; 2 NULL 1"},
     "match_v6": {
         "Match rates under v6": "7 4 57.1 9 44.4 2 28.6",
-        "Failed keys in known boroughs": "ELM ST 12 BROOKLYN; ELM ST 90 BROOKLYN; OAK PLACE 1 QUEENS; OAK PL 1 BROOKLYN",
+        "Failed keys in known boroughs": (
+            "ELM ST 12 BROOKLYN; ELM ST 90 BROOKLYN; OAK PLACE 1 QUEENS; OAK PL 1 BROOKLYN"
+        ),
     },
     "match_stored_dimensions": {"Matches by dimension": "export 8 4 50; shapes 8 1 12.5"},
     "publish_cached_documents": {"New addresses": "6 1"},
