@@ -19,7 +19,7 @@ def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     file_system, location = _open(spark, folder)
     if not file_system.exists(location):
         return []
-    wanted = spark.sparkContext._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+    wanted = _hadoop(spark, "GlobFilter")(f"{prefix}*")
     return [status.getPath().getName() for status in file_system.listStatus(location, wanted)]
 
 
@@ -42,6 +42,9 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def _open(spark: SparkSession, path: str):
-    context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = _hadoop(spark, "Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark.sparkContext._jvm, f"org.apache.hadoop.fs.{class_name}")
