@@ -13,7 +13,8 @@ from tests.support import assert_same_rows
 
 # How byte-level vocabularies split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FRAGMENTS = [*"aeh10.-=' \n\t\x00\x1c\x85\xa0à\u180e\u2003\u3000½😀漢", "  ", "'re", "'S", " the", "<|endoftext|>", "...."]
+SIGNS = "aeh10.-=' \n\t\x00\x1c\x85\xa0à\u180e\u2003\u3000½😀漢"
+FRAGMENTS = [*SIGNS, "  ", "'re", "'S", " the", "<|endoftext|>", "...."]
 
 
 def by_ranks(name: str) -> tiktoken.Encoding:
