@@ -31,6 +31,8 @@ _STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Parkway Place Rd Roa
 _PLACE_WORDS = "Airport Bank Bridge Church City College Company Hall Hospital Park River School University".split()
 # How the access keys of well-known services begin.
 _KEY_PREFIXES = "AIza AKIA ghp_ glpat- sk- sk_ xoxb- xoxp-".split()
+# What documentation writes in place of a real credential.
+_PLACEHOLDER = r"(?i)changeme|example|redacted|xxxx|^[<\[$*]"
 # Calling codes of large countries, and area codes that belong to businesses.
 _CALLING_CODES = "1 7 33 34 39 44 49 52 55 61 81 86 91".split()
 _TOLL_FREE_CODES = "800 833 844 855 866 877 888".split()
@@ -156,9 +158,17 @@ VOTED_KINDS = (
         hint="[=:]",
         pattern=r"""(?<=\w)["']? ?[=:] ?["']?(?P<span>[^\s"'&]{6,})""",
         regex=_by_patterns(r"^(?=.*[A-Za-z])(?=.*[0-9]).{8}", r"^(//|[^\W\d]+\W?$)"),
-        gazetteer=_by_patterns(f"^{_any_of(_KEY_PREFIXES)}", r"(?i)changeme|example|redacted|xxxx|^[<\[$*]"),
+        gazetteer=_by_patterns(f"^{_any_of(_KEY_PREFIXES)}", _PLACEHOLDER),
         context=_by_patterns(r"(?i)(key|passwor[dt]|passwd|pwd|secret|token)\W+$", otherwise=AGAINST),
     ),
+    VotedKind(
+        "key",
+        hint=_any_of(_KEY_PREFIXES),
+        pattern=rf"(?a)\b(?P<span>{_any_of(_KEY_PREFIXES)}[\w-]{{12,}})",
+        regex=_by_patterns(r"^(?=.{20}).{4,}[A-Z0-9]", otherwise=AGAINST),
+        gazetteer=_by_patterns(against=_PLACEHOLDER, otherwise=FOR),
+        context=_by_cue("bearer|key|secret|token"),
+    ),
     VotedKind(
         "telephone",
         hint="[0-9]",

@@ -28,6 +28,7 @@ MASKED = {
     "call 202-555-0143 about order 202-555-0144": "call [TELEPHONE] about order 202-555-0144",
     'password=tr0ub4dor99 token = "changeme" id=a1b2c3d4e5': 'password=[SECRET] token = "changeme" id=a1b2c3d4e5',
     'token = "changeme1"': 'token = "[SECRET]"',
+    "use sk_made0up0for0this0test in sk-learn-like-pipelines": "use [KEY] in sk-learn-like-pipelines",
     "Dr. Orla Quennell met Peter Vantongel in New Harbour": "Dr. [NAME] met [NAME] in New Harbour",
     "born 1984-03-09, released 2020-01-05": "born [BIRTHDATE], released 2020-01-05",
     "SSN 219-09-9999, IBAN GB82 WEST 1234 5698 7654 32": "SSN [SSN], IBAN [IBAN]",
