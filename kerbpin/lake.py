@@ -91,7 +91,7 @@ class StoredTable:
         return next((part.label for part in self._live_parts()), None)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The table as it is now; later writes do not change the returned frame.
+        """The table as it is now; later writes do not change the returned frame until its folders expire.
 
         With a ``schema``, a missing table reads as empty.
         """
@@ -128,9 +128,9 @@ class StoredTable:
         sections = self._sections()
         in_one_piece = any(name is None for name, _ in sections)
         folders = [folder for name, folder in sections if in_one_piece or name in touched]
-        stored = _read(self.spark, folders, changes.schema)
+        merged = merge(_read(self.spark, folders, changes.schema)).withColumn(_SECTION, section)
         with self.draft(kind="full" if in_one_piece else "patch") as draft:
-            draft.write_sections(merge(stored), section)
+            draft.write_sections(merged.hint("rebalance", _SECTION) if in_one_piece else merged, F.col(_SECTION))
 
     def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Beyond ``table.maxParts`` folders, replace the latest added ones by ``merge`` of their rows.
@@ -162,11 +162,12 @@ class StoredTable:
 
     def _expire_own_folders(self) -> None:
         """Remove superseded folders beyond ``table.keepSuperseded``, but only those written here."""
-        if not (keep := setting(self.spark, "table.keepSuperseded")):
+        keep = int(setting(self.spark, "table.keepSuperseded"))
+        if len(self._own_folders) <= keep:
             return
         live = {part.path for part in self._live_parts()}
         superseded = [path for path in reversed(self._own_folders) if path not in live]
-        for path in superseded[int(keep) :]:
+        for path in superseded[keep:]:
             files.remove_folder(self.spark, path)
             self._own_folders.remove(path)
 

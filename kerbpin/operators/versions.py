@@ -46,8 +46,13 @@ def repeated_messages(decoded: DataFrame) -> DataFrame:
 
 
 def number_range() -> Column:
-    """One of a hundred ranges of summons numbers, by their first two digits, or 'other'."""
-    return F.coalesce(F.regexp_substr("summons_number", F.lit("^[0-9]{2}")), F.lit("other"))
+    """The section of a stored table that a summons number belongs to.
+
+    Numbers are issued in order, so runs of 100,000 are dealt to 256 sections in turn, and new tickets
+    touch few of them. What is not a number is 'other'. Stored tables depend on this rule.
+    """
+    section = F.expr("pmod(try_cast(summons_number AS BIGINT) DIV 100000, 256)")
+    return F.coalesce(section.cast("string"), F.lit("other"))
 
 
 def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ DEFAULTS = {
     "stream.batchBytes": str(64 << 30),
     "stream.interval": "",
     "table.maxParts": "64",
-    "table.keepSuperseded": "",
+    "table.keepSuperseded": "128",
     "addressExport.path": "",
     "loadId": "",
     "geocoder.url": "",

@@ -102,25 +102,25 @@ def test_only_folders_of_the_same_run_expire(spark, table):
 def test_a_small_merge_rewrites_only_its_ranges_or_nothing(spark, tmp_path, output_dir, monkeypatch, merge, name):
     def merge_in(*numbers: str):
         messages = [message(offset, ticket(number, "2", "NEW ST")) for offset, number in enumerate(numbers)]
-        tickets = [ticket(number, "1", "OLD ST") for number in ("110", "111", "220", "x")]
+        tickets = [ticket(number, "1", "OLD ST") for number in ("1100000", "1100001", "2200000", "x")]
         folder = write_tables(tmp_path, tickets=tickets, ticket_messages=messages, address_points=[point("1")])
         merge(spark, folder, output_dir)
 
     def new_numbers() -> set[str]:
         rows = read_table(spark, output_dir, name).collect()
         assert not {"merge_action", "refreshed"} & set(rows[0].asDict())
-        assert {"110", "111", "220", "x"} <= {row.summons_number for row in rows}
+        assert {"1100000", "1100001", "2200000", "x"} <= {row.summons_number for row in rows}
         return {row.summons_number for row in rows if "NEW ST" in tuple(row)}
 
     table = Lake(spark, output_dir).table(name)
-    merge_in("220")
+    merge_in("2200000")
     before = set(table.folders())
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "create_empty", Mock(side_effect=InterruptedError))
-        merge_in("111", "330")
-    assert new_numbers() == {"220"}
-    merge_in("111", "330")
-    assert new_numbers() == {"111", "220", "330"}
+        merge_in("1100001", "3300000")
+    assert new_numbers() == {"2200000"}
+    merge_in("1100001", "3300000")
+    assert new_numbers() == {"1100001", "2200000", "3300000"}
     assert [Path(folder).name for folder in before - set(table.folders())] == ["section=11"]
 
 
