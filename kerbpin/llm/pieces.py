@@ -80,7 +80,8 @@ class Cutter:
                 size = min(1 << _BLOCK_BITS, len(data) - first)
                 block = data[first : first + size + self.width]
                 block = np.pad(block, (0, size + self.width - len(block)))
-                yield self._cut_block(block, size, bounds - first, doc_ids, variants)
+                pieces = self._cut_block(block, size, bounds - first, doc_ids, variants)
+                yield chained(pieces, _runs_of_equals(pieces), self.window)
 
     def pack(self, pieces: Pieces, buckets: int) -> pa.RecordBatch:
         """One compressed parcel for each ``bucket`` that ``pieces`` are routed to."""
@@ -176,6 +177,15 @@ def hash_of_rows(content: np.ndarray) -> np.ndarray:
     return mixed([words @ np.cumprod(np.full(words.shape[1], _GOLDEN_RATIO)), words[:, 0]])
 
 
+def _runs_of_equals(pieces: Pieces) -> np.ndarray:
+    """One number for each run of consecutive pieces that are equal and of one id."""
+    differs = np.zeros(len(pieces), dtype=bool)
+    differs[run_starts(pieces.route, pieces.windows, pieces.doc_id)] = True
+    alike = np.flatnonzero(~differs)
+    differs[alike] = (pieces.content[alike] != pieces.content[alike - 1]).any(axis=1)
+    return np.cumsum(differs)
+
+
 def _seed_hashes(first_bytes: np.ndarray, last_bytes: np.ndarray) -> np.ndarray:
     return mixed([first_bytes, last_bytes]) & ~_POSITION_MASK
 
