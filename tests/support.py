@@ -6,6 +6,7 @@ import math
 import os
 from collections.abc import Iterable
 from contextlib import redirect_stdout
+from itertools import repeat
 from pathlib import Path
 
 import duckdb
@@ -66,11 +67,11 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
-    """Both hold the same rows equally often, in any order, with floats equal to ten digits."""
+def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, tolerance: float = 1e-9) -> None:
+    """Both hold the same rows equally often, in any order, with floats equal to ten digits or ``tolerance``."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected, strict=False):
-        same = len(got) == len(wanted) and all(map(_same_value, got, wanted))
+        same = len(got) == len(wanted) and all(map(_same_value, got, wanted, repeat(tolerance)))
         assert same, f"{got} != {wanted} (of {len(actual)} and {len(expected)} rows)"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
@@ -83,10 +84,10 @@ def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: (order(row), repr(row)))
 
 
-def _same_value(got: object, wanted: object) -> bool:
+def _same_value(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=1e-10, abs_tol=1e-9)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-10, abs_tol=tolerance)
     return got == wanted
 
 
