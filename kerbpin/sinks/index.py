@@ -43,8 +43,15 @@ class MapIndex:
         """Add or update ``documents``, and leave all others in the index. Returns them as stored."""
         if not self.table.exists():
             return self.sync(documents).drop("action")
-        documents = staged(documents)
-        self.sync(documents.unionByName(self.table.read(documents.schema).join(documents, "doc_id", "left_anti")))
+        documents, held = staged(documents), self.table.read(documents.schema)
+        changes = staged(changes_between(held, documents).where(F.col("action") != REMOVE))
+        send_changes(changes)
+        changed = changes.select(*documents.columns)
+        if changes.where(F.col("action") == UPDATE).isEmpty():
+            self.table.append(changed)
+            self.table.compact()
+        else:
+            self.table.overwrite(changed.unionByName(held.join(changed, "doc_id", "left_anti")))
         return documents
 
 

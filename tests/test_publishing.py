@@ -7,12 +7,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kerbpin import files
+from kerbpin.lake import Lake
 from kerbpin.operators.identity import with_document_ids
 from kerbpin.plans.end_to_end import messages_to_map
 from kerbpin.plans.geocoding.documents import assign_document_ids, publish_all_documents, publish_cached_documents
 from kerbpin.plans.gold.stored import publish_stored_gold, sync_map_index
 from kerbpin.settings import configured
-from kerbpin.sinks.index import send_changes
+from kerbpin.sinks.index import MapIndex, send_changes
 from tests.made_up import address, message, point, ticket, write_tables
 from tests.support import FolderIndex, assert_same_rows, largest_partition, printed_reports
 
@@ -89,6 +90,14 @@ def test_a_stopped_sync_ends_with_the_same_index(spark, tmp_path, output_dir, in
     assert sync_map_index(spark, folder, output_dir).isEmpty() and index.receive() == []
 
 
+def test_adding_documents_updates_by_id_and_leaves_the_others(spark, output_dir, index):
+    mirror = MapIndex(Lake(spark, output_dir).table("documents"))
+    for rows, sent in (("('a', 1), ('b', 1)", "ab"), ("('b', 1), ('c', 1)", "c"), ("('b', 2)", "b")):
+        mirror.add(spark.sql(f"VALUES {rows} AS documents(doc_id, version)"))
+        assert sorted(document["doc_id"] for document in index.receive()) == list(sent)
+    assert_same_rows(mirror.table.read(), [("a", 1), ("b", 2), ("c", 1)])
+
+
 def test_the_whole_chain_notices_new_input(spark, tmp_path, output_dir, index):
     lines = [{"file_name": "a.csv", "line_no": 2, "line_text": "POINT (-73 40),1,12,10,E 10 ST,3,"}]
     for number in ("first", "second"):
