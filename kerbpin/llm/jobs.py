@@ -7,6 +7,7 @@ which two runs can be compared.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbpin.lake import Lake
 from kerbpin.lineage import new_folder, staged
 from kerbpin.llm.byte_bpe import ByteBpe
 from kerbpin.llm.capture_index import index_captures
@@ -89,10 +90,13 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the pages to WARC archives, read them back, and list the captures by URL key and time."""
+    """Write the pages to WARC archives, read them back, and index the captures by URL key and time.
+
+    The index is stored beside the archives, and its files in the order of their names are sorted.
+    """
     folder = output_dir or new_folder(spark, "archives")
     write_archives(read_table(spark, input_dir, "pages"), folder)
-    index = index_captures(read_archives(spark, folder))
+    index = Lake(spark, folder).table("index").overwrite(index_captures(read_archives(spark, folder)))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "date")
 
 
