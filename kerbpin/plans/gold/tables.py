@@ -106,4 +106,4 @@ def recover_unmatched_tickets(spark: SparkSession, input_dir: str, output_dir: s
     stored = Lake(spark, output_dir).table("gold_recovered").overwrite(recovered)
     steps = ["located_by", "borough_inferred", "street_repaired"]
     report("Recovered tickets", stored.groupBy(*steps).count().orderBy(*steps))
-    return stored
+    return stored.drop("issuer_type")
