@@ -85,7 +85,7 @@ class Cutter:
 
     def pack(self, pieces: Pieces, buckets: int) -> pa.RecordBatch:
         """One compressed parcel for each ``bucket`` that ``pieces`` are routed to."""
-        bucket = (mixed([pieces.route]) >> np.uint64(16)).astype(np.int64) % buckets
+        bucket = (mixed([pieces.route]) >> np.uint64(32)).astype(np.int64) % buckets
         order = np.argsort(bucket, kind="stable")
         pieces, bucket = pieces.take(order), bucket[order]
         compress = zstandard.ZstdCompressor(level=1).compress

@@ -34,7 +34,7 @@ _TEXT_KEY = ["doc_id", "variant"]
 _PARCEL = "bucket long, contents binary, numbers binary, settled boolean"
 _TRIMMED = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
 _LANES_PER_PARTITION = 4
-_PIECES_AT_ONCE = 250_000
+_PIECES_AT_ONCE = 200_000
 _SAMPLED_BYTES_PER_BUCKET = 16_384
 _MOST_HOT_SEEDS = 1_000_000
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -87,7 +87,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, fan_out: i
         lane = F.pmod(F.xxhash64("numbers"), math.ceil(_LANES_PER_PARTITION * partitions / coarse))
         ordered = parcels.repartition("bucket", lane).sortWithinPartitions("bucket", "settled", "numbers")
         parcels = ordered.mapInArrow(partial(_relay, cutter, fine), _PARCEL)
-    ordered = parcels.repartition("bucket").sortWithinPartitions("bucket", "settled")
+    ordered = parcels.repartitionById(partitions, F.col("bucket").cast("int")).sortWithinPartitions("bucket", "settled")
     return ordered.mapInArrow(partial(_sort_buckets, cutter), "doc_id long, variant long, span long")
 
 

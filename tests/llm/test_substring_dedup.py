@@ -4,13 +4,15 @@ from bisect import bisect_left
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kerbpin.llm.jobs import repeated_passages
+from kerbpin.llm.pieces import Cutter, Pieces
 from kerbpin.llm.substring_dedup import find_hot_seeds, remove_repeated_passages
 from kerbpin.llm.suffix_sort import deep_shallow_ranks
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows
 
 
@@ -53,6 +55,14 @@ def test_texts_that_repeat_in_every_way_equal_brute_force(spark, window, bucket_
     assert_same_rows(actual, trimmed_by_brute_force(rows, window))
 
 
+@pytest.mark.parametrize("buckets", [8, 26])
+def test_buckets_fill_evenly(buckets):
+    cutter = Cutter(50, np.empty(0, dtype=np.uint64))
+    texts = pa.record_batch({"doc_id": [1], "variant": [0], "text": [prose(0, 100_000)]})
+    sizes = list(map(len, cutter.pack(Pieces.concat(list(cutter.cut([texts]))), buckets)["contents"].to_pylist()))
+    assert len(sizes) == buckets and max(sizes) < 1.3 * min(sizes)
+
+
 @pytest.mark.parametrize(("depth", "shallow_depth"), [(50, 16), (50, 0), (16, 16), (5, 16), (88, 24)])
 def test_ranks_are_those_of_sorted_suffixes(depth, shallow_depth):
     rng = random.Random(0)
