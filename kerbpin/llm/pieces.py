@@ -49,6 +49,10 @@ class Pieces:
         """The pieces at the positions ``rows``."""
         return Pieces(*(getattr(self, field.name).take(rows, axis=0) for field in fields(self)))
 
+    def share(self, number: int, shares: int) -> "Pieces":
+        """The pieces of one of that many even ``shares`` of the routes."""
+        return self.take(np.flatnonzero((mixed([self.route, self.route]) >> np.uint64(32)) % shares == number))
+
     @classmethod
     def concat(cls, parts: Sequence["Pieces"]) -> "Pieces":
         """All pieces of ``parts``, in order."""

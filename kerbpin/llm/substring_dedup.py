@@ -8,7 +8,7 @@ bucket is ordered by deep-shallow sorting. In a run of equal suffixes the smalle
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from itertools import count, groupby, pairwise
 from operator import itemgetter
 
@@ -59,8 +59,7 @@ def remove_repeated_passages(
     if window < SEED_BYTES + 2 or fan_out < 2:
         raise ValueError(f"A window must have at least {SEED_BYTES + 2} bytes, and the fan-out be 2 or more.")
     texts = _with_variants(docs)
-    with configured(docs.sparkSession, _FREE_SHUFFLE_FILES):
-        spans = staged(_repeated_spans(texts.where(F.isnotnull("doc_id")), window, bucket_bytes, fan_out))
+    spans = _repeated_spans(texts.where(F.isnotnull("doc_id")), window, bucket_bytes, fan_out)
     by_text = spans.groupBy(*_TEXT_KEY).agg(F.collect_set("span").alias("spans"))
     marked = salted_join(texts, by_text, "left", HotKeys(texts, _TEXT_KEY))
     return marked.mapInArrow(_trim, _TRIMMED)
@@ -76,13 +75,25 @@ def _with_variants(docs: DataFrame) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, fan_out: int) -> DataFrame:
     """Overlapping spans that cover what goes. A ``span`` holds its start and end in 32 bits each."""
-    partitions = shuffle_partitions(texts.sparkSession)
+    spark = texts.sparkSession
     n_bytes = texts.agg(total(F.octet_length("text"))).first()[0]
-    bucket_counts = _bucket_counts(max(math.ceil(n_bytes / bucket_bytes), partitions), fan_out)
-    cutter = for_tasks(texts.sparkSession, Cutter(window, find_hot_seeds(texts, window, bucket_bytes)))
+    bucket_counts = _bucket_counts(max(math.ceil(n_bytes / bucket_bytes), shuffle_partitions(spark)), fan_out)
+    cutter = for_tasks(spark, Cutter(window, find_hot_seeds(texts, window, bucket_bytes)))
+    with configured(spark, _FREE_SHUFFLE_FILES):
+        waves = [staged(_spans_of_wave(texts, cutter, bucket_counts, wave)) for wave in range(len(bucket_counts))]
+    return reduce(DataFrame.union, waves)
+
+
+def _spans_of_wave(texts: DataFrame, cutter: Broadcast, bucket_counts: list[int], wave: int) -> DataFrame:
+    """The spans of one share of the routes. With a wave per shuffle, the disk holds one shuffle's worth."""
+
+    def send(batches: Batches) -> Batches:
+        own = (pieces.share(wave, len(bucket_counts)) for pieces in cutter.value.cut(batches))
+        return _parcels(cutter.value, _gathered(own), bucket_counts[0])
 
+    partitions = shuffle_partitions(texts.sparkSession)
     # Which pieces a task settles depends on their order, so a task that is run again must see the same.
-    parcels = texts.sortWithinPartitions(*_TEXT_KEY).mapInArrow(partial(_send, cutter, bucket_counts[0]), _PARCEL)
+    parcels = texts.sortWithinPartitions(*_TEXT_KEY).mapInArrow(send, _PARCEL)
     for coarse, fine in pairwise(bucket_counts):
         lane = F.pmod(F.xxhash64("numbers"), math.ceil(_LANES_PER_PARTITION * partitions / coarse))
         ordered = parcels.repartition("bucket", lane).sortWithinPartitions("bucket", "settled", "numbers")
@@ -98,10 +109,6 @@ def _bucket_counts(buckets: int, fan_out: int) -> list[int]:
     return [ways**number for number in range(1, shuffles + 1)]
 
 
-def _send(cutter: Broadcast, buckets: int, batches: Batches) -> Batches:
-    return _parcels(cutter.value, _gathered(cutter.value.cut(batches)), buckets)
-
-
 def _relay(cutter: Broadcast, buckets: int, batches: Batches) -> Batches:
     for settled, lots in _arrivals(cutter.value, batches):
         if settled:
