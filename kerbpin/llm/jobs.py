@@ -23,7 +23,12 @@ from kerbpin.llm.substring_dedup import remove_repeated_passages
 from kerbpin.llm.token_counts import count_tokens
 from kerbpin.llm.vocabularies import vocabulary_path
 from kerbpin.llm.warc import read_archives, write_archives
-from kerbpin.sources.tables import read_table
+from kerbpin.sources.tables import read_table, spread
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus of a folder."""
+    return spread(read_table(spark, folder, "documents"))
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -31,18 +36,18 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The sources weigh 1, 2, 3, 1, ... in the order of their names, and none is read more than three times.
     """
-    mixer = SourceMixer(read_table(spark, input_dir, "documents"))
+    mixer = SourceMixer(read_documents(spark, input_dir))
     return mixer.selection(mixer.plan(cyclic_weights(mixer.sources))).drop("budget")
 
 
 def token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the bytes and tokens of each document, and mark those of more than 512 tokens."""
-    return count_tokens(read_table(spark, input_dir, "documents"), vocabulary_path("byte_bpe_50k.json"))
+    return count_tokens(read_documents(spark, input_dir), vocabulary_path("byte_bpe_50k.json"))
 
 
 def quality_rule_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the ledger of quality rules, and judge each document by the policy for prose."""
-    verdicts = apply_policy(staged(build_ledger(read_table(spark, input_dir, "documents"))))
+    verdicts = apply_policy(staged(build_ledger(read_documents(spark, input_dir))))
     return verdicts.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "failures", "policy_version"),
@@ -51,14 +56,14 @@ def quality_rule_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, input_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, input_dir))
     return groups.withColumn("fingerprint", hex_digits("fingerprint"))
 
 
 def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the decoded bytes."""
     bpe = ByteBpe(spark, vocabulary_path("byte_bpe_50k.tiktoken"))
-    trips = read_table(spark, input_dir, "documents").select("doc_id", bpe.round_trip("text").alias("trip"))
+    trips = read_documents(spark, input_dir).select("doc_id", bpe.round_trip("text").alias("trip"))
     return trips.select(
         "doc_id",
         F.size("trip.ids").cast("long").alias("n_tokens"),
@@ -75,7 +80,7 @@ def embedding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Remove from each document the passages of 50 bytes or more that an earlier one has."""
-    return remove_repeated_passages(read_table(spark, input_dir, "documents")).select(
+    return remove_repeated_passages(read_documents(spark, input_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -86,7 +91,7 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn to rank documents from four fifths of the quality labels, and score all of them."""
-    return score_quality(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "labels"))
+    return score_quality(read_documents(spark, input_dir), read_table(spark, input_dir, "labels"))
 
 
 def archive_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,7 +107,7 @@ def archive_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the personal data in each document, and count the kinds that their form alone settles."""
-    docs = read_table(spark, input_dir, "documents")
+    docs = read_documents(spark, input_dir)
     found = docs.select("doc_id", PiiDetector.fit(docs).spans("text").alias("found"))
 
     def listed(spans: Column) -> Column:
