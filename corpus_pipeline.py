@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbpin.lineage import staged
 from kerbpin.llm.byte_bpe import ByteBpe
 from kerbpin.llm.columns import text_or_empty
+from kerbpin.llm.jobs import read_documents
 from kerbpin.llm.mixing import SourceMixer, cyclic_weights
 from kerbpin.llm.pii import PiiDetector
 from kerbpin.llm.quality_ranker import drop_low_quality
@@ -65,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all ``STAGES`` to the ``documents`` of a folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
