@@ -1,23 +1,28 @@
 """Exact token counts of texts of any length, by overlap resynchronisation.
 
 An encoding takes some hundred times the memory of its text, so a long text is encoded in
-overlapping chunks. Tokens near a cut may be wrong, and neighbours are spliced at a *stable boundary*:
-a place in the overlap, clear of both cuts, where both chunks start a pre-token.
-
-That is exact. A pre-tokenizer's split pattern never looks back, and looks ahead only a few
-characters, so the left chunk's boundaries are those of the whole text until shortly before its
-cut. From one of them on, the right chunk splits as the whole text does. No token spans two
-pre-tokens. If the overlap holds no such place, as inside one endless word, it is doubled.
+overlapping chunks. Tokens near a cut may be wrong, and neighbours are spliced at a *stable boundary*
+in their overlap, clear of both cuts. An overlap without one is doubled. There are two kinds:
+
+* Both chunks start a pre-token there. A split pattern never looks back, and looks ahead only a few
+  characters, so the left chunk's pre-tokens are those of the whole text until shortly before its cut.
+  From one of them on, the right chunk splits as the whole text does. No token spans two pre-tokens.
+* Both chunks have the same token there, deep inside a pre-token. Both are then in one run of a class
+  of characters, and end it alike. BPE gives a sequence of tokens exactly if it gives each pair of
+  neighbours from that pair's own bytes, and every pair of the spliced sequence is one of either chunk.
+  So even an endless word is counted in bounded memory. This kind needs BPE without a normalizer.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Encoding, Tokenizer, models
 
 from kerbpin.llm.batches import for_tasks, over_texts
 from kerbpin.llm.columns import text_or_empty
@@ -48,6 +53,13 @@ def count_tokens(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+class _Boundary(NamedTuple):
+    """A place between two characters, and the id of the token after it unless that starts a pre-token."""
+
+    position: int
+    next_id: int | None
+
+
 @dataclass(frozen=True)
 class _Chunk:
     """The encoding of the characters from ``start`` to ``end`` of a text."""
@@ -56,11 +68,26 @@ class _Chunk:
     end: int
     encoding: Encoding
 
-    def boundaries(self, tokens: range) -> Iterator[tuple[int, int]]:
-        """The position in the text and the index of those ``tokens`` that start a pre-token."""
+    @cached_property
+    def ids(self) -> list[int]:
+        """The ids of the tokens."""
+        return self.encoding.ids
+
+    def token_start(self, position: int) -> int:
+        """Where the token at ``position`` starts. A run of one sign falls into step only if cut there."""
+        token = self.encoding.char_to_token(position - self.start)
+        return position if token is None else self.start + self.encoding.token_to_chars(token)[0]
+
+    def boundaries(self, tokens: range, inside_words: bool) -> Iterator[tuple[_Boundary, int]]:
+        """Those ``tokens`` before which the chunk could be spliced, each after its boundary."""
+        word_of, span_of = self.encoding.token_to_word, self.encoding.token_to_chars
         for token in tokens:
-            if self.encoding.token_to_word(token) != self.encoding.token_to_word(token - 1):
-                yield self.start + self.encoding.token_to_chars(token)[0], token
+            start = span_of(token)[0]
+            is_deep = token >= _PATTERN_LOOKAHEAD and word_of(token) == word_of(token - _PATTERN_LOOKAHEAD)
+            if word_of(token) != word_of(token - 1):
+                yield _Boundary(self.start + start, None), token
+            elif inside_words and is_deep and start >= span_of(token - 1)[1]:
+                yield _Boundary(self.start + start, self.ids[token]), token
 
 
 @dataclass(frozen=True)
@@ -74,6 +101,7 @@ class ChunkedCounter:
     chunk_chars: int
     overlap_chars: int
     margin: int
+    splices_inside_words: bool
 
     @classmethod
     def from_file(cls, path: str | Path, chunk_chars: int, overlap_chars: int) -> "ChunkedCounter":
@@ -84,7 +112,8 @@ class ChunkedCounter:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         special = (len(token.content) for token in tokenizer.get_added_tokens_decoder().values())
-        return cls(tokenizer, chunk_chars, overlap_chars, max(special, default=0) + _PATTERN_LOOKAHEAD)
+        is_plain_bpe = isinstance(tokenizer.model, models.BPE) and tokenizer.normalizer is None
+        return cls(tokenizer, chunk_chars, overlap_chars, max(special, default=0) + _PATTERN_LOOKAHEAD, is_plain_bpe)
 
     def count_all(self, texts: pa.Array) -> pa.Array:
         """``count`` of each of ``texts``."""
@@ -99,13 +128,16 @@ class ChunkedCounter:
         left = self._encode(text, 0, self.chunk_chars)
         settled, first_open, overlap = 0, 0, self.overlap_chars
         while left.end < len(text):
-            right = self._encode(text, left.end - overlap, left.end + self.chunk_chars)
+            right = self._encode(text, left.token_start(left.end - overlap), left.end + self.chunk_chars)
             if splice := self._splice(left, first_open, right):
                 settled += splice[0] - first_open
                 left, first_open, overlap = right, splice[1], self.overlap_chars
-            else:
-                left = self._encode(text, left.start, left.end + overlap)
-                overlap *= 2
+                continue
+            wider = self._encode(text, left.start, left.end + overlap)
+            if wider.ids[: first_open + 1] != left.ids[: first_open + 1]:
+                # The added text changed the token of the last splice, so the chunks are too short.
+                return replace(self, chunk_chars=2 * self.chunk_chars).count(text)
+            left, overlap = wider, 2 * overlap
         return settled + len(left.encoding) - first_open
 
     def _encode(self, text: str, start: int, end: int) -> _Chunk:
@@ -115,13 +147,14 @@ class ChunkedCounter:
         """The index in each chunk of the token at their last stable boundary, if they have one."""
         low, high = right.start + self.margin, left.end - self.margin
         in_right = {}
-        for position, token in right.boundaries(range(1, len(right.encoding))):
-            if position > high:
+        for boundary, token in right.boundaries(range(1, len(right.encoding)), self.splices_inside_words):
+            if boundary.position > high:
                 break
-            in_right[position] = token
-        for position, token in left.boundaries(range(len(left.encoding) - 1, first_open, -1)):
-            if position < low:
+            in_right[boundary] = token
+        last_to_first = range(len(left.encoding) - 1, first_open, -1)
+        for boundary, token in left.boundaries(last_to_first, self.splices_inside_words):
+            if boundary.position < low:
                 break
-            if position in in_right:
-                return token, in_right[position]
+            if boundary in in_right:
+                return token, in_right[boundary]
         return None

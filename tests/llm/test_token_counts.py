@@ -1,4 +1,6 @@
 import random
+from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from tokenizers import Tokenizer
@@ -9,6 +11,7 @@ from kerbpin.llm.vocabularies import vocabulary_path
 from tests.support import assert_same_rows
 
 FRAGMENTS = [*"ab1.' \n", "  ", "'re", "'ll", " the", "😀", "漢", "é", "<|endoftext|>", "x" * 90, " " * 70, "9" * 50]
+ALPHABETS = ["a", "ab", "acgt", "etaoinshr", "0", "0123456789", "-", "=-_*.", "!'<|", " ", " \n", "漢字の", "😀€", "ÃÂ"]
 
 
 def test_counts_equal_those_of_whole_texts(spark, corpus_dir, rows):
@@ -28,5 +31,24 @@ def test_splices_are_exact_wherever_the_cuts_fall(name, chunk, overlap):
         assert counter.count(text) == len(counter.tokenizer.encode(text, add_special_tokens=False)), text
 
 
+@pytest.mark.parametrize(("chunk", "overlap"), [(200, 90), (64, 40), (20, 1)])
+def test_splices_inside_long_words_are_exact(chunk, overlap):
+    counter = ChunkedCounter.from_file(vocabulary_path("byte_bpe_50k.json"), chunk, overlap)
+    rng = random.Random(1)
+    for _ in range(150):
+        runs = ("".join(rng.choices(rng.choice(ALPHABETS), k=rng.randint(1, 500))) for _ in range(3))
+        text = "".join(run + rng.choice(FRAGMENTS) for run in runs)
+        assert counter.count(text) == len(counter.tokenizer.encode(text, add_special_tokens=False)), text
+
+
+def test_an_endless_word_is_encoded_a_chunk_at_a_time():
+    counter = ChunkedCounter.from_file(vocabulary_path("byte_bpe_50k.json"), 2000, 128)
+    for alphabet in ALPHABETS:
+        text = "x " + "".join(random.Random(2).choices(alphabet, k=30_001))
+        watched = Mock(wraps=counter.tokenizer)
+        assert replace(counter, tokenizer=watched).count(text) == len(counter.tokenizer.encode(text))
+        assert max(len(call.args[0]) for call in watched.encode.call_args_list) < 3000, alphabet
+
+
 def test_no_documents_give_no_counts(no_docs):
     assert count_tokens(no_docs, vocabulary_path("byte_bpe_50k.json")).collect() == []
