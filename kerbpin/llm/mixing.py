@@ -5,23 +5,28 @@ passes over all its documents, plus one more over those whose draw is below a th
 threshold comes from a histogram of words by hash bucket, of which only the bucket that holds the
 boundary is refined. Documents are never sorted, and their texts are never shuffled for it.
 
+A draw is a string of hexadecimal digits, and a bucket is a prefix. The first half hashes the id and
+the text. The second hashes the row's position, and matters only where a threshold has to divide a
+group of equal rows.
+
 Draws do not depend on the budget, so the mix of a smaller budget is part of that of a larger one.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbpin.functions.common import total
 from kerbpin.lineage import checkpointed, measured, staged
-from kerbpin.llm.columns import words_of
+from kerbpin.llm.columns import hex_digits, words_of
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.shuffles import join_null_safe
 
-_DRAW_BITS = 60
-_BUCKET_BITS = 10
+_BUCKET_DIGITS = 3
+_ABOVE_ALL_DIGITS = "g"
 _QUOTA = ["source", "budget"]
 
 
@@ -30,13 +35,14 @@ class SourceMixer:
 
     A document's size is its number of words; a null or blank text has none. Null is a source like
     any other. A source without words, or without a positive weight, gets a target of 0 and is left
-    out. Rows that repeat both id and text share a draw and are taken equally often. Otherwise a
-    source misses its target by half a document at most. An empty corpus gives empty results.
+    out. A source misses its target by half a document at most, however many of its rows repeat both
+    id and text, or have null ids. An empty corpus gives empty results.
     """
 
     def __init__(self, docs: DataFrame, seed: int = 0):
         self._docs = docs
-        self._draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
+        content, position = F.xxhash64(F.lit(seed), "doc_id", "text"), F.xxhash64(F.monotonically_increasing_id())
+        self._draw = F.concat(hex_digits(content), hex_digits(position))
         size = F.size(words_of("text")).cast("long")
         self._sizes = staged(docs.select("doc_id", "source", size.alias("size"), self._draw.alias("draw")))
         self.sources = checkpointed(self._sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
@@ -61,7 +67,7 @@ class SourceMixer:
         quotas = sources.select("source", "source_size", F.inline(F.array(*map(quota, sorted(set(budgets))))))
         quotas = quotas.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
         planned = join_null_safe(quotas, self._thresholds(quotas), _QUOTA, "left")
-        return checkpointed(planned.fillna({"threshold": 0}))
+        return checkpointed(planned.fillna({"threshold": ""}))
 
     def selection(self, plan: DataFrame) -> DataFrame:
         """Per document and budget: its ``size``, its source's figures, ``taken`` words and ``copies``."""
@@ -70,21 +76,25 @@ class SourceMixer:
         return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source", "budget")
 
     def mixed(self, plan: DataFrame, budget: float = 1.0) -> DataFrame:
-        """The documents with all their columns, each as often as the mix of ``budget`` takes it."""
+        """The documents with all their columns, each as often as the mix of ``budget`` takes it.
+
+        The corpus is read again. If its order has changed, a group of equal rows that a threshold
+        divides is divided at random in the planned proportion.
+        """
         rows = self._docs.select(F.struct("*").alias("row"), "source", self._draw.alias("draw"))
         planned = Lookup(plan.where(F.col("budget") == budget), ["source"], match_nulls=True).inner(rows)
         return planned.select(F.inline(F.array_repeat("row", _copies())))
 
     def _thresholds(self, quotas: DataFrame) -> DataFrame:
-        """The draw below which each quota's documents hold the words that whole passes leave open."""
+        """The prefix below which each quota's documents hold the words that whole passes leave open."""
         wanted = (F.col("target") - F.col("epochs") * F.col("source_size")).alias("wanted")
-        boundaries = quotas.select(*_QUOTA, F.lit(0).cast("long").alias("bucket"), wanted).where("wanted > 0")
-        draws = self._sizes.select("source", F.lit(0).cast("long").alias("bucket"), "draw", "size")
-        inside = Lookup(boundaries, ["source", "bucket"], match_nulls=True).inner(draws)
+        boundaries = quotas.select(*_QUOTA, wanted).where("wanted > 0")
+        draws = self._sizes.where("size > 0").select("source", "draw", "size")
+        inside = Lookup(boundaries, ["source"], match_nulls=True).inner(draws)
 
         settled = []
-        for shift in range(_DRAW_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
-            inside = inside.withColumn("bucket", F.shiftright("draw", shift))
+        for digits in count(_BUCKET_DIGITS, _BUCKET_DIGITS):
+            inside = inside.withColumn("bucket", F.substring("draw", 1, digits))
             boundaries, found = measured(_boundary_buckets(inside), open=F.count_if(F.isnull("threshold")))
             settled.append(boundaries.where(F.isnotnull("threshold")).select(*_QUOTA, "threshold"))
             if not found["open"]:
@@ -128,13 +138,11 @@ def _words_per_weight(sources: DataFrame, words: float) -> float:
 def _boundary_buckets(draws: DataFrame) -> DataFrame:
     """Per quota, the ``bucket`` in which its words are reached and how many are ``wanted`` of it.
 
-    A bucket with a single draw settles the ``threshold``, on the side that is nearer to the target.
+    A bucket with a single row settles the ``threshold``, on the side that is nearer to the target.
     """
-    histogram = draws.groupBy(*_QUOTA, "wanted", "bucket").agg(
-        F.sum("size").alias("words"), F.min("draw").alias("first"), F.max("draw").alias("last")
-    )
+    histogram = draws.groupBy(*_QUOTA, "wanted", "bucket").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
     before = F.sum("words").over(Window.partitionBy(*_QUOTA).orderBy("bucket")) - F.col("words")
     boundary = histogram.withColumn("wanted", F.col("wanted") - before).where("wanted > 0 AND wanted <= words")
-    taken = (2 * F.col("wanted") >= F.col("words")).cast("long")
-    threshold = F.when(F.col("first") == F.col("last"), F.col("first") + taken)
+    side = F.when(2 * F.col("wanted") >= F.col("words"), _ABOVE_ALL_DIGITS).otherwise("")
+    threshold = F.when(F.col("rows") == 1, F.concat("bucket", side))
     return boundary.select(*_QUOTA, "bucket", "wanted", threshold.alias("threshold"))

@@ -52,6 +52,20 @@ def test_refined_thresholds_are_exact_and_budgets_nest(spark):
     assert all(copies[0.1, doc_id] <= copies[0.5, doc_id] for doc_id in range(30_000))
 
 
+def test_a_threshold_divides_a_large_group_of_equal_rows(spark):
+    is_copy = F.col("id") < 1000
+    docs = spark.range(3000).select(
+        F.when(~is_copy, F.col("id")).alias("doc_id"),
+        F.lit("two words").alias("text"),
+        F.when(F.col("id") < 1010, "copies").otherwise("varied").alias("source"),
+    )
+    mixer = SourceMixer(docs)
+    plan = mixer.plan(spark.sql("VALUES ('copies', 1), ('varied', 1) AS weights(source, weight)"))
+
+    assert dict(mixer.selection(plan).groupBy("source").sum("taken").collect()) == {"copies": 3000, "varied": 3000}
+    assert dict(mixer.mixed(plan).groupBy("source").count().collect()) == {"copies": 1500, "varied": 1500}
+
+
 def test_the_mix_repeats_whole_rows_however_they_are_partitioned(spark, corpus_dir, docs):
     mixer = SourceMixer(docs.repartition(2))
     mixed = mixer.mixed(mixer.plan(cyclic_weights(mixer.sources)))
