@@ -6,6 +6,7 @@ before it reads them as UTF-8, because a token may hold only part of a character
 """
 
 import base64
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -158,12 +159,20 @@ class Codec:
 
 
 def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of texts, and each space after a visible character: the pattern always splits there."""
-    ends_white_space = np.zeros(256, dtype=bool)
-    ends_white_space[[space.encode()[-1] for space in map(chr, range(_LAST_WHITE_SPACE + 1)) if space.isspace()]] = True
-    spaces = np.flatnonzero(data == ord(" "))
+    """The bounds of texts, and the places where two neighbouring bytes show that the pattern splits.
+
+    Those are white space after a visible character, and punctuation after a letter or a digit. So the
+    library gets short pieces also of lists, tables and minified code, which have no spaces.
+    """
+    last_bytes = [space.encode()[-1] for space in map(chr, range(_LAST_WHITE_SPACE + 1)) if space.isspace()]
+    visible = np.setdiff1d(np.arange(256), last_bytes)
+    alphanumeric = list((string.ascii_letters + string.digits).encode())
+    splits = np.zeros((256, 256), dtype=bool)
+    splits[np.ix_(visible, list(string.whitespace.encode()))] = True
+    splits[np.ix_(alphanumeric, list(string.punctuation.encode()))] = True
+
     is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[spaces] = ~ends_white_space[data[spaces - 1]]
+    is_cut[1:-1] = splits[data[:-1], data[1:]]
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 

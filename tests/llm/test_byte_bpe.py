@@ -1,5 +1,7 @@
 import random
+from dataclasses import replace
 from hashlib import sha256
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -52,6 +54,16 @@ def test_awkward_texts_encode_as_the_ranks_say(name):
     assert codec.encode(pa.array(["", ""])).to_pylist() == [[], []]
 
 
+@pytest.mark.parametrize("separator", ["\n", "\t", '","'])
+def test_a_text_without_spaces_reaches_the_library_in_short_pieces(separator):
+    codec = Codec.from_ranks(read_ranks(vocabulary_path("byte_bpe_50k.tiktoken")))
+    text = separator.join(f"item{number}" for number in range(20_000))
+    watched = Mock(wraps=codec.tokenizer)
+    ids = replace(codec, tokenizer=watched).encode(pa.array([text]))
+    assert ids.to_pylist() == [by_ranks("byte_bpe_50k.tiktoken").encode_ordinary(text)]
+    assert max(len(piece) for part in watched.encode_batch_fast.call_args.args[0] for piece in part) < 20
+
+
 def test_offsets_are_those_that_the_library_tracks():
     codec, texts = Codec.from_ranks(read_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))), random_texts()[:500]
     tokenizer = Tokenizer.from_file(str(vocabulary_path("byte_bpe_50k.json")))
