@@ -3,6 +3,7 @@ import pyarrow as pa
 import corpus_pipeline
 from kerbpin.lineage import staged
 from tests.llm.corpus import documents, junk, prose
+from tests.support import assert_same_rows
 
 
 def write_corpus(spark, folder, rows, quality: dict[int, int]) -> str:
@@ -38,5 +39,18 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, rows):
     assert encoded and all(row.decodes_to_text for row in encoded)
 
 
+def test_masking_keeps_null_and_repeated_rows(spark, corpus_dir, docs):
+    masked = corpus_pipeline.mask_personal_data(spark, docs, corpus_dir).collect()
+    clean = [row for row in docs.collect() if "@" not in (row.text or "")]
+    assert len(masked) == len(clean) + 1
+    assert_same_rows([row for row in masked if "[EMAIL]" not in (row.text or "")], clean)
+
+
+def test_encoding_keeps_null_and_repeated_rows(spark, corpus_dir, docs, rows):
+    encoded = corpus_pipeline.encode_tokens(spark, docs, corpus_dir)
+    expected = [(doc_id, source, bool(text), True) for doc_id, text, source in rows]
+    assert_same_rows(encoded.selectExpr("doc_id", "source", "n_tokens > 0", "decodes_to_text"), expected)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], {})).collect() == []
