@@ -115,8 +115,13 @@ class Codec:
         ]
         tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        return cls.of_tokenizer(tokenizer)
 
-        byte_of = {ord(character): byte for byte, character in enumerate(alphabet)}
+    @classmethod
+    def of_tokenizer(cls, tokenizer: Tokenizer) -> "Codec":
+        """A codec around byte-level BPE that splits by the usual pattern. It knows no added tokens."""
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        byte_of = {ord(character): byte for byte, character in enumerate(byte_alphabet())}
         known = {rank: token.translate(byte_of).encode("latin-1") for token, rank in vocabulary.items()}
         unknown = "\N{REPLACEMENT CHARACTER}".encode()
         return cls(tokenizer, pa.array([known.get(rank, unknown) for rank in range(max(known) + 2)], pa.large_binary()))

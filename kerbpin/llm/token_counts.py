@@ -20,15 +20,18 @@ from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer, models
+from tokenizers import Encoding, Tokenizer, models, pre_tokenizers
 
 from kerbpin.llm.batches import for_tasks, over_texts
+from kerbpin.llm.byte_bpe import Codec
 from kerbpin.llm.columns import text_or_empty
 from kerbpin.llm.vocabularies import use_one_thread
 
 _PATTERN_LOOKAHEAD = 3
+_SLICE_BYTES = 2 << 20
 
 
 def count_tokens(
@@ -48,7 +51,7 @@ def count_tokens(
     counter = ChunkedCounter.from_file(tokenizer_file, chunk_chars, overlap_chars)
     shared = for_tasks(docs.sparkSession, counter)
     n_bytes = F.octet_length(text_or_empty("text")).cast("long")
-    n_tokens = over_texts(lambda texts: shared.value.count_all(texts), "long", "text")
+    n_tokens = over_texts(lambda texts: shared.value.count_all(texts), "long", "text", _SLICE_BYTES)
     counts = docs.select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
@@ -95,6 +98,7 @@ class ChunkedCounter:
     """Counts tokens while holding the encodings of two chunks at most.
 
     ``margin`` is how far a cut can disturb the split: the longest special token, and the lookahead.
+    A byte-level tokenizer has a ``codec``, which encodes a word that recurs among short texts once.
     """
 
     tokenizer: Tokenizer
@@ -102,6 +106,7 @@ class ChunkedCounter:
     overlap_chars: int
     margin: int
     splices_inside_words: bool
+    codec: Codec | None
 
     @classmethod
     def from_file(cls, path: str | Path, chunk_chars: int, overlap_chars: int) -> "ChunkedCounter":
@@ -113,12 +118,22 @@ class ChunkedCounter:
         tokenizer.no_padding()
         special = (len(token.content) for token in tokenizer.get_added_tokens_decoder().values())
         is_plain_bpe = isinstance(tokenizer.model, models.BPE) and tokenizer.normalizer is None
-        return cls(tokenizer, chunk_chars, overlap_chars, max(special, default=0) + _PATTERN_LOOKAHEAD, is_plain_bpe)
+        split = tokenizer.pre_tokenizer
+        is_byte_level = isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
+        codec = Codec.of_tokenizer(tokenizer) if is_plain_bpe and is_byte_level else None
+        margin = max(special, default=0) + _PATTERN_LOOKAHEAD
+        return cls(tokenizer, chunk_chars, overlap_chars, margin, is_plain_bpe, codec)
 
     def count_all(self, texts: pa.Array) -> pa.Array:
         """``count`` of each of ``texts``."""
         use_one_thread()
-        return pa.array(map(self.count, texts.to_pylist()), pa.int64())
+        if self.codec is None:
+            return self._count_each(texts)
+        alone = pc.greater(pc.utf8_length(texts), self.chunk_chars)
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            alone = pc.or_(alone, pc.match_substring(texts, token.content))
+        counts = self.codec.encode(pc.if_else(alone, "", texts)).value_lengths().cast(pa.int64())
+        return pc.replace_with_mask(counts, alone, self._count_each(texts.filter(alone)))
 
     def count(self, text: str) -> int:
         """The number of tokens that encoding ``text`` in one piece would give."""
@@ -140,6 +155,9 @@ class ChunkedCounter:
             left, overlap = wider, 2 * overlap
         return settled + len(left.encoding) - first_open
 
+    def _count_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self.count, texts.to_pylist()), pa.int64())
+
     def _encode(self, text: str, start: int, end: int) -> _Chunk:
         return _Chunk(start, end, self.tokenizer.encode(text[start:end], add_special_tokens=False))
 

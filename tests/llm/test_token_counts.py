@@ -2,6 +2,7 @@ import random
 from dataclasses import replace
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -41,6 +42,14 @@ def test_splices_inside_long_words_are_exact(chunk, overlap):
         assert counter.count(text) == len(counter.tokenizer.encode(text, add_special_tokens=False)), text
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_batch_counts_as_its_texts_do_one_by_one(name):
+    counter, rng = ChunkedCounter.from_file(vocabulary_path(name), 300, 90), random.Random(3)
+    texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 25))) for _ in range(2000)]
+    expected = [len(counter.tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+    assert counter.count_all(pa.array(texts)).to_pylist() == expected
+
+
 def test_an_endless_word_is_encoded_a_chunk_at_a_time():
     counter = ChunkedCounter.from_file(vocabulary_path("byte_bpe_50k.json"), 2000, 128)
     for alphabet in ALPHABETS:
