@@ -116,8 +116,9 @@ def _first_place(body: bytes) -> tuple[float | None, float | None]:
         case []:
             return None, None
         case [{"lat": str() | float() | int() as lat, "lon": str() | float() | int() as lon}, *_]:
-            return float(lat), float(lon)
-    raise ValueError("The geocoder's response is not a list of places.")
+            if abs(float(lat)) <= 90 and abs(float(lon)) <= 180:
+                return float(lat), float(lon)
+    raise ValueError("The geocoder's response is not a list of places on Earth.")
 
 
 def ask_service(
