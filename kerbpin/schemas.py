@@ -92,6 +92,8 @@ COORDS = _layout(lat=_DOUBLE, lon=_DOUBLE)
 
 GEO_CACHE = _layout(house_number=_TEXT, street_name=_TEXT, violation_county=_TEXT, coords=COORDS)
 
+GEOCODER_REQUEST = _layout(request_id=_LONG, address_text=_TEXT, http_status=_INT, delay_ms=_INT, body=_TEXT)
+
 VIOLATION_SHEET = _layout(
     sheet_row=_LONG, violation_code=_TEXT, description=_TEXT, fine_core=_TEXT, fine_other=_TEXT
 )

@@ -76,6 +76,11 @@ def read_violation_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "violation_codes", schemas.VIOLATION_SHEET)
 
 
+def read_geocoder_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier requests to a geocoding service, each with its reply."""
+    return read_table(spark, folder, "geocoder_responses", schemas.GEOCODER_REQUEST)
+
+
 def read_geo_cache(spark: SparkSession, folder: str) -> DataFrame:
     """The geocode cache. A missing cache is empty; an unreadable one is an error."""
     try:

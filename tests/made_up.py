@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ _SCHEMAS = {
     "gazetteer": schemas.GAZETTEER,
     "geo_cache": schemas.GEO_CACHE,
     "violation_codes": schemas.VIOLATION_SHEET,
+    "geocoder_responses": schemas.GEOCODER_REQUEST,
 }
 
 START = datetime(2025, 7, 1)
@@ -54,6 +56,19 @@ _BROKEN_MESSAGES = [
     *(b'{"Summons_Number":"3"}', b'{"summons_number":null}', b'{"summons_number":"  "}'),
     b'{"summons_number":4,"house_number":12,"plate_id":{"a":[1,2]},"extra":{"summons_number":"5"}}',
 ]
+BODIES_BY_OUTCOME = {
+    "hit": [
+        *('[{"lat":"40.7","lon":"-73.9"}]', '[\n {"lat": 40.7, "lon": -73.9},\n {"lat": 1, "lon": 2}\n]\n'),
+        '[{"area":{"lat":"1","lon":"2"},"lat":"40.7","lon":"-73.9"}]',
+    ],
+    "miss": ["[]", " [ ]\n"],
+    "unreadable": [
+        *("", "null", "{}", "<html>Busy</html>", "[null]", "[7]", "[{}]", "[] and more", "[busy]"),
+        *('{"lat":"40.7","lon":"-73.9"}', '[{"lat":"40.7","lon":"-73.9"}', "[{'lat':'40.7','lon':'-73.9'}]"),
+        *('[{"lat":"n/a","lon":"-73.9"},{"lat":"1","lon":"2"}]', '[{"lat":"40.7","lon":null}]'),
+        *('[{"lat":"NaN","lon":"-73.9"}]', '[{"lat":"95","lon":"-73.9"}]', '[{"lat":"40.7","lon":"-73.9","box":[1]'),
+    ],
+}
 
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
@@ -69,6 +84,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def request_log(*requests: tuple) -> list[dict]:
+    """Tuples of text, status, delay and body, numbered in order."""
+    return [dict(zip(schemas.GEOCODER_REQUEST.names, (n, *row), strict=True)) for n, row in enumerate(requests)]
+
+
 def ticket(number: str | None, house: str | None, street: str | None = "E 10 ST", county="K", **more) -> dict:
     return {"summons_number": number, **address(house, street, county), **more}
 
@@ -104,6 +124,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "gazetteer": [draw.listing() for _ in range(150)],
         "geo_cache": [draw.cache_entry() for _ in range(300)],
         "violation_codes": [draw.sheet_row(row) for row in range(15)],
+        "geocoder_responses": request_log(*(draw.request() for _ in range(500))),
     }
 
 
@@ -189,6 +210,16 @@ class _Draw(random.Random):
         odd = [None, None, {"lat": float("nan"), "lon": -73.9}, *far_away]
         return {**self.address(), "coords": self.either([place], odd)}
 
+    def request(self) -> tuple:
+        asked = f"{self.choice(_HOUSES)} {self.choice(_OFFICIAL)}, {self.choice(['Brooklyn', 'Bronx', 'NY'])}"
+        place = json.dumps([{"lat": self.degrees(40.7), "lon": str(self.degrees(-73.9))}])
+        return (
+            self.either([asked], [None, "18 E 10 ST, Brooklyn"]),
+            self.either([200], [None, 301, 403, 429, 500]),
+            self.either([self.randrange(8000)], [None, -1, 0, 5000]),
+            self.either([place, place, "[]"], [None, *chain(*BODIES_BY_OUTCOME.values())]),
+        )
+
     def sheet_row(self, row: int) -> dict:
         return {
             "sheet_row": row,
