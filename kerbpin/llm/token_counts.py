@@ -1,8 +1,7 @@
 """Exact token counts of texts of any length, by overlap resynchronisation.
 
-An encoding takes some hundred times the memory of its text, so a long text is encoded in
-overlapping chunks. Tokens near a cut may be wrong, and neighbours are spliced at a *stable boundary*
-in their overlap, clear of both cuts. An overlap without one is doubled. There are two kinds:
+Long texts are encoded in overlapping chunks, which ``splicing`` joins at stable boundaries. For the
+tokenizers library there are two kinds:
 
 * Both chunks start a pre-token there. A split pattern never looks back, and looks ahead only a few
   characters, so the left chunk's pre-tokens are those of the whole text until shortly before its cut.
@@ -14,10 +13,9 @@ in their overlap, clear of both cuts. An overlap without one is doubled. There a
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
-from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +26,8 @@ from tokenizers import Encoding, Tokenizer, models, pre_tokenizers
 from kerbpin.llm.batches import for_tasks, over_texts
 from kerbpin.llm.byte_bpe import Codec
 from kerbpin.llm.columns import text_or_empty
+from kerbpin.llm.sentencepiece_counts import SentencePieceCounter
+from kerbpin.llm.splicing import Boundary, SplicingCounter
 from kerbpin.llm.vocabularies import use_one_thread
 
 _PATTERN_LOOKAHEAD = 3
@@ -43,12 +43,13 @@ def count_tokens(
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_tokens`` and whether that is ``over_limit``.
 
-    ``tokenizer_file`` is a JSON file of the tokenizers library. Nothing is added, padded or
-    truncated; a special token that is spelled out in a ``text`` counts as that token. A null text is
-    empty and has no tokens. Rows are counted on their own, without a shuffle, so null ids and
-    repeated rows pass through as they are.
+    ``tokenizer_file`` is a ``.model`` file of sentencepiece, or a JSON file of the tokenizers library.
+    Nothing is added, padded or truncated; a special token that is spelled out in a ``text`` counts as
+    its library has it by default. A null text is empty and has no tokens. Rows are counted on their
+    own, without a shuffle, so null ids and repeated rows pass through as they are.
     """
-    counter = ChunkedCounter.from_file(tokenizer_file, chunk_chars, overlap_chars)
+    kind = SentencePieceCounter if Path(tokenizer_file).suffix == ".model" else ChunkedCounter
+    counter = kind.from_file(tokenizer_file, chunk_chars, overlap_chars)
     shared = for_tasks(docs.sparkSession, counter)
     n_bytes = F.octet_length(text_or_empty("text")).cast("long")
     n_tokens = over_texts(lambda texts: shared.value.count_all(texts), "long", "text", _SLICE_BYTES)
@@ -56,63 +57,48 @@ def count_tokens(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-class _Boundary(NamedTuple):
-    """A place between two characters, and the id of the token after it unless that starts a pre-token."""
-
-    position: int
-    next_id: int | None
-
-
 @dataclass(frozen=True)
 class _Chunk:
-    """The encoding of the characters from ``start`` to ``end`` of a text."""
+    """A ``Chunk`` that can be spliced between pre-tokens, and perhaps ``inside_words``."""
 
     start: int
     end: int
     encoding: Encoding
+    inside_words: bool
 
     @cached_property
     def ids(self) -> list[int]:
-        """The ids of the tokens."""
         return self.encoding.ids
 
     def token_start(self, position: int) -> int:
-        """Where the token at ``position`` starts. A run of one sign falls into step only if cut there."""
         token = self.encoding.char_to_token(position - self.start)
         return position if token is None else self.start + self.encoding.token_to_chars(token)[0]
 
-    def boundaries(self, tokens: range, inside_words: bool) -> Iterator[tuple[_Boundary, int]]:
-        """Those ``tokens`` before which the chunk could be spliced, each after its boundary."""
+    def boundaries(self, tokens: range) -> Iterator[tuple[Boundary, int]]:
         word_of, span_of = self.encoding.token_to_word, self.encoding.token_to_chars
         for token in tokens:
             start = span_of(token)[0]
             is_deep = token >= _PATTERN_LOOKAHEAD and word_of(token) == word_of(token - _PATTERN_LOOKAHEAD)
             if word_of(token) != word_of(token - 1):
-                yield _Boundary(self.start + start, None), token
-            elif inside_words and is_deep and start >= span_of(token - 1)[1]:
-                yield _Boundary(self.start + start, self.ids[token]), token
+                yield Boundary(self.start + start, None), token
+            elif self.inside_words and is_deep and start >= span_of(token - 1)[1]:
+                yield Boundary(self.start + start, self.ids[token]), token
 
 
 @dataclass(frozen=True)
-class ChunkedCounter:
-    """Counts tokens while holding the encodings of two chunks at most.
+class ChunkedCounter(SplicingCounter):
+    """Counts by the tokenizers library. Its margin is the longest special token, and the lookahead.
 
-    ``margin`` is how far a cut can disturb the split: the longest special token, and the lookahead.
     A byte-level tokenizer has a ``codec``, which encodes a word that recurs among short texts once.
     """
 
     tokenizer: Tokenizer
-    chunk_chars: int
-    overlap_chars: int
-    margin: int
     splices_inside_words: bool
     codec: Codec | None
 
     @classmethod
     def from_file(cls, path: str | Path, chunk_chars: int, overlap_chars: int) -> "ChunkedCounter":
         """A counter for the tokenizer stored at ``path``."""
-        if not 0 < overlap_chars < chunk_chars:
-            raise ValueError("The overlap must be positive and shorter than a chunk.")
         tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -122,57 +108,22 @@ class ChunkedCounter:
         is_byte_level = isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
         codec = Codec.of_tokenizer(tokenizer) if is_plain_bpe and is_byte_level else None
         margin = max(special, default=0) + _PATTERN_LOOKAHEAD
-        return cls(tokenizer, chunk_chars, overlap_chars, margin, is_plain_bpe, codec)
+        return cls(chunk_chars, overlap_chars, margin, tokenizer, is_plain_bpe, codec)
 
     def count_all(self, texts: pa.Array) -> pa.Array:
         """``count`` of each of ``texts``."""
         use_one_thread()
         if self.codec is None:
-            return self._count_each(texts)
+            return super().count_all(texts)
         alone = pc.greater(pc.utf8_length(texts), self.chunk_chars)
         for token in self.tokenizer.get_added_tokens_decoder().values():
             alone = pc.or_(alone, pc.match_substring(texts, token.content))
         counts = self.codec.encode(pc.if_else(alone, "", texts)).value_lengths().cast(pa.int64())
-        return pc.replace_with_mask(counts, alone, self._count_each(texts.filter(alone)))
-
-    def count(self, text: str) -> int:
-        """The number of tokens that encoding ``text`` in one piece would give."""
-        if len(text) <= self.chunk_chars:
-            return len(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
-
-        left = self._encode(text, 0, self.chunk_chars)
-        settled, first_open, overlap = 0, 0, self.overlap_chars
-        while left.end < len(text):
-            right = self._encode(text, left.token_start(left.end - overlap), left.end + self.chunk_chars)
-            if splice := self._splice(left, first_open, right):
-                settled += splice[0] - first_open
-                left, first_open, overlap = right, splice[1], self.overlap_chars
-                continue
-            wider = self._encode(text, left.start, left.end + overlap)
-            if wider.ids[: first_open + 1] != left.ids[: first_open + 1]:
-                # The added text changed the token of the last splice, so the chunks are too short.
-                return replace(self, chunk_chars=2 * self.chunk_chars).count(text)
-            left, overlap = wider, 2 * overlap
-        return settled + len(left.encoding) - first_open
-
-    def _count_each(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(self.count, texts.to_pylist()), pa.int64())
+        return pc.replace_with_mask(counts, alone, super().count_all(texts.filter(alone)))
+
+    def _count_whole(self, text: str) -> int:
+        return len(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
 
     def _encode(self, text: str, start: int, end: int) -> _Chunk:
-        return _Chunk(start, end, self.tokenizer.encode(text[start:end], add_special_tokens=False))
-
-    def _splice(self, left: _Chunk, first_open: int, right: _Chunk) -> tuple[int, int] | None:
-        """The index in each chunk of the token at their last stable boundary, if they have one."""
-        low, high = right.start + self.margin, left.end - self.margin
-        in_right = {}
-        for boundary, token in right.boundaries(range(1, len(right.encoding)), self.splices_inside_words):
-            if boundary.position > high:
-                break
-            in_right[boundary] = token
-        last_to_first = range(len(left.encoding) - 1, first_open, -1)
-        for boundary, token in left.boundaries(last_to_first, self.splices_inside_words):
-            if boundary.position < low:
-                break
-            if boundary in in_right:
-                return token, in_right[boundary]
-        return None
+        encoding = self.tokenizer.encode(text[start:end], add_special_tokens=False)
+        return _Chunk(start, end, encoding, self.splices_inside_words)

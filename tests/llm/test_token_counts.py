@@ -1,12 +1,15 @@
 import random
 from dataclasses import replace
+from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from kerbpin.llm.jobs import token_counts
+from kerbpin.llm.sentencepiece_counts import SentencePieceCounter
 from kerbpin.llm.token_counts import ChunkedCounter, count_tokens
 from kerbpin.llm.vocabularies import vocabulary_path
 from tests.support import assert_same_rows
@@ -59,5 +62,36 @@ def test_an_endless_word_is_encoded_a_chunk_at_a_time():
         assert max(len(call.args[0]) for call in watched.encode.call_args_list) < 3000, alphabet
 
 
+def test_sentencepiece_counts_equal_those_of_whole_texts(docs, rows):
+    path = vocabulary_path("piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=str(path))
+    expected = [(doc_id, len(model.encode(text or ""))) for doc_id, text, _ in rows]
+    assert_same_rows(count_tokens(docs, path, chunk_chars=500).select("doc_id", "n_tokens"), expected)
+
+
+@pytest.mark.parametrize("squeezes_spaces", [False, True])
+@pytest.mark.parametrize(("chunk", "overlap"), [(200, 90), (64, 40), (20, 1)])
+def test_sentencepiece_splices_are_exact_wherever_the_cuts_fall(chunk, overlap, squeezes_spaces):
+    counter = SentencePieceCounter.from_file(vocabulary_path("piece_bpe_32k.model"), chunk, overlap)
+    if squeezes_spaces:
+        plain = counter.model
+        normalising = SimpleNamespace(encode=lambda text: plain.encode(" ".join(text.split())), decode=plain.decode)
+        counter = replace(counter, model=normalising)
+    fragments, rng = [*FRAGMENTS, "<s>", "\x00", "\u2581", "\ufffd", "\U00020000"], random.Random(4)
+    for _ in range(150):
+        runs = ("".join(rng.choices(rng.choice(ALPHABETS), k=rng.randint(1, 300))) for _ in range(3))
+        text = "".join("".join(rng.choices(fragments, k=rng.randint(0, 30))) + run for run in runs)
+        assert counter.count(text) == len(counter.model.encode(text)), text
+
+
+def test_sentencepiece_takes_an_endless_word_a_chunk_at_a_time():
+    counter = SentencePieceCounter.from_file(vocabulary_path("piece_bpe_32k.model"), 2000, 128)
+    for alphabet in ALPHABETS:
+        text = "x " + "".join(random.Random(2).choices(alphabet, k=30_001))
+        watched = Mock(wraps=counter.model)
+        assert replace(counter, model=watched).count(text) == len(counter.model.encode(text))
+        assert max(len(call.args[0]) for call in watched.encode.call_args_list) < 3000, alphabet
+
+
 def test_no_documents_give_no_counts(no_docs):
     assert count_tokens(no_docs, vocabulary_path("byte_bpe_50k.json")).collect() == []
