@@ -17,7 +17,9 @@ _PRIOR_CANDIDATES = 20
 _PRIOR_SHARES = np.array([0.7, 0.3])
 _PRIOR_VOTES = np.array([[0.30, 0.65, 0.05], [0.05, 0.35, 0.60]])
 
-_MOST_PASSES = 500
+# Any corpus weighs as much as this many candidates. The priors and the ridge thus keep their share
+# however large it grows, and only its proportions decide what is learned.
+_CORPUS_CANDIDATES = 200
 _RIDGE = 1.0
 
 
@@ -28,19 +30,26 @@ class LabelModel:
     shares: np.ndarray
     behaviour: np.ndarray
 
+    @classmethod
+    def prior(cls, labelers: int) -> "LabelModel":
+        """The model before any data is seen."""
+        return cls(_PRIOR_SHARES, np.repeat(_PRIOR_VOTES[:, None], labelers, axis=1))
+
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
-        """Estimate both from rows of ``votes`` (-1, 0 or 1 per labeler) that occur ``counts`` times."""
-        model = cls(_PRIOR_SHARES, np.repeat(_PRIOR_VOTES[:, None], votes.shape[1], axis=1))
-        for _ in range(_MOST_PASSES):
+        """Estimate both from rows of ``votes`` (-1, 0 or 1 per labeler) that occur ``counts`` times.
+
+        It runs until the weights settle, which they do as each pass raises a bounded posterior.
+        """
+        model, counts = cls.prior(votes.shape[1]), _rescaled(counts)
+        while True:
             real = model.soft_labels(votes)
             mass = counts * np.stack([1 - real, real])
             shares = mass.sum(axis=1) + _PRIOR_CANDIDATES * _PRIOR_SHARES
             seen = np.einsum("tc,clv->tlv", mass, _one_hot(votes)) + _PRIOR_CANDIDATES * _PRIOR_VOTES[:, None]
             previous, model = model, cls(shares / shares.sum(), seen / seen.sum(axis=2, keepdims=True))
             if np.allclose(previous.weights(), model.weights(), rtol=0, atol=1e-6):
-                break
-        return model
+                return model
 
     def reliabilities(self) -> np.ndarray:
         """For each labeler, how often it is right when it votes."""
@@ -58,10 +67,14 @@ class LabelModel:
 
         The clear cases are fixed, or else the two classes could drift to mean anything: a candidate
         with no vote in favour is false, and one with two in favour and none against is real.
+
+        A single vote in favour that is neither confirmed nor outvoted keeps the probability that the
+        priors give it. Such candidates fit either class, so a learned label would only feed on itself.
         """
         in_favour, against = np.sum(votes > 0, axis=1), np.sum(votes < 0, axis=1)
-        clear = [in_favour == 0, (in_favour >= 2) & (against == 0)]
-        return np.select(clear, [0.0, 1.0], sigmoid(_design(votes) @ self.weights()))
+        assumed, learned = (sigmoid(_design(votes) @ model.weights()) for model in (self.prior(votes.shape[1]), self))
+        fixed = [in_favour == 0, (in_favour >= 2) & (against == 0), (in_favour == 1) & (against <= 1)]
+        return np.select(fixed, [0.0, 1.0, assumed], learned)
 
 
 @dataclass(frozen=True)
@@ -73,15 +86,24 @@ class SpanClassifier:
 
     @classmethod
     def fit(cls, votes: np.ndarray, traits: np.ndarray, counts: np.ndarray) -> "SpanClassifier":
-        """Train on the soft labels. Where data is scarce, it stays close to the label model."""
+        """Train on the soft labels. Where a combination is rare, it stays close to the label model."""
         model = LabelModel.fit(votes, counts)
         prior = np.append(model.weights(), np.zeros(traits.shape[1]))
         features = np.hstack([_design(votes), traits])
-        return cls(model, fit_logistic(features, model.soft_labels(votes), counts, prior, _RIDGE))
+        return cls(model, fit_logistic(features, model.soft_labels(votes), _rescaled(counts), prior, _RIDGE))
 
     def accepts(self, votes: np.ndarray, traits: np.ndarray) -> np.ndarray:
-        """Whether each candidate is more likely real than not."""
-        return np.hstack([_design(votes), traits]) @ self.weights > 0
+        """Whether each candidate is taken for real.
+
+        The regression decides where votes in favour are tied or outvoted. It does not overrule a
+        majority in favour, or else a rare find would be lost among its common look-alikes.
+        """
+        likely = np.hstack([_design(votes), traits]) @ self.weights > 0
+        return (votes.sum(axis=1) > 0) | (np.any(votes > 0, axis=1) & likely)
+
+
+def _rescaled(counts: np.ndarray) -> np.ndarray:
+    return counts / max(counts.sum(), 1) * _CORPUS_CANDIDATES
 
 
 def _one_hot(votes: np.ndarray) -> np.ndarray:

@@ -79,6 +79,29 @@ def test_personal_data_is_masked_and_lookalikes_stay(spark, no_docs, has_corpus)
     assert all(0.5 < share < 1 for shares in detector.reliabilities().values() for share in shares.values())
 
 
+def test_spans_do_not_depend_on_the_size_of_the_corpus(spark, monkeypatch):
+    docs = documents(spark, [(None, text, None) for text in MASKED])
+    fit = SpanClassifier.fit
+
+    def spans_at(times: int) -> dict:
+        monkeypatch.setattr(SpanClassifier, "fit", lambda votes, traits, counts: fit(votes, traits, times * counts))
+        detector = PiiDetector.fit(docs)
+        monkeypatch.undo()
+        assert dict(docs.select("text", detector.masked("text")).collect()) == MASKED
+        return dict(docs.select("text", detector.spans("text")).collect())
+
+    assert spans_at(1) == spans_at(100) == spans_at(100_000)
+
+
+@pytest.mark.parametrize("counts", [(1, 1), (2, 2), (100, 100), (100_000, 100_000), (1, 100_000), (100_000, 1)])
+@pytest.mark.parametrize("votes", [[(0, 0, 1), (0, 0, -1)], [(0, 1, 0), (0, 0, 0)], [(1, 0, 0), (-1, 0, 0)]])
+def test_an_undisputed_vote_holds_among_any_number_of_lookalikes(votes, counts):
+    votes, traits = np.array(votes), np.ones((2, 1))
+    classifier = SpanClassifier.fit(votes, traits, np.array(counts))
+    assert (classifier.label_model.soft_labels(votes) > 0.5).tolist() == [True, False]
+    assert classifier.accepts(votes, traits).tolist() == [True, False]
+
+
 def test_endless_words_take_linear_time(spark):
     docs = documents(spark, [(1, "@ 1.1 " + sign * 300_000, None) for sign in ("a", "1", "1.", "+1", "a=", "Ab ")])
     assert len(docs.select(PiiDetector.fit(docs).spans("text")).collect()) == 6
