@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found through an inverted multi-index and verified by their cosine.
 
 Equal vectors are first reduced to one, with a count. Each distinct vector is at home in its nearest
-cell of the index and visits as many cells as the target recall needs. Only counts of links and a
-spanning forest leave a task, so a dense group never turns into rows for all of its pairs.
+cell of the index for its length, and visits as many cells as the target recall needs. Only counts of
+links and a spanning forest leave a task, so a dense group never turns into rows for all of its pairs.
 """
 
 import math
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbpin.functions.common import total
-from kerbpin.lineage import checkpointed, counted
-from kerbpin.llm.batches import bounds_of, for_tasks, ranges
+from kerbpin.lineage import checkpointed
+from kerbpin.llm.batches import bounds_of, for_tasks
 from kerbpin.llm.fitting import bounded_sample
 from kerbpin.llm.multi_index import MultiIndex, unit_rows
 from kerbpin.llm.tiles import compare_in_tiles, least_of_components
@@ -40,8 +40,8 @@ def link_embeddings(
     Two rows link if their ``label`` is equal and the cosine of their ``embedding``, in double
     precision, is at least ``min_cosine``. No link is false, and about ``target_recall`` of those at
     the very threshold are found. ``component_id`` is the smallest id that links lead to, and the
-    rows with that id are kept. The codebooks are fitted on at most ``sample_rows`` vectors, sized for
-    about ``cell_rows`` vectors per cell; every row is indexed.
+    rows with that id are kept. Each length has its own codebooks, fitted on at most ``sample_rows``
+    vectors and sized for about ``cell_rows`` vectors per cell; every row is indexed by its whole vector.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or has a null
     or non-finite component. Vectors of different lengths do not link. Repeated rows link with each
@@ -50,8 +50,8 @@ def link_embeddings(
     if not (0 < min_cosine <= 1 and 0 < target_recall <= 1):
         raise ValueError("The cosine and the recall must be above 0 and at most 1.")
     rows = _keyed(embeddings)
-    vectors, n_vectors = counted(_distinct_vectors(rows))
-    indexed = _with_cells(vectors, n_vectors, min_cosine, target_recall, sample_rows, cell_rows)
+    vectors = checkpointed(_distinct_vectors(rows))
+    indexed = _with_cells(vectors, min_cosine, target_recall, sample_rows, cell_rows)
     found = checkpointed(
         compare_in_tiles(
             indexed.select("node", "block", "vector", "copies", "cells"),
@@ -121,24 +121,35 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return vectors.withColumn("node", F.monotonically_increasing_id())
 
 
-def _with_cells(
-    vectors: DataFrame, n_vectors: int, cosine: float, recall: float, sample_rows: int, cell_rows: int
-) -> DataFrame:
-    """Fit the index, and add the ``cells`` that each vector visits, its home first."""
-    if not n_vectors:
-        return vectors.withColumn("cells", F.array().cast("array<int>"))
-    sample = bounded_sample(vectors, n_vectors, sample_rows, F.col("key"))["vector"].combine_chunks()
-    sample = _unit_matrix(sample, max(2, pc.mode(pc.list_value_length(sample))[0]["mode"].as_py()))
-    centroids = min(math.ceil(math.sqrt(n_vectors / cell_rows)), math.ceil(len(sample) / _SAMPLED_ROWS_PER_CENTROID))
-    random = np.random.default_rng(0)
-    index = MultiIndex.fit(sample, centroids, random)
-    probes = index.probes_for(sample, cosine, recall, random)
-    shared = for_tasks(vectors.sparkSession, index)
+def _with_cells(vectors: DataFrame, cosine: float, recall: float, sample_rows: int, cell_rows: int) -> DataFrame:
+    """Fit an index for each length, and add the ``cells`` that each vector visits, its home first.
+
+    The vectors of a length that fills no more than one cell need no index: they all meet in that cell.
+    """
+
+    def fitted(length: int, n_vectors: int) -> tuple[MultiIndex, int]:
+        sample = bounded_sample(vectors.where(F.size("vector") == length), n_vectors, sample_rows, F.col("key"))
+        sample = _unit_matrix(sample["vector"].combine_chunks(), max(2, length))
+        centroids = math.ceil(min(math.sqrt(n_vectors / cell_rows), len(sample) / _SAMPLED_ROWS_PER_CENTROID))
+        random = np.random.default_rng(0)
+        index = MultiIndex.fit(sample, centroids, random)
+        return index, index.probes_for(sample, cosine, recall, random)
+
+    counts = vectors.groupBy(F.size("vector")).count().where(F.col("count") > cell_rows).collect()
+    shared = for_tasks(vectors.sparkSession, {length: fitted(length, n_vectors) for length, n_vectors in counts})
+
+    def cells_of(lists: pa.ListArray, length: int) -> pa.Array:
+        cells = np.zeros((len(lists), 1), dtype=np.int32)
+        if length in shared.value:
+            index, probes = shared.value[length]
+            cells = index.nearest_cells(_unit_matrix(lists, index.dimensions), probes)
+        return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
 
     @F.arrow_udf("array<int>")
     def nearest_cells(lists: pa.Array) -> pa.Array:
-        cells = shared.value.nearest_cells(_unit_matrix(lists, shared.value.dimensions), probes)
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), probes).cast(pa.list_(pa.int32()))
+        lengths = pc.list_value_length(lists).to_numpy()
+        by_length = [cells_of(lists.filter(lengths == length), length) for length in np.unique(lengths).tolist()]
+        return pa.concat_arrays(by_length).take(np.argsort(np.argsort(lengths, kind="stable")))
 
     return checkpointed(vectors.withColumn("cells", nearest_cells("vector")))
 
@@ -149,13 +160,16 @@ def _placed_in_cells(vectors: DataFrame) -> DataFrame:
     return placed.withColumn("visitor", F.col("turn") > 0).drop("turn")
 
 
+def _padded(lists: pa.ListArray, width: int, filler: np.generic) -> np.ndarray:
+    """The lists as rows of the type of ``filler``, which fills them up to ``width``."""
+    matrix = np.full((len(lists), width), filler)
+    matrix[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = lists.flatten().to_numpy()
+    return matrix
+
+
 def _unit_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
-    """The lists as unit rows in double precision, cut or padded with zeros to ``width``."""
-    lengths = pc.list_value_length(lists).to_numpy()
-    used = np.minimum(lengths, width)
-    matrix = np.zeros((len(lists), width))
-    matrix[np.arange(width) < used[:, None]] = lists.flatten().to_numpy()[ranges(bounds_of(lengths)[:-1], used)]
-    return unit_rows(matrix)
+    """The lists as unit rows in double precision, padded with zeros to ``width``."""
+    return unit_rows(_padded(lists, width, np.float64(0)))
 
 
 def _close_pairs(batch: pa.RecordBatch, bounds: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -175,7 +189,7 @@ def _close_pairs(batch: pa.RecordBatch, bounds: np.ndarray, cosine: float) -> It
 def _verified_links(batch: pa.RecordBatch, bounds: np.ndarray, cosine: float) -> pa.RecordBatch:
     """Each linked ``node``, its root in a spanning forest, and the rows that it ``links`` with here."""
     nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
-    cells = batch["cells"].flatten().to_numpy().reshape(len(nodes), -1)
+    cells = _padded(batch["cells"], pc.max(pc.list_value_length(batch["cells"])).as_py(), np.int32(-1))
     links, roots = np.zeros(len(nodes), dtype=np.int64), np.arange(len(nodes))
     for visitors, hosts in _close_pairs(batch, bounds, cosine):
         # Two vectors that visit each other's homes meet twice, and count at one of the meetings.

@@ -63,6 +63,16 @@ def test_recall_is_high_for_pairs_near_the_threshold(spark):
     assert measure_recall(table, linked) == pytest.approx(found[::20].sum() / true_links[::20].sum())
 
 
+def test_longer_vectors_that_differ_only_at_their_start_are_linked(spark):
+    random = np.random.default_rng(2)
+    rows = clusters([2] * 150, noise=0.05)
+    for length, pairs in ((64, 80), (48, 20), (96, 2)):
+        for end in np.repeat(random.standard_normal((pairs, length - 32)), 2, axis=0):
+            vector = np.append(0.03 * random.standard_normal(32), end)
+            rows.append((len(rows), vector.astype(np.float32).tolist(), 0))
+    assert_same_rows(link_embeddings(table_of(spark, rows), cell_rows=4), linked_by_brute_force(rows))
+
+
 def test_the_traversal_visits_cells_in_order_of_distance():
     random = np.random.default_rng(1)
     vectors = unit_rows(random.standard_normal((200, 9)))
