@@ -4,8 +4,12 @@ Points lie in cubic cells twice as wide as the search radius, and a probe visits
 that its radius can touch. A crowded cell is never paired with its visitors as it is. Its bounding
 box is split, level by level, and a probe follows only the boxes that can still hold its nearest
 point. Evenly spread data therefore needs a single join, and a dense cluster a few more.
+
+Where most cells are well filled, the search begins with a shorter radius, and only the probes that
+find nothing go on to a longer one. So a probe's work does not grow with the density of the points.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import product
@@ -13,14 +17,17 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbpin.functions.common import once
 from kerbpin.functions.geometry import earth_centred, great_circle_metres
-from kerbpin.lineage import checkpointed, measured
+from kerbpin.lineage import checkpointed, counted, measured
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.selection import first_per_group
-from kerbpin.operators.shuffles import for_costly_work
+from kerbpin.operators.shuffles import for_costly_work, join_null_safe
 
 _AXES = ("x", "y", "z")
 _PARTS_PER_AXIS = 4
+# How many points a typical cell should hold at the shortest radius.
+_POINTS_AT_FIRST = 16
 # Widens every bound by more than floating-point error can move it.
 _SLACK_METRES = 1e-6
 
@@ -40,31 +47,65 @@ def nearest_points(
     ``longitude``. A point qualifies if it agrees with the probe in the columns ``same`` and lies
     within ``max_metres``. A probe without one gives no row. ``tie_break`` orders equally near points.
     """
-    identity = probes.columns
-    cell_keys = [*same, "_cell"]
-    points = first_per_group(points, [*same, "latitude", "longitude"], *tie_break)
+    points = first_per_group(points.dropna(subset=list(same)), [*same, "latitude", "longitude"], *tie_break)
+    points = checkpointed(points)
+
+    def within(radius: float | None, asking: DataFrame) -> DataFrame:
+        candidates = _candidates(asking, points, same, radius, points_per_cell)
+        nearest = first_per_group(candidates, asking.columns, "distance_m", *tie_break)
+        return nearest if radius is None else nearest.where(F.col("distance_m") <= radius)
+
+    found = []
+    for radius in _shorter_radii(points, same, max_metres):
+        found.append(checkpointed(within(radius, probes)))
+        answered = found[-1].select(*probes.columns)
+        probes, unanswered = counted(join_null_safe(probes, answered.hint("merge"), probes.columns, "left_anti"))
+        if not unanswered:
+            break
+    else:
+        found.append(within(max_metres, probes))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _shorter_radii(points: DataFrame, same: Sequence[str], max_metres: float | None) -> list[float]:
+    """The radii worth trying before ``max_metres``, judged by how many points share a typical point's cell."""
+    if max_metres is None:
+        return []
+    sizes = _first_cells(points.withColumn("_on_grid", F.lit(True)), max_metres).groupBy(*same, "_cell").count()
+    (typical,) = sizes.agg(F.exp(F.sum(F.col("count") * F.log("count")) / F.sum("count"))).first()
+    radii, radius = [], max_metres * math.sqrt(_POINTS_AT_FIRST / (typical or 1))
+    while 0 < radius < max_metres / 2:
+        radii.append(radius)
+        radius *= _PARTS_PER_AXIS
+    return radii
+
+
+def _candidates(
+    probes: DataFrame, points: DataFrame, same: Sequence[str], radius: float | None, points_per_cell: int
+) -> DataFrame:
+    """Each probe with a few points and their ``distance_m``; its nearest within ``radius`` are among them."""
+    identity, cell_keys = probes.columns, [*same, "_cell"]
     payload = [name for name in points.columns if name not in same]
-
-    visits = _first_visits(for_costly_work(probes, identity), max_metres)
-    cells = Lookup(_first_cells(points, max_metres), cell_keys)
-    boxes, crowded = _bounding_boxes(cells.table, same, points_per_cell)
+    probes = for_costly_work(probes, identity)
+    if same and radius is not None:
+        large_groups = Lookup(points.groupBy(*same).count().where(F.col("count") > points_per_cell).drop("count"), same)
+        probes, points = (large_groups.flag(side, "_on_grid") for side in (probes, points))
+    else:
+        probes, points = (side.withColumn("_on_grid", F.lit(radius is not None)) for side in (probes, points))
+
+    visits, cells = _first_visits(probes, radius), _first_cells(points, radius)
+    boxes, crowded = _bounding_boxes(cells, same, points_per_cell)
     pairs = []
     while crowded is not None:
         visits = checkpointed(visits)
-        pairs.append(Lookup(crowded.missing(cells.table), cell_keys).inner(visits))
-        cells = Lookup(_split(crowded.inner(cells.table)), cell_keys)
-        boxes, crowded = _bounding_boxes(cells.table, same, points_per_cell)
-        children = Lookup(boxes, [*same, "_parent"]).inner(visits.withColumnRenamed("_cell", "_parent"))
-        visits = _promising(children, identity).select(*visits.columns)
-    pairs.append(cells.inner(visits))
-
-    straight = _length([F.col(f"_probe.{axis}") - F.col(f"_point.{axis}") for axis in _AXES])
-    in_reach = reduce(DataFrame.unionByName, pairs).where(straight <= F.col("_reach"))
+        pairs.append(_closest_in_cell(visits, crowded.missing(cells), cell_keys, payload))
+        cells = checkpointed(_split(crowded.inner(cells)))
+        boxes, crowded = _bounding_boxes(cells, same, points_per_cell)
+        visits = _promising(visits, boxes, same, identity)
+    pairs.append(_closest_in_cell(visits, cells, cell_keys, payload))
+
     distance = great_circle_metres("lat", "lon", "latitude", "longitude").alias("distance_m")
-    nearest = first_per_group(
-        in_reach.select(*identity, *payload, distance), identity, "distance_m", *tie_break
-    )
-    return nearest if max_metres is None else nearest.where(F.col("distance_m") <= max_metres)
+    return reduce(DataFrame.unionByName, pairs).select(*identity, *payload, distance)
 
 
 def _position(lat: str, lon: str) -> Column:
@@ -76,26 +117,51 @@ def _grid_index(value: Column, max_metres: float) -> Column:
 
 
 def _first_cells(points: DataFrame, max_metres: float | None) -> DataFrame:
-    """Each point in its grid cell; without a radius, one cell holds them all."""
+    """Each point in its grid cell; a group that is not ``_on_grid`` has all its points in one cell."""
     cell = root = F.lit(0).cast("bigint")
     if max_metres is not None:
-        cell = F.xxhash64(*(_grid_index(F.col(f"_point.{axis}"), max_metres) for axis in _AXES))
+        grid_cell = F.xxhash64(*(_grid_index(F.col(f"_point.{axis}"), max_metres) for axis in _AXES))
+        cell = F.when(F.col("_on_grid"), grid_cell).otherwise(root)
     placed = points.withColumn("_point", _position("latitude", "longitude"))
-    return placed.select("*", root.alias("_parent"), cell.alias("_cell"))
+    return placed.select("*", root.alias("_parent"), cell.alias("_cell")).drop("_on_grid")
 
 
 def _first_visits(probes: DataFrame, max_metres: float | None) -> DataFrame:
-    """Each probe once per grid cell that it has to search, with the straight distance to search."""
-    placed = probes.withColumn("_probe", _position("lat", "lon"))
+    """Each probe once per cell that it has to search, with the straight distance to search."""
+    root = F.lit(0).cast("bigint")
     if max_metres is None:
-        return placed.withColumns({"_reach": F.lit(float("inf")), "_cell": F.lit(0).cast("bigint")})
+        return probes.withColumns({"_reach": F.lit(math.inf), "_cell": root}).drop("_on_grid")
     reach = max_metres + _SLACK_METRES
     sides = [
         [_grid_index(F.col(f"_probe.{axis}") + step, max_metres) for step in (-reach, reach)]
         for axis in _AXES
     ]
     corners = F.array_distinct(F.array(*(F.xxhash64(*corner) for corner in product(*sides))))
-    return placed.select("*", F.lit(reach).alias("_reach"), F.explode(corners).alias("_cell"))
+    cells = F.when(F.col("_on_grid"), corners).otherwise(F.array(root))
+    visits = _placed(probes).select("*", F.lit(reach).alias("_reach"), F.explode(cells).alias("_cell"))
+    return visits.drop("_probe", "_on_grid")
+
+
+def _placed(probes: DataFrame) -> DataFrame:
+    """Add the position as ``_probe``. Working it out after each join is cheaper than shuffling it."""
+    return probes.withColumn("_probe", once(_position("lat", "lon")))
+
+
+def _closest_in_cell(
+    visits: DataFrame, points: DataFrame, cell_keys: Sequence[str], payload: Sequence[str]
+) -> DataFrame:
+    """Each visit with the closest points in reach that its cell has; the others are never sorted or shuffled."""
+
+    def straight(member: Column) -> Column:
+        return _length([F.col("_probe")[axis] - member["_point"][axis] for axis in _AXES])
+
+    cells = points.groupBy(*cell_keys).agg(F.collect_list(F.struct(*payload, "_point")).alias("_members"))
+    met = _placed(Lookup(cells, cell_keys).inner(visits))
+    met = met.withColumn("_distances", F.transform("_members", straight))
+    met = met.withColumn("_reach", _narrowed(F.array_min("_distances")))
+    each = met.select(*visits.columns, "_members", F.posexplode("_distances").alias("_index", "_straight"))
+    closest = each.where(F.col("_straight") <= F.col("_reach")).withColumn("_member", F.get("_members", "_index"))
+    return closest.select(*visits.columns, "_member.*")
 
 
 def _bounding_boxes(
@@ -123,16 +189,38 @@ def _split(points: DataFrame) -> DataFrame:
     return moved.drop("_low", "_high")
 
 
-def _promising(visits: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Drop a probe's visits to boxes that begin beyond where another of its boxes ends."""
-    below = [F.col(f"_low.{axis}") - F.col(f"_probe.{axis}") for axis in _AXES]
-    above = [F.col(f"_probe.{axis}") - F.col(f"_high.{axis}") for axis in _AXES]
-    gaps = list(zip(below, above, strict=True))
-    to_near_side = _length([F.greatest(low, high, F.lit(0.0)) for low, high in gaps])
-    to_far_corner = _length([F.least(low, high) for low, high in gaps])
-    sure_to_find = F.min(to_far_corner).over(Window.partitionBy(*identity)) + _SLACK_METRES
-    narrowed = visits.withColumn("_reach", F.least("_reach", sure_to_find))
-    return narrowed.where(to_near_side <= F.col("_reach"))
+def _promising(visits: DataFrame, boxes: DataFrame, same: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Pass visits on to their cell's parts, except those that begin beyond where another box of the probe ends.
+
+    The parts of one cell are compared within a row, so only the few that remain are shuffled.
+    """
+    box = F.struct("_cell", "_low", "_high")
+    parts = boxes.groupBy(*same, "_parent").agg(F.collect_list(box).alias("_parts"))
+    met = _placed(Lookup(parts.withColumnRenamed("_parent", "_cell"), [*same, "_cell"]).inner(visits))
+    met = met.withColumn("_reach", once(_narrowed(F.array_min(F.transform("_parts", _to_far_corner)))))
+    in_reach = F.filter("_parts", lambda part: _to_near_side(part) <= F.col("_reach"))
+    entered = met.select(*identity, "_probe", "_reach", F.explode(in_reach).alias("_part"))
+    entered = entered.select(*identity, "_reach", "_part._cell", _to_near_side(F.col("_part")).alias("_gap"))
+    narrowed = entered.withColumn("_reach", F.min("_reach").over(Window.partitionBy(*identity)))
+    return narrowed.where(F.col("_gap") <= F.col("_reach")).drop("_gap")
+
+
+def _narrowed(sure_to_find: Column) -> Column:
+    return F.least("_reach", sure_to_find + _SLACK_METRES)
+
+
+def _to_near_side(box: Column) -> Column:
+    return _length([F.greatest(below, above, F.lit(0.0)) for below, above in _gaps(box)])
+
+
+def _to_far_corner(box: Column) -> Column:
+    return _length([F.least(below, above) for below, above in _gaps(box)])
+
+
+def _gaps(box: Column) -> list[tuple[Column, Column]]:
+    """Per axis, how far the probe lies below and above ``box``."""
+    probe = F.col("_probe")
+    return [(box["_low"][axis] - probe[axis], probe[axis] - box["_high"][axis]) for axis in _AXES]
 
 
 def _longest_side() -> Column:
@@ -140,4 +228,4 @@ def _longest_side() -> Column:
 
 
 def _length(components: Sequence[Column]) -> Column:
-    return F.sqrt(sum(component * component for component in components))
+    return F.sqrt(sum(F.pow(component, 2) for component in components))

@@ -4,8 +4,9 @@ import io
 import json
 import math
 import os
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import redirect_stdout, suppress
 from itertools import repeat
 from pathlib import Path
 
@@ -53,6 +54,25 @@ def largest_partition(frame: DataFrame) -> int:
     return max(row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect())
 
 
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``work`` writes. Spark soon removes them, so they are watched as it runs."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before, sizes, finished = shuffle_files(), {}, False
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(work)
+        while not finished:
+            finished = bool(wait([running], timeout=0.1).done)
+            for path in shuffle_files() - before:
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+    running.result()
+    return sum(sizes.values())
+
+
 def files_under(folder: str | Path) -> set[Path]:
     """Everything below ``folder``."""
     return set(Path(folder).rglob("*"))

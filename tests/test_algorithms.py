@@ -13,7 +13,7 @@ from kerbpin.operators.components import connected_components, links_by_node
 from kerbpin.operators.nearest import nearest_points
 from kerbpin.operators.typos import candidate_pairs, suggest_streets
 from kerbpin.settings import configured
-from tests.support import assert_same_rows, largest_partition
+from tests.support import assert_same_rows, bytes_shuffled, largest_partition
 
 
 def metres(a: tuple, b: tuple) -> float:
@@ -57,6 +57,24 @@ def test_equally_near_points_follow_the_tie_break_within_their_group(spark):
     assert_same_rows(found.select("street", "id"), [("a", 7)])
 
 
+def test_dense_points_cost_a_probe_little_and_distant_probes_still_find_theirs(spark):
+    draw = random.Random(7)
+    places = [(40.7 + draw.uniform(0, 0.003), -73.9 + draw.uniform(0, 0.004)) for _ in range(8000)]
+    outside = [(40.7 - step / 10_000, -73.898) for step in range(1, 13)]
+    probes, points = outside + places[:4000], places[4000:]
+    asking = spark.createDataFrame(probes, "lat double, lon double")
+    known = spark.createDataFrame(points, "latitude double, longitude double")
+    found = {}
+
+    def search():
+        found.update({row[:2]: row[2:4] for row in nearest_points(asking, known, max_metres=100).collect()})
+
+    assert bytes_shuffled(spark, search) < 800 * len(probes)
+    for probe in probes[:100]:
+        distance, place = min((metres(probe, place), place) for place in points)
+        assert found.get(probe) == (place if distance <= 100 else None)
+
+
 def groups_of(components) -> list[list]:
     members = defaultdict(list)
     for node, component in components.collect():
