@@ -52,6 +52,10 @@ class GazetteerGeocoder:
         answers = listed.groupBy(*_QUESTION).agg(F.min("coords").alias("coords"))
         return Lookup(answers, _QUESTION)
 
+    @cached_property
+    def _streets(self) -> Lookup:
+        return Lookup.of_keys(self._answers.table, ["_street"])
+
     def __call__(self, rows: DataFrame) -> DataFrame:
         complete = has_text("house_number") & has_text("street_name")
         questions = rows.select(
@@ -60,7 +64,14 @@ class GazetteerGeocoder:
             _folded("street_name").alias("_street"),
             F.coalesce(F.upper(self._area_of("violation_county")), F.lit(_ANYWHERE)).alias("_area"),
         )
-        return self._answers.left(questions).drop(*_QUESTION)
+        if self._answers.is_broadcast or not self._streets.is_broadcast:
+            return self._answers.left(questions).drop(*_QUESTION)
+
+        # Only the rows with a house on a listed street are worth shuffling.
+        questions = self._streets.flag(questions, "_is_listed")
+        may_hit = F.col("_is_listed") & F.col("_house").isNotNull()
+        answered = self._answers.left(questions.where(may_hit))
+        return answered.unionByName(questions.where(~may_hit), allowMissingColumns=True).drop(*_QUESTION, "_is_listed")
 
 
 def _folded(name: str) -> Column:

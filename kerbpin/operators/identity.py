@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbpin.operators.joins import Lookup
 from kerbpin.operators.shuffles import for_costly_work
 
 
@@ -12,17 +13,30 @@ def with_document_ids(rows: DataFrame, content: Sequence[str], copies_per_task:
     """Add ``copy_no``, which numbers equal rows from 1, and a ``doc_id`` that no other row has.
 
     The id is a digest of the ``content`` columns, which must determine all others, and the copy's
-    number. So no id changes with the order of rows, or when rows are added. Copies are counted and
-    then made again, which keeps a row with very many of them from passing through one task.
+    number. So no id changes with the order of rows, or when rows are added.
+
+    ``rows`` is read several times. A row whose hash no other has is a first copy and is not shuffled,
+    unless the repeated hashes are too many to broadcast.
     """
-    counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    hashed = rows.withColumn("_hash", F.xxhash64(*content))
+    repeated = Lookup(hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash"), ["_hash"])
+    if repeated.is_broadcast:
+        single = repeated.missing(hashed).withColumn("copy_no", F.lit(1).cast("long"))
+        numbered = single.unionByName(_number_copies(repeated.inner(hashed), copies_per_task))
+    else:
+        numbered = _number_copies(hashed, copies_per_task)
     digest = F.sha2(F.to_json(F.struct(*content)), 256)
-    counts = counts.withColumns({"doc_id": digest, "_from": F.lit(1).cast("long")})
+    return numbered.select(*rows.columns, F.concat_ws("-", digest, "copy_no").alias("doc_id"), "copy_no")
+
+
+def _number_copies(rows: DataFrame, copies_per_task: int) -> DataFrame:
+    """Count equal rows and make them again, which keeps very many copies from passing through one task."""
+    counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    counts = counts.withColumn("_from", F.lit(1).cast("long"))
 
     is_many = F.col("_copies") > copies_per_task
     first_of_each_share = F.explode(F.sequence("_from", "_copies", F.lit(copies_per_task)))
     shares = counts.where(is_many).withColumn("_from", first_of_each_share)
-    shares = counts.where(~is_many).union(for_costly_work(shares, ["doc_id", "_from"]))
+    shares = counts.where(~is_many).union(for_costly_work(shares, ["_hash", "_from"]))
     last = F.least("_copies", F.col("_from") + (copies_per_task - 1))
-    copies = shares.withColumn("copy_no", F.explode(F.sequence("_from", last)))
-    return copies.withColumn("doc_id", F.concat_ws("-", "doc_id", "copy_no")).drop("_copies", "_from")
+    return shares.withColumn("copy_no", F.explode(F.sequence("_from", last))).drop("_copies", "_from")

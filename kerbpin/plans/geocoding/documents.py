@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbpin.functions.boroughs import MESSAGE_AREAS, lettered_area, spelled_out_area
 from kerbpin.lake import Lake
+from kerbpin.lineage import staged
 from kerbpin.operators import geocoding
 from kerbpin.operators.geocoding import GazetteerGeocoder
 from kerbpin.operators.identity import with_document_ids
@@ -41,9 +42,9 @@ def assign_document_ids(spark: SparkSession, input_dir: str) -> DataFrame:
 def publish_all_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Geocode every ticket without a cache and publish all, located or not, as ``all_documents``."""
     geocoder = GazetteerGeocoder(read_gazetteer(spark, input_dir), spelled_out_area)
-    tickets = with_document_ids(spread(read_tickets(spark, input_dir)), TICKET_COLUMNS)
+    located = staged(geocoding.flatten_coords(geocoder(spread(read_tickets(spark, input_dir)))))
     index = MapIndex(Lake(spark, output_dir).table("all_documents"))
-    index.sync(as_documents(geocoding.flatten_coords(geocoder(tickets))))
+    index.sync(as_documents(with_document_ids(located, TICKET_COLUMNS)))
     return index.table.read().select(*_DOCUMENT_SUMMARY)
 
 
@@ -58,6 +59,6 @@ def publish_cached_documents(spark: SparkSession, input_dir: str, output_dir: st
     new = cache.extend(tickets, GazetteerGeocoder(read_gazetteer(spark, input_dir)))
     report("New addresses", new.agg(F.count("*").alias("looked_up"), F.count("coords").alias("found")))
 
-    located = geocoding.cached_locations(cache.entries()).inner(spread(tickets))
+    located = staged(geocoding.cached_locations(cache.entries()).inner(spread(tickets)))
     documents = as_documents(with_document_ids(located, TICKET_COLUMNS))
     return MapIndex(lake.table("located_documents")).add(documents).select(*_DOCUMENT_SUMMARY)

@@ -93,6 +93,13 @@ def ticket(number: str | None, house: str | None, street: str | None = "E 10 ST"
     return {"summons_number": number, **address(house, street, county), **more}
 
 
+def bulky_tickets(count: int, size: int) -> list[dict]:
+    """Tickets numbered from 1, each at the house of its number and with ``size`` bytes that do not compress."""
+    draw = random.Random(0)
+    numbers = map(str, range(1, count + 1))
+    return [ticket(number, number, violation_description=draw.randbytes(size // 2).hex()) for number in numbers]
+
+
 def address(house: str | None, street: str | None = "E 10 ST", county: str | None = "K") -> dict:
     return {"house_number": house, "street_name": street, "violation_county": county}
 

@@ -14,8 +14,8 @@ from kerbpin.plans.geocoding.documents import assign_document_ids, publish_all_d
 from kerbpin.plans.gold.stored import publish_stored_gold, sync_map_index
 from kerbpin.settings import configured
 from kerbpin.sinks.index import MapIndex, send_changes
-from tests.made_up import address, message, point, ticket, write_tables
-from tests.support import FolderIndex, assert_same_rows, largest_partition, printed_reports
+from tests.made_up import address, bulky_tickets, message, point, ticket, write_tables
+from tests.support import FolderIndex, assert_same_rows, bytes_shuffled, largest_partition, printed_reports
 
 LISTING = [{**address("12"), "borough": "Brooklyn", "latitude": 40.5, "longitude": -73.5}]
 TICKETS = [*[ticket("1", "12")] * 2, ticket("1", "12", plate_id=""), ticket(None, "12"), ticket("2", "99"), {}, {}]
@@ -59,6 +59,28 @@ def test_each_document_is_sent_once_under_its_own_id(spark, tmp_path, output_dir
     assert index.receive() == []
 
 
+def test_only_copies_and_tickets_on_listed_streets_are_shuffled_for_publishing(spark, tmp_path):
+    tickets = bulky_tickets(400, 4000)
+    tickets = [*tickets[:200], *({**row, "street_name": "NO ST"} for row in tickets[200:]), tickets[0], {}]
+    listing = [{**LISTING[0], "house_number": str(house)} for house in range(1, 401)]
+    folder, rows = write_tables(tmp_path, tickets=tickets, gazetteer=listing), []
+    with configured(spark, {"spark.kerbpin.join.broadcastBytes": "2000"}):
+        shuffled = bytes_shuffled(spark, lambda: rows.extend(publish_all_documents(spark, folder).collect()))
+    assert shuffled < 0.75 * 400 * 4000
+    assert Counter((row.street_name, row.lat) for row in rows) == {
+        ("E 10 ST", 40.5): 201,
+        ("NO ST", None): 200,
+        (None, None): 1,
+    }
+
+
+def test_ids_are_the_same_when_copies_are_too_many_to_broadcast(spark, tmp_path):
+    folder = write_tables(tmp_path, tickets=TICKETS)
+    expected = assign_document_ids(spark, folder).collect()
+    with configured(spark, {"spark.kerbpin.join.broadcastBytes": "0"}):
+        assert_same_rows(assign_document_ids(spark, folder), expected)
+
+
 def test_a_stopped_sync_ends_with_the_same_index(spark, tmp_path, output_dir, index, monkeypatch, capsys):
     tables = {
         "tickets": [ticket(number, "10") for number in ("same", "moved", "gone")],
