@@ -11,6 +11,7 @@ from kerbpin.operators import cascade
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.nearest import nearest_points
 from kerbpin.operators.places import fit_street_lines, on_street_line
+from kerbpin.operators.recovery import UnmatchedTickets
 from kerbpin.operators.selection import exact_percentiles, first_per_group
 from kerbpin.operators.silver import STREET_KEYS, TICKET_KEYS, count_rows, under_ticket_keys
 
@@ -37,17 +38,16 @@ def streets_by_code(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
     return leaders.withColumns({key: F.when(is_clear, F.col(key)) for key in STREET_KEYS}).drop("rows")
 
 
-def recovery_errors(tickets: DataFrame, addresses: DataFrame, recovered: DataFrame) -> DataFrame:
+def recovery_errors(unmatched: UnmatchedTickets, recovered: DataFrame) -> DataFrame:
     """Per unmatched ticket whose street code has points, how far its ``recovered`` place is from them.
 
     The ``basis`` is 'house' if the coded street has points at the ticket's house, and else the whole
-    'street'. Without a recovered place, the place and ``distance_m`` are null.
+    'street'. Without a recovered place, the place and ``distance_m`` are null. The rows of
+    ``unmatched`` must also hold ``street_code1``.
     """
-    addresses = checkpointed(addresses)
-    rows = checkpointed(cascade.AddressMatcher(addresses).match_rows(cascade.numbered_rows(tickets, "street_code1")))
-    unmatched = Lookup.of_keys(rows.where(cascade.is_matched()), ["summons_number"]).missing(rows)
-    directory = Lookup(streets_by_code(tickets, addresses), ["street_code1"])
-    coded = directory.inner(unmatched.select("summons_number", "street_code1", "h_num_norm"))
+    addresses = unmatched.addresses
+    directory = Lookup(streets_by_code(unmatched.all_tickets, addresses), ["street_code1"])
+    coded = directory.inner(unmatched.rows.select("summons_number", "street_code1", "h_num_norm"))
 
     # The empty house key stands for the whole street.
     house_or_street = F.explode(F.array_distinct(F.array("h_num_norm", F.lit(""))))

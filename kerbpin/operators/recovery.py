@@ -11,26 +11,40 @@ from kerbpin.operators import cascade, places, rewrites, spelling
 from kerbpin.operators.borough_model import FEATURES, predict_boroughs
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.selection import first_per_group
-from kerbpin.operators.silver import STREET_KEYS, TICKET_KEYS
+from kerbpin.operators.silver import MATCH_INPUT, STREET_KEYS, TICKET_KEYS
 from kerbpin.operators.typos import suggest_streets
 
+_CLUES = ["violation_county", *FEATURES]
 _OUTCOME = ["located_by", "borough_inferred", "street_repaired", *STREET_KEYS, "longitude", "latitude"]
 
 
-def recover_locations(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
-    """One place for each silver summons number that matches no address but can still be placed.
+class UnmatchedTickets:
+    """The ``rows`` of the silver summons numbers that match no address. Build once, use many times.
+
+    They hold what recovery reads of a ticket, and the columns in ``also``.
+    """
+
+    def __init__(self, tickets: DataFrame, addresses: DataFrame, *also: str):
+        self.all_tickets = tickets
+        self.addresses = checkpointed(addresses)
+        self.matcher = cascade.AddressMatcher(self.addresses)
+        numbered = cascade.numbered_rows(tickets, *_CLUES, *also)
+        rows = self.matcher.match_rows(numbered).select(*numbered.columns, cascade.is_matched().alias("_matched"))
+        rows = checkpointed(rows)
+        numbers = rows.groupBy("summons_number").agg((F.bool_or("_matched") & ~F.bool_and("_matched")).alias("partly"))
+        partly_matched = Lookup(numbers.where("partly").drop("partly"), ["summons_number"])
+        self.rows = partly_matched.missing(rows.where(~F.col("_matched")).drop("_matched"))
+
+
+def recover_locations(unmatched: UnmatchedTickets) -> DataFrame:
+    """One place for each of the ``unmatched`` summons numbers that can still be placed.
 
     Of a ticket's rows, the one placed most exactly and with the fewest guesses wins.
     """
-    addresses = checkpointed(addresses)
-    matcher = cascade.AddressMatcher(addresses)
-    rows = checkpointed(matcher.match_rows(cascade.numbered_rows(tickets, "violation_county", *FEATURES)))
-    matched_numbers = Lookup.of_keys(rows.where(cascade.is_matched()), ["summons_number"])
-    unmatched = rows.where(~cascade.is_matched()).drop(*cascade.MATCH_COLUMNS, "match_type")
-
-    with_borough = checkpointed(_infer_boroughs(matched_numbers.missing(unmatched), tickets))
-    repaired = checkpointed(_repair_streets(with_borough, addresses))
-    return first_per_group(_place(repaired, addresses, matcher), ["summons_number"], *_OUTCOME)
+    rows = unmatched.rows.select(*MATCH_INPUT, *_CLUES)
+    with_borough = checkpointed(_infer_boroughs(rows, unmatched.all_tickets))
+    repaired = checkpointed(_repair_streets(with_borough, unmatched.addresses))
+    return first_per_group(_place(repaired, unmatched.addresses, unmatched.matcher), ["summons_number"], *_OUTCOME)
 
 
 def _infer_boroughs(rows: DataFrame, tickets: DataFrame) -> DataFrame:

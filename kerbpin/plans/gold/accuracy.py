@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbpin.lake import Lake
 from kerbpin.lineage import checkpointed
 from kerbpin.operators import accuracy
+from kerbpin.operators.recovery import UnmatchedTickets
 from kerbpin.plans.gold import tables
 from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
 from kerbpin.sinks.reports import report
@@ -23,12 +25,12 @@ def street_code_directory(spark: SparkSession, input_dir: str) -> DataFrame:
 def recovery_accuracy_check(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure how far recovered places lie from the street codes, which recovery never reads.
 
-    It runs ``recover_unmatched_tickets``. A ticket is held to its own house on the coded street if
-    that house is known, and else to the nearest point of the street.
+    It does all that ``recover_unmatched_tickets`` does. A ticket is held to its own house on the coded
+    street if that house is known, and else to the nearest point of the street.
     """
-    recovered = tables.recover_unmatched_tickets(spark, input_dir, output_dir)
-    tickets, addresses = keyed_tickets(spark, input_dir), keyed_addresses(spark, input_dir)
-    errors = checkpointed(accuracy.recovery_errors(tickets, addresses, recovered))
+    unmatched = UnmatchedTickets(keyed_tickets(spark, input_dir), keyed_addresses(spark, input_dir), "street_code1")
+    recovered = tables.store_recovered(Lake(spark, output_dir), unmatched)
+    errors = checkpointed(accuracy.recovery_errors(unmatched, recovered))
     totals = errors.groupBy("basis").agg(
         F.count("*").alias("judged"),
         F.count("distance_m").alias("placed"),

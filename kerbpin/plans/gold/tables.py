@@ -11,7 +11,7 @@ from kerbpin.operators.cascade import MATCH_COLUMNS, AddressMatcher, numbered_ro
 from kerbpin.operators.geocoding import locate_with_fallback
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.profiling import side_by_side
-from kerbpin.operators.recovery import recover_locations
+from kerbpin.operators.recovery import UnmatchedTickets, recover_locations
 from kerbpin.operators.silver import MATCH_INPUT, key_tickets
 from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
 from kerbpin.schemas import MATCHED_FIELDS, MESSAGE_ORDER
@@ -102,8 +102,13 @@ def recover_unmatched_tickets(spark: SparkSession, input_dir: str, output_dir: s
     Unknown boroughs are inferred and unknown streets repaired. A ticket is then placed at its house,
     at its crossing or between known houses, and its row tells which of these steps it took.
     """
-    recovered = recover_locations(keyed_tickets(spark, input_dir), keyed_addresses(spark, input_dir))
-    stored = Lake(spark, output_dir).table("gold_recovered").overwrite(recovered)
+    unmatched = UnmatchedTickets(keyed_tickets(spark, input_dir), keyed_addresses(spark, input_dir))
+    return store_recovered(Lake(spark, output_dir), unmatched)
+
+
+def store_recovered(lake: Lake, unmatched: UnmatchedTickets) -> DataFrame:
+    """Replace ``gold_recovered`` by the places of ``recover_locations``, and report the steps they took."""
+    stored = lake.table("gold_recovered").overwrite(recover_locations(unmatched))
     steps = ["located_by", "borough_inferred", "street_repaired"]
     report("Recovered tickets", stored.groupBy(*steps).count().orderBy(*steps))
     return stored.drop("issuer_type")

@@ -2,9 +2,11 @@
 
 import math
 import random
+from unittest.mock import Mock
 
 import pytest
 
+from kerbpin.operators import cascade
 from kerbpin.operators.selection import exact_percentiles
 from kerbpin.plans.gold.accuracy import placement_error_backtest, recovery_accuracy_check, street_code_directory
 from tests.made_up import point, ticket, write_tables
@@ -51,6 +53,15 @@ def test_recovered_places_are_held_to_the_coded_house_or_street(spark, tmp_path,
     }
 
 
+def test_recovering_and_judging_share_one_match_and_skip_partly_matched_tickets(spark, tmp_path, monkeypatch):
+    written = [("partly", "QUELLMORE AVE"), ("partly", "QUELMORE AVE"), ("typo", "QUELMORE AVE")]
+    tickets = [ticket(number, "2", street, street_code1="7") for number, street in written]
+    folder = write_tables(tmp_path, tickets=tickets, address_points=[house_at(2, 0)])
+    monkeypatch.setattr(cascade, "best_addresses", Mock(wraps=cascade.best_addresses))
+    assert_same_rows(recovery_accuracy_check(spark, folder), [("typo", "house", -73.9, 40.0, 0.0)])
+    assert cascade.best_addresses.call_count == 1
+
+
 def test_recovery_is_accurate_on_the_sample(spark, sample_dir):
     distances = [row.distance_m for row in recovery_accuracy_check(spark, sample_dir).collect()]
     placed = [distance for distance in distances if distance is not None]
