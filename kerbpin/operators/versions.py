@@ -58,14 +58,32 @@ def number_range() -> Column:
 def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Let each row of ``changes`` replace all ``stored`` rows with its summons number.
 
-    ``changes`` has one row per non-null number and is read twice. While the changed numbers are few
-    enough to broadcast, the stored rows are only scanned and never shuffled.
+    ``changes`` has one row per non-null number, and both are read several times. While the numbers
+    that replace a row are few enough to broadcast, no stored row is shuffled, however many are new.
     """
-    return changes.unionByName(Lookup(changes.select(*_NUMBER), _NUMBER).missing(stored))
+    changed = Lookup(changes.select(*_NUMBER), _NUMBER)
+    replaced = changed if changed.is_broadcast else _stored_numbers(stored, changed)
+    return changes.unionByName(_without(stored, replaced))
 
 
-def merge_actions(stored: DataFrame, changes: DataFrame) -> Lookup:
-    """Per number of ``changes``, the ``merge_action`` that ``upsert`` takes: 'updated' or 'inserted'."""
-    changed = Lookup(changes.select(*_NUMBER), _NUMBER)
-    replaced = changed.inner(stored.select(*_NUMBER)).distinct().withColumn("merge_action", F.lit("updated"))
-    return Lookup(changed.table.join(replaced, _NUMBER, "left").fillna({"merge_action": "inserted"}), _NUMBER)
+def _without(stored: DataFrame, numbers: Lookup) -> DataFrame:
+    """The ``stored`` rows with none of ``numbers``. Only rows in the same hundred as one of them need a shuffle."""
+    if numbers.is_broadcast:
+        return numbers.missing(stored)
+    hundred = {"_hundred": F.left("summons_number", F.length("summons_number") - 2)}
+    hundreds = Lookup.of_keys(numbers.table.withColumns(hundred), list(hundred))
+    if not hundreds.is_broadcast:
+        return numbers.missing(stored)
+    stored = stored.withColumns(hundred)
+    return hundreds.missing(stored).unionByName(numbers.missing(hundreds.inner(stored))).drop(*hundred)
+
+
+def merge_actions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """``changes`` with the ``merge_action`` that ``upsert`` takes for each: 'updated' or 'inserted'."""
+    replaced = _stored_numbers(stored, Lookup(changes.select(*_NUMBER), _NUMBER))
+    action = F.when(F.col("_replaces"), "updated").otherwise("inserted")
+    return replaced.flag(changes, "_replaces").withColumn("merge_action", action).drop("_replaces")
+
+
+def _stored_numbers(stored: DataFrame, changed: Lookup) -> Lookup:
+    return Lookup.of_keys(changed.inner(stored.select(*_NUMBER)), _NUMBER)

@@ -1,5 +1,7 @@
 """Loading the ticket topic into bronze tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,9 +63,16 @@ def bronze_ticket_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     table.start_from(lambda: spread(read_tickets(spark, input_dir)))
     decoded = decode_tickets(read_messages(spark, input_dir), keep=MESSAGE_ORDER)
     changes = staged(versions.latest_corrections(decoded))
-    actions = versions.merge_actions(table.read(TICKET), changes)
-    table.patch(changes, versions.number_range(), lambda stored: versions.upsert(stored, changes))
-    merged = actions.left(table.read(TICKET)).fillna({"merge_action": "kept"})
+    kept = {"merge_action": F.lit("kept")}
+    rewritten = []
+
+    def merge(stored: DataFrame) -> DataFrame:
+        # Rows get their action as they are merged; looking it up afterwards would shuffle the whole table.
+        rewritten.append(staged(versions.upsert(stored.withColumns(kept), versions.merge_actions(stored, changes))))
+        return rewritten[-1].drop("merge_action")
+
+    untouched = table.patch(changes, versions.number_range(), merge)
+    merged = reduce(DataFrame.unionByName, rewritten, untouched.withColumns(kept))
     report("Rows by merge action", merged.groupBy("merge_action").count())
     return merged
 

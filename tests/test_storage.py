@@ -1,5 +1,6 @@
 """Stored tables survive stopped runs, and jobs that rerun leave them as they were."""
 
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -16,8 +17,8 @@ from kerbpin.plans.end_to_end import messages_to_map
 from kerbpin.plans.gold.tables import gold_incremental_merge
 from kerbpin.settings import configured
 from kerbpin.sources.tables import read_table, read_tickets
-from tests.made_up import message, point, ticket, write_tables
-from tests.support import FolderIndex, assert_same_rows, duckdb_over, files_under
+from tests.made_up import bulky_tickets, message, point, ticket, write_tables
+from tests.support import FolderIndex, assert_same_rows, bytes_shuffled, duckdb_over, files_under
 
 
 @pytest.fixture
@@ -143,6 +144,26 @@ def test_merging_the_same_messages_again_changes_no_ticket(spark, awkward_dir, o
     assert second.where("merge_action = 'inserted'").isEmpty()
 
 
+def test_a_merge_of_many_new_tickets_shuffles_the_table_only_to_cut_it_into_sections(spark, tmp_path, output_dir):
+    tickets = [*bulky_tickets(400, 4000), ticket("500000", "1"), {}]
+    messages = [message(number, ticket(str(number), "1")) for number in range(399, 601)]
+    folder, actions = write_tables(tmp_path, tickets=tickets, ticket_messages=messages), []
+
+    def merge():
+        actions.append(Counter(row.merge_action for row in bronze_ticket_upsert(spark, folder, output_dir).collect()))
+
+    with configured(spark, {"spark.kerbpin.join.broadcastBytes": "2000", "spark.kerbpin.table.keepSuperseded": "0"}):
+        assert bytes_shuffled(spark, merge) < 1.5 * 400 * 4000
+        assert bytes_shuffled(spark, merge) < 0.5 * 400 * 4000
+    assert actions == [{"kept": 400, "updated": 2, "inserted": 200}, {"kept": 400, "updated": 202}]
+
+
+def test_a_merge_without_messages_keeps_every_ticket(spark, tmp_path):
+    folder = write_tables(tmp_path, tickets=[ticket("1", "1"), {}], ticket_messages=[])
+    merged = bronze_ticket_upsert(spark, folder).select("summons_number", "merge_action")
+    assert_same_rows(merged, [("1", "kept"), (None, "kept")])
+
+
 def test_merging_the_same_messages_again_changes_no_gold_row(spark, awkward_dir, output_dir):
     first = gold_incremental_merge(spark, awkward_dir, output_dir)
     assert_same_rows(gold_incremental_merge(spark, awkward_dir, output_dir), first)
