@@ -15,7 +15,8 @@ from kerbpin.functions.tickets import by_officer
 from kerbpin.lineage import checkpointed, staged
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.selection import first_per_group
-from kerbpin.operators.silver import MATCH_INPUT, TICKET_KEYS, under_ticket_keys
+from kerbpin.operators.shuffles import HotKeys
+from kerbpin.operators.silver import MATCH_INPUT, STREET_KEYS, TICKET_KEYS, under_ticket_keys
 
 EXACT = "EXACT"
 FUZZY = "FUZZY"
@@ -106,9 +107,31 @@ def numbered_rows(tickets: DataFrame, *also: str) -> DataFrame:
     return numbered.select(*MATCH_INPUT, *also)
 
 
-def best_match_per_ticket(matched: DataFrame, **also: Column) -> DataFrame:
+def best_match_per_ticket(matched: DataFrame) -> DataFrame:
     """Reduce matched rows to the best one per summons number, whatever their order."""
-    return first_per_group(matched.drop("h_num_norm"), ["summons_number"], *match_order(), **also)
+    return first_per_group(matched.drop("h_num_norm"), ["summons_number"], *match_order())
+
+
+def rows_behind(matches: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Each row of ``best_per_ticket`` with all columns of the silver row that gave it; of several, the first.
+
+    The choice is made where the join leaves the rows. Those of a hot number are reduced before any shuffle.
+    """
+    number, alike = ["summons_number"], [*STREET_KEYS, "issuer_type"]
+    matches = matches.withColumn("_alike", F.struct(*alike)).drop(*alike)
+    houses_away = F.abs(house_integer("h_num_norm") - house_integer("h_num_addr"))
+    at_house = (F.col("h_num_norm") == F.col("h_num_addr")) | (houses_away == F.col("house_dist"))
+    gave_match = (F.struct(*alike) == F.col("_alike")) & (at_house | ~is_matched())
+
+    def choose(pairs: DataFrame) -> DataFrame:
+        ranked = pairs.withColumn("_rank", F.when(gave_match, 0)).drop("_alike", "h_num_norm")
+        return first_per_group(ranked, number, "_rank").drop("_rank")
+
+    hot = HotKeys(tickets, number).values()
+    if hot.isEmpty():
+        return choose(tickets.join(matches.hint("merge"), number))
+    usual = choose(tickets.join(hot, number, "left_anti").join(matches.hint("merge"), number))
+    return usual.unionByName(choose(tickets.join(F.broadcast(checkpointed(matches.join(hot, number))), number)))
 
 
 def match_order() -> list[ColumnOrName]:

@@ -118,18 +118,22 @@ def rows_per_location(tickets: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def locate_with_fallback(tickets: DataFrame, addresses: DataFrame, cache: DataFrame) -> DataFrame:
-    """Per summons number its best matched silver row, located by that match or else by the cache."""
-    matched = cascade.AddressMatcher(addresses).match_rows(tickets.dropna(subset="summons_number"))
-    rows = cached_locations(cache, is_located("lat", "lon")).left(matched)
-    cached_place = F.min(F.when(F.col("lat").isNotNull(), F.struct("lat", "lon")))
+    """Per summons number its best matched silver row, located by that match or else by the cache.
+
+    Both lookups see only numbers and addresses, so the whole rows are shuffled once at any size.
+    """
+    tickets = tickets.dropna(subset="summons_number")
+    matches = cascade.AddressMatcher(addresses).best_per_ticket(tickets)
+    hits = cached_locations(cache, is_located("lat", "lon")).inner(tickets.select("summons_number", *RAW_ADDRESS))
+    cached = hits.groupBy("summons_number").agg(F.min(F.struct("lat", "lon")).alias("cached"))
     located_by = (
         F.when(cascade.is_matched(), F.col("match_type"))
         .when(F.col("cached").isNotNull(), "CACHE")
         .otherwise(cascade.NONE)
     )
     place = {"longitude": F.coalesce("longitude", "cached.lon"), "latitude": F.coalesce("latitude", "cached.lat")}
-    best = cascade.best_match_per_ticket(rows, cached=cached_place)
-    return best.withColumns({"located_by": located_by, **place}).drop("lat", "lon", "cached")
+    best = cascade.rows_behind(matches.join(cached.hint("merge"), "summons_number", "left"), tickets)
+    return best.withColumns({"located_by": located_by, **place}).drop("cached")
 
 
 def repair_cache(cache: DataFrame, addresses: DataFrame) -> DataFrame:

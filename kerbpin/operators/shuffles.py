@@ -44,6 +44,10 @@ class HotKeys:
         slices = F.ceil(F.least(F.col("_load") / slice_rows, "_rows", F.lit(_SLICES_PER_PARTITION * partitions)))
         self._slices = F.broadcast(checkpointed(hottest.select(*keys, slices.alias("_slices"))))
 
+    def values(self) -> DataFrame:
+        """The hot keys themselves, ready to be broadcast."""
+        return self._slices.select(*self.keys)
+
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row of a hot key into one of its slices; other rows get a null ``salt``.
 
