@@ -43,3 +43,16 @@ def test_publishing_shuffles_whole_tickets_once(spark, bulky_dir):
         shuffled = bytes_shuffled(spark, lambda: rows.extend(publish_stored_gold(spark, bulky_dir).collect()))
     assert shuffled < 1.5 * TICKETS * TICKET_BYTES
     assert Counter(row.located_by for row in rows) == {"EXACT": 200, "FUZZY": 4, "CACHE": 96}
+
+
+def test_falling_back_on_a_large_cache_shuffles_whole_tickets_once(spark, bulky_dir):
+    rows = []
+    with configured(spark, LARGE_LOOKUPS):
+        shuffled = bytes_shuffled(spark, lambda: rows.extend(gold_with_cache_fallback(spark, bulky_dir).collect()))
+    assert shuffled < 1.5 * TICKETS * TICKET_BYTES
+    assert Counter((row.located_by, row.latitude) for row in rows) == {
+        ("EXACT", 40.7): 200,
+        ("FUZZY", 40.7): 4,
+        ("CACHE", 40.5): 96,
+        ("NONE", None): 100,
+    }
