@@ -14,6 +14,7 @@ from kerbpin.functions.houses import LARGEST_HOUSE_NUMBER, house_integer
 from kerbpin.functions.tickets import by_officer
 from kerbpin.lineage import checkpointed, staged
 from kerbpin.operators.joins import Lookup
+from kerbpin.operators.packing import PackedRows
 from kerbpin.operators.selection import first_per_group
 from kerbpin.operators.shuffles import HotKeys
 from kerbpin.operators.silver import MATCH_INPUT, STREET_KEYS, TICKET_KEYS, under_ticket_keys
@@ -115,7 +116,8 @@ def best_match_per_ticket(matched: DataFrame) -> DataFrame:
 def rows_behind(matches: DataFrame, tickets: DataFrame) -> DataFrame:
     """Each row of ``best_per_ticket`` with all columns of the silver row that gave it; of several, the first.
 
-    The choice is made where the join leaves the rows. Those of a hot number are reduced before any shuffle.
+    The rows are shuffled and sorted packed, and the choice is made where the join leaves them. Those of a
+    hot number are reduced before any shuffle.
     """
     number, alike = ["summons_number"], [*STREET_KEYS, "issuer_type"]
     matches = matches.withColumn("_alike", F.struct(*alike)).drop(*alike)
@@ -127,10 +129,14 @@ def rows_behind(matches: DataFrame, tickets: DataFrame) -> DataFrame:
         ranked = pairs.withColumn("_rank", F.when(gave_match, 0)).drop("_alike", "h_num_norm")
         return first_per_group(ranked, number, "_rank").drop("_rank")
 
+    def with_matches(rows: DataFrame) -> DataFrame:
+        packed = PackedRows(rows, number)
+        return packed.unpack(packed.rows.join(matches.hint("merge"), number))
+
     hot = HotKeys(tickets, number).values()
     if hot.isEmpty():
-        return choose(tickets.join(matches.hint("merge"), number))
-    usual = choose(tickets.join(hot, number, "left_anti").join(matches.hint("merge"), number))
+        return choose(with_matches(tickets))
+    usual = choose(with_matches(tickets.join(hot, number, "left_anti")))
     return usual.unionByName(choose(tickets.join(F.broadcast(checkpointed(matches.join(hot, number))), number)))
 
 

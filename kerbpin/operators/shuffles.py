@@ -1,13 +1,15 @@
 """Shuffled joins in which no key, however hot, has to pass through a single task."""
 
+import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbpin.functions.common import total
 from kerbpin.lineage import checkpointed, measured
-from kerbpin.settings import setting
+from kerbpin.settings import configured, setting
 
 _SAMPLED_ROWS_PER_SLICE = 100
 # Slices land in partitions by hash, so it takes several per partition to fill them evenly.
@@ -102,3 +104,13 @@ def for_costly_work(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """For the length of a block, give shuffles at least one partition per ``shuffle.partitionRows`` of ``rows``.
+
+    Spark merges small partitions by itself, but sorts evenly oversized ones on disk.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() / int(setting(spark, "shuffle.partitionRows")))
+    return configured(spark, {"spark.sql.shuffle.partitions": str(max(needed, shuffle_partitions(spark)))})

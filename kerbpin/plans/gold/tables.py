@@ -12,6 +12,7 @@ from kerbpin.operators.geocoding import locate_with_fallback
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.profiling import side_by_side
 from kerbpin.operators.recovery import UnmatchedTickets, recover_locations
+from kerbpin.operators.shuffles import shuffles_sized_for
 from kerbpin.operators.silver import MATCH_INPUT, key_tickets
 from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
 from kerbpin.schemas import MATCHED_FIELDS, MESSAGE_ORDER
@@ -89,10 +90,10 @@ def gold_with_cache_fallback(spark: SparkSession, input_dir: str, output_dir: st
 
     The table has all columns of the ticket's best row, so that it can be published by itself.
     """
-    located = locate_with_fallback(
-        keyed_tickets(spark, input_dir), keyed_addresses(spark, input_dir), read_geo_cache(spark, input_dir)
-    )
-    stored = Lake(spark, output_dir).table("gold_located").overwrite(located)
+    tickets = keyed_tickets(spark, input_dir)
+    with shuffles_sized_for(tickets):
+        located = locate_with_fallback(tickets, keyed_addresses(spark, input_dir), read_geo_cache(spark, input_dir))
+        stored = Lake(spark, output_dir).table("gold_located").overwrite(located)
     return stored.select("summons_number", "located_by", "longitude", "latitude")
 
 

@@ -1,15 +1,20 @@
 """The located gold table holds each ticket's best whole row, and shuffles whole rows only once."""
 
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbpin.operators import cascade
+from kerbpin.operators.shuffles import shuffle_partitions
 from kerbpin.plans.gold.stored import publish_stored_gold
 from kerbpin.plans.gold.tables import gold_with_cache_fallback
 from kerbpin.plans.inputs import keyed_addresses, keyed_tickets
+from kerbpin.schemas import TICKET
 from kerbpin.settings import configured
-from tests.made_up import bulky_tickets, cache_entry, point, write_tables
+from kerbpin.sources.tables import read_table, read_tickets
+from tests.made_up import bulky_tickets, cache_entry, point, ticket, write_tables
 from tests.support import assert_same_rows, bytes_shuffled
 
 TICKETS, TICKET_BYTES = 400, 4000
@@ -56,3 +61,26 @@ def test_falling_back_on_a_large_cache_shuffles_whole_tickets_once(spark, bulky_
         ("CACHE", 40.5): 96,
         ("NONE", None): 100,
     }
+
+
+def test_locating_shuffles_less_than_the_tickets_take_as_columns(spark, tmp_path):
+    draw = random.Random(0)
+    texts = [field.name for field in TICKET if field.dataType.typeName() == "string"]
+    # Made-up tickets with a short value in every text field.
+    tickets = [{name: str(draw.randrange(200)) for name in texts} | ticket(str(number), "2") for number in range(5000)]
+    folder = write_tables(tmp_path, tickets=tickets, address_points=[point("2")])
+    as_columns = bytes_shuffled(spark, read_tickets(spark, folder).repartition("summons_number").collect)
+    assert bytes_shuffled(spark, lambda: gold_with_cache_fallback(spark, folder)) < 0.75 * as_columns
+
+
+def test_many_tickets_are_sorted_in_more_partitions_and_not_in_larger_ones(spark, bulky_dir, output_dir):
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.kerbpin.shuffle.partitionRows": "40",
+    }
+    with configured(spark, settings):
+        assert gold_with_cache_fallback(spark, bulky_dir, output_dir).count() == TICKETS
+        assert shuffle_partitions(spark) == 2
+    rows_per_task = read_table(spark, output_dir, "gold_located").groupBy("_metadata.file_path").count()
+    assert rows_per_task.agg(F.max("count")).first()[0] < 2 * 40
