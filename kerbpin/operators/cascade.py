gold_match_cascade: stop shuffling every house five times

Symptom: gold_match_cascade shuffled 97 MB for 42 MB of tickets and addresses.
Evidence: 34 MB of it was one stage, which turned 194,475 houses into 883,731 rows, one per nearby house number, only to pick the nearest house for each number.
Fix: Each house learns the gaps to its neighbours in a short stretch of its street, and then claims the numbers up to halfway. All jobs that match near houses share this step, and their results are unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1159 -> 1250 s, shuffle 4.56 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 390 -> 390 MB; at 6 GB of input CPU 5845 -> 5194 s, shuffle 35.42 -> 23.43 GB, spill 1.72 -> 0.00 GB, read 9.59 -> 9.01 GB, longest task 60 -> 60 s, peak JVM execution memory of a task 973 -> 646 MB; with hot keys, at 1 GB of input CPU 1220 -> 1268 s, shuffle 4.41 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 390 -> 390 MB.

@@ -5,7 +5,7 @@ Instead each address is filed under the five house keys that it can answer, and
 addresses is made there, on the smaller side. Tickets then need a single equi-join.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbpin.functions.common import ColumnOrName
@@ -29,6 +29,9 @@ NEAR_HOUSE_REACH = 4
 # What a matched address adds to a ticket.
 MATCH_COLUMNS = ["h_num_addr", "house_dist", "longitude", "latitude"]
 
+# Each side of a street is cut into stretches of this many numbers, so that no task needs all of a long street.
+_STRETCH_NUMBERS = 256
+
 
 def exact_pairs(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each silver row with every address of its keys; EXACT if that gives a longitude, else NONE."""
@@ -54,12 +57,31 @@ def _one_point_per_house(addresses: DataFrame, **also: Column) -> DataFrame:
 
 
 def _nearest_house(houses: DataFrame, reach: int) -> DataFrame:
-    """Per ticket key, the row of the nearest house within reach; of two, that of the lower one."""
-    rank = 2 * F.abs("_step") + (F.col("_step") < 0).cast("int")
-    # A key's houses differ in rank, so the columns can be chosen one by one, which needs no sorting.
-    columns = ["_step", *(name for name in houses.columns if name not in TICKET_KEYS)]
-    filed = _file_under_neighbours(houses, reach).groupBy(*TICKET_KEYS)
-    return _with_matched_house(filed.agg(*(F.min_by(name, rank).alias(name) for name in columns)))
+    """Per ticket key, the row of the nearest house within reach; of two, that of the lower one.
+
+    A house is the nearest up to halfway to the next on its side of the street. So houses are shuffled
+    to meet their neighbours before they are filed, and the far more numerous keys are not shuffled.
+    """
+    house, step = F.col("_house"), F.col("_step")
+    reached = F.sequence(_stretch_at(house, -reach), _stretch_at(house, reach), F.lit(2))
+    along_street = Window.partitionBy(*STREET_KEYS, "stretch").orderBy(house)
+    spaced = (
+        houses.withColumn("_house", house_integer("h_num_norm"))
+        .withColumn("stretch", F.explode(reached))
+        .withColumn("_to_lower", F.lag(house).over(along_street) - house)
+        .withColumn("_to_higher", F.lead(house).over(along_street) - house)
+    )
+    beats_lower = F.isnull("_to_lower") | (2 * step > F.col("_to_lower"))
+    beats_higher = F.isnull("_to_higher") | (2 * step <= F.col("_to_higher"))
+    # A house near the end of a stretch is in the next one too. Only a key's own stretch holds all houses near it.
+    in_own_stretch = F.col("stretch") == _stretch_at(house, step)
+    nearest = _file_under_neighbours(spaced, reach).where(beats_lower & beats_higher & in_own_stretch)
+    return _with_matched_house(nearest.drop("_house", "_to_lower", "_to_higher", "stretch"))
+
+
+def _stretch_at(house: Column, shift: Column | int) -> Column:
+    """The stretch that lies ``shift`` numbers from ``house``, on its side. Keys that are no numbers are scattered."""
+    return F.coalesce(2 * F.floor((house + shift) / _STRETCH_NUMBERS) + house % 2, F.hash("h_num_norm"))
 
 
 def _file_under_neighbours(houses: DataFrame, reach: int) -> DataFrame:

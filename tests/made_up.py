@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kerbpin import schemas
@@ -100,6 +101,12 @@ def bulky_tickets(count: int, size: int) -> list[dict]:
     return [ticket(number, number, violation_description=draw.randbytes(size // 2).hex()) for number in numbers]
 
 
+def long_street(spark: SparkSession, houses: int) -> DataFrame:
+    """Silver addresses numbered 10, 20, 30 and so on, all on one street and each at a place of its own."""
+    keys = ["'ELM ST' AS st_name", "string(10 * id) AS h_num_addr", "'BRONX' AS boro_name"]
+    return spark.range(1, houses + 1).selectExpr(*keys, "sin(id) AS longitude", "cos(id) AS latitude")
+
+
 def address(house: str | None, street: str | None = "E 10 ST", county: str | None = "K") -> dict:
     return {"house_number": house, "street_name": street, "violation_county": county}
 

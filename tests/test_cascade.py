@@ -1,13 +1,24 @@
 """The edge cases of matching, each on a street of its own."""
 
+import random
+
 import pytest
 
 from kerbpin import schemas
-from kerbpin.operators.cascade import AddressMatcher, count_cascade, match_cascade, near_houses, repeat_rows
+from kerbpin.functions.houses import LARGEST_HOUSE_NUMBER
+from kerbpin.operators.cascade import (
+    AddressMatcher,
+    best_addresses,
+    count_cascade,
+    match_cascade,
+    near_houses,
+    repeat_rows,
+)
 from kerbpin.operators.diagnosis import totals_by_match_type
 from kerbpin.operators.silver import ADDRESS_KEYS, key_addresses, key_tickets
-from tests.made_up import point, ticket
-from tests.support import assert_same_rows
+from kerbpin.settings import configured
+from tests.made_up import long_street, point, ticket
+from tests.support import assert_same_rows, bytes_shuffled, largest_partition
 
 WEST, EAST, BAD = "POINT (-2 1)", "POINT (-1 1)", "POINT EMPTY"
 UNMATCHED = ("NONE", None, None, None)
@@ -95,3 +106,34 @@ def test_totals_do_not_form_the_pairs_of_a_crowded_house(spark):
     tickets = spark.range(100_000).selectExpr("string(id) AS summons_number", *house, "'OFFICER' AS issuer_type")
     addresses = spark.range(100_000).selectExpr(*house, "id / 1e6", "1e0").toDF(*ADDRESS_KEYS, "longitude", "latitude")
     assert_same_rows(totals_by_match_type(count_cascade(tickets, addresses)), [("EXACT", 10**10, 10**10, 100_000)])
+
+
+@pytest.mark.parametrize("reach", [0, 4, 7, 600])
+def test_the_best_address_agrees_with_comparing_all_houses(spark, reach):
+    numbers = [*random.Random(0).sample(range(1, 2100), 500), LARGEST_HOUSE_NUMBER - 2, LARGEST_HOUSE_NUMBER]
+    no_numbers = [None, "", str(LARGEST_HOUSE_NUMBER + 2)]
+    streets = ["ELM ST", None]
+    rows = [(street, house, "BRONX", -1.0, 1.0) for street in streets for house in (*map(str, numbers), *no_numbers)]
+    addresses = spark.createDataFrame(rows * 2, [*ADDRESS_KEYS, "longitude", "latitude"])
+
+    near = {}
+    for house in numbers:
+        for key in range(max(house - reach, 1), min(house + reach, LARGEST_HOUSE_NUMBER) + 1):
+            if key % 2 == house % 2:
+                near.setdefault(key, []).append((abs(key - house), house))
+    expected = [(str(key), min(found)[0], str(min(found)[1])) for key, found in near.items()]
+    expected += [(key, 0, key) for key in no_numbers]
+    best = best_addresses(addresses, reach).select("st_name_norm", "h_num_norm", "house_dist", "h_num_addr")
+    assert_same_rows(best, [(street, *row) for street in streets for row in expected])
+
+
+def test_a_house_is_not_shuffled_once_for_every_key_that_it_answers(spark):
+    addresses = long_street(spark, 20_000)
+    once = bytes_shuffled(spark, addresses.repartition(*ADDRESS_KEYS).collect)
+    assert bytes_shuffled(spark, best_addresses(addresses).collect) < 3 * once
+
+
+def test_a_long_street_is_split_over_tasks(spark):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        best = best_addresses(long_street(spark, 20_000))
+        assert largest_partition(best) < best.count() / 4
