gold_match_cascade: shuffle only the leftovers that compete

Symptom: gold_match_cascade still shuffled 71 MB for 42 MB of input.
Evidence: 37 MB were 103,684 whole tickets near a house, shuffled to keep one per summons number, although nearly every number has a single such row.
Fix: Count the leftovers per number from two columns, and send only the numbers with rivals, and the null number, through the choice. The list of those numbers replaces the much longer list of all near numbers, and is still shuffled if it outgrows join.broadcastBytes.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1159 -> 1250 s, shuffle 4.56 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 390 -> 390 MB; at 6 GB of input CPU 5845 -> 5194 s, shuffle 35.42 -> 23.43 GB, spill 1.72 -> 0.00 GB, read 9.59 -> 9.01 GB, longest task 60 -> 60 s, peak JVM execution memory of a task 973 -> 646 MB; with hot keys, at 1 GB of input CPU 1220 -> 1268 s, shuffle 4.41 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 390 -> 390 MB.

@@ -187,14 +187,28 @@ def pair_with_addresses(tickets: DataFrame, addresses: DataFrame, reach: int = N
 
 
 def settle_leftovers(leftovers: DataFrame) -> DataFrame:
-    """The second step: decide between FUZZY and NONE per summons number. Store ``leftovers`` first."""
-    is_near = F.col("match_type") == FUZZY
-    near = leftovers.where(is_near)
-    fuzzy = first_per_group(near, ["summons_number"], *_preference(*TICKET_KEYS, "issuer_type"))
-
-    unplaced = leftovers.where(~is_near | F.col("summons_number").isNull()).drop(*MATCH_COLUMNS)
-    unmatched = Lookup.of_keys(near, ["summons_number"]).missing(unplaced).withColumn("match_type", F.lit(NONE))
-    return fuzzy.unionByName(unmatched, allowMissingColumns=True).select(*leftovers.columns)
+    """The second step: decide between FUZZY and NONE per summons number. Store ``leftovers`` first.
+
+    Rows compete only if their number has several leftovers and one is near a house. Those numbers are
+    found from two columns, so that the whole rows of all others can stay where they are.
+    """
+    number, is_near = ["summons_number"], F.col("match_type") == FUZZY
+    is_contested = (F.count("*") > 1) & F.bool_or(is_near)
+    numbers = leftovers.groupBy(*number).agg(is_contested.alias("_contested"))
+    contested = Lookup.of_keys(numbers.where("_contested"), number)
+
+    is_placed = is_near & F.col("summons_number").isNotNull()
+    rivals, others = leftovers.where(is_near), leftovers
+    if contested.is_broadcast:
+        rivals = contested.flag(rivals, "_contested").where("_contested OR summons_number IS NULL").drop("_contested")
+    else:
+        # Telling the near rows apart would itself shuffle them, so they all go through the choice.
+        others = leftovers.where(~is_placed)
+    chosen = first_per_group(rivals, number, *_preference(*TICKET_KEYS, "issuer_type"))
+
+    outcome = {name: F.when(is_placed, F.col(name)) for name in MATCH_COLUMNS}
+    outcome["match_type"] = F.when(is_placed, FUZZY).otherwise(NONE)
+    return contested.missing(others).withColumns(outcome).unionByName(chosen)
 
 
 def count_cascade(tickets: DataFrame, addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> DataFrame:

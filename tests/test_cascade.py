@@ -17,8 +17,8 @@ from kerbpin.operators.cascade import (
 from kerbpin.operators.diagnosis import totals_by_match_type
 from kerbpin.operators.silver import ADDRESS_KEYS, key_addresses, key_tickets
 from kerbpin.settings import configured
-from tests.made_up import long_street, point, ticket
-from tests.support import assert_same_rows, bytes_shuffled, largest_partition
+from tests.made_up import bulky_tickets, long_street, point, ticket
+from tests.support import AS_IF_LARGE, assert_same_rows, bytes_shuffled, largest_partition
 
 WEST, EAST, BAD = "POINT (-2 1)", "POINT (-1 1)", "POINT EMPTY"
 UNMATCHED = ("NONE", None, None, None)
@@ -137,3 +137,34 @@ def test_a_long_street_is_split_over_tasks(spark):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         best = best_addresses(long_street(spark, 20_000))
         assert largest_partition(best) < best.count() / 4
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_leftovers_compete_only_within_their_number(spark, settings):
+    houses = {
+        "alone": ["12"],
+        "twice": ["12", "12"],
+        "near and nearer": ["10", "12"],
+        "near and far": ["12", "90", None],
+        "exact and near": ["14", "12"],
+        "far twice": ["90", "90"],
+        None: ["12"],
+    }
+    tickets = [ticket(number, house) for number, written in houses.items() for house in written]
+    near, exact = ("FUZZY", "14", 2, -2.0), ("EXACT", "14", 0, -2.0)
+    expected = [(number, *near) for number in houses if number != "far twice"]
+    expected += [("exact and near", *exact), ("far twice", *UNMATCHED), ("far twice", *UNMATCHED), (None, *UNMATCHED)]
+    with configured(spark, settings):
+        addresses = key_addresses(spark.createDataFrame([point("14", WEST)], schemas.ADDRESS_POINT))
+        gold = match_cascade(key_tickets(spark.createDataFrame(tickets, schemas.TICKET)), addresses)
+        assert_same_rows([(row.summons_number, *outcome(row)) for row in gold.collect()], expected)
+
+
+def test_a_ticket_without_rivals_is_not_shuffled_whole(spark):
+    count, size = 400, 4000
+    tickets = key_tickets(spark.createDataFrame(bulky_tickets(count, size), schemas.TICKET))
+    points = [point(str(house)) for house in range(1, count + 6, 5)]
+    addresses = key_addresses(spark.createDataFrame(points, schemas.ADDRESS_POINT))
+    gold = []
+    assert bytes_shuffled(spark, lambda: gold.extend(match_cascade(tickets, addresses).collect())) < count * size / 10
+    assert [row.match_type for row in gold].count("FUZZY") == count * 4 / 5
