rematch_after_address_refresh: shuffle only what decides a change

Symptom: rematch_after_address_refresh shuffled 170 MB for 49 MB of input, measured before near houses were settled by stretch.
Evidence: 83 MB were all 1,005,317 tickets, placed or not, each with street, borough and issuer twice as tie-breakers that cannot alter the result. Another 65 MB brought the answers of the two address tables together.
Fix: Leave out the rows that neither table places, and rank the rest by distance, house and coordinates alone. The two tables' answers are grouped in the stretches where they already lie instead of being joined. No broadcast is added.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 796 -> 724 s, shuffle 2.70 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 755 -> 403 MB; at 6 GB of input CPU 2478 -> 2129 s, shuffle 15.89 -> 8.34 GB, spill 1.32 -> 0.00 GB, read 2.70 -> 2.66 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1040 -> 403 MB; with hot keys, at 1 GB of input CPU 747 -> 748 s, shuffle 2.59 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 822 -> 403 MB.

@@ -48,7 +48,10 @@ def near_houses(tickets: DataFrame, addresses: DataFrame, reach: int = NEAR_HOUS
 
 
 def best_addresses(addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> DataFrame:
-    """Per ticket key that a located silver address answers, the ``MATCH_COLUMNS`` of the best one."""
+    """Per ticket key that a located silver address answers, the ``MATCH_COLUMNS`` of the best one.
+
+    The rows are partitioned by street and ``stretch``, so grouping them by key and ``stretch`` needs no shuffle.
+    """
     return _nearest_house(_one_point_per_house(addresses.where(is_located())), reach)
 
 
@@ -76,7 +79,7 @@ def _nearest_house(houses: DataFrame, reach: int) -> DataFrame:
     # A house near the end of a stretch is in the next one too. Only a key's own stretch holds all houses near it.
     in_own_stretch = F.col("stretch") == _stretch_at(house, step)
     nearest = _file_under_neighbours(spaced, reach).where(beats_lower & beats_higher & in_own_stretch)
-    return _with_matched_house(nearest.drop("_house", "_to_lower", "_to_higher", "stretch"))
+    return _with_matched_house(nearest.drop("_house", "_to_lower", "_to_higher"))
 
 
 def _stretch_at(house: Column, shift: Column | int) -> Column:
@@ -113,7 +116,7 @@ class AddressMatcher:
     """Gives a ticket row the one best located address for its keys. Build once, use many times."""
 
     def __init__(self, addresses: DataFrame, reach: int = NEAR_HOUSE_REACH):
-        self._best = Lookup(best_addresses(addresses, reach), TICKET_KEYS)
+        self._best = Lookup(best_addresses(addresses, reach).drop("stretch"), TICKET_KEYS)
 
     def match_rows(self, tickets: DataFrame) -> DataFrame:
         """Every silver ticket row once, with ``MATCH_COLUMNS`` and ``match_type``."""
@@ -162,9 +165,13 @@ def rows_behind(matches: DataFrame, tickets: DataFrame) -> DataFrame:
     return usual.unionByName(choose(tickets.join(F.broadcast(checkpointed(matches.join(hot, number))), number)))
 
 
-def match_order() -> list[ColumnOrName]:
-    """What sorts one ticket's matched rows from best to worst, with nulls last."""
-    return _preference("st_name_norm", "boro_norm", "issuer_type", "h_num_addr")
+def match_order(*, break_ties: bool = True) -> list[ColumnOrName]:
+    """What sorts one ticket's matched rows from best to worst, with nulls last.
+
+    Without ``break_ties``, rows that agree in distance, house number and coordinates rank alike.
+    """
+    ties = ["st_name_norm", "boro_norm", "issuer_type", "h_num_addr"] if break_ties else []
+    return _preference(*ties)
 
 
 def match_cascade(tickets: DataFrame, addresses: DataFrame, reach: int = NEAR_HOUSE_REACH) -> DataFrame:
@@ -245,7 +252,7 @@ def _leftover_outcomes(addresses: DataFrame, reach: int) -> DataFrame:
             "match_type": F.when(house_integer("h_num_norm").isNull(), NONE).otherwise(FUZZY),
         }
     )
-    return outcomes.where(F.col("gold_rows") > 0)
+    return outcomes.where(F.col("gold_rows") > 0).drop("stretch")
 
 
 def _pair(tickets: DataFrame, exact: DataFrame, leftover: DataFrame) -> DataFrame:

@@ -158,21 +158,26 @@ def location_changes(tickets: DataFrame, old: DataFrame, new: DataFrame) -> Data
     """The tickets whose best location differs between two silver address tables.
 
     Both tables' answers are combined first, so the tickets go through one join and one aggregation.
+    A row that neither table places cannot change its ticket's location, so the join leaves it out.
     """
+    sides = {"old": old, "new": new}
     old_best, new_best = (
-        cascade.best_addresses(addresses).select(*TICKET_KEYS, F.struct(*cascade.MATCH_COLUMNS).alias(side))
-        for side, addresses in (("old", old), ("new", new))
+        cascade.best_addresses(addresses).select(*TICKET_KEYS, "stretch", F.struct(*cascade.MATCH_COLUMNS).alias(side))
+        for side, addresses in sides.items()
     )
-    answers = Lookup(old_best.join(new_best, TICKET_KEYS, "full"), TICKET_KEYS)
-    rows = answers.left(cascade.numbered_rows(tickets))
+    # Both are partitioned alike, which a grouping makes use of. A join would shuffle them again.
+    per_key = old_best.unionByName(new_best, allowMissingColumns=True).groupBy(*TICKET_KEYS, "stretch")
+    answers = Lookup(per_key.agg(*(F.min(side).alias(side) for side in sides)).drop("stretch"), TICKET_KEYS)
+    rows = answers.inner(cascade.numbered_rows(tickets))
 
-    outcome = F.struct(cascade.match_type_of(F.col("house_dist")).alias("match_type"), "longitude", "latitude")
-    ranked = F.struct(nulls_last(*cascade.match_order()).alias("rank"), outcome.alias("outcome"))
-    for side in ("old", "new"):
+    def outcome(match: Column) -> Column:
+        coordinates = (match[name].alias(name) for name in ("longitude", "latitude"))
+        return F.struct(cascade.match_type_of(match["house_dist"]).alias("match_type"), *coordinates)
+
+    ranked = nulls_last(*cascade.match_order(break_ties=False))
+    for side in sides:
         rows = rows.select("*", f"{side}.*").withColumn(side, ranked).drop(*cascade.MATCH_COLUMNS)
-    best = rows.groupBy("summons_number").agg(
-        F.min("old")["outcome"].alias("old"), F.min("new")["outcome"].alias("new")
-    )
+    best = rows.groupBy("summons_number").agg(*(outcome(F.min(side)).alias(side) for side in sides))
     effect = (
         F.when(F.col("old.match_type") == NONE, "gained")
         .when(F.col("new.match_type") == NONE, "lost")
