rematch_after_address_refresh: keep address tasks small on large tables

Symptom: On ten million tickets, the task that groups both address tables' answers needed more memory than any task of the job did with the join.
Evidence: The event log shows Spark merging those partitions by their shuffled bytes, although each house then turns into up to five rows.
Fix: Deal the stretches out to all of the session's shuffle partitions, which Spark does not merge.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 796 -> 724 s, shuffle 2.70 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.44 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 755 -> 403 MB; at 6 GB of input CPU 2478 -> 2129 s, shuffle 15.89 -> 8.34 GB, spill 1.32 -> 0.00 GB, read 2.70 -> 2.66 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1040 -> 403 MB; with hot keys, at 1 GB of input CPU 747 -> 748 s, shuffle 2.59 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 822 -> 403 MB.

@@ -16,7 +16,7 @@ from kerbpin.lineage import checkpointed, staged
 from kerbpin.operators.joins import Lookup
 from kerbpin.operators.packing import PackedRows
 from kerbpin.operators.selection import first_per_group
-from kerbpin.operators.shuffles import HotKeys
+from kerbpin.operators.shuffles import HotKeys, for_costly_work
 from kerbpin.operators.silver import MATCH_INPUT, STREET_KEYS, TICKET_KEYS, under_ticket_keys
 
 EXACT = "EXACT"
@@ -71,6 +71,7 @@ def _nearest_house(houses: DataFrame, reach: int) -> DataFrame:
     spaced = (
         houses.withColumn("_house", house_integer("h_num_norm"))
         .withColumn("stretch", F.explode(reached))
+        .transform(for_costly_work, [*STREET_KEYS, "stretch"])
         .withColumn("_to_lower", F.lag(house).over(along_street) - house)
         .withColumn("_to_higher", F.lead(house).over(along_street) - house)
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kerbpin import schemas
+from kerbpin.lineage import checkpointed
 
 _SCHEMAS = {
     "tickets": schemas.TICKET,
@@ -104,7 +105,8 @@ def bulky_tickets(count: int, size: int) -> list[dict]:
 def long_street(spark: SparkSession, houses: int) -> DataFrame:
     """Silver addresses numbered 10, 20, 30 and so on, all on one street and each at a place of its own."""
     keys = ["'ELM ST' AS st_name", "string(10 * id) AS h_num_addr", "'BRONX' AS boro_name"]
-    return spark.range(1, houses + 1).selectExpr(*keys, "sin(id) AS longitude", "cos(id) AS latitude")
+    # Stored like a real table, or the optimizer would treat the street as a constant.
+    return checkpointed(spark.range(1, houses + 1).selectExpr(*keys, "sin(id) AS longitude", "cos(id) AS latitude"))
 
 
 def address(house: str | None, street: str | None = "E 10 ST", county: str | None = "K") -> dict:

@@ -133,8 +133,9 @@ def test_a_house_is_not_shuffled_once_for_every_key_that_it_answers(spark):
     assert bytes_shuffled(spark, best_addresses(addresses).collect) < 3 * once
 
 
-def test_a_long_street_is_split_over_tasks(spark):
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+@pytest.mark.parametrize("merge_small_partitions", ["false", "true"])
+def test_a_long_street_is_split_over_tasks(spark, merge_small_partitions):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_small_partitions}):
         best = best_addresses(long_street(spark, 20_000))
         assert largest_partition(best) < best.count() / 4
 
