stream_match_tickets: decode each batch only once

Symptom: Once the address lookup outgrows a broadcast, the CPU time of stream_match_tickets grows faster than the data: 2.5 to 37.7 s for ten times the input (power 1.17), with join.broadcastBytes at a tenth to reach that point.
Evidence: The hot-key sample and the join each decoded all 262,032 messages, in two stages of 14 CPU seconds.
Fix: When the lookup is not broadcast, checkpoint the decoded batch and let both read that.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 834 -> 691 s, shuffle 1.09 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.34 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 172 -> 159 MB; at 6 GB of input CPU 3410 -> 2346 s, shuffle 6.37 -> 4.17 GB, spill 0.02 -> 0.00 GB, read 3.56 -> 2.06 GB, longest task 52 -> 56 s, peak JVM execution memory of a task 906 -> 243 MB; with hot keys, at 1 GB of input CPU 819 -> 666 s, shuffle 0.97 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.33 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 172 -> 159 MB.

@@ -123,6 +123,13 @@ class AddressMatcher:
         """Every silver ticket row once, with ``MATCH_COLUMNS`` and ``match_type``."""
         return self._best.left(tickets).withColumn("match_type", match_type_of(F.col("house_dist")))
 
+    def match_batch(self, tickets: DataFrame) -> DataFrame:
+        """``match_rows`` for rows that are costly to compute, such as decoded messages.
+
+        A lookup that is too large to broadcast reads the rows to choose its join, so they are stored first.
+        """
+        return self.match_rows(tickets if self._best.is_broadcast else checkpointed(tickets))
+
     def best_per_ticket(self, tickets: DataFrame) -> DataFrame:
         """One row per non-null summons number: the best match of any of its rows."""
         return best_match_per_ticket(self.match_rows(numbered_rows(tickets)))

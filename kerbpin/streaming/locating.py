@@ -37,7 +37,7 @@ def stream_match_tickets(spark: SparkSession, input_dir: str, output_dir: str |
     decoded = decode_tickets(stream_messages(spark, input_dir), MATCHED_FIELDS, keep=MESSAGE_ID)
     tickets = key_tickets(decoded.dropna(subset="summons_number"))
     lake = Lake(spark, output_dir)
-    runner.append_to_table(tickets, lake, "gold_stream", matcher.match_rows)
+    runner.append_to_table(tickets, lake, "gold_stream", matcher.match_batch)
     return lake.table("gold_stream").read(StructType.fromDDL(_MATCH_SUMMARY))
 
 

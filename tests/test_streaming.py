@@ -4,16 +4,19 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from kerbpin.catalog import jobs, sql_text
 from kerbpin.settings import configured
-from kerbpin.streaming import runner
+from kerbpin.sources.messages import stream_messages
+from kerbpin.streaming import locating, runner
 from kerbpin.streaming.ingest import stream_dedupe_tickets, stream_raw_archive
 from kerbpin.streaming.locating import read_live_documents, stream_document_upsert
 from tests.made_up import awkward_tables, cache_entry, message, ticket, write_table, write_tables
-from tests.support import FolderIndex, assert_same_rows, duckdb_over
+from tests.support import AS_IF_LARGE, FolderIndex, assert_same_rows, duckdb_over
 
 PER_BATCH_STREAMS = ["stream_hourly_counts", "stream_match_tickets", "stream_document_upsert", "stream_geocode_cache"]
 ONE_FILE_PER_BATCH = {"spark.kerbpin.stream.batchBytes": "1", "spark.kerbpin.table.maxParts": "2"}
@@ -75,6 +78,25 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, topic, mes
     assert_same_rows(resumed, duckdb_over(topic.folder).sql(sql_text(name)).fetchall())
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_matching_decodes_each_message_once(spark, topic, messages, output_dir, monkeypatch, settings):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("binary")
+    def counting(values: pa.Array) -> pa.Array:
+        reads.add(len(values))
+        return values
+
+    counted = {"msg_value": counting.asNondeterministic()("msg_value")}
+    monkeypatch.setattr(locating, "stream_messages", lambda *source: stream_messages(*source).withColumns(counted))
+    topic.deliver(messages)
+    topic.deliver([])
+    with configured(spark, {**ONE_FILE_PER_BATCH, **settings}):
+        matched = locating.stream_match_tickets(spark, topic.folder, output_dir)
+    assert reads.value == len(messages)
+    assert_same_rows(matched, duckdb_over(topic.folder).sql(sql_text("stream_match_tickets")).fetchall())
+
+
 def test_each_number_is_appended_once_from_one_whole_message(spark, topic, messages, output_dir):
     topic.deliver(messages)
     stream_dedupe_tickets(spark, topic.folder, output_dir)
